@@ -1,0 +1,65 @@
+"""Looking into folders on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import posixpath
+import re
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+
+class Folder:
+    """A folder, seen through Hadoop's file system API with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self.location = location
+        self._files = self._hadoop.fs.Path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _path(self, name: str):
+        return self._hadoop.fs.Path(f"{self.location}/{name}")
+
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths that match ``pattern`` below this folder; none if the folder doesn't exist."""
+        found = self._files.globStatus(self._hadoop.fs.Path(f"{glob_escape(self.location)}/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
+    def touch(self, name: str) -> None:
+        self._files.create(self._path(name)).close()
+
+
+class ScratchFolder(Folder):
+    """A folder under a name that is made up here and now, and so the only kind that may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}.{uuid.uuid4().hex}")
+
+    @staticmethod
+    def label_of(location: str) -> str:
+        return posixpath.basename(location).rpartition(".")[0]
+
+    def discard(self) -> None:
+        self._files.delete(self._hadoop.fs.Path(self.location), True)
+
+
+def glob_escape(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
+def read_matching(
+    spark: SparkSession, reader: DataFrameReader, folder: str, pattern: str, schema: str
+) -> DataFrame:
+    """Read the paths that match ``pattern``. Where nothing has been written yet, there are no rows."""
+    paths = Folder(spark, folder).glob(pattern)
+    return reader.schema(schema).load([glob_escape(path) for path in paths]) if paths else no_rows(spark, schema)
