@@ -60,6 +60,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def read_matching(
     spark: SparkSession, reader: DataFrameReader, folder: str, pattern: str, schema: str
 ) -> DataFrame:
-    """Read the paths that match ``pattern``. Where nothing has been written yet, there are no rows."""
-    paths = Folder(spark, folder).glob(pattern)
-    return reader.schema(schema).load([glob_escape(path) for path in paths]) if paths else no_rows(spark, schema)
+    """Read the paths that match ``pattern``, with ``_metadata``. Where nothing is written yet, there are no rows."""
+    if paths := Folder(spark, folder).glob(pattern):
+        return reader.schema(schema).load([glob_escape(path) for path in paths])
+    return no_rows(spark, f"{schema}, _metadata struct<file_name string, row_index bigint>")

@@ -96,7 +96,8 @@ class Lake:
 
     def ledger(self) -> DataFrame:
         """The ledger as it is now; rows appended later don't show up in this DataFrame."""
-        return read_matching(self.spark, self.spark.read.format("parquet"), self.root, "ledger", LEDGER_SCHEMA)
+        reader = self.spark.read.format("parquet")
+        return read_matching(self.spark, reader, self.root, "ledger", LEDGER_SCHEMA).drop("_metadata")
 
     def log(self, entries: DataFrame) -> None:
         """Append to the ledger, leaving absent columns null. Call this only once the data is committed."""

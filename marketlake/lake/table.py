@@ -164,6 +164,8 @@ class Table:
 
     def _publish(self, placed: DataFrame) -> None:
         folders = list(self._folders)
+        # Spark's writer discards our sort if it can tell that a folder level is constant. A generator hides that.
+        placed = placed.select(*placed.drop(*folders).columns, F.inline(F.array(F.struct(*folders))))
         spread = placed.hint("rebalance", *folders) if self.large_units else placed.repartition(*folders)
         (
             spread.sortWithinPartitions(*folders, *self.order)
