@@ -33,7 +33,7 @@ def while_listed(trades: DataFrame, catalog: DataFrame, since: Moment) -> DataFr
 def roll_up(parts: DataFrame, keys: Sequence[str], freqs: Sequence[str], **more: Column) -> DataFrame:
     """Merge parts into bars at each of ``freqs``, in all of which their own buckets must nest."""
     start = bar_start("timestamp", F.col("freq")).alias("timestamp")
-    return merge_parts(parts.withColumn("freq", F.explode(F.lit(list(freqs)))), *keys, "freq", start, **more)
+    return merge_parts(parts.withColumn("freq", F.explode(F.lit(list(freqs)))), start, "freq", *keys, **more)
 
 
 def bars_from_trades(trades: DataFrame, *freqs: str) -> DataFrame:
@@ -46,7 +46,7 @@ def bars_from_trades(trades: DataFrame, *freqs: str) -> DataFrame:
     for freq in freqs or (None,):
         require_one_of("frequency", freq, FREQUENCIES)
     base = [fine for fine in FREQUENCIES if all(fine == freq or nests(fine, freq) for freq in freqs)][-1]
-    parts = parts_from_trades(trades, *INSTRUMENT, bar_start("event_time", F.lit(base)).alias("timestamp"))
+    parts = parts_from_trades(trades, bar_start("event_time", F.lit(base)).alias("timestamp"), *INSTRUMENT)
     if freqs == (base,):
         return parts.withColumn("freq", F.lit(base))
     short = [freq for freq in freqs if nests(freq, "60m")]
@@ -87,8 +87,8 @@ def equal_value_bars(trades: DataFrame, value_per_bar: int) -> DataFrame:
         with_chunk_totals(valued, ["symbol"], time_chunk(), F.col("turnover")).withColumn(
             "earlier", F.sum("turnover").over(earlier_rows(order))
         ),
-        "symbol",
         F.expr(f"(cast(before_chunk AS decimal(37, 8)) + coalesce(earlier, 0)) div {value_per_bar:d} AS bar_no"),
+        "symbol",
     ).selectExpr(
         "symbol",
         "bar_no",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.domain import HOUR
 from marketlake.functions.times import MICROS, floor_time
-from marketlake.operators.instants import trailing, with_price_asof
+from marketlake.operators.instants import trailing, with_prices_asof
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import INSTRUMENT, SYMBOL_DAY
 
@@ -32,7 +32,7 @@ def daily_realized_volatility(trades: DataFrame, sampling_s: int) -> DataFrame:
     last_price = F.max(F.struct("event_time", "price"))["price"]
     previous = F.lag("price").over(Window.partitionBy(*SYMBOL_DAY).orderBy("bucket"))
     return (
-        trades.groupBy(*SYMBOL_DAY, floor_time("event_time", sampling_s).alias("bucket"))
+        trades.groupBy(floor_time("event_time", sampling_s).alias("bucket"), *SYMBOL_DAY)
         .agg(last_price.alias("price"))
         .withColumn("move", F.ln(F.col("price") / previous))
         .where("move IS NOT NULL")
@@ -64,7 +64,9 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int]) -> DataFrame:
         for side in sides
     )
     return (
-        with_price_asof(instants, INSTRUMENT, "price", since_micros=1, horizons_s=horizons_s)
+        with_prices_asof(instants, INSTRUMENT, "price", since_micros=1, horizons_s=horizons_s)
+        .select("*", F.posexplode("asof_prices").alias("place", "asof_price"))
+        .withColumn("horizon_s", F.get(F.lit(list(horizons_s)), "place"))
         .groupBy(*INSTRUMENT, "horizon_s")
         .agg(F.inline(F.array(*map(F.expr, per_side))))
         .where("n_trades > 0")
@@ -89,7 +91,8 @@ def hourly_basis(trades: DataFrame, max_age_s: int) -> DataFrame:
     )
     n_matched = F.expr("sum(if(asof_price IS NULL, 0, n))")
     return (
-        with_price_asof(instants, ["symbol"], "spot_price", since_micros=-max_age_s * MICROS)
+        with_prices_asof(instants, ["symbol"], "spot_price", since_micros=-max_age_s * MICROS)
+        .withColumn("asof_price", F.col("asof_prices")[0])
         .where("n > 0")
         .groupBy("symbol", floor_time("event_time", HOUR).alias("hour"))
         .agg(

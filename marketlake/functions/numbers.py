@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,19 +15,19 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def _all_above(bound: float, names: tuple[str, ...]) -> Column:
+def _all_above(bound: str, names: tuple[str, ...]) -> Column:
     """Spark sorts NaN above infinity, so two comparisons suffice, and both reach the Parquet scan."""
-    return reduce(operator.and_, ((value > bound) & (value < math.inf) for value in map(F.col, names)))
+    return F.expr(" AND ".join(f"{name} > double('{bound}') AND {name} < double('inf')" for name in names))
 
 
 def finite(*names: str) -> Column:
     """True where all the named columns hold finite numbers."""
-    return _all_above(-math.inf, names)
+    return _all_above("-inf", names)
 
 
 def positive(*names: str) -> Column:
     """True where all the named columns hold finite numbers above zero."""
-    return _all_above(0.0, names)
+    return _all_above("0", names)
 
 
 def fails(condition: Column) -> Column:

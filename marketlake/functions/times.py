@@ -43,21 +43,22 @@ def parse_listing_time(text: Column) -> Column:
     return F.when(matches(text, f"{_DATE}T{_CLOCK}Z?"), F.substring(text, 1, 19).try_cast("timestamp"))
 
 
-def trade_time(market: str) -> Column:
+def raw_trade_time(market: str) -> Column:
     """The instant of a trade's raw ``timestamp``: epoch milliseconds for spot, seconds for contracts."""
-    raw = F.col("timestamp")
-    if market == "spot":
-        return F.when(has_trade_time(market), F.timestamp_millis(raw))
-    return F.when(has_trade_time(market), F.timestamp_micros(F.floor(raw * MICROS + 0.5)))
+    scale = 1e3 if market == "spot" else 1e6
+    return F.expr(f"timestamp_micros(floor(timestamp * {scale}D + 0.5D))")
+
+
+def trade_time(market: str) -> Column:
+    """The :func:`raw_trade_time`, or null if that can't be true."""
+    return F.when(has_trade_time(market), raw_trade_time(market))
 
 
 def has_trade_time(market: str) -> Column:
     """Whether :func:`trade_time` is known, stated on the raw column so that scans can apply it."""
-    raw = F.col("timestamp")
-    if market == "spot":
-        return (raw >= _FIRST_TRADE_SECOND * 1000) & (raw < _LAST_TRADE_SECOND * 1000)
-    rounding = 0.5 / MICROS
-    return (raw >= _FIRST_TRADE_SECOND - rounding) & (raw < _LAST_TRADE_SECOND - rounding)
+    bounds = (_FIRST_TRADE_SECOND, _LAST_TRADE_SECOND)
+    first, last = (second * 1000 if market == "spot" else f"{second - 0.5 / MICROS}D" for second in bounds)
+    return F.expr(f"timestamp >= {first} AND timestamp < {last}")
 
 
 def spreadsheet_time(days: Column) -> Column:

@@ -7,4 +7,4 @@ SELECT o.symbol AS file_symbol, date, try_cast(fields[1] AS DOUBLE) AS timestamp
        CASE WHEN round(timestamp * 1e6) >= 946684800e6 AND round(timestamp * 1e6) < 4102444800e6
             THEN make_timestamp(round(timestamp * 1e6)::BIGINT) END AS event_time
 FROM trade_day_outcomes AS o JOIN archive_lines USING (asset_type, archive_id)
-WHERE asset_type = 'contract' AND status = 'written'
+WHERE asset_type = 'contract' AND status = 'written' AND date >= '2024-02-22'

@@ -24,7 +24,7 @@ from marketlake import schemas
 from marketlake.domain import MARKETS, require_one_of
 from marketlake.functions.text import digest_label, frequency_code, symbol_label
 from marketlake.functions.times import month_label
-from marketlake.lake.folders import Folder, glob_escape, read_matching
+from marketlake.folders import Folder, glob_escape, read_matching
 from marketlake.lake.table import Table
 from marketlake.session import prepare, work_folder
 

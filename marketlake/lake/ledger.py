@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.lake.layout import LEDGER_SCHEMA, Run
+from marketlake.operators.lookup import Lookup
 from marketlake.schemas import LEDGER_UNIT
 
 STATUSES = ("written", "empty", "skipped", "missing", "failed")
@@ -68,14 +69,18 @@ def current_state(ledger: DataFrame) -> DataFrame:
     """One row per unit: its last outcome, what is stored, and in how many runs it has failed since."""
     keyed = ledger.withColumn("unit", F.struct(*LEDGER_UNIT))
     entry = F.struct("as_of", "status", "n_rows")
-    latest = keyed.groupBy("unit").agg(
-        F.max(entry).alias("last"), F.max(F.when(F.expr(STORED), entry)).alias("stored")
+    last_stored = F.max(F.when(F.expr(STORED), entry))
+    latest = Lookup(keyed.groupBy("symbol", "unit").agg(F.max(entry).alias("last"), last_stored.alias("stored")))
+    failures = (
+        keyed.where(UNSUCCESSFUL)
+        .join(latest.side.select("unit", "stored"), "unit")
+        .where("stored IS NULL OR as_of > stored.as_of")
+        .groupBy("unit")
+        .agg(F.count_distinct("as_of").alias("n_failures"))
     )
-    failed_runs = keyed.where(UNSUCCESSFUL).selectExpr("unit", "as_of AS failed_at").distinct()
     return (
-        latest.join(failed_runs, "unit", "left")
-        .groupBy("unit", "last", "stored")
-        .agg(F.expr("count_if(failed_at IS NOT NULL AND (failed_at <= stored.as_of) IS NOT TRUE) AS n_failures"))
+        latest.rows.join(failures, "unit", "left")
+        .fillna({"n_failures": 0})
         .selectExpr(
             "unit.*",
             "last.status AS last_status",

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.domain import MARKETS
 from marketlake.functions.text import digest_label
-from marketlake.lake.folders import Folder, ScratchFolder, glob_escape, read_matching
+from marketlake.folders import Folder, ScratchFolder, glob_escape, read_matching
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import ddl
 
@@ -29,6 +29,9 @@ _MAX_LISTED_UNITS = 5000
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# On mounted disks Hadoop puts a checksum file beside every file. Parquet pages carry their own checksums.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def by_key(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """The plain rule for :meth:`Table.merge`: a change takes the place of the stored row with its key."""
@@ -170,7 +173,7 @@ class Table:
         (
             spread.sortWithinPartitions(*folders, *self.order)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
             .partitionBy(*folders)
             .parquet(self.root)
         )

@@ -18,7 +18,7 @@ from marketlake.schemas import INSTRUMENT
 from marketlake.session import materialize
 from marketlake.sources.settlements import current_rates
 
-_POINTS_PER_TASK = 200_000
+_POINTS_PER_TASK = 50_000
 _SEEDS = range(1, 11)
 
 
@@ -47,17 +47,28 @@ def k_means(rows: DataFrame, keys: Sequence[str], features: Mapping[str, Column]
         return Clusters(rows.withColumn("cluster", F.lit(0)), [])
     scaled = (F.round((F.col(f"raw.{name}") - mean) / (spread or 1), 9) for name, (mean, spread) in zip(features, scales))
     points = materialize(
-        measured.select(*rows.columns, array_to_vector(F.array(*scaled)).alias("features"))
+        measured.select(*rows.columns, F.array(*scaled).alias("point"))
         .repartition(1 + n_rows // _POINTS_PER_TASK, *keys)
         .sortWithinPartitions(*keys)
     )
+    centres = _centres(points, k)
+    distances = F.array(*(sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres))
+    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return Clusters(points.withColumn("cluster", nearest).drop("point"), [dict(zip(features, at)) for at in centres])
+
+
+def _centres(points: DataFrame, k: int) -> list[list[float]]:
+    """MLlib fails on very few distinct points, and may leave a cluster empty; then another seed is tried."""
+    few = [point for (point,) in points.select("point").distinct().take(k + 1)]
+    if len(few) <= k:
+        return sorted(few)
+    vectors = points.select(array_to_vector("point").alias("features"))
     for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, initSteps=5, maxIter=200, tol=1e-4, predictionCol="cluster").fit(points)
-        n_used = sum(size > 0 for size in model.summary.clusterSizes)
-        if n_used == k or n_used == points.select("features").distinct().count():
+        model = KMeans(k=k, seed=seed, initSteps=5, maxIter=200).fit(vectors)
+        centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+        if len(centres) == k:
             break
-    centres = [dict(zip(features, centre)) for centre in model.clusterCenters()]
-    return Clusters(model.transform(points).drop("features"), centres)
+    return centres
 
 
 def liquidity_tiers(trades: DataFrame, n_tiers: int = 4) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.lake.folders import no_rows
+from marketlake.folders import no_rows
 from marketlake.operators.lookup import Lookup
 from marketlake.operators.series import in_sequence
 from marketlake.session import materialize

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.domain import Moment, to_utc
-from marketlake.session import stage
+from marketlake.session import stage, work_folder
 
 MIN_TRAINING_ROWS = 100
 
@@ -58,8 +58,9 @@ class Forecaster:
         forecast = F.greatest(F.round("forecast", _DECIMALS), F.lit(self.lowest))
         return model.transform(features.withColumn("features", array_to_vector("means"))).withColumn("forecast", forecast)
 
-    def backtest(self, series: DataFrame, split: Moment, model_dir: str) -> DataFrame:
+    def backtest(self, series: DataFrame, split: Moment, model_dir: str | None = None) -> DataFrame:
         """Train on the rows before ``split``, and forecast the later ones next to the ``naive`` last value."""
+        model_dir = model_dir or work_folder(series.sparkSession, "model")
         features = stage(self.features(series))
         is_past = F.col("timestamp") < F.lit(to_utc(split))
         later = features.where(~is_past & (F.col("n_earlier") >= self.min_history))

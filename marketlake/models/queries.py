@@ -18,7 +18,6 @@ from marketlake.models.garch import fit_garch
 from marketlake.models.regression import betas, price_impact
 from marketlake.quality.outliers import without_outliers
 from marketlake.schemas import INSTRUMENT
-from marketlake.session import work_folder
 from marketlake.sources.settlements import current_rates
 from marketlake.sources.snapshot import USDT_ONLY, read_table, read_trades
 
@@ -45,7 +44,7 @@ def volatility_forecast(
 ) -> DataFrame:
     """Learn daily price ranges from the bars before ``split``, and forecast each later one with the saved model."""
     ranges = with_price_range(read_table(spark, folder, "klines"), "1d").withColumnRenamed("range", "actual")
-    return RANGE_FORECASTER.backtest(ranges.where(finite("actual")), split, model_dir or work_folder(spark, "model"))
+    return RANGE_FORECASTER.backtest(ranges.where(finite("actual")), split, model_dir)
 
 
 def funding_rate_forecast(
@@ -53,7 +52,7 @@ def funding_rate_forecast(
 ) -> DataFrame:
     """Learn from the settlements before ``split``, and forecast each later funding rate with the saved model."""
     rates = current_rates(read_table(spark, folder, "funding_rates")).withColumnRenamed("fundingrate", "actual")
-    return FUNDING_FORECASTER.backtest(rates.where(finite("actual")), split, model_dir or work_folder(spark, "model"))
+    return FUNDING_FORECASTER.backtest(rates.where(finite("actual")), split, model_dir)
 
 
 def symbol_liquidity_tiers(spark: SparkSession, folder: str) -> DataFrame:

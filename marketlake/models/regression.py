@@ -39,7 +39,7 @@ def price_impact(trades: DataFrame, min_hours: int = 10) -> DataFrame:
     """Each symbol's hourly log price change as a line in that hour's taker imbalance, from -1 to 1."""
     hours = (
         trades.where("side IS NOT NULL")
-        .groupBy("symbol", floor_time("event_time", HOUR))
+        .groupBy(floor_time("event_time", HOUR), "symbol")
         .agg(
             F.expr("sum(if(side = 'buy', size, 0)) AS bought"),
             F.expr("sum(if(side = 'sell', size, 0)) AS sold"),

@@ -34,7 +34,10 @@ def parts_from_trades(trades: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def merge_parts(parts: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
-    """Combine the parts that share ``keys``; ``more`` names further aggregates."""
+    """Combine the parts that share ``keys``; ``more`` names further aggregates.
+
+    Spark sorts each task's rows by the keys for this, which is fastest if the most varied key comes first.
+    """
     first, last = F.min("first_trade"), F.max("last_trade")
     return parts.groupBy(*keys).agg(
         first.alias("first_trade"),

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _CHUNKS_PER_DOUBLING = 64
+_LAST_CHUNK = 2**63 - 1
 
 
 def within_chunk(keys: Sequence[str], *order: Column | str) -> WindowSpec:
-    """The window over one chunk of a group."""
-    return Window.partitionBy(*keys, "chunk").orderBy(*order)
+    """The window over one chunk of a group. The chunk leads, as Spark sorts fastest by a first key that varies."""
+    return Window.partitionBy("chunk", *keys).orderBy(*order)
 
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -30,8 +31,11 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
 
 
 def with_chunk_totals(rows: DataFrame, keys: Sequence[str], chunk: Column, amount: Column) -> DataFrame:
-    """Add ``chunk`` and three sums of ``amount``: ``before_chunk``, ``in_chunk`` and ``in_group``."""
-    chunked = rows.withColumn("chunk", chunk)
+    """Add ``chunk`` and three sums of ``amount``: ``before_chunk``, ``in_chunk`` and ``in_group``.
+
+    Rows whose chunk number is null come last.
+    """
+    chunked = rows.withColumn("chunk", F.coalesce(chunk, F.lit(_LAST_CHUNK)))
     group = Window.partitionBy(*keys)
     before = F.sum("in_chunk").over(earlier_rows(group.orderBy("chunk")))
     totals = (
@@ -40,7 +44,7 @@ def with_chunk_totals(rows: DataFrame, keys: Sequence[str], chunk: Column, amoun
         .withColumn("before_chunk", F.coalesce(before, F.lit(0)))
         .withColumn("in_group", F.sum("in_chunk").over(group))
     )
-    return chunked.join(totals, [*keys, "chunk"])
+    return chunked.join(totals, ["chunk", *keys])
 
 
 def _magnitude(value: str) -> Column:
@@ -50,9 +54,8 @@ def _magnitude(value: str) -> Column:
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, *tie_breakers: str) -> DataFrame:
     """Add ``rank``, from 1 by falling ``value``, which must not be negative. Unbroken ties share a rank."""
-    falling = F.coalesce(-_magnitude(value).cast("double"), F.lit(float("inf")))
     place = F.rank().over(within_chunk(keys, F.desc(value), *tie_breakers))
-    return with_chunk_totals(rows, keys, falling, F.lit(1)).select(
+    return with_chunk_totals(rows, keys, -_magnitude(value), F.lit(1)).select(
         *rows.columns, (F.col("before_chunk") + place).cast("int").alias("rank")
     )
 

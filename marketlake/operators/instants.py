@@ -23,36 +23,29 @@ def time_chunk(shift_micros: int = 0, seconds: int = CHUNK_SECONDS) -> Column:
     return F.expr(f"(unix_micros(event_time) + {shift_micros}) div {seconds * MICROS}")
 
 
-def with_price_asof(
+def with_prices_asof(
     instants: DataFrame, keys: Sequence[str], price: str, since_micros: int, horizons_s: Sequence[int] = (0,)
 ) -> DataFrame:
-    """Repeat each instant per ``horizon_s``, with ``asof_price``: the last known ``price`` at that horizon.
+    """Add ``asof_prices``: for each horizon, the last ``price`` that is known that long after the instant.
 
     Only prices from ``event_time + since_micros`` on count; the offset may be negative. Priced rows are
-    copied to the neighbouring chunks that can see them, and the horizons unfold after the shuffle.
+    copied to the neighbouring chunks that can see them. The frames only grow, so one sorted pass
+    answers all horizons.
     """
-    own = time_chunk()
+    own, at, priced = time_chunk(), F.unix_micros("event_time"), F.isnotnull(price)
     seen_from = F.sequence(time_chunk(-max(horizons_s) * MICROS), time_chunk(max(-since_micros, 0)))
-    priced = F.col(price).isNotNull()
-    as_price = F.array(F.lit(None).cast("int"))
-    as_price_and_probes = F.concat(as_price, F.lit(list(horizons_s)))
-    roles = F.when(F.col("chunk") == own, as_price_and_probes).otherwise(as_price)
-    timeline = (
-        instants.withColumn("chunk", F.explode(F.when(priced, seen_from).otherwise(F.array(own))))
-        .repartition(*keys, "chunk")
-        .withColumn("horizon_s", F.explode(roles))
-    )
-    at = F.unix_micros("event_time")
-    due = F.expr(f"unix_micros(event_time) + coalesce(horizon_s, 0) * {MICROS}L")
-    passed = rows_so_far(within_chunk(keys, due, F.asc_nulls_first("horizon_s")))
 
-    def latest(value: Column) -> Column:
-        return F.last(F.when(F.isnull("horizon_s") & priced, value), ignorenulls=True).over(passed)
+    def price_after(seconds: int) -> Column:
+        known = within_chunk(keys, "at").rangeBetween(Window.unboundedPreceding, seconds * MICROS)
+        is_fresh = F.max(F.when(priced, F.col("at"))).over(known) >= F.col("at") + since_micros
+        return F.when(is_fresh, F.last(price, ignorenulls=True).over(known))
 
     return (
-        timeline.withColumn("asof_price", F.when(latest(at) >= at + since_micros, latest(F.col(price))))
-        .where("horizon_s IS NOT NULL")
-        .drop("chunk")
+        instants.withColumn("at", at)
+        .withColumn("chunk", F.explode(F.when(priced, seen_from).otherwise(F.array(own))))
+        .withColumn("asof_prices", F.array(*map(price_after, horizons_s)))
+        .where(F.col("chunk") == own)
+        .drop("at", "chunk")
     )
 
 
@@ -104,7 +97,7 @@ def daily_time_weighted(
     held = F.lead("at").over(within_chunk(keys, "at")) - F.col("at")
     chunks = (
         timed.withColumn("area", F.col(price) * F.coalesce(held, F.lit(0)))
-        .groupBy(*keys, "chunk")
+        .groupBy("chunk", *keys)
         .agg(
             F.to_date(F.min("event_time")).alias("date"),
             F.min("at").alias("first_at"),

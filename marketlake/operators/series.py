@@ -38,7 +38,7 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], *lagged: str) -> DataFrame
     def previous(name: str) -> Column:
         return F.when(place == 1, F.col(f"carried_{name}")).otherwise(F.lag(name).over(month))
 
-    return chunked.join(carried, [*keys, "chunk"]).select(
+    return chunked.join(carried, ["chunk", *keys]).select(
         *rows.columns,
         (F.col("before_chunk") + place - 1).alias("position"),
         *(previous(name).alias(f"previous_{name}") for name in lagged),
@@ -90,7 +90,7 @@ def with_recurrences(rows: DataFrame, keys: Sequence[str], **recurrences: Recurr
         ((F.col(f"inherited_{name}") + F.sum(name).over(block)) / discount[name]).alias(name)
         for name in recurrences
     )
-    return steps.join(inherited, [*keys, "chunk"]).select(*rows.columns, *values)
+    return steps.join(inherited, ["chunk", *keys]).select(*rows.columns, *values)
 
 
 def _inherited(keys: Sequence[str], name: str, decay: float) -> Column:

@@ -11,8 +11,8 @@ from marketlake.functions.times import add_bars, bar_start, bars_between
 from marketlake.operators.bars import bar_totals
 from marketlake.operators.lookup import Lookup
 from marketlake.operators.series import in_sequence
-from marketlake.schemas import FETCH, KLINE_UNIT, MEASURES, SERIES, SYMBOL_DAY
-from marketlake.session import stage, task_slots
+from marketlake.schemas import FETCH, KLINE_UNIT, MEASURES, PAGE, SERIES, SYMBOL_DAY
+from marketlake.session import spread, stage, task_slots
 from marketlake.sources.pages import fetch_verdicts, fetched_bars
 
 # A long gap is filled in pieces of this many bars, which go to different tasks.
@@ -91,6 +91,7 @@ def reconcile_frequencies(klines: DataFrame) -> DataFrame:
 
 def revisions(pages: DataFrame) -> DataFrame:
     """The bars that each sound fetch of a symbol-month added, removed or changed against the one before."""
+    pages = spread(pages, *PAGE)
     history = Window.partitionBy(*KLINE_UNIT).orderBy("as_of")
     neighbours = {"previous_as_of": F.lag("as_of").over(history), "next_as_of": F.lead("as_of").over(history)}
     fetches = fetch_verdicts(pages).where("sound").withColumns(neighbours)

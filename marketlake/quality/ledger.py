@@ -1,12 +1,12 @@
-"""Does the ledger tell the truth about what is stored?"""
+"""Does the ledger tell the truth about what is stored, and is that up to date?"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.lake.ledger import STORED
-from marketlake.schemas import LEDGER_UNIT
+from marketlake.lake.ledger import STORED, UNSUCCESSFUL
+from marketlake.schemas import INSTRUMENT, LEDGER_UNIT
 
 _FINDING = """
     CASE WHEN logged_rows IS NULL THEN 'unlogged'
@@ -37,3 +37,22 @@ def ledger_findings(ledger: DataFrame, trades: DataFrame, klines: DataFrame) ->
         .withColumn("finding", F.expr(_FINDING))
         .where("finding IS NOT NULL")
     )
+
+
+def freshness(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per instrument, data type and frequency that any run has tried: how far the stored data reaches.
+
+    A unit reaches to the end of its day or month, or to the run that stored it if that came first.
+    ``hours_behind`` compares this with the end of the published history, so delisted instruments can be complete.
+    """
+    period_end = """
+        CASE data_type WHEN 'trades' THEN period_start + 1 WHEN 'klines' THEN add_months(period_start, 1) END
+    """
+    reach = ledger.groupBy(*INSTRUMENT, "data_type", "freq").agg(
+        F.expr(f"max(if({STORED}, least(as_of, timestamp({period_end})), NULL)) AS stored_until"),
+        F.expr(f"max(if({UNSUCCESSFUL}, as_of, NULL)) AS last_failure"),
+    )
+    behind = "greatest(unix_seconds(end_date) - unix_seconds(greatest(stored_until, start_date)), 0) div 3600"
+    return reach.join(catalog.where("start_date <= end_date"), INSTRUMENT).selectExpr(
+        *reach.columns, "end_date AS published_until", f"{behind} AS hours_behind"
+    )

@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.domain import Moment
 from marketlake.functions.numbers import fails
 from marketlake.functions.text import symbol_label
 from marketlake.lake.layout import Lake, Run
 from marketlake.plans.instruments import instruments
 from marketlake.plans.units import listed_days
 from marketlake.quality import klines, trades
-from marketlake.quality.ledger import ledger_findings
+from marketlake.quality.ledger import freshness, ledger_findings
 from marketlake.quality.outliers import price_outliers
 from marketlake.schemas import INSTRUMENT, SERIES
 from marketlake.session import run_together
@@ -69,6 +70,16 @@ def trades_deduplicate(spark: SparkSession, folder: str, out_dir: str | None = N
     return clean.read()
 
 
+def spot_trade_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The holes in each spot symbol's trade numbers, which are trades that never reached the table."""
+    return trades.id_gaps(read_table(spark, folder, "spot_trades"))
+
+
+def archive_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """The symbol-days whose archive was delivered again with other trades, and how many lines differ."""
+    return trades.restatements(read_table(spark, folder, "trade_archives"))
+
+
 def trade_coverage_gaps(
     spark: SparkSession, folder: str, first_day: date = date(2024, 2, 22), last_day: date = date(2024, 3, 6)
 ) -> DataFrame:
@@ -90,6 +101,12 @@ def trades_klines_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return trades.reconcile_with_klines(read_trades(spark, folder), read_table(spark, folder, "klines"))
 
 
+def lake_freshness(spark: SparkSession, folder: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
+    """How many hours each instrument's stored trades, bars and funding lag behind what is published."""
+    catalog = instruments(read_table(spark, folder, "catalog_docs"), as_of)
+    return freshness(read_table(spark, folder, "ingest_ledger"), catalog)
+
+
 def ledger_lake_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The units on which the ledger and the stored trades or bars disagree."""
     stored = read_trades(spark, folder, view=timed_trades)

@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import fails, finite, positive, sum_where
-from marketlake.functions.times import has_trade_time
+from marketlake.functions.numbers import fails, finite, positive
+from marketlake.functions.times import has_trade_time, trade_time
 from marketlake.lake.ledger import entries_for
+from marketlake.operators.chunks import within_chunk
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import ID_COLUMN, INSTRUMENT, SIZE_COLUMN, SYMBOL_DAY
+from marketlake.session import materialize
+from marketlake.sources.archives import body_lines, delivered, with_symbol_day
 from marketlake.sources.trades import taker_side, usable_trades
 
 CLEAN_TRADE_SCHEMA = (
     "symbol string, trdmatchid string, event_time timestamp, side string, size double, price double, n_copies bigint"
 )
 
+_ID_BLOCK_BITS = 16
+
 
 def flaw_profile(raw: DataFrame, market: str) -> DataFrame:
     """Count each symbol's rows by flaw, its repeated rows, and its ids that stand for different trades.
 
-    The counts are gathered per distinct row, then per id, then per symbol, each step before a shuffle.
+    Only the ids are shuffled in full. Whole rows are compared just where an id occurs more than once.
     """
     flaws = {
         "n_no_time": fails(has_trade_time(market)),
@@ -29,21 +34,26 @@ def flaw_profile(raw: DataFrame, market: str) -> DataFrame:
         "n_bad_side": taker_side().isNull(),
         "n_no_id": F.isnull(ID_COLUMN[market]),
     }
-    copies = F.col("count")
-    per_id = (
-        raw.groupBy(raw.columns)
+    keyed = raw.withColumn("key", F.expr(f"struct(coalesce(symbol, '') AS symbol, {ID_COLUMN[market]} AS id)"))
+    repeated = Lookup(keyed.groupBy("key.symbol", "key.id").count().where("count > 1").selectExpr("(symbol, id) AS key"))
+    repeats = (
+        keyed.join(repeated.side, "key", "left_semi")
+        .groupBy(keyed.columns)
         .count()
-        .groupBy(F.expr("coalesce(symbol, '') AS symbol"), F.col(ID_COLUMN[market]).alias("id"))
+        .groupBy("key.symbol", "key.id")
+        .agg(F.expr("sum(count - 1) AS n_repeats"), F.count("*").alias("n_versions"))
+        .groupBy("symbol")
         .agg(
-            F.sum(copies).alias("n_rows"),
-            *(sum_where(flaw, copies).alias(name) for name, flaw in flaws.items()),
-            F.count("*").alias("n_versions"),
+            F.sum("n_repeats").alias("n_repeats"),
+            F.expr("count_if(id IS NOT NULL AND n_versions > 1) AS n_conflicting_ids"),
         )
     )
-    return per_id.groupBy(F.lit(market).alias("asset_type"), "symbol").agg(
-        *(F.sum(name).alias(name) for name in ("n_rows", *flaws)),
-        F.expr("sum(n_rows - n_versions) AS n_repeats"),
-        F.expr("count_if(id IS NOT NULL AND n_versions > 1) AS n_conflicting_ids"),
+    return (
+        keyed.groupBy("key.symbol")
+        .agg(F.count("*").alias("n_rows"), *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()))
+        .join(repeats, "symbol", "left")
+        .fillna(0)
+        .select(F.lit(market).alias("asset_type"), "*")
     )
 
 
@@ -53,12 +63,71 @@ def deduplicate(contract_trades: DataFrame) -> DataFrame:
     version = F.struct("event_time", "size", "price", F.isnull("raw_side"), F.col("raw_side").alias("side"))
     return (
         trades.where("trdmatchid IS NOT NULL")
-        .groupBy("symbol", "trdmatchid")
+        .groupBy("trdmatchid", "symbol")
         .agg(F.min(version).alias("first"), F.count("*").alias("n_copies"))
         .select("symbol", "trdmatchid", "first.event_time", "first.side", "first.size", "first.price", "n_copies")
     )
 
 
+def id_gaps(spot_trades: DataFrame) -> DataFrame:
+    """The ranges of trade numbers that each spot symbol skips, with the times of the trades around them.
+
+    Numbers are compared within blocks, and only each block's two ends meet the rest of the symbol.
+    """
+    numbers = (
+        spot_trades.where("id IS NOT NULL")
+        .groupBy("id", "symbol")
+        .agg(F.min(trade_time("spot")).alias("time"))
+        .select("symbol", F.shiftright("id", _ID_BLOCK_BITS).alias("chunk"), F.struct("id", "time").alias("trade"))
+    )
+    inside = numbers.select("symbol", F.lag("trade").over(within_chunk(["symbol"], "trade.id")).alias("before"), "trade")
+    across = (
+        numbers.groupBy("chunk", "symbol")
+        .agg(F.min("trade").alias("trade"), F.max("trade").alias("last"))
+        .select("symbol", F.lag("last").over(Window.partitionBy("symbol").orderBy("chunk")).alias("before"), "trade")
+    )
+    return (
+        inside.unionByName(across)
+        .where("trade.id > before.id + 1")
+        .selectExpr(
+            "symbol",
+            "before.id + 1 AS first_missing",
+            "trade.id - 1 AS last_missing",
+            "try_subtract(trade.id - 1, before.id) AS n_missing",
+            "before.time AS time_before",
+            "trade.time AS time_after",
+        )
+    )
+
+
+def restatements(archives: DataFrame) -> DataFrame:
+    """Archives that came again with other lines than the first delivery of their symbol-day.
+
+    A load never looks at a stored day again, so this is the only place where corrections show. Lines are
+    compared as multisets, whatever their order, header and line endings, and only where the files differ.
+    """
+    files = with_symbol_day(archives.where(delivered())).where("symbol <> ''")
+    versions = materialize(files.select(*SYMBOL_DAY, "archive_id", F.sha2("body", 256).alias("digest")))
+    firsts = Lookup(versions.groupBy(*SYMBOL_DAY).agg(F.min(F.struct("archive_id", "digest")).alias("first")))
+    sides = Lookup(
+        versions.join(firsts.side, SYMBOL_DAY)
+        .where("digest <> first.digest")
+        .selectExpr(*SYMBOL_DAY, "archive_id AS later_id", "first.archive_id AS first_id")
+        .selectExpr("*", "stack(2, later_id, 1, first_id, -1) AS (archive_id, sign)")
+    )
+    pair = [*SYMBOL_DAY, "first_id", "later_id"]
+    return (
+        body_lines(archives.join(sides.side, "archive_id", "left_semi"))
+        .where("seq > 1 AND line <> ''")
+        .join(sides.side, ["archive_id", "asset_type"])
+        .groupBy("line", *pair)
+        .agg(F.sum("sign").alias("surplus"))
+        .where("surplus <> 0")
+        .groupBy(*pair)
+        .agg(F.expr("sum(greatest(surplus, 0)) AS n_added"), F.expr("sum(greatest(-surplus, 0)) AS n_removed"))
+    )
+
+
 def coverage_gaps(expected: DataFrame, trades: DataFrame, ledger: DataFrame) -> DataFrame:
     """Runs of ``expected`` symbol-days without trades, and how many of their days were logged as empty."""
     logged_empty = entries_for(ledger, "trades").where("status = 'empty'").select(*SYMBOL_DAY, "status").distinct()

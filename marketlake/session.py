@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.folders import ScratchFolder
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 # Applied only where the session has no value of its own.
@@ -31,6 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = (
         SparkSession.builder.appName("marketlake")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
@@ -40,7 +44,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def prepare(spark: SparkSession) -> SparkSession:
     """Put the session in UTC, on which every date and bucket depends, and fill in preferred settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(16, task_slots(spark)))}
     for name, value in (_PREFERRED_SETTINGS | listing_tasks).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -74,13 +78,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet. Meant for bulk data, whose later scans split and prune columns."""
-    folder = work_folder(rows.sparkSession, "stage")
+    folder = folder or work_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a ``with`` block. Whatever outlives the block must be written by then."""
+    scratch = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession), "stage")
+    try:
+        yield stage(rows, scratch.location)
+    finally:
+        scratch.discard()
+
+
+def spread(payloads: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are costly to parse, if they come from too few files to keep the cluster busy."""
+    slots = task_slots(payloads.sparkSession)
+    return payloads.repartition(slots, *keys) if len(payloads.inputFiles()) < slots else payloads
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from marketlake.domain import MARKETS
 from marketlake.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, matches
 from marketlake.functions.times import trade_time
-from marketlake.lake.folders import read_matching
+from marketlake.folders import glob_escape, read_matching
 from marketlake.schemas import TRADE_FIELDS
-from marketlake.session import materialize
+from marketlake.session import materialize, spread
 from marketlake.sources.landing import LandingFolder, for_each_file
 
 # What is known about one request for an archive. Size and digest are those of the unpacked text.
@@ -22,6 +22,7 @@ ATTEMPT_SCHEMA = (
     "landed boolean, n_bytes bigint, sha256 string"
 )
 
+_PIECE_LINES = 10_000
 _NAME_ENDING = r"_?([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\.gz\z"
 _FIELD_PATTERNS = {"bigint": INTEGER_PATTERN, "double": NUMBER_PATTERN, "string": "[^,]++"}
 
@@ -48,7 +49,7 @@ def land_bodies(replies: DataFrame, folder: str, name: Column) -> DataFrame:
         yield reply
 
     content = F.when(delivered(), F.col("body").cast("binary"))
-    described = replies.select(
+    described = spread(replies, "archive_id").select(
         "asset_type",
         "symbol",
         "date",
@@ -69,26 +70,49 @@ def attempt_path() -> Column:
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files at :func:`attempt_path`, streamed so that no file is ever held in memory.
+    """The :func:`numbered_lines` of the files at :func:`attempt_path`. No file is ever held in memory."""
+    reader = spark.read.format("text").options(lineSep="\n", basePath=folder)
+    text = read_matching(spark, reader, folder, "*/*", "value string, asset_type string, date date")
+    return numbered_lines(text.withColumn("archive_id", F.expr("bigint(substring_index(_metadata.file_name, '.', 1))")))
 
-    ``seq`` counts up within a file from an arbitrary start, so store the result before using it twice.
+
+def watch_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the text in the archives that appear as ``<folder>/<market>/<any folder>/<file name>``.
+
+    A file must get its name only once it is complete. Spark skips names that start with a dot or underscore.
     """
-    reader = spark.read.format("text").options(lineSep="\n", basePath=folder)
-    lines = read_matching(spark, reader, folder, "*/*", "value string, asset_type string, date date")
-    return lines.select(
-        "asset_type",
-        F.expr("cast(substring_index(_metadata.file_name, '.', 1) AS bigint) AS archive_id"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+    return spark.readStream.text(f"{glob_escape(folder)}/*/*", lineSep="\n", pathGlobFilter="*.csv.gz").selectExpr(
+        "split_part(_metadata.file_path, '/', -3) AS asset_type",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "xxhash64(_metadata.file_path) AS archive_id",
+        "value",
     )
 
 
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Turn a scan of gzip files, which Spark never splits, into each file's lines in order.
+
+    ``seq`` counts up within a file from an arbitrary start, so store the result before using it twice.
+    """
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    return text.selectExpr("asset_type", "archive_id", "monotonically_increasing_id() AS seq", line)
+
+
 def body_lines(archives: DataFrame, *kept: str) -> DataFrame:
-    """The lines of recorded archives that were delivered, with ``seq`` from 1."""
+    """The lines of recorded archives that were delivered, with ``seq`` from 1.
+
+    Archives are shuffled in pieces, so that many tasks share the lines of a long one.
+    """
+    piece = f"piece -> slice(lines, piece * {_PIECE_LINES} + 1, {_PIECE_LINES})"
+    pieces = f"transform(sequence(0, int((size(lines) - 1) div {_PIECE_LINES})), {piece})"
+    archive = ["asset_type", "archive_id", *kept]
     return (
         archives.where(delivered() & F.col("asset_type").isin(*MARKETS))
-        .select("asset_type", "archive_id", *kept, F.posexplode(F.split("body", r"\r?\n")).alias("seq", "line"))
-        .withColumn("seq", F.expr("seq + 1L"))
+        .selectExpr(*archive, r"split(replace(body, '\r\n', '\n'), '\n') AS lines")
+        .selectExpr(*archive, f"posexplode({pieces}) AS (piece, lines)")
+        .repartition("archive_id", "piece")
+        .selectExpr(*archive, "piece", "posexplode(lines) AS (place, line)")
+        .selectExpr(*archive, f"piece * {_PIECE_LINES}L + place + 1 AS seq", "line")
     )
 
 

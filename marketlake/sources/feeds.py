@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.domain import PAGE_SIZE
 from marketlake.operators.lookup import Lookup
-from marketlake.schemas import KLINE_UNIT, SYMBOL_DAY
-from marketlake.session import materialize, prepare
+from marketlake.schemas import KLINE_UNIT, PAGE, SYMBOL_DAY
+from marketlake.session import materialize, prepare, spread
 from marketlake.sources.archives import ATTEMPT_SCHEMA, delivered, land_bodies
 from marketlake.sources.exports import with_download
 from marketlake.sources.landing import LandingFolder, for_each_file
@@ -78,7 +78,7 @@ class RecordedFeed:
         return land_bodies(replies, folder, name)
 
     def kline_pages(self, manifest: DataFrame) -> DataFrame:
-        return self._answers("kline_pages", manifest.select(KLINE_UNIT), KLINE_UNIT)
+        return spread(self._answers("kline_pages", manifest.select(KLINE_UNIT), KLINE_UNIT), *PAGE)
 
     def funding_exports(self, symbols: DataFrame, as_of: datetime) -> DataFrame:
         return self._answers("funding_exports", symbols.select("symbol"), ["symbol"])
@@ -123,8 +123,8 @@ class RemoteFeed:
             yield unit | {"http_status": reply.status, "landed": bool(reply.value)} | (reply.value or {})
 
         units = manifest.withColumn("archive_id", F.xxhash64(*SYMBOL_DAY)).withColumn("name", name)
-        spread = units.repartition(self.connections, "archive_id")
-        return materialize(for_each_file(spread, download, ATTEMPT_SCHEMA))
+        shares = units.repartition(self.connections, "archive_id")
+        return materialize(for_each_file(shares, download, ATTEMPT_SCHEMA))
 
     def kline_pages(self, manifest: DataFrame) -> DataFrame:
         client, url = self._paced_client(), self.kline_url
@@ -148,8 +148,8 @@ class RemoteFeed:
             yield export | {"workbook": client.get(link).value if link.startswith(trusted) else None}
 
         wanted = symbols.select(F.xxhash64("symbol").alias("export_id"), "symbol", F.lit(as_of).alias("as_of"))
-        spread = wanted.repartition(self.connections, "symbol")
-        replies = with_download(for_each_file(spread, request_export, schemas.FUNDING_EXPORTS, batch_rows=16))
+        shares = wanted.repartition(self.connections, "symbol")
+        replies = with_download(for_each_file(shares, request_export, schemas.FUNDING_EXPORTS, batch_rows=16))
         return for_each_file(replies, download, schemas.FUNDING_EXPORTS, batch_rows=16)
 
 

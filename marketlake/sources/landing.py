@@ -57,10 +57,12 @@ def for_each_file(
 ) -> DataFrame:
     """Run I/O that Spark has no connector for. Each input row is one file or request, not one record."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    names = arrow_schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (result for batch in batches for row in batch.to_pylist() for result in handle(row))
-        for rows in batched(results, batch_rows):
+        slim = ({name: result.get(name) for name in names} for result in results)
+        for rows in batched(slim, batch_rows):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
     return files.mapInArrow(run, schema)

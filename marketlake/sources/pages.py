@@ -15,6 +15,7 @@ from marketlake.functions.text import parse_json
 from marketlake.functions.times import month_bounds_ms
 from marketlake.operators.chunks import earlier_rows
 from marketlake.schemas import FETCH, MEASURES, PAGE
+from marketlake.session import spread
 
 _RECORD_PATTERN = " ".join([INTEGER_PATTERN] + [NUMBER_PATTERN] * len(MEASURES))
 
@@ -72,7 +73,7 @@ def record_fates(pages: DataFrame) -> DataFrame:
     """Every record of every page, typed, with its ``fate``: malformed, out_of_range, duplicate or kept."""
     record = F.col("record")
     records = _typed(_unfolded(pages.distinct()).withColumn("record", F.when(_well_formed(record), record)))
-    repeat = F.row_number().over(Window.partitionBy(*FETCH, "start_ms").orderBy("page_no", "pos")) > 1
+    repeat = F.row_number().over(Window.partitionBy("start_ms", *FETCH).orderBy("page_no", "pos")) > 1
     fate = F.when(F.isnull("start_ms"), "malformed").when(~_in_month(), "out_of_range")
     return records.withColumn("fate", fate.when(repeat, "duplicate").otherwise("kept"))
 
@@ -80,7 +81,7 @@ def record_fates(pages: DataFrame) -> DataFrame:
 def page_progress(pages: DataFrame) -> DataFrame:
     """Retrace each fetch page by page: the cursor, the new bars it brought, and why paging should stop."""
     starts = F.transform(_records(), lambda record: parse_integer(F.get(record, 0)))
-    listed = pages.select(*PAGE, starts.alias("starts")).distinct()
+    listed = spread(pages, *PAGE).select(*PAGE, starts.alias("starts")).distinct()
     first_seen = (
         listed.select(*PAGE, F.explode_outer("starts").alias("start_ms"))
         .where(_in_month())

@@ -11,12 +11,13 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.domain import PAGE_SIZE
-from marketlake.operators.series import in_sequence
+from marketlake.operators.lookup import Lookup
 from marketlake.schemas import FETCH, KLINE_PAGES, KLINE_UNIT, MEASURES, SERIES
+from marketlake.session import materialize
 from marketlake.sources.landing import for_each_file
 
 PAGED_SCHEMA = f"{KLINE_PAGES}, cursor_ms bigint, n_records bigint, n_new bigint, stop_reason string"
@@ -72,43 +73,46 @@ def pages_from_bars(klines: DataFrame, manifest: DataFrame) -> DataFrame:
 
     Each symbol-month is given the bars that its requests can reach: its own and one page beyond.
     """
-    record = F.expr(f"cast(array({', '.join(MEASURES)}) AS array<string>)")
-    start = F.unix_millis("timestamp")
-    bars = in_sequence(klines, SERIES).select(
-        *SERIES,
-        "position",
-        F.expr(f"position div {PAGE_SIZE} AS block"),
-        F.struct(start.alias("start"), F.to_json(F.array_prepend(record, start.cast("string"))).alias("record"))
-        .alias("bar"),
-    )
-    reach = _month_positions(klines, manifest).selectExpr(
-        "*", f"explode(sequence(first div {PAGE_SIZE}, beyond div {PAGE_SIZE} + 1)) AS block"
-    )
+    manifest = materialize(manifest)
+    bars = klines.withColumn("period_start", F.trunc("timestamp", "month"))
+    measures = (f"coalesce('\"' || {name} || '\"', 'null')" for name in MEASURES)
+    record = f"""concat_ws(',', '"' || unix_millis(timestamp) || '"', {", ".join(measures)})"""
     reachable = (
-        bars.join(reach, [*SERIES, "block"])
-        .where(f"position >= first AND position < beyond + {PAGE_SIZE}")
+        bars.unionByName(_first_page_beyond(bars, manifest))
+        .join(manifest, KLINE_UNIT, "left_semi")
         .groupBy(*KLINE_UNIT)
-        .agg(F.sort_array(F.collect_list("bar")).alias("bars"))
+        .agg(F.expr(f"sort_array(collect_list((unix_millis(timestamp) AS start, {record} AS record))) AS bars"))
         .selectExpr(*KLINE_UNIT, "bars.start AS starts", "bars.record AS records")
     )
     return follow_cursors(reachable.join(manifest, KLINE_UNIT, "right"), _page_from_reach)
 
 
-def _month_positions(klines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """For each wanted month, how many bars its series has before its start and before its end."""
-    held = klines.select(*SERIES, F.trunc("timestamp", "month").alias("period_start"), F.lit(1).alias("n"))
-    wanted = manifest.select(*SERIES, "period_start", F.lit(0).alias("n"))
-    return (
-        held.unionByName(wanted)
+def _first_page_beyond(bars: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The page of bars that follows each wanted month, filed under that month. It may span many months."""
+    held = bars.select(*KLINE_UNIT, F.lit(1).alias("n"))
+    history = Window.partitionBy(*SERIES).orderBy("period_start")
+    months = Lookup(
+        held.unionByName(manifest.select(*KLINE_UNIT, F.lit(0).alias("n")))
         .groupBy(*KLINE_UNIT)
         .agg(F.sum("n").alias("n_bars"), F.expr("min(n) = 0 AS wanted"))
-        .withColumn("beyond", F.expr(f"sum(n_bars) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY period_start)"))
-        .where("wanted")
-        .selectExpr(*KLINE_UNIT, "beyond - n_bars AS first", "beyond")
+        .withColumn("beyond", F.sum("n_bars").over(history))
+    )
+    openings = (
+        bars.withColumn("place", F.row_number().over(Window.partitionBy(*KLINE_UNIT).orderBy("timestamp")))
+        .where(F.col("place") <= PAGE_SIZE)
+        .join(months.side, KLINE_UNIT)
+        .selectExpr(*SERIES, "timestamp", *MEASURES, "beyond - n_bars + place - 1 AS position")
+        .withColumn("block", F.expr(f"position div {PAGE_SIZE}"))
+    )
+    blocks = f"explode(array(beyond div {PAGE_SIZE}, beyond div {PAGE_SIZE} + 1)) AS block"
+    return (
+        openings.join(months.rows.where("wanted").selectExpr(*KLINE_UNIT, "beyond", blocks), [*SERIES, "block"])
+        .where(f"position >= beyond AND position < beyond + {PAGE_SIZE}")
+        .select(bars.columns)
     )
 
 
 def _page_from_reach(unit: dict, cursor_ms: int) -> str:
     first = bisect_left(unit["starts"] or [], cursor_ms)
     newest_first = reversed((unit["records"] or [])[first : first + PAGE_SIZE])
-    return '{"result":{"list":[' + ",".join(newest_first) + "]}}"
+    return '{"result":{"list":[' + ",".join(f"[{record}]" for record in newest_first) + "]}}"

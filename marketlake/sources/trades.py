@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.domain import DAY
 from marketlake.functions.numbers import finite, positive
-from marketlake.functions.times import has_trade_time, trade_time
+from marketlake.functions.times import has_trade_time, raw_trade_time
 from marketlake.schemas import SIZE_COLUMN
 
 
 def taker_side() -> Column:
     """A raw ``side`` as buy or sell, whatever its ASCII case; null if it is neither."""
-    side = F.translate("side", "BUYSEL", "buysel")
-    return F.when(side.isin("buy", "sell"), side)
+    cases = (f"WHEN side IN {_spellings(side)} THEN '{side}'" for side in ("buy", "sell"))
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _spellings(word: str) -> tuple[str, ...]:
+    """Looking a side up among its few spellings is much faster than changing its case."""
+    return tuple(map("".join, product(*zip(word, word.upper()))))
 
 
 def is_timed(market: str) -> Column:
@@ -37,12 +45,12 @@ def timed_trades(raw: DataFrame, market: str, *kept: Column | str) -> DataFrame:
     else:
         turnover = F.when(finite("foreignnotional"), F.col("foreignnotional"))
         specific = ["trdmatchid", F.expr("bigint(NULL) AS id"), turnover.alias("turnover")]
-    event_time = trade_time(market)
+    event_time = raw_trade_time(market)
     return raw.where(is_timed(market)).select(
         F.lit(market).alias("asset_type"),
         "symbol",
         event_time.alias("event_time"),
-        F.to_date(event_time).alias("date"),
+        F.date_from_unix_date((F.unix_seconds(event_time) / DAY).cast("int")).alias("date"),
         taker_side().alias("side"),
         "price",
         F.col(SIZE_COLUMN[market]).alias("size"),
@@ -53,4 +61,4 @@ def timed_trades(raw: DataFrame, market: str, *kept: Column | str) -> DataFrame:
 
 def usable_trades(raw: DataFrame, market: str, *kept: Column | str) -> DataFrame:
     """The :func:`timed_trades` that prices and volumes can be computed from. Repeated rows stay."""
-    return timed_trades(raw.where(is_usable(market)), market, *kept)
+    return timed_trades(raw.where(positive("price", SIZE_COLUMN[market])), market, *kept)

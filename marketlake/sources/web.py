@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import time
 import urllib.request
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
+from time import monotonic, sleep
 from typing import BinaryIO, NamedTuple
 from urllib.error import HTTPError, URLError
 
@@ -45,8 +45,8 @@ class WebClient:
         """Pass the body behind ``url`` to ``consume``, trying again after ever longer pauses."""
         for attempt in range(self.attempts):
             backoff = self.first_pause_s * 2 ** (attempt - 1) if attempt else 0.0
-            time.sleep(max(backoff, self._not_before - time.monotonic()))
-            self._not_before = time.monotonic() + self.min_interval_s
+            sleep(max(backoff, self._not_before - monotonic()))
+            self._not_before = monotonic() + self.min_interval_s
             reply = self._try(url, consume)
             if reply.status not in (None, *_TRANSIENT_STATUSES):
                 break

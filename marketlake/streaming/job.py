@@ -8,10 +8,8 @@ a batch is summarised, merged with the few units that it touches, and committed
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.lake.layout import Lake, Run
@@ -47,8 +45,3 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
-
-
-def dates_in(trades: DataFrame, time: str) -> list[date]:
-    """The dates of a batch. Trade times lie within one century, which bounds the list."""
-    return [day for (day,) in trades.select(F.to_date(time)).distinct().collect()]

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.domain import FREQUENCIES, MARKETS
 from marketlake.ingest.klines import store_fetches
-from marketlake.ingest.trades import CheckedArchives
+from marketlake.ingest.trades import store_archives
 from marketlake.lake.layout import Run
 from marketlake.lake.ledger import STORED, as_entries, entries_for, stored_units
 from marketlake.lake.table import Table
 from marketlake.schemas import SYMBOL_DAY
 from marketlake.session import run_together
-from marketlake.sources.archives import body_lines, delivered, with_symbol_day
+from marketlake.sources.archives import body_lines, delivered, numbered_lines, with_symbol_day
 from marketlake.sources.settlements import IS_SETTLEMENT
 from marketlake.streaming.job import StreamJob
 
@@ -25,17 +25,18 @@ class TradeArchiveStream(StreamJob):
     name = "trade_archives"
 
     def apply(self, batch: DataFrame, run: Run) -> None:
+        archives, lines = self.unpack(batch)
         ours = F.col("asset_type").isin(*MARKETS) & (F.col("symbol") != "")
-        attempts = (
-            with_symbol_day(batch)
-            .withColumn("symbol", F.when(ours, F.col("symbol")))
-            .select(*SYMBOL_DAY, "archive_id", "http_status", delivered().alias("landed"))
-        )
-        archives = CheckedArchives(attempts, body_lines(batch))
-        due = archives.outcomes().join(stored_units(self.lake.ledger(), "trades", SYMBOL_DAY), SYMBOL_DAY, "left_anti")
-        outcomes = archives.store(due, self.lake, run)
+        attempts = with_symbol_day(archives).withColumn("symbol", F.when(ours, F.col("symbol")))
+        stored = stored_units(self.lake.ledger(), "trades", SYMBOL_DAY)
+        outcomes = store_archives(attempts, lines, self.lake, run, except_days=stored)
         self.lake.log(as_entries(outcomes.withColumnRenamed("date", "period_start"), "trades", run))
 
+    def unpack(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A batch as one row per archive, and the lines of those that ``landed``."""
+        archives = batch.select("asset_type", "file_name", "archive_id", "http_status", delivered().alias("landed"))
+        return archives, body_lines(batch)
+
     def read(self) -> DataFrame:
         """Each stored symbol-day with the archive that it came from, and a summary of its trades."""
         held = self.lake.trade_files().groupBy(*SYMBOL_DAY).agg(
@@ -48,6 +49,16 @@ class TradeArchiveStream(StreamJob):
         return logged.join(held, SYMBOL_DAY, "left").fillna({"n_rows": 0})
 
 
+class ArchiveMirrorStream(TradeArchiveStream):
+    """The same for gzip files that appear in a mirror folder, as :func:`watch_mirror` streams them."""
+
+    name = "archive_mirror"
+
+    def unpack(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        files = batch.selectExpr("asset_type", "file_name", "archive_id", "200 AS http_status", "true AS landed")
+        return files.distinct(), numbered_lines(batch)
+
+
 class KlineFetchStream(StreamJob):
     """Keeps each symbol-month at its newest sound fetch. All pages of a fetch must arrive together.
 

@@ -1,10 +1,13 @@
-"""Bars, tickers, sessions and alerts that are kept current from streams of trades."""
+"""Bars, tickers, sessions and alerts that are kept current from streams of trades.
+
+The jobs list a batch's dates to know which folders to read. Trade times span one century, which bounds that list.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -14,9 +17,9 @@ from marketlake.functions.times import floor_time, trade_time
 from marketlake.lake.layout import Lake, Run
 from marketlake.operators.bars import PART_SCHEMA, merge_parts, parts_from_trades
 from marketlake.operators.chunks import earlier_rows, rows_so_far
-from marketlake.session import materialize, run_together, stage
+from marketlake.session import materialize, run_together, staged
 from marketlake.sources.trades import is_usable, usable_trades
-from marketlake.streaming.job import StreamJob, dates_in
+from marketlake.streaming.job import StreamJob
 
 _ACTIVITY = "high double, low double, volume double, n_trades bigint"
 
@@ -25,7 +28,7 @@ def _as_activity(trades: DataFrame) -> DataFrame:
     return trades.selectExpr("*", "price AS high", "price AS low", "size AS volume", "1L AS n_trades")
 
 
-def _total_activity() -> list:
+def _total_activity() -> list[Column]:
     totals = {"high": F.max, "low": F.min, "volume": F.sum, "n_trades": F.sum}
     return [aggregate(name).alias(name) for name, aggregate in totals.items()]
 
@@ -37,29 +40,34 @@ class MinuteBarStream(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.bars = lake.daily_table(self.name, "spot", f"symbol string, timestamp timestamp, {PART_SCHEMA}", "timestamp")
+        bar = f"symbol string, timestamp timestamp, {PART_SCHEMA}"
+        self.bars = lake.daily_table(self.name, "spot", bar, "timestamp")
+        trade = f"timestamp bigint, date date, trade struct<{schemas.TRADES['spot']}>, run_id string"
         levels = {"date": F.col("date"), "run_id": F.col("run_id")}
-        schema = f"trade struct<{schemas.TRADES['spot']}>, date date, run_id string"
-        self.counted = lake.table("counted_trades", schema, levels, market="spot", large_units=True)
+        self.counted = lake.table("counted_trades", trade, levels, order=["timestamp"], market="spot", large_units=True)
 
     def select(self, trades: DataFrame) -> DataFrame:
-        trade = F.struct(*schemas.TRADE_FIELDS["spot"], "symbol")
-        return trades.where(is_usable("spot")).select(trade.alias("trade"), F.to_date(trade_time("spot")).alias("date"))
+        """Trades are compared as structs, in which nulls equal each other."""
+        trade = F.struct(*schemas.TRADE_FIELDS["spot"], "symbol").alias("trade")
+        return trades.where(is_usable("spot")).select("timestamp", F.to_date(trade_time("spot")).alias("date"), trade)
 
     def apply(self, batch: DataFrame, run: Run) -> None:
-        earlier = self.counted.read(F.col("date").isin(dates_in(batch, "date")) & (F.col("run_id") != run.id))
-        fresh = stage(batch.distinct().join(earlier, ["trade", "date"], "left_anti"))
-        minute = floor_time("event_time", MINUTE).alias("timestamp")
-        parts = parts_from_trades(usable_trades(fresh.select("trade.*"), "spot"), "symbol", minute)
-        run_together(
-            self.lake.spark,
-            lambda: self.counted.replace(fresh.withColumn("run_id", F.lit(run.id))),
-            lambda: self.bars.merge(parts, self._combine, run.id),
-        )
+        """Only the trades counted within the batch's own dates and span of time are read to find repeats."""
+        days, first, last = batch.agg(F.collect_set("date"), F.min("timestamp"), F.max("timestamp")).first()
+        overlaps = F.col("date").isin(days) & F.col("timestamp").between(first, last)
+        earlier = self.counted.read(overlaps & (F.col("run_id") != run.id))
+        with staged(batch.distinct().join(earlier, batch.columns, "left_anti")) as fresh:
+            minute = floor_time("event_time", MINUTE).alias("timestamp")
+            parts = parts_from_trades(usable_trades(fresh.select("trade.*"), "spot"), minute, "symbol")
+            run_together(
+                self.lake.spark,
+                lambda: self.counted.replace(fresh.withColumn("run_id", F.lit(run.id))),
+                lambda: self.bars.merge(parts, self._combine, run.id),
+            )
 
     @staticmethod
     def _combine(stored: DataFrame, parts: DataFrame) -> DataFrame:
-        return merge_parts(stored.unionByName(parts), "symbol", "timestamp")
+        return merge_parts(stored.unionByName(parts), "timestamp", "symbol")
 
     def read(self) -> DataFrame:
         return self.bars.read().drop("first_trade", "last_trade")
@@ -83,7 +91,7 @@ class RollingTickerStream(StreamJob):
         """Hours, not trades, are copied into the windows that hold them."""
         hourly = materialize(
             _as_activity(batch)
-            .groupBy("symbol", floor_time("event_time", HOUR).alias("hour"))
+            .groupBy(floor_time("event_time", HOUR).alias("hour"), "symbol")
             .agg(F.max(F.struct("event_time", "price")).alias("last"), *_total_activity())
         )
         ends = f"sequence(hour + INTERVAL 1 HOUR, hour + INTERVAL {self.hours} HOURS, INTERVAL 1 HOUR)"
@@ -121,7 +129,7 @@ class TradeSessionStream(StreamJob):
             .agg(*span, *_total_activity())
             .drop("slice")
         )
-        if days := dates_in(slices, "session_end"):
+        if days := slices.agg(F.collect_set(F.to_date("session_end"))).first()[0]:
             pause = timedelta(seconds=self.pause_s)
             reach = F.sequence(F.to_date(F.col("session_start") - pause), F.to_date(F.col("session_end") + pause))
             not_over = F.col("date") >= min(days) - timedelta(days=pause.days + 1)

@@ -19,29 +19,30 @@ class Recording(NamedTuple):
 
     rows: DataFrame
     delivery: Column
+    n_deliveries: int
 
 
 def shuffled(rows: DataFrame, *together: str, deliveries: int = DELIVERIES) -> Recording:
     """Deliver a Parquet table in no order. Only rows that agree in ``together`` are sure to arrive at once."""
-    return Recording(rows, F.pmod(F.xxhash64(*together or ("_metadata.row_index",)), F.lit(deliveries)))
+    return Recording(rows, F.pmod(F.xxhash64(*together or ("_metadata.row_index",)), F.lit(deliveries)), deliveries)
 
 
 def in_order(rows: DataFrame, number: str, deliveries: int = DELIVERIES) -> Recording:
     """Deliver rows by rising ``number``, in parts of about equal size."""
     shares = [part / deliveries for part in range(1, deliveries)]
     (bounds,) = rows.agg(F.percentile_approx(number, shares)).first()
-    return Recording(rows, sum(((F.col(number) > bound).cast("int") for bound in bounds or ()), F.lit(0)))
+    return Recording(rows, sum(((F.col(number) > bound).cast("int") for bound in bounds or ()), F.lit(0)), deliveries)
 
 
-def replay(job: StreamJob, *recordings: Recording, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(job: StreamJob, *recordings: Recording) -> DataFrame:
     """Feed each recording to ``job`` as a file stream, and return the job's result.
 
     The stream stops after every delivery and starts again from its saved progress.
     """
     spark = job.lake.spark
     inboxes = {work_folder(spark, "inbox"): recording for recording in recordings}
-    for number in range(deliveries):
-        arrivals = {inbox: rows.where(delivery == number) for inbox, (rows, delivery) in inboxes.items()}
+    for number in range(max(recording.n_deliveries for recording in recordings)):
+        arrivals = {inbox: rows.where(delivery == number) for inbox, (rows, delivery, _) in inboxes.items()}
         run_together(spark, *(partial(rows.write.parquet, inbox, "append") for inbox, rows in arrivals.items()))
         streams = (spark.readStream.schema(rows.schema).parquet(inbox) for inbox, rows in arrivals.items())
         job.start(*streams).awaitTermination()

@@ -1,17 +1,6 @@
--- uses: judged_archives
-WITH first_sound AS (
-    SELECT asset_type, regexp_extract(file_name, '(?s)^(.*?)_?\d{4}-\d\d-\d\d\.csv\.gz$', 1) AS symbol,
-           try_cast(file_name[-17:-8] AS DATE) AS date, min(archive_id) AS archive_id
-    FROM judged_archives
-    WHERE sound AND symbol <> '' AND date IS NOT NULL
-    GROUP BY ALL
-), trades AS (
-    SELECT archive_id, try_cast(fields[4] AS DOUBLE) AS size, line_no,
-           round(if(asset_type = 'spot', try_cast(fields[2] AS DOUBLE) * 1e3, try_cast(fields[1] AS DOUBLE) * 1e6)) AS micros,
-           CASE WHEN micros >= 946684800e6 AND micros < 4102444800e6 THEN make_timestamp(micros::BIGINT) END AS event_time
-    FROM archive_lines
-)
-SELECT asset_type, symbol, date, archive_id, count(line_no) AS n_rows, sum(size) AS volume,
-       min(event_time) AS first_time, max(event_time) AS last_time
-FROM first_sound LEFT JOIN trades USING (archive_id)
-GROUP BY ALL
+-- uses: archive_summaries
+SELECT asset_type, regexp_extract(file_name, '(?s)^(.*?)_?\d{4}-\d\d-\d\d\.csv\.gz$', 1) AS symbol,
+       try_cast(file_name[-17:-8] AS DATE) AS date, archive_summaries.*
+FROM trade_archives JOIN archive_summaries USING (archive_id)
+WHERE symbol <> '' AND date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY asset_type, symbol, date ORDER BY archive_id) = 1

@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from marketlake.crosscheck import duckdb_sql
 from marketlake.sources.snapshot import TABLES
 
-PACKAGES = ("sources", "plans", "ingest", "lake", "quality", "analytics", "streaming", "models")
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples with times in UTC, in a fixed order."""
+    table = frame.selectExpr(*columns or ("*",)).toArrow()
+    ordered = table.sort_by([(field.name, "ascending") for field in table.schema if not pa.types.is_nested(field.type)])
+    return [tuple(row.values()) for row in ordered.to_pylist()]
 
-def all_queries() -> dict[str, Callable]:
-    """The public functions of every package's ``queries`` module."""
-    modules = [importlib.import_module(f"marketlake.{package}.queries") for package in PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+
+def data_files(folder: Path | str, pattern: str = "market=*/**/*.parquet") -> dict[Path, int]:
+    """The files below a folder with the times of their last change, to see what a run has touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).glob(pattern)}
 
 
 def open_snapshot(folder: str) -> duckdb.DuckDBPyConnection:
