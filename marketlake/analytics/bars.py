@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.domain import FREQUENCIES, Moment, nests, require_one_of, to_utc
+from marketlake.domain import FREQUENCIES, Moment, nests, require_frequencies, to_utc
 from marketlake.functions.numbers import finite
 from marketlake.functions.times import bar_start
 from marketlake.operators.bars import bar_totals, merge_parts, parts_from_trades
-from marketlake.operators.chunks import earlier_rows, with_chunk_totals, within_chunk
-from marketlake.operators.instants import time_chunk
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import INSTRUMENT, MEASURES
 
@@ -43,8 +41,7 @@ def bars_from_trades(trades: DataFrame, *freqs: str) -> DataFrame:
     hour and more are built from hours, not from minutes.
     """
     freqs = tuple(dict.fromkeys(freqs))
-    for freq in freqs or (None,):
-        require_one_of("frequency", freq, FREQUENCIES)
+    require_frequencies(freqs)
     base = [fine for fine in FREQUENCIES if all(fine == freq or nests(fine, freq) for freq in freqs)][-1]
     parts = parts_from_trades(trades, bar_start("event_time", F.lit(base)).alias("timestamp"), *INSTRUMENT)
     if freqs == (base,):
@@ -71,29 +68,3 @@ def resample(klines: DataFrame, pairs: Sequence[tuple[str, str]] = NESTED_PAIRS)
         .groupBy(*INSTRUMENT, "source_freq", "freq", bar_start("timestamp", F.col("freq")).alias("timestamp"))
         .agg(*bar_totals(), F.count("*").alias("n_bars"))
     )
-
-
-def equal_value_bars(trades: DataFrame, value_per_bar: int) -> DataFrame:
-    """Cut each symbol's trades into bars of about ``value_per_bar`` in turnover, numbered by ``bar_no``.
-
-    Trades are never split, so a large one skips numbers. Values are added as decimals: a sum of doubles
-    would depend on the partitioning, and could move a trade into the next bar.
-    """
-    valued = trades.where("turnover > 0 AND turnover < 1e15").selectExpr(
-        "symbol", "event_time", "trdmatchid", "id", "price", "size", "cast(turnover AS decimal(23, 8)) AS turnover"
-    )
-    order = within_chunk(["symbol"], "event_time", "trdmatchid", "id", "price", "size", "turnover")
-    return parts_from_trades(
-        with_chunk_totals(valued, ["symbol"], time_chunk(), F.col("turnover")).withColumn(
-            "earlier", F.sum("turnover").over(earlier_rows(order))
-        ),
-        F.expr(f"(cast(before_chunk AS decimal(37, 8)) + coalesce(earlier, 0)) div {value_per_bar:d} AS bar_no"),
-        "symbol",
-    ).selectExpr(
-        "symbol",
-        "bar_no",
-        "first_trade.event_time AS first_time",
-        "last_trade.event_time AS last_time",
-        *(f"double({name}) AS {name}" for name in MEASURES),
-        "n_trades",
-    )

@@ -49,5 +49,6 @@ def contract_panel(
         .fillna({"n_trades": 0, "n_fundings": 0})
         .withColumn("growth_7d", F.col("close") / week_before)
     )
-    ranked = with_rank(days.where("growth_7d IS NOT NULL"), ["date"], "growth_7d").withColumnRenamed("rank", "growth_rank")
-    return ranked.unionByName(days.where("growth_7d IS NULL"), allowMissingColumns=True)
+    ranked = with_rank(days.where("growth_7d IS NOT NULL"), ["date"], "growth_7d")
+    unranked = days.where("growth_7d IS NULL")
+    return ranked.unionByName(unranked, allowMissingColumns=True).withColumnRenamed("rank", "growth_rank")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.domain import HOUR
+from marketlake.functions.numbers import sum_where
 from marketlake.functions.times import MICROS, floor_time
 from marketlake.operators.instants import trailing, with_prices_asof
 from marketlake.operators.lookup import Lookup
@@ -51,24 +52,30 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int]) -> DataFrame:
     The later price is that of the last trade after this one and within the horizon. It is the same for
     all trades of an instant, so these shrink beforehand to their size and their size over price.
     """
-    amounts = {"n": "1", "size": "size", "units": "size / price"}
     sides = ("buy", "sell")
-    instants = trades.groupBy(*INSTRUMENT, "event_time").agg(
-        F.max("price").alias("price"),
-        *(F.expr(f"sum(if(side = '{side}', {amount}, 0)) AS {side}_{name}") for side in sides for name, amount in amounts.items()),
-    )
-    matched = "FILTER (WHERE asof_price IS NOT NULL)"
+    amounts = {"n": F.lit(1), "size": F.col("size"), "units": F.expr("size / price")}
     per_side = (
-        f"""struct('{side}' AS side, sum({side}_n) AS n_trades, coalesce(sum({side}_n) {matched}, 0) AS n_matched,
-                   try_divide(sum(asof_price * {side}_units), sum({side}_size) {matched}) AS price_ratio)"""
+        sum_where(F.col("side") == side, amount).alias(f"{side}_{name}")
         for side in sides
+        for name, amount in amounts.items()
     )
+    instants = trades.groupBy(*INSTRUMENT, "event_time").agg(F.max("price").alias("price"), *per_side)
+
+    def summary(side: str) -> Column:
+        n, size, units = (F.col(f"{side}_{name}") for name in amounts)
+        matched = F.isnotnull("later_price")
+        return F.struct(
+            F.lit(side).alias("side"),
+            F.sum(n).alias("n_trades"),
+            sum_where(matched, n).alias("n_matched"),
+            F.try_divide(F.sum(F.col("later_price") * units), sum_where(matched, size)).alias("price_ratio"),
+        )
+
     return (
         with_prices_asof(instants, INSTRUMENT, "price", since_micros=1, horizons_s=horizons_s)
-        .select("*", F.posexplode("asof_prices").alias("place", "asof_price"))
-        .withColumn("horizon_s", F.get(F.lit(list(horizons_s)), "place"))
-        .groupBy(*INSTRUMENT, "horizon_s")
-        .agg(F.inline(F.array(*map(F.expr, per_side))))
+        .select("*", F.posexplode("asof_prices").alias("place", "later_price"))
+        .groupBy(*INSTRUMENT, F.get(F.lit(list(horizons_s)), "place").alias("horizon_s"))
+        .agg(F.inline(F.array(*map(summary, sides))))
         .where("n_trades > 0")
         .select(*INSTRUMENT, "side", "horizon_s", "n_trades", "n_matched", "price_ratio")
     )
@@ -77,7 +84,8 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int]) -> DataFrame:
 def hourly_basis(trades: DataFrame, max_age_s: int) -> DataFrame:
     """Contract price over the last spot price of the same symbol, if that is fresh, summarised per hour."""
     in_both = trades.groupBy("symbol").agg(F.expr("min(asset_type) <> max(asset_type) AS in_both")).where("in_both")
-    contract_price, spot_price = (F.expr(f"if(asset_type = '{market}', price, NULL)") for market in ("contract", "spot"))
+    contract_price = F.expr("if(asset_type = 'contract', price, NULL)")
+    spot_price = F.expr("if(asset_type = 'spot', price, NULL)")
     instants = (
         trades.join(Lookup(in_both).side, "symbol", "left_semi")
         .groupBy("symbol", "event_time")

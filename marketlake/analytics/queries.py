@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.analytics import activity, bars, comovement, funding, indicators, prices, relative_value, sketches
 from marketlake.analytics.bar_upkeep import MaintainedBars
 from marketlake.analytics.panel import PANEL_SCHEMA, contract_panel
+from marketlake.analytics.value_bars import equal_value_bars
 from marketlake.domain import FREQUENCIES, Moment
 from marketlake.ingest.queries import contract_trades_ingest
 from marketlake.lake.layout import Lake
@@ -19,8 +20,8 @@ from marketlake.plans.instruments import instruments
 from marketlake.quality.outliers import without_outliers
 from marketlake.schemas import MEASURES
 from marketlake.session import run_together
-from marketlake.sources.snapshot import SNAPSHOT_TIME, USDT_ONLY, read_table, read_trades
-from marketlake.sources.trades import timed_trades, usable_trades
+from marketlake.sources.snapshot import SNAPSHOT_TIME, read_table, read_trades
+from marketlake.sources.trades import USDT_ONLY, timed_trades, usable_trades
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def usdt_daily_bars_from_trades(
     spark: SparkSession, folder: str, since: Moment = date(2024, 1, 1), as_of: Moment = SNAPSHOT_TIME
 ) -> DataFrame:
     """Daily bars of every USDT-quoted contract, computed from the trades that it made while listed."""
-    catalog = instruments(read_table(spark, folder, "catalog_docs"), as_of, "contract", "USDT")
+    catalog = instruments(read_table(spark, folder, "catalog_docs"), as_of, ["contract"], "USDT")
     trades = bars.while_listed(read_trades(spark, folder, "contract"), catalog, since)
     return bars.bars_from_trades(trades, "1d").select("symbol", "timestamp", *MEASURES)
 
@@ -70,7 +71,7 @@ def bars_late_trade_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def turnover_bars(spark: SparkSession, folder: str, value_per_bar: int = 50_000) -> DataFrame:
     """Each USDT contract's trades in bars of about equal traded value instead of equal time."""
-    return bars.equal_value_bars(read_trades(spark, folder, "contract").where(USDT_ONLY), value_per_bar)
+    return equal_value_bars(read_trades(spark, folder, "contract").where(USDT_ONLY), value_per_bar)
 
 
 def kline_rolling_indicators(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,9 +45,8 @@ def cross_rates(klines: DataFrame, catalog: DataFrame) -> DataFrame:
     for leg in ("base", "quote"):
         leg_closes = closes.withColumnsRenamed({"symbol": f"{leg}_leg", "close": f"{leg}_close"})
         bars = bars.join(leg_closes, [f"{leg}_leg", "freq", "timestamp"])
-    return bars.selectExpr("symbol", "freq", "timestamp", "close", "base_close / quote_close AS implied_close").withColumn(
-        "ratio", F.try_divide("close", "implied_close")
-    )
+    implied = bars.selectExpr("symbol", "freq", "timestamp", "close", "base_close / quote_close AS implied_close")
+    return implied.withColumn("ratio", F.try_divide("close", "implied_close"))
 
 
 def usdt_rates(klines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -56,11 +55,12 @@ def usdt_rates(klines: DataFrame, catalog: DataFrame) -> DataFrame:
     A breadth-first search runs outward from USDT, for all dates at once and one join per hop. Among
     equally short chains, the pair with the smallest id leads on.
     """
-    pairs = Lookup(catalog.where("asset_type = 'spot' AND base <> '' AND quote IS NOT NULL").select("symbol", "base", "quote"))
+    pairs = catalog.where("asset_type = 'spot' AND base <> '' AND quote IS NOT NULL").select("symbol", "base", "quote")
+    both_ways = "stack(2, base, quote, true, quote, base, false) AS (currency, nearer, is_base)"
     links = materialize(
         midnight_closes(klines.where("asset_type = 'spot'"))
-        .join(pairs.side, "symbol")
-        .selectExpr("date", "symbol", "close", "stack(2, base, quote, true, quote, base, false) AS (currency, nearer, is_base)")
+        .join(Lookup(pairs).side, "symbol")
+        .selectExpr("date", "symbol", "close", both_ways)
     )
     node = ["date", "currency"]
     currencies = links.select(node).distinct()

@@ -73,9 +73,22 @@ def require_one_of(what: str, value: object, allowed: Collection[str]) -> None:
         raise ValueError(f"unknown {what} {value!r}; choose from {', '.join(allowed)}")
 
 
+def require_markets(markets: Collection[str], quote: str | None = None) -> None:
+    """Raise ``ValueError`` unless there are markets, all known, whose catalogs can be filtered by ``quote``."""
+    for market in markets or (None,):
+        require_one_of("market", market, MARKETS)
+        if quote is not None:
+            require_one_of(f"{market} quote", quote, QUOTES[market])
+
+
+def require_frequencies(freqs: Collection[str]) -> None:
+    """Raise ``ValueError`` unless there are frequencies and all are known."""
+    for freq in freqs or (None,):
+        require_one_of("frequency", freq, FREQUENCIES)
+
+
 def nests(source: str, target: str) -> bool:
     """Whether every ``target`` bar is made of several whole ``source`` bars."""
-    for freq in (source, target):
-        require_one_of("frequency", freq, FREQUENCIES)
+    require_frequencies((source, target))
     width = FREQUENCIES[source].seconds
     return source != target and width is not None and (FREQUENCIES[target].seconds or DAY) % width == 0

@@ -16,7 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop = spark._jvm.org.apache.hadoop
         self.location = location
-        self._files = self._hadoop.fs.Path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop.fs.Path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _path(self, name: str):
         return self._hadoop.fs.Path(f"{self.location}/{name}")

@@ -40,6 +40,11 @@ def sum_where(condition: Column, amount: Column) -> Column:
     return F.sum(F.when(condition, amount).otherwise(0))
 
 
+def bounded_ln(name: str) -> Column:
+    """The logarithm of a positive amount, kept finite even if a product has overflowed or underflowed."""
+    return F.expr(f"ln(least(greatest({name}, 1e-300), 1e300))")
+
+
 def parse_number(text: Column) -> Column:
     """Decimal text as a double, anything else as null."""
     return F.when(matches(text, NUMBER_PATTERN), text.try_cast("double"))

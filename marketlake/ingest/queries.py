@@ -23,8 +23,8 @@ from marketlake.lake.ledger import STORED, entries_for
 from marketlake.plans.queries import trade_manifest
 from marketlake.schemas import INSTRUMENT, SERIES, SYMBOL_DAY, TRADE_FIELDS
 from marketlake.session import run_together, work_folder
-from marketlake.sources.feeds import RecordedFeed
-from marketlake.sources.paging import PAGED_SCHEMA, pages_from_bars
+from marketlake.sources.feeds import RecordedFeed, StoredBarsFeed
+from marketlake.sources.paging import PAGED_SCHEMA
 from marketlake.sources.settlements import current_rates
 from marketlake.sources.snapshot import SNAPSHOT_TIME, read_table
 
@@ -36,9 +36,7 @@ _OUTCOME = ("period_start", "status", "n_rows", "as_of", "error")
 
 def _continued_lake(spark: SparkSession, folder: str, out_dir: str | None, *seeds: Callable[[Lake], None]) -> Lake:
     lake = Lake(spark, out_dir)
-    if not lake.has_ledger():
-        ledger = read_table(spark, folder, "ingest_ledger")
-        run_together(spark, lambda: lake.log(ledger), *(partial(seed, lake) for seed in seeds))
+    lake.seed(partial(lake.log, read_table(spark, folder, "ingest_ledger")), *(partial(seed, lake) for seed in seeds))
     return lake
 
 
@@ -88,7 +86,7 @@ def trades_ingest_restart(
     ``unlogged`` days. Two full runs follow, which know of the past only through the lake.
     """
     lake, feed = _continued_lake(spark, folder, None), RecordedFeed(spark, folder)
-    units = LoadJob(MARKETS, lake.root, start=TRADES_START, as_of=SNAPSHOT_TIME).plan(feed, "trades")
+    units = materialize(LoadJob(MARKETS, lake.root, start=TRADES_START, as_of=SNAPSHOT_TIME).plan(feed, "trades"))
     stopped, *resumed = (Run(SNAPSHOT_TIME, id=str(number)) for number in (1, 2, 3))
     day = F.col("period_start")
     load_units(units.where(day < unlogged[0]), ["trades"], feed, lake, stopped)
@@ -169,5 +167,5 @@ def kline_paged_fetch(spark: SparkSession, folder: str, out_dir: str | None = No
     """Page through every symbol-month of the snapshot's bars, landing the pages; one row per request."""
     klines = read_table(spark, folder, "klines")
     months = klines.select(*SERIES, F.trunc("timestamp", "month").alias("period_start")).distinct()
-    pages = fetch_pages(months, partial(pages_from_bars, klines), Lake(spark, out_dir), Run(), PAGED_SCHEMA)
+    pages = fetch_pages(months, StoredBarsFeed(spark, folder).kline_pages, Lake(spark, out_dir), Run(), PAGED_SCHEMA)
     return pages.select(*SERIES, "period_start", "page_no", "cursor_ms", "n_records", "n_new", "stop_reason")

@@ -23,23 +23,23 @@ def import_trades(trades: Mapping[str, DataFrame], lake: Lake, run: Run) -> None
     A row without a symbol or a time belongs to no symbol-day and goes to the quarantine. Other flaws stay.
     """
     stored = Lookup(stored_units(lake.ledger(), "trades", SYMBOL_DAY))
-
-    def store(market: str) -> DataFrame:
-        placeable = (F.col("symbol") != "") & has_trade_time(market)
-        new = (
-            trades[market]
-            .where(placeable)
-            .withColumns({"asset_type": F.lit(market), "file_symbol": F.col("symbol"), "event_time": trade_time(market)})
-            .withColumn("date", F.to_date("event_time"))
-            .join(stored.side, SYMBOL_DAY, "left_anti")
-        )
-        run_together(
-            lake.spark,
-            lambda: lake.trades(market).replace(new),
-            lambda: lake.quarantine(f"{market}_trades", trades[market].where(fails(placeable)), run),
-        )
-        return new.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("n_rows"))
-
-    written = reduce(DataFrame.unionByName, run_together(lake.spark, *(partial(store, market) for market in trades)))
+    steps = (partial(_import_market, raw, market, stored, lake, run) for market, raw in trades.items())
+    written = reduce(DataFrame.unionByName, run_together(lake.spark, *steps))
     outcomes = written.selectExpr("*", "date AS period_start", "'written' AS status", "string(NULL) AS error")
     lake.log(as_entries(outcomes, "trades", run))
+
+
+def _import_market(raw: DataFrame, market: str, stored: Lookup, lake: Lake, run: Run) -> DataFrame:
+    placeable = (F.col("symbol") != "") & has_trade_time(market)
+    new = (
+        raw.where(placeable)
+        .withColumns({"asset_type": F.lit(market), "file_symbol": F.col("symbol"), "event_time": trade_time(market)})
+        .withColumn("date", F.to_date("event_time"))
+        .join(stored.side, SYMBOL_DAY, "left_anti")
+    )
+    run_together(
+        lake.spark,
+        lambda: lake.trades(market).replace(new),
+        lambda: lake.quarantine(f"{market}_trades", raw.where(fails(placeable)), run),
+    )
+    return new.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("n_rows"))

@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
@@ -26,7 +26,7 @@ from marketlake.functions.text import digest_label, frequency_code, symbol_label
 from marketlake.functions.times import month_label
 from marketlake.folders import Folder, glob_escape, read_matching
 from marketlake.lake.table import Table
-from marketlake.session import prepare, work_folder
+from marketlake.session import prepare, run_together, work_folder
 
 # ``archive_id`` says which download a symbol-day of trades was stored from.
 LEDGER_SCHEMA = f"{schemas.INGEST_LEDGER}, run_id string, archive_id bigint"
@@ -90,9 +90,12 @@ class Lake:
         levels = {"symbol_key": symbol_label(F.col("symbol"))}
         return self.table(name, schema, levels, order=["timestamp"], market="contract")
 
-    def has_ledger(self) -> bool:
-        """Whether any run has logged to this lake."""
-        return Folder(self.spark, self.root).has("ledger")
+    def seed(self, *steps: Callable[[], None]) -> None:
+        """Fill a new lake from existing data. Once all ``steps`` have finished together, they never run again."""
+        folder = Folder(self.spark, self.root)
+        if not folder.has("_SEEDED"):
+            run_together(self.spark, *steps)
+            folder.touch("_SEEDED")
 
     def ledger(self) -> DataFrame:
         """The ledger as it is now; rows appended later don't show up in this DataFrame."""

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.domain import HOUR
+from marketlake.functions.numbers import bounded_ln
 from marketlake.functions.times import floor_time
 from marketlake.schemas import INSTRUMENT
 from marketlake.session import materialize
 
-# What describes an hour. Pumps show in turnover, price range and one-sidedness; wash trades in matched volume.
-_SIGNALS = {
-    "trade_count": "ln(n_trades)",
-    "turnover": "ln(least(greatest(turnover, 1e-300), 1e300))",
-    "price_range": "sqrt(price_range)",
-    "one_sided": "abs(imbalance) * ln(1 + n_trades)",
-    "matched_volume": "matched_share * ln(1 + n_trades)",
-}
-
 # A symbol's own spread counts as much as the market's once it has this many hours.
 _PRIOR_HOURS = 24
 
@@ -27,6 +21,17 @@ _PRIOR_HOURS = 24
 _RIDGE = 0.05
 
 
+def _signals() -> dict[str, Column]:
+    """Pumps show in turnover, price range and one-sidedness, and wash trades in matched volume."""
+    return {
+        "trade_count": F.ln("n_trades"),
+        "turnover": bounded_ln("turnover"),
+        "price_range": F.sqrt("price_range"),
+        "one_sided": F.abs("imbalance") * F.log1p("n_trades"),
+        "matched_volume": F.col("matched_share") * F.log1p("n_trades"),
+    }
+
+
 def _hours(trades: DataFrame) -> DataFrame:
     """``matched_share`` is the part of the volume that was both bought and sold in lots of the same size."""
     lots = trades.groupBy(*INSTRUMENT, floor_time("event_time", HOUR).alias("hour"), "size").agg(
@@ -46,37 +51,46 @@ def _hours(trades: DataFrame) -> DataFrame:
     )
 
 
+def _with_z_scores(hours: DataFrame, signals: list[Column]) -> DataFrame:
+    """Add ``z``: each signal against the symbol's own hours, with a spread that leans on the market's."""
+    history = Window.partitionBy(*INSTRUMENT)
+    described = materialize(
+        hours.withColumns(
+            {
+                "n_hours": F.count("*").over(history),
+                "excess": F.array(*(signal - F.avg(signal).over(history) for signal in signals)),
+                "variance": F.array(*(F.var_pop(signal).over(history) for signal in signals)),
+            }
+        )
+    )
+    pooled = described.selectExpr(*(f"greatest(avg(variance[{axis}]), 1e-12)" for axis in range(len(signals)))).first()
+    own_weight = F.col("n_hours") / (F.col("n_hours") + _PRIOR_HOURS)
+    z_scores = (
+        F.col("excess")[axis] / F.sqrt(own_weight * F.col("variance")[axis] + (1 - own_weight) * prior)
+        for axis, prior in enumerate(pooled)
+    )
+    return described.select(*hours.columns, F.array(*z_scores).alias("z"))
+
+
+def _mahalanobis_distance(rows: DataFrame, n_axes: int) -> Column:
+    cells = list(product(range(n_axes), repeat=2))
+    moments = rows.selectExpr(*(f"coalesce(avg(z[{row}] * z[{column}]), 0)" for row, column in cells)).first()
+    precision = np.linalg.inv(np.reshape(moments, (n_axes, n_axes)) + _RIDGE * np.eye(n_axes))
+    squared = " + ".join(f"{precision[row, column]:.12e} * z[{row}] * z[{column}]" for row, column in cells)
+    return F.expr(f"round(sqrt(greatest({squared}, 0)), 6)")
+
+
 def unusual_hours(trades: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score each symbol-hour by its Mahalanobis distance from what is normal, and name its ``main_signal``.
 
     Signals are first measured against the symbol's own hours. How they vary together is then learned
     from all symbols, so a busy hour is not unusual merely for also having a wide price range.
     """
-    history = Window.partitionBy(*INSTRUMENT)
-    signals = {name: F.expr(formula) for name, formula in _SIGNALS.items()}
-    hours = _hours(trades)
-    centred = materialize(
-        hours.select(
-            "*",
-            F.count("*").over(history).alias("n_hours"),
-            F.struct(*((value - F.avg(value).over(history)).alias(name) for name, value in signals.items())).alias("excess"),
-            F.struct(*(F.var_pop(value).over(history).alias(name) for name, value in signals.items())).alias("variance"),
-        )
+    signals = _signals()
+    hours = _with_z_scores(_hours(trades), list(signals.values()))
+    highest = F.element_at(F.lit(list(signals)), F.expr("int(array_position(z, array_max(z)))"))
+    return (
+        hours.withColumns({"score": _mahalanobis_distance(hours, len(signals)), "main_signal": highest})
+        .withColumn("unusual", F.col("score") >= threshold)
+        .drop("z")
     )
-    pooled = centred.agg(*(F.avg(f"variance.{name}") for name in signals)).first()
-
-    def z_score(name: str, prior: float | None) -> Column:
-        n_hours = F.col("n_hours")
-        variance = (n_hours * F.col(f"variance.{name}") + _PRIOR_HOURS * max(prior or 0, 1e-12)) / (n_hours + _PRIOR_HOURS)
-        return F.col(f"excess.{name}") / F.sqrt(variance)
-
-    scaled = centred.withColumn("z", F.array(*map(z_score, signals, pooled)))
-    cells = [(row, column) for row in range(len(signals)) for column in range(len(signals))]
-    products = scaled.selectExpr(*(f"coalesce(avg(z[{row}] * z[{column}]), 0)" for row, column in cells)).first()
-    precision = np.linalg.inv(np.reshape(products, (len(signals), -1)) + _RIDGE * np.eye(len(signals)))
-    distance = " + ".join(f"{precision[row, column]:.12e} * z[{row}] * z[{column}]" for row, column in cells)
-    return scaled.select(
-        *hours.columns,
-        F.expr(f"round(sqrt(greatest({distance}, 0)), 6) AS score"),
-        F.element_at(F.lit(list(signals)), F.expr("int(array_position(z, array_max(z)))")).alias("main_signal"),
-    ).withColumn("unusual", F.col("score") >= threshold)

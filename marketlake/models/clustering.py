@@ -1,4 +1,4 @@
-"""K-means over standardised features, for liquidity tiers and market regimes."""
+"""Reproducible k-means over standardised features."""
 
 from __future__ import annotations
 
@@ -7,16 +7,10 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.analytics.comovement import midnight_closes, with_daily_return
-from marketlake.domain import HOUR
-from marketlake.functions.numbers import finite
-from marketlake.functions.times import floor_time
-from marketlake.schemas import INSTRUMENT
 from marketlake.session import materialize
-from marketlake.sources.settlements import current_rates
 
 _POINTS_PER_TASK = 50_000
 _SEEDS = range(1, 11)
@@ -28,6 +22,10 @@ class Clusters(NamedTuple):
     rows: DataFrame
     centres: list[dict[str, float]]
 
+    def by_falling(self, feature: str) -> list[int]:
+        """The cluster numbers, from the highest centre in ``feature`` to the lowest."""
+        return sorted(range(len(self.centres)), key=lambda number: -self.centres[number][feature])
+
     def labelled(self, name: str, labels: Mapping[int, object], kind: str) -> DataFrame:
         """The rows with each cluster number replaced by its label."""
         table = F.lit([labels[number] for number in range(len(self.centres))]).cast(f"array<{kind}>")
@@ -40,19 +38,19 @@ def k_means(rows: DataFrame, keys: Sequence[str], features: Mapping[str, Column]
     Seeding samples each partition, so rows are laid out by their keys and count alone: the same rows
     then give the same clusters, however they were partitioned before.
     """
-    measured = materialize(rows.withColumn("raw", F.struct(*(value.alias(name) for name, value in features.items()))))
-    moments = (F.struct(F.avg(f"raw.{name}"), F.stddev_pop(f"raw.{name}")) for name in features)
-    n_rows, *scales = measured.agg(F.count("*"), *moments).first()
+    measured = materialize(rows.withColumn("point", F.array(*features.values())))
+    axes = [F.col("point")[axis] for axis in range(len(features))]
+    n_rows, *scales = measured.agg(F.count("*"), *(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     if not n_rows:
         return Clusters(rows.withColumn("cluster", F.lit(0)), [])
-    scaled = (F.round((F.col(f"raw.{name}") - mean) / (spread or 1), 9) for name, (mean, spread) in zip(features, scales))
+    standardised = (F.round((axis - mean) / (spread or 1), 9) for axis, (mean, spread) in zip(axes, scales))
     points = materialize(
-        measured.select(*rows.columns, F.array(*scaled).alias("point"))
+        measured.withColumn("point", F.array(*standardised))
         .repartition(1 + n_rows // _POINTS_PER_TASK, *keys)
         .sortWithinPartitions(*keys)
     )
     centres = _centres(points, k)
-    distances = F.array(*(sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres))
+    distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres))
     nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
     return Clusters(points.withColumn("cluster", nearest).drop("point"), [dict(zip(features, at)) for at in centres])
 
@@ -69,65 +67,3 @@ def _centres(points: DataFrame, k: int) -> list[list[float]]:
         if len(centres) == k:
             break
     return centres
-
-
-def liquidity_tiers(trades: DataFrame, n_tiers: int = 4) -> DataFrame:
-    """Cluster symbols by how often, how large and in how many hours they trade. Tier 1 trades most often."""
-    symbols = trades.groupBy(*INSTRUMENT).agg(
-        F.count("*").alias("n_trades"),
-        F.expr("avg(price * size) AS mean_value"),
-        F.count_distinct(floor_time("event_time", HOUR)).alias("n_hours"),
-    )
-    logs = {name: F.expr(f"ln(least(greatest({name}, 1e-300), 1e300))") for name in ("n_trades", "mean_value", "n_hours")}
-    clusters = k_means(symbols, INSTRUMENT, logs, n_tiers)
-    busiest_first = sorted(range(len(clusters.centres)), key=lambda number: -clusters.centres[number]["n_trades"])
-    return clusters.labelled("tier", {number: tier for tier, number in enumerate(busiest_first, 1)}, "int")
-
-
-def regimes(klines: DataFrame, funding_rates: DataFrame, days: int = 7) -> DataFrame:
-    """Label each contract's days as calm, trending or turbulent, by clustering the ``days`` up to them.
-
-    Three things describe such a stretch: its ``volatility`` against the contract's usual one, its
-    ``trend``, the net move as a share of the distance travelled, and the mean ``funding`` paid per day.
-    The most volatile cluster is turbulent, and of the others the one with the stronger trend is trending.
-    Labels describe the past: they rest on the whole history, so they are no trading signal.
-    """
-    paid = (
-        current_rates(funding_rates)
-        .where(finite("fundingrate"))
-        .groupBy("symbol", F.to_date("timestamp").alias("date"))
-        .agg(F.sum("fundingrate").alias("paid"))
-    )
-    history = Window.partitionBy("symbol")
-    recent = history.orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
-    move = F.col("value")
-    stretches = (
-        with_daily_return(midnight_closes(klines.where("asset_type = 'contract'")))
-        .where(finite("value"))
-        .join(paid, ["symbol", "date"], "left")
-        .select(
-            "symbol",
-            "date",
-            F.count("*").over(recent).alias("n_returns"),
-            F.sqrt(F.avg(move * move).over(recent)).alias("volatility"),
-            F.coalesce(F.try_divide(F.sum(move).over(recent), F.sum(F.abs(move)).over(recent)), F.lit(0.0)).alias("trend"),
-            F.avg("paid").over(recent).alias("funding"),
-        )
-        .where(F.col("n_returns") * 2 > days)
-    )
-
-    def against_usual(value: Column) -> Column:
-        """From -1 for nothing over 0 for the usual toward 1, so that no extreme forms a cluster of its own."""
-        usual = F.median(value).over(history)
-        return F.coalesce(F.try_divide(value - usual, value + usual), F.lit(0.0))
-
-    stress = against_usual(F.col("volatility")) + against_usual(F.abs("funding")) / 4
-    clusters = k_means(stretches, ["symbol", "date"], {"stress": stress, "trend": F.abs("trend")}, 3)
-    unnamed = dict(enumerate(clusters.centres))
-    names = dict.fromkeys(unnamed, "calm")
-    for name, feature in (("turbulent", "stress"), ("trending", "trend")):
-        if len(unnamed) > 1:
-            number = max(unnamed, key=lambda candidate: unnamed[candidate][feature])
-            names[number] = name
-            del unnamed[number]
-    return clusters.labelled("regime", names, "string")

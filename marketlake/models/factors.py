@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.folders import no_rows
-from marketlake.operators.lookup import Lookup
-from marketlake.operators.series import in_sequence
+from marketlake.operators.histories import as_histories, as_matrix, centred
 from marketlake.session import materialize
 
 # Up to here the Gram matrix, 128 MiB at most, is decomposed directly; beyond, by distributed Lanczos steps.
 MAX_GRAM_SIDE = 4096
 
-# A component with less than this share of the variance is rounding noise, not rank.
+# A component with less than this share of the variance is numerical noise, not rank.
 _NEGLIGIBLE_SHARE = 1e-12
 
+# Variances, largest first, and a matrix with the matching direction over the days in each column.
+Decomposition = tuple[np.ndarray, np.ndarray]
+
 
 def principal_factors(
     returns: DataFrame, n_factors: int = 3, min_days: int = 20, max_gram_side: int = MAX_GRAM_SIDE
@@ -35,64 +37,56 @@ def principal_factors(
 
     A component has unit length, and the sign that makes its largest entry positive.
     """
-    histories = materialize(
-        returns.groupBy("symbol")
-        .agg(F.collect_list(F.struct("timestamp", "value")).alias("days"), F.avg("value").alias("mean"))
-        .where(F.size("days") >= min_days)
-    )
-    days = histories.selectExpr("symbol", "mean", "inline(days)")
-    calendar = Lookup(in_sequence(days.select(F.lit(0).alias("all"), "timestamp").distinct(), ["all"]))
-    vectors = materialize(
-        days.join(calendar.side, "timestamp")
-        .groupBy("symbol")
-        .agg(F.expr("sort_array(collect_list(struct(int(position) AS slot, value - mean AS value))) AS entries"))
-        .selectExpr("symbol", "entries.slot AS slots", "entries.value AS values")
-    )
-    side, total = vectors.selectExpr(
-        "max(array_max(slots)) + 1", "sum(aggregate(values, 0D, (total, value) -> total + value * value))"
-    ).first()
+    spread = F.expr("var_pop(value) * count(*)")
+    histories = materialize(as_histories(returns, ["symbol"], min_days, spread=spread))
+    (total,) = histories.agg(F.sum("spread")).first()
     if not total:
         return no_rows(returns.sparkSession, "factor int, symbol string, loading double, explained_share double")
-    decompose = _by_gram_matrix if side <= max_gram_side else _by_lanczos
-    factors = [
-        (number, (direction / np.sqrt(variance)).tolist(), float(variance / total))
-        for number, (variance, direction) in enumerate(decompose(vectors, side, n_factors), 1)
-        if variance > _NEGLIGIBLE_SHARE * total
-    ]
-    weights = returns.sparkSession.createDataFrame(factors, "factor int, weights array<double>, explained_share double")
-    dot = "aggregate(zip_with(slots, values, (slot, value) -> weights[slot] * value), 0D, (total, term) -> total + term)"
-    loadings = materialize(
-        vectors.withColumn("factor", F.explode(F.sequence(F.lit(1), F.lit(len(factors)))))
-        .join(Lookup(weights).side, "factor")
-        .selectExpr("factor", "symbol", f"{dot} AS loading", "explained_share")
-    )
-    signs = loadings.groupBy("factor").agg(F.expr("sign(min_by(loading, (-round(abs(loading), 12), symbol))) AS sign"))
-    return loadings.join(Lookup(signs).side, "factor").selectExpr(
-        "factor", "symbol", "loading * sign AS loading", "explained_share"
+    days = np.sort(histories.select(F.explode("times")).distinct().toArrow()[0].to_numpy())
+    decompose = _by_gram_matrix if len(days) <= max_gram_side else _by_lanczos
+    variances, directions = decompose(histories, days, n_factors)
+    real = variances > _NEGLIGIBLE_SHARE * total
+    loadings = materialize(_project(histories, days, directions[:, real] / np.sqrt(variances[real])))
+    largest = loadings.groupBy("place").agg(F.expr("min_by(loading, (-round(abs(loading), 12), symbol))"))
+    signs = [1.0 if loading > 0 else -1.0 for _, loading in sorted(largest.collect())]
+    return loadings.select(
+        (F.col("place") + 1).alias("factor"),
+        "symbol",
+        (F.col("loading") * F.get(F.lit(signs), "place")).alias("loading"),
+        F.get(F.lit((variances / total).tolist()), "place").alias("explained_share"),
     )
 
 
-def _by_gram_matrix(vectors: DataFrame, side: int, n_factors: int) -> list[tuple[float, np.ndarray]]:
+def _project(histories: DataFrame, days: np.ndarray, weights: np.ndarray) -> DataFrame:
+    @F.pandas_udf("array<double>")
+    def loadings(times: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series(list(centred(as_matrix(times, values, days)) @ weights))
+
+    return histories.select("symbol", F.posexplode(loadings("times", "values")).alias("place", "loading"))
+
+
+def _by_gram_matrix(histories: DataFrame, days: np.ndarray, n_factors: int) -> Decomposition:
     def task_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = np.zeros((side, side))
+        gram = np.zeros((len(days), len(days)))
         for batch in batches:
-            dense = np.zeros((len(batch), side))
-            owners = np.repeat(np.arange(len(batch)), batch["slots"].map(len))
-            dense[owners, np.concatenate(batch["slots"].to_list())] = np.concatenate(batch["values"].to_list())
-            gram += dense.T @ dense
-        yield pd.DataFrame({"slot": np.arange(side), "products": list(gram)})
+            block = centred(as_matrix(batch["times"], batch["values"], days))
+            gram += block.T @ block
+        yield pd.DataFrame({"day": days, "products": list(gram)})
 
     @F.pandas_udf("array<double>")
     def added(shares: pd.Series) -> np.ndarray:
         return np.sum(shares.to_list(), axis=0)
 
-    shares = vectors.mapInPandas(task_share, "slot int, products array<double>")
-    rows = shares.groupBy("slot").agg(added("products").alias("products")).toArrow().sort_by("slot")
+    shares = histories.mapInPandas(task_share, "day bigint, products array<double>")
+    rows = shares.groupBy("day").agg(added("products").alias("products")).toArrow().sort_by("day")
     variances, directions = np.linalg.eigh(np.stack(rows["products"].to_numpy()))
-    return list(zip(variances[::-1], directions.T[::-1]))[:n_factors]
+    return variances[::-1][:n_factors], directions[:, ::-1][:, :n_factors]
+
 
+def _by_lanczos(histories: DataFrame, days: np.ndarray, n_factors: int) -> Decomposition:
+    def as_vector(history) -> SparseVector:
+        values = np.array(history["values"])
+        return SparseVector(len(days), np.searchsorted(days, history["times"]), values - values.mean())
 
-def _by_lanczos(vectors: DataFrame, side: int, n_factors: int) -> list[tuple[float, np.ndarray]]:
-    matrix = RowMatrix(vectors.rdd.map(lambda row: SparseVector(side, row["slots"], row["values"])), numCols=side)
-    decomposition = matrix.computeSVD(n_factors)
-    return list(zip(decomposition.s.toArray() ** 2, decomposition.V.toArray().T))
+    decomposition = RowMatrix(histories.rdd.map(as_vector), numCols=len(days)).computeSVD(n_factors)
+    return decomposition.s.toArray() ** 2, decomposition.V.toArray()

@@ -19,6 +19,10 @@ MIN_TRAINING_ROWS = 100
 _DECIMALS = 10
 
 
+def _as_vectors(features: DataFrame) -> DataFrame:
+    return features.withColumn("features", array_to_vector("means"))
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """A linear model that all series share, on the means of each one's last ``lookbacks`` values.
@@ -49,14 +53,14 @@ class Forecaster:
         if features.count() < MIN_TRAINING_ROWS:
             return False
         learner = LinearRegression(labelCol="actual", predictionCol="forecast", solver="normal")
-        learner.fit(features.withColumn("features", array_to_vector("means"))).save(model_dir)
+        learner.fit(_as_vectors(features)).save(model_dir)
         return True
 
     def predict(self, features: DataFrame, model_dir: str) -> DataFrame:
         """Add the saved model's ``forecast``."""
         model = LinearRegressionModel.load(model_dir)
         forecast = F.greatest(F.round("forecast", _DECIMALS), F.lit(self.lowest))
-        return model.transform(features.withColumn("features", array_to_vector("means"))).withColumn("forecast", forecast)
+        return model.transform(_as_vectors(features)).withColumn("forecast", forecast)
 
     def backtest(self, series: DataFrame, split: Moment, model_dir: str | None = None) -> DataFrame:
         """Train on the rows before ``split``, and forecast the later ones next to the ``naive`` last value."""

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.histories import as_histories
 from marketlake.schemas import INSTRUMENT
 
 MAX_PERSISTENCE = 0.99
@@ -25,14 +26,9 @@ def fit_garch(returns: DataFrame, min_days: int = 30) -> DataFrame:
         return pd.DataFrame([_fit_one(np.square(history)) for history in histories], columns=_FIT)
 
     return (
-        returns.groupBy(*INSTRUMENT)
-        .agg(
-            F.count("*").alias("n_days"),
-            F.expr("sum(value * value) > 0 AS moves"),
-            F.sort_array(F.collect_list(F.struct("timestamp", "value")))["value"].alias("history"),
-        )
-        .where(F.col("moves") & (F.col("n_days") >= min_days))
-        .select(*INSTRUMENT, "n_days", fit("history").alias("fit"))
+        as_histories(returns, INSTRUMENT, min_days, n_days=F.count("*"), moves=F.expr("sum(value * value) > 0"))
+        .where("moves")
+        .withColumn("fit", fit("values"))
         .select(*INSTRUMENT, "n_days", "fit.*")
     )
 

@@ -11,15 +11,16 @@ from marketlake.analytics.indicators import with_price_range
 from marketlake.domain import Moment
 from marketlake.functions.numbers import finite
 from marketlake.models.anomalies import unusual_hours
-from marketlake.models.clustering import liquidity_tiers, regimes
 from marketlake.models.factors import principal_factors
 from marketlake.models.forecast import Forecaster
 from marketlake.models.garch import fit_garch
 from marketlake.models.regression import betas, price_impact
+from marketlake.models.segments import liquidity_tiers, regimes
 from marketlake.quality.outliers import without_outliers
 from marketlake.schemas import INSTRUMENT
 from marketlake.sources.settlements import current_rates
-from marketlake.sources.snapshot import USDT_ONLY, read_table, read_trades
+from marketlake.sources.snapshot import read_table, read_trades
+from marketlake.sources.trades import USDT_ONLY
 
 RANGE_FORECASTER = Forecaster(INSTRUMENT, lookbacks=(1, 5, 22, None), min_history=5, lowest=0.0)
 FUNDING_FORECASTER = Forecaster(["symbol"], lookbacks=(1, 3, 21), min_history=3)

@@ -16,8 +16,8 @@ PART_SCHEMA = (
 )
 
 
-def parts_from_trades(trades: DataFrame, *keys: Column | str) -> DataFrame:
-    """One part per group of usable trades. Trades are ordered by time, then id, then price."""
+def parts_from_trades(trades: DataFrame, *keys: Column | str, copies: Column | int = 1) -> DataFrame:
+    """One part per group of usable trades, each counted ``copies`` times. Their order is time, id, price."""
     trade = F.struct("event_time", "trdmatchid", "id", "price")
     price = F.col("price")
     singles = trades.withColumns(
@@ -26,8 +26,9 @@ def parts_from_trades(trades: DataFrame, *keys: Column | str) -> DataFrame:
             "last_trade": trade,
             "high": price,
             "low": price,
-            "volume": F.col("size"),
-            "n_trades": F.lit(1),
+            "volume": F.col("size") * copies,
+            "turnover": F.col("turnover") * copies,
+            "n_trades": F.lit(copies),
         }
     )
     return merge_parts(singles, *keys)

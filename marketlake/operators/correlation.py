@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.histories import as_histories, as_matrix, centred
 from marketlake.session import materialize, task_slots
 
 BLOCK_SIZE = 1000
@@ -77,13 +78,7 @@ def strong_links(
 def _reduce_tiles(
     values: DataFrame, min_common: int, block_size: int, reduce: Callable[[Tile], pd.DataFrame], schema: str
 ) -> DataFrame:
-    points = F.sort_array(F.collect_list(F.struct(F.unix_micros("timestamp").alias("at"), "value")))
-    series = materialize(
-        values.groupBy("symbol")
-        .agg(points.alias("points"))
-        .selectExpr("symbol", "points.at AS times", "points.value AS observed")
-        .where(f"size(times) >= {min_common} AND array_min(observed) < array_max(observed)")
-    )
+    series = materialize(as_histories(values, ["symbol"], min_common).where("array_min(values) < array_max(values)"))
     n_blocks = max(1, math.ceil(series.count() / block_size))
     n_tiles = n_blocks * (n_blocks + 1) // 2
 
@@ -101,10 +96,7 @@ def _reduce_tiles(
 
 
 def _tile(members: pd.DataFrame, row_block: int, column_block: int, min_common: int) -> Tile:
-    times, slots = np.unique(np.concatenate(members["times"].to_list()), return_inverse=True)
-    owners = np.repeat(np.arange(len(members)), members["times"].map(len))
-    dense = np.full((len(members), len(times)), np.nan)
-    dense[owners, slots] = np.concatenate(members["observed"].to_list())
+    dense = as_matrix(members["times"], members["values"], np.unique(np.concatenate(members["times"].to_list())))
     symbols, blocks = members["symbol"].to_numpy(), members["block"].to_numpy()
     rows, columns = blocks == row_block, blocks == column_block
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -115,13 +107,9 @@ def _tile(members: pd.DataFrame, row_block: int, column_block: int, min_common:
     return Tile(symbols[rows], symbols[columns], n_common, correlation, row_block == column_block)
 
 
-def _centred(series: np.ndarray) -> np.ndarray:
-    return np.nan_to_num(series - np.nanmean(series, axis=1, keepdims=True))
-
-
 def _pairwise_pearson(left: np.ndarray, right: np.ndarray, min_common: int) -> tuple[np.ndarray, np.ndarray]:
     """Count and correlation of every row of ``left`` with every row of ``right``, where neither is NaN."""
-    x, y = _centred(left), _centred(right).T
+    x, y = centred(left), centred(right).T
     has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T
     n = has_x @ has_y
     sum_x, sum_y, square_x, square_y = x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y)
@@ -138,7 +126,7 @@ def _two_pass_pearson(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     common = np.isfinite(one) & np.isfinite(others)
     sides = [np.where(common, side, np.nan) for side in (one, others)]
     varies = np.logical_and(*(np.nanmin(side, axis=1) < np.nanmax(side, axis=1) for side in sides))
-    x, y = map(_centred, sides)
+    x, y = map(centred, sides)
     return np.where(varies, (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)), np.nan)
 
 

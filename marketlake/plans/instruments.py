@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.domain import HISTORY_FLOOR, MARKETS, QUOTES, Moment, horizon, require_one_of
+from marketlake.domain import HISTORY_FLOOR, MARKETS, Moment, horizon, require_markets
 from marketlake.functions.symbols import category, currencies, quote_allowed
 from marketlake.operators.lookup import Lookup
 from marketlake.sources.catalog import catalog_entries
@@ -45,21 +47,16 @@ def _latest(listings: DataFrame, *scope: str) -> DataFrame:
 
 
 def instruments(
-    documents: DataFrame, as_of: Moment, market: str | None = None, quote: str | None = None
+    documents: DataFrame, as_of: Moment, markets: Sequence[str] = MARKETS, quote: str | None = None
 ) -> DataFrame:
     """One row per market and symbol, from the last entry that passes the ``quote`` filter.
 
     A listing that ended before the history floor, or starts after the horizon, stays in the catalog
     with its start after its end. A quote that the market doesn't know raises ``ValueError``.
     """
-    if market is not None or quote is not None:
-        require_one_of("market", market, MARKETS)
-        documents = documents.where(F.col("asset_type") == market)
-    listings = _listings(catalog_entries(documents), as_of)
-    if quote is not None:
-        require_one_of(f"{market} quote", quote, QUOTES[market])
-        listings = listings.where(F.col("quote") == quote)
-    return _latest(listings)
+    require_markets(markets, quote)
+    listings = _listings(catalog_entries(documents.where(F.col("asset_type").isin(*markets))), as_of)
+    return _latest(listings if quote is None else listings.where(F.col("quote") == quote))
 
 
 def scoped_instruments(documents: DataFrame, as_of: Moment) -> DataFrame:
@@ -104,7 +101,11 @@ def listed_per_day(catalog: DataFrame, as_of: Moment) -> DataFrame:
                         date(end_date) + 1, -1, false, false) AS (day, change, starts, ends)""",
         )
         .groupBy("asset_type", "quote", "day")
-        .agg(F.sum("change").alias("change"), F.count_if("starts").alias("n_new"), F.count_if("ends").alias("n_ending"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.count_if("starts").alias("n_new"),
+            F.count_if("ends").alias("n_ending"),
+        )
     )
     calendar = Window.partitionBy("asset_type", "quote").orderBy("day")
     return (

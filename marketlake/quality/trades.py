@@ -35,9 +35,9 @@ def flaw_profile(raw: DataFrame, market: str) -> DataFrame:
         "n_no_id": F.isnull(ID_COLUMN[market]),
     }
     keyed = raw.withColumn("key", F.expr(f"struct(coalesce(symbol, '') AS symbol, {ID_COLUMN[market]} AS id)"))
-    repeated = Lookup(keyed.groupBy("key.symbol", "key.id").count().where("count > 1").selectExpr("(symbol, id) AS key"))
+    repeated = keyed.groupBy("key.symbol", "key.id").count().where("count > 1").selectExpr("(symbol, id) AS key")
     repeats = (
-        keyed.join(repeated.side, "key", "left_semi")
+        keyed.join(Lookup(repeated).side, "key", "left_semi")
         .groupBy(keyed.columns)
         .count()
         .groupBy("key.symbol", "key.id")
@@ -80,7 +80,8 @@ def id_gaps(spot_trades: DataFrame) -> DataFrame:
         .agg(F.min(trade_time("spot")).alias("time"))
         .select("symbol", F.shiftright("id", _ID_BLOCK_BITS).alias("chunk"), F.struct("id", "time").alias("trade"))
     )
-    inside = numbers.select("symbol", F.lag("trade").over(within_chunk(["symbol"], "trade.id")).alias("before"), "trade")
+    block = within_chunk(["symbol"], "trade.id")
+    inside = numbers.select("symbol", F.lag("trade").over(block).alias("before"), "trade")
     across = (
         numbers.groupBy("chunk", "symbol")
         .agg(F.min("trade").alias("trade"), F.max("trade").alias("last"))

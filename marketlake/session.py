@@ -21,7 +21,7 @@ _PREFERRED_SETTINGS = {
     # Split a hot join key even when that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few bytes of plan rows or payloads can stand for much work, so keep small shuffles parallel.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike INT96, this type carries the statistics that time filters need to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # List a table's date folders in one job instead of starting one job per date.

@@ -11,7 +11,7 @@ from marketlake.functions.times import parse_listing_time
 
 # Entries stay text at first, so that one of the wrong shape doesn't take its document with it.
 _DOCUMENT = "struct<datasets struct<symbols array<string>>>"
-_ENTRY = "struct<id string, type string, availableSince string, availableTo string>"
+_ENTRY = "json_tuple(entry, 'id', 'type', 'availableSince', 'availableTo') AS (id, type, since, until)"
 
 # A document opens with groups of instruments, not instruments: one for spot, two for contracts.
 _FLAW = """
@@ -33,15 +33,15 @@ def catalog_entries(documents: DataFrame) -> DataFrame:
         listed.selectExpr("*", "entries IS NULL AS unreadable")
         .selectExpr("doc_id", "asset_type", "unreadable", "posexplode_outer(entries) AS (pos, entry)")
         .where("pos IS NOT NULL OR unreadable")
-        .withColumn("entry", F.from_json("entry", _ENTRY))
+        .selectExpr("*", _ENTRY)
         .select(
             "doc_id",
             F.expr("coalesce(pos, -1) AS pos"),
             "asset_type",
-            "entry.id",
-            "entry.type",
-            parse_listing_time(F.col("entry.availableSince")).alias("available_since"),
-            parse_listing_time(F.col("entry.availableTo")).alias("available_to"),
+            "id",
+            "type",
+            parse_listing_time(F.col("since")).alias("available_since"),
+            parse_listing_time(F.col("until")).alias("available_to"),
         )
         .withColumn("flaw", F.expr(_FLAW))
     )

@@ -23,7 +23,7 @@ from marketlake.session import materialize, prepare, spread
 from marketlake.sources.archives import ATTEMPT_SCHEMA, delivered, land_bodies
 from marketlake.sources.exports import with_download
 from marketlake.sources.landing import LandingFolder, for_each_file
-from marketlake.sources.paging import follow_cursors
+from marketlake.sources.paging import follow_cursors, pages_from_bars
 from marketlake.sources.snapshot import read_table
 from marketlake.sources.web import WebClient
 
@@ -84,6 +84,13 @@ class RecordedFeed:
         return self._answers("funding_exports", symbols.select("symbol"), ["symbol"])
 
 
+class StoredBarsFeed(RecordedFeed):
+    """Pages through the snapshot's stored bars, so that a new lake is filled without asking the exchange."""
+
+    def kline_pages(self, manifest: DataFrame) -> DataFrame:
+        return pages_from_bars(read_table(self.spark, self.folder, "klines"), manifest)
+
+
 @dataclass(frozen=True)
 class RemoteFeed:
     """Downloads from the exchange, or from a mirror of it, on the executors.

@@ -16,8 +16,6 @@ from marketlake.sources.trades import usable_trades
 # When the snapshot was taken, unless a query is told otherwise.
 SNAPSHOT_TIME = datetime(2024, 3, 15, 12, tzinfo=UTC)
 
-USDT_ONLY = "symbol LIKE '%USDT'"
-
 TABLES = {
     "catalog_docs": schemas.CATALOG_DOCS,
     "load_requests": schemas.LOAD_REQUESTS,

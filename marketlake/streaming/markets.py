@@ -18,7 +18,7 @@ from marketlake.lake.layout import Lake, Run
 from marketlake.operators.bars import PART_SCHEMA, merge_parts, parts_from_trades
 from marketlake.operators.chunks import earlier_rows, rows_so_far
 from marketlake.session import materialize, run_together, staged
-from marketlake.sources.trades import is_usable, usable_trades
+from marketlake.sources.trades import USDT_ONLY, is_usable, usable_trades
 from marketlake.streaming.job import StreamJob
 
 _ACTIVITY = "high double, low double, volume double, n_trades bigint"
@@ -138,7 +138,8 @@ class TradeSessionStream(StreamJob):
 
     def _combine(self, stored: DataFrame, slices: DataFrame) -> DataFrame:
         order = Window.partitionBy("symbol").orderBy("session_start")
-        paused = F.col("session_start") > F.max("session_end").over(earlier_rows(order)) + timedelta(seconds=self.pause_s)
+        last_trade = F.max("session_end").over(earlier_rows(order))
+        paused = F.col("session_start") > last_trade + timedelta(seconds=self.pause_s)
         return (
             stored.unionByName(slices)
             .withColumn("paused", paused)
@@ -152,7 +153,8 @@ class TradeSessionStream(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.sessions.read().select("symbol", "session_start", "session_end", "n_trades", "volume", "low", "high")
+        sessions = self.sessions.read()
+        return sessions.select("symbol", "session_start", "session_end", "n_trades", "volume", "low", "high")
 
 
 class BasisAlertStream(StreamJob):
@@ -181,7 +183,7 @@ class BasisAlertStream(StreamJob):
 
     def select(self, contract_trades: DataFrame, spot_trades: DataFrame) -> DataFrame:
         both = usable_trades(contract_trades, "contract").unionByName(usable_trades(spot_trades, "spot"))
-        return both.where(F.col("symbol").endswith("USDT")).select("asset_type", "symbol", "event_time", "price", "size")
+        return both.where(USDT_ONLY).select("asset_type", "symbol", "event_time", "price", "size")
 
     def apply(self, batch: DataFrame, run: Run) -> None:
         amounts = {"{}_value": F.expr("price * size"), "{}_size": F.col("size"), "n_{}": F.lit(1)}

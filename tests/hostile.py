@@ -177,7 +177,7 @@ def _ingest_ledger(rng: random.Random) -> list[tuple]:
 
 
 def _trades(rng: random.Random, count: int) -> list[tuple]:
-    """(epoch milliseconds, symbol, price, size, side, id), crowded on round seconds near a month's end."""
+    """(epoch milliseconds, symbol, price, size, side, id), crowded on whole seconds near a month's end."""
     trades = []
     for _ in range(count):
         hour = rng.choice([0, 0, 0, 24, 72, *range(-9, 9)])

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.analytics.bar_upkeep import MaintainedBars
 from marketlake.analytics.bars import bars_from_trades, resample
-from marketlake.analytics.queries import kline_exponential_indicators
+from marketlake.analytics.queries import kline_exponential_indicators, turnover_bars
 from marketlake.schemas import MEASURES, SERIES
 from marketlake.sources.snapshot import read_trades
 from marketlake.sources.trades import usable_trades
-from tests.builders import contract_trade
+from tests.builders import contract_trade, write_snapshot
 from tests.compare import assert_same, data_files, expected, rows_of
 
 
@@ -61,6 +61,13 @@ def test_a_late_archive_revises_only_its_bars_and_only_once(spark, lake):
     assert data_files(lake.root) == after
 
 
+def test_repeated_trades_are_dealt_to_value_bars_one_by_one(spark, tmp_path):
+    repeats = [(0.3, 7), (12_500.0, 13), (50_000.0, 3), (1e-9, 5), (133_333.33, 4), (49_999.99, 6), (777.7, 400)]
+    trades = [contract_trade(1.7e9 + 500 * step, "AUSDT", value) for step, (value, n) in enumerate(repeats) for _ in range(n)]
+    folder = write_snapshot(tmp_path, contract_trades=trades + [contract_trade(1.7e9, "BUSDT", 25_000.0)] * 9)
+    assert_same(turnover_bars(spark, folder).toArrow(), expected("turnover_bars", folder))
+
+
 def naive_strength(closes: np.ndarray) -> list[float | None]:
     moves = np.diff(closes)
     sizes = np.column_stack([moves.clip(min=0), (-moves).clip(min=0)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -14,8 +14,9 @@ from marketlake.ingest import queries
 from marketlake.lake.queries import trades_lake_write
 from marketlake.plans.queries import request_validation
 from marketlake.quality.queries import trades_deduplicate
+from marketlake.sources.feeds import StoredBarsFeed
 from marketlake.sources.snapshot import SNAPSHOT_TIME, read_table
-from tests.builders import SPOT_HEADER, at, catalog, listing, page, record, write_snapshot
+from tests.builders import SPOT_HEADER, at, bar, catalog, listing, page, record, write_snapshot
 from tests.compare import data_files, rows_of
 
 JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
@@ -138,6 +139,19 @@ def test_a_run_that_stops_before_its_ledger_write_is_done_again(job, feed, lake,
     assert rows_of(lake.ledger(), "sum(n_rows)") == rows_of(table.read(), "count(*)") == [(n_rows,)]
 
 
+def test_a_lake_filled_by_paging_holds_the_bars_that_were_paged(spark, lake, tmp_path):
+    starts = [at("2024-01-30") + timedelta(minutes=step) for step in (*range(3000), 50_000)]
+    folder = write_snapshot(
+        tmp_path / "source",
+        catalog_docs=[(1, "contract", catalog("contract", listing("BTCUSDT", "perpetual")))],
+        klines=[bar(start, 1e-7 * 1.01**step, freq="1m") for step, start in enumerate(starts)],
+    )
+    job = LoadJob("contract", lake.root, start="2023-12-01", as_of=SNAPSHOT_TIME)
+    outcomes = job.run(StoredBarsFeed(spark, folder), "klines", "1m")
+    assert [n_rows for _, n_rows in rows_of(outcomes, "period_start", "n_rows")] == [0, 2880, 120, 1]
+    assert rows_of(lake.klines().read()) == rows_of(read_table(spark, folder, "klines"))
+
+
 def test_fetched_archives_unpack_to_their_bodies_every_time(spark, hostile, tmp_path):
     def fetch() -> dict:
         statuses = queries.archive_fetch(spark, hostile, out_dir=str(tmp_path / "mirror"))

@@ -14,10 +14,10 @@ from marketlake import schemas
 from marketlake.analytics.comovement import daily_returns
 from marketlake.models import queries
 from marketlake.models.anomalies import unusual_hours
-from marketlake.models.clustering import liquidity_tiers, regimes
 from marketlake.models.factors import MAX_GRAM_SIDE, principal_factors
-from marketlake.sources.snapshot import USDT_ONLY, read_table, read_trades
-from marketlake.sources.trades import usable_trades
+from marketlake.models.segments import liquidity_tiers, regimes
+from marketlake.sources.snapshot import read_table, read_trades
+from marketlake.sources.trades import USDT_ONLY, usable_trades
 from tests.builders import at, bar, contract_trade
 from tests.compare import expected, rows_of
 
