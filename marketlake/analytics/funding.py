@@ -70,6 +70,8 @@ def _join_runs(runs: DataFrame, *keys: str) -> DataFrame:
         runs.withColumn("changed", F.col("interval_s") != F.lag("interval_s").over(order))
         .withColumn("run_no", F.count_if("changed").over(rows_so_far(order)))
         .groupBy(*keys, "run_no", "interval_s")
-        .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("n_steps").alias("n_steps"))
+        .agg(
+            F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("n_steps").alias("n_steps")
+        )
         .select("symbol", "run_start", "run_end", "interval_s", "n_steps")
     )

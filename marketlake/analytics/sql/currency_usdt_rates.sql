@@ -1,6 +1,7 @@
 -- uses: daily_closes, instrument_catalog
 WITH RECURSIVE links AS (
-    SELECT date, symbol, unnest([base, quote]) AS currency, unnest([quote, base]) AS other, unnest([close, 1 / close]) AS factor
+    SELECT date, symbol, unnest([base, quote]) AS currency, unnest([quote, base]) AS other,
+           unnest([close, 1 / close]) AS factor
     FROM daily_closes AS b JOIN instrument_catalog AS c ON c.asset_type = b.asset_type AND c.id = b.symbol
     WHERE b.asset_type = 'spot' AND timestamp = date AND base <> '' AND quote IS NOT NULL
 ), reached (date, currency, hops, via_symbol, usdt_rate) USING KEY (date, currency) AS (

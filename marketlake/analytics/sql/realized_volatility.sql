@@ -1,5 +1,6 @@
 -- uses: screened_trades
-SELECT asset_type, symbol, date, count(*) AS n_returns, sqrt(sum(move * move)) AS realized_vol, max(abs(move)) AS largest_move
+SELECT asset_type, symbol, date, count(*) AS n_returns, sqrt(sum(move * move)) AS realized_vol,
+       max(abs(move)) AS largest_move
 FROM (
     SELECT *, ln(price / lag(price) OVER (PARTITION BY asset_type, symbol, date ORDER BY bucket)) AS move
     FROM (

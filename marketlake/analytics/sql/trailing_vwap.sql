@@ -1,5 +1,6 @@
 -- uses: usable_trades
-SELECT DISTINCT ON (symbol, event_time) symbol, event_time, count(*) OVER recent AS n_trades, sum(size) OVER recent AS volume,
+SELECT DISTINCT ON (symbol, event_time) symbol, event_time, count(*) OVER recent AS n_trades,
+       sum(size) OVER recent AS volume,
        sum(price * size) OVER recent / volume AS vwap, min(price) OVER recent AS low, max(price) OVER recent AS high
 FROM usable_trades
 WHERE asset_type = 'contract'

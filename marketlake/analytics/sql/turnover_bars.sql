@@ -1,5 +1,6 @@
 -- uses: usable_trades
-SELECT symbol, (earlier // 5000000000000)::BIGINT AS bar_no, min(event_time) AS first_time, max(event_time) AS last_time,
+SELECT symbol, (earlier // 5000000000000)::BIGINT AS bar_no, min(event_time) AS first_time,
+       max(event_time) AS last_time,
        arg_min(price, place) AS open, max(price) AS high, min(price) AS low, arg_max(price, place) AS close,
        sum(size) AS volume, sum(value) / 1e8 AS turnover, count(*) AS n_trades
 FROM (

@@ -22,7 +22,7 @@ from marketlake.lake.layout import Lake, Run
 from marketlake.lake.ledger import STORED, entries_for
 from marketlake.plans.queries import trade_manifest
 from marketlake.schemas import INSTRUMENT, SERIES, SYMBOL_DAY, TRADE_FIELDS
-from marketlake.session import run_together, work_folder
+from marketlake.session import materialize, work_folder
 from marketlake.sources.feeds import RecordedFeed, StoredBarsFeed
 from marketlake.sources.paging import PAGED_SCHEMA
 from marketlake.sources.settlements import current_rates

@@ -4,6 +4,7 @@ SELECT asset_type, symbol, date,
             ELSE 'failed' END AS status,
        min(archive_id) FILTER (came) AS archive_id, arg_min(strlen(body), archive_id) FILTER (came) AS n_bytes,
        arg_min(sha256(body), archive_id) FILTER (came) AS sha256
-FROM (SELECT asset_type, symbol, date, symbol || unnest(['', '_']) || date || '.csv.gz' AS file_name FROM trade_manifest)
+FROM (SELECT asset_type, symbol, date, symbol || unnest(['', '_']) || date || '.csv.gz' AS file_name
+    FROM trade_manifest)
 LEFT JOIN (SELECT *, http_status = 200 AND body IS NOT NULL AS came FROM trade_archives) USING (asset_type, file_name)
 GROUP BY ALL

@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from marketlake import schemas
 from marketlake.domain import MARKETS, require_one_of
+from marketlake.folders import Folder, glob_escape, read_matching
 from marketlake.functions.text import digest_label, frequency_code, symbol_label
 from marketlake.functions.times import month_label
-from marketlake.folders import Folder, glob_escape, read_matching
 from marketlake.lake.table import Table
 from marketlake.session import prepare, run_together, work_folder
 
@@ -86,9 +86,9 @@ class Lake:
         return self.table(name, schema, levels, order=["timestamp"])
 
     def funding(self, name: str = "funding_rates", schema: str = schemas.FUNDING_RATES) -> Table:
-        """Funding rates: one time-ordered file per contract."""
+        """Funding rates, by contract."""
         levels = {"symbol_key": symbol_label(F.col("symbol"))}
-        return self.table(name, schema, levels, order=["timestamp"], market="contract")
+        return self.table(name, schema, levels, order=["timestamp"], market="contract", large_units=True)
 
     def seed(self, *steps: Callable[[], None]) -> None:
         """Fill a new lake from existing data. Once all ``steps`` have finished together, they never run again."""

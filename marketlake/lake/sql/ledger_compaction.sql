@@ -6,7 +6,8 @@ FROM (
     SELECT *, last_value(status) OVER unit AS last_status, last_value(as_of) OVER unit AS last_run,
            last_value(CASE WHEN stored THEN struct_pack(status, n_rows, as_of) END IGNORE NULLS) OVER unit AS kept
     FROM ledger_entries
-    WINDOW unit AS (PARTITION BY asset_type, data_type, symbol, freq, period_start ORDER BY as_of, status, n_rows NULLS FIRST
+    WINDOW unit AS (PARTITION BY asset_type, data_type, symbol, freq, period_start ORDER BY as_of, status,
+        n_rows NULLS FIRST
                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 )
 GROUP BY ALL

@@ -60,7 +60,7 @@ def principal_factors(
 def _project(histories: DataFrame, days: np.ndarray, weights: np.ndarray) -> DataFrame:
     @F.pandas_udf("array<double>")
     def loadings(times: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series(list(centred(as_matrix(times, values, days)) @ weights))
+        return pd.Series([(one - one.mean()) @ weights[days.searchsorted(at)] for at, one in zip(times, values)])
 
     return histories.select("symbol", F.posexplode(loadings("times", "values")).alias("place", "loading"))
 
@@ -86,7 +86,7 @@ def _by_gram_matrix(histories: DataFrame, days: np.ndarray, n_factors: int) -> D
 def _by_lanczos(histories: DataFrame, days: np.ndarray, n_factors: int) -> Decomposition:
     def as_vector(history) -> SparseVector:
         values = np.array(history["values"])
-        return SparseVector(len(days), np.searchsorted(days, history["times"]), values - values.mean())
+        return SparseVector(len(days), days.searchsorted(history["times"]), values - values.mean())
 
     decomposition = RowMatrix(histories.rdd.map(as_vector), numCols=len(days)).computeSVD(n_factors)
     return decomposition.s.toArray() ** 2, decomposition.V.toArray()

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.domain import Moment, to_utc
+from marketlake.operators.series import in_sequence, with_moving
 from marketlake.session import stage, work_folder
 
 MIN_TRAINING_ROWS = 100
@@ -25,28 +26,22 @@ def _as_vectors(features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A linear model that all series share, on the means of each one's last ``lookbacks`` values.
-
-    A lookback of None is the whole past. Series gain a row per day or per settlement, so they stay short.
-    """
+    """A linear model that all series share, on the means of each one's last ``lookbacks`` values."""
 
     keys: Sequence[str]
-    lookbacks: Sequence[int | None]
+    lookbacks: Sequence[int]
     min_history: int
     lowest: float | None = None
 
     def features(self, series: DataFrame) -> DataFrame:
         """Describe each ``actual`` value of ``series`` by the values before it. First values drop out."""
-        order = Window.partitionBy(*self.keys).orderBy("timestamp")
-        past = (order.rowsBetween(-n if n else Window.unboundedPreceding, -1) for n in self.lookbacks)
-        return series.select(
-            *self.keys,
-            "timestamp",
-            "actual",
-            F.lag("actual").over(order).alias("naive"),
-            (F.row_number().over(order) - 1).alias("n_earlier"),
-            F.array(*(F.avg("actual").over(frame) for frame in past)).alias("means"),
-        ).where("n_earlier > 0")
+
+        def past_means(order: WindowSpec) -> dict[str, Column]:
+            return {"means": F.array(*(F.avg("actual").over(order.rowsBetween(-n, -1)) for n in self.lookbacks))}
+
+        sequenced = in_sequence(series.select(*self.keys, "timestamp", "actual"), self.keys, "actual")
+        described = with_moving(sequenced, self.keys, max(self.lookbacks) + 1, past_means)
+        return described.where("position > 0").withColumnRenamed("previous_actual", "naive")
 
     def train(self, features: DataFrame, model_dir: str) -> bool:
         """Fit the model and save it in the new folder ``model_dir``; False if there is too little to learn from."""
@@ -67,7 +62,7 @@ class Forecaster:
         model_dir = model_dir or work_folder(series.sparkSession, "model")
         features = stage(self.features(series))
         is_past = F.col("timestamp") < F.lit(to_utc(split))
-        later = features.where(~is_past & (F.col("n_earlier") >= self.min_history))
+        later = features.where(~is_past & (F.col("position") >= self.min_history))
         trained = self.train(features.where(is_past), model_dir)
         scored = self.predict(later, model_dir) if trained else later.withColumn("forecast", F.col("naive"))
         return scored.select(*self.keys, "timestamp", "actual", "naive", "forecast")

@@ -50,7 +50,8 @@ def _fit_one(squares: np.ndarray) -> tuple[float, ...]:
 
 def _losses(shocks: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Loss and final variance of every parameter pair at once, in units of the mean square return."""
-    variances = np.vstack([np.ones_like(alphas), 1 - alphas - betas + np.outer(shocks, alphas)])
-    for day in range(len(shocks)):
-        variances[day + 1] += betas * variances[day]
-    return (np.log(variances[:-1]) + shocks[:, None] / variances[:-1]).sum(axis=0), variances[-1]
+    losses, variances, omegas = np.zeros_like(alphas), np.ones_like(alphas), 1 - alphas - betas
+    for shock in shocks:
+        losses += np.log(variances) + shock / variances
+        variances = omegas + alphas * shock + betas * variances
+    return losses, variances

@@ -22,7 +22,7 @@ from marketlake.sources.settlements import current_rates
 from marketlake.sources.snapshot import read_table, read_trades
 from marketlake.sources.trades import USDT_ONLY
 
-RANGE_FORECASTER = Forecaster(INSTRUMENT, lookbacks=(1, 5, 22, None), min_history=5, lowest=0.0)
+RANGE_FORECASTER = Forecaster(INSTRUMENT, lookbacks=(1, 5, 22, 66), min_history=5, lowest=0.0)
 FUNDING_FORECASTER = Forecaster(["symbol"], lookbacks=(1, 3, 21), min_history=3)
 
 

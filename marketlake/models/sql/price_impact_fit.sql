@@ -1,5 +1,6 @@
 -- uses: screened_trades
-SELECT symbol, count(*) AS n_hours, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope, regr_r2(y, x) AS r_squared
+SELECT symbol, count(*) AS n_hours, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope,
+       regr_r2(y, x) AS r_squared
 FROM (
     SELECT symbol, date_trunc('hour', event_time), sum(if(side = 'buy', size, -size)) / sum(size) AS x,
            ln(first(price ORDER BY event_time DESC, price DESC) / first(price ORDER BY event_time, price DESC)) AS y

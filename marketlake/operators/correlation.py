@@ -96,7 +96,9 @@ def _reduce_tiles(
 
 
 def _tile(members: pd.DataFrame, row_block: int, column_block: int, min_common: int) -> Tile:
-    dense = as_matrix(members["times"], members["values"], np.unique(np.concatenate(members["times"].to_list())))
+    """A day that only one member has is in no pair, so one very long series doesn't widen the matrices."""
+    days, n_members = np.unique(np.concatenate(members["times"].to_list()), return_counts=True)
+    dense = as_matrix(members["times"], members["values"], days[n_members > 1])
     symbols, blocks = members["symbol"].to_numpy(), members["block"].to_numpy()
     rows, columns = blocks == row_block, blocks == column_block
     with np.errstate(invalid="ignore", divide="ignore"):

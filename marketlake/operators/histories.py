@@ -22,13 +22,16 @@ def as_histories(daily: DataFrame, keys: Sequence[str], min_days: int, **more: C
 
 
 def as_matrix(times: pd.Series, values: pd.Series, days: np.ndarray) -> np.ndarray:
-    """A batch of histories with one column for each of the sorted ``days``; NaN where there is no value."""
-    matrix = np.full((len(times), len(days)), np.nan)
+    """A batch of histories with one column for each of ``days``; NaN where there is no value."""
     rows = np.repeat(np.arange(len(times)), times.map(len))
-    matrix[rows, np.searchsorted(days, np.concatenate(times.to_list()))] = np.concatenate(values.to_list())
+    columns = pd.Index(days).get_indexer(np.concatenate(times.to_list()))
+    wanted = columns >= 0
+    matrix = np.full((len(times), len(days)), np.nan)
+    matrix[rows[wanted], columns[wanted]] = np.concatenate(values.to_list())[wanted]
     return matrix
 
 
 def centred(matrix: np.ndarray) -> np.ndarray:
     """Each row minus its own mean, and 0 where there is no value."""
-    return np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
+    means = np.nansum(matrix, axis=1) / np.isfinite(matrix).sum(axis=1).clip(min=1)
+    return np.nan_to_num(matrix - means[:, None])

@@ -1,4 +1,4 @@
-"""Joins on time ranges, turned into joins on equal keys."""
+"""Joins and counts over time ranges, turned into work on equal keys."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from marketlake.domain import DAY, HOUR
 from marketlake.functions.times import MICROS, floor_time
-from marketlake.operators.chunks import earlier_rows, rows_so_far
 from marketlake.operators.lookup import Lookup
+from marketlake.operators.series import in_sequence
 
 # Nested widths of time in microseconds. The last is wider than the calendar.
 _SPANS = (1, HOUR * MICROS, DAY * MICROS, 32 * DAY * MICROS, 2**22 * DAY * MICROS)
@@ -20,34 +20,46 @@ _SPANS = (1, HOUR * MICROS, DAY * MICROS, 32 * DAY * MICROS, 2**22 * DAY * MICRO
 def bracket_join(events: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each event the last ``mark`` at or before its ``event_time``, and the ``next_mark_time``.
 
-    Marks are sparse: one row per key and ``timestamp``, a few a day. They cut each day that has events
-    into stretches, so an event is compared with that day's stretches only and is never sorted.
+    Marks are sparse: one row per key and ``timestamp``, a few a day. The stretches between them are
+    filed under each day that they cover, so an event meets only its own day's and is never sorted.
     """
-    dated = events.withColumn("day", floor_time("event_time", DAY))
-    day_starts = dated.select(*keys, F.col("day").alias("since")).distinct()
-    mark = F.struct(*(name for name in marks.columns if name not in keys))
-    cuts = marks.select(*keys, F.col("timestamp").alias("since"), mark.alias("mark")).unionByName(
-        day_starts, allowMissingColumns=True
+    day = floor_time("event_time", DAY)
+    spans = Lookup(events.groupBy(*keys).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day")))
+    packed = marks.select(*keys, "timestamp", F.struct(*marks.drop(*keys).columns).alias("mark"))
+    closed = in_sequence(packed, keys, "mark").selectExpr(*keys, "previous_mark AS mark", "timestamp AS next_mark_time")
+    open_ended = packed.groupBy(*keys).agg(F.max_by("mark", "timestamp").alias("mark"))
+    stretches = (
+        closed.unionByName(open_ended, allowMissingColumns=True)
+        .join(spans.side, list(keys))
+        .withColumn("first_day", F.greatest("first_day", floor_time("mark.timestamp", DAY)))
+        .withColumn("last_day", F.least("last_day", "next_mark_time"))
+        .where("first_day <= last_day")
+        .selectExpr(*keys, "mark", "next_mark_time", "explode(sequence(first_day, last_day)) AS day")
     )
-    is_mark = F.isnotnull("mark")
-    key = Window.partitionBy(*keys)
-    forward, backward = key.orderBy("since", is_mark), key.orderBy(F.desc("since"), is_mark.desc())
-    day = floor_time("since", DAY)
-    stretches = cuts.select(
-        *keys,
-        day.alias("day"),
-        "since",
-        F.last("mark", ignorenulls=True).over(rows_so_far(forward)).alias("mark"),
-        F.min("mark.timestamp").over(earlier_rows(backward)).alias("next_mark_time"),
-        F.max(F.when(~is_mark, F.col("since"))).over(rows_so_far(forward)).alias("event_day"),
-    ).where("day = event_day")
     return (
-        dated.join(Lookup(stretches.drop("event_day")).side, [*keys, "day"])
-        .where("event_time >= since AND (next_mark_time IS NULL OR event_time < next_mark_time)")
+        events.withColumn("day", day)
+        .join(Lookup(stretches).side, [*keys, "day"], "left")
+        .where("(event_time < mark.timestamp OR event_time >= next_mark_time) IS NOT TRUE")
         .select(*events.columns, "mark", "next_mark_time")
     )
 
 
+def daily_overlaps(ranges: DataFrame, keys: Sequence[str], start: str, end: str, count: str) -> DataFrame:
+    """For each key and ``date``, the ``count`` of closed ranges that touch it; dates without any give no row.
+
+    Only the days on which the count changes are shuffled, so a range costs two rows however long it is.
+    """
+    calendar = Window.partitionBy(*keys).orderBy("day")
+    return (
+        ranges.selectExpr(*keys, f"stack(2, date({start}), 1, date({end}) + 1, -1) AS (day, change)")
+        .groupBy(*keys, "day")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({count: F.sum("change").over(calendar), "next_day": F.lead("day").over(calendar)})
+        .where(F.col(count) > 0)
+        .selectExpr(*keys, "explode(sequence(day, next_day - 1)) AS date", count)
+    )
+
+
 def range_aggregate(
     ranges: DataFrame,
     points: DataFrame,

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.domain import HISTORY_FLOOR, MARKETS, Moment, horizon, require_markets
 from marketlake.functions.symbols import category, currencies, quote_allowed
 from marketlake.operators.lookup import Lookup
+from marketlake.operators.ranges import daily_overlaps
+from marketlake.session import materialize
 from marketlake.sources.catalog import catalog_entries
 
 INSTRUMENT_SCHEMA = (
@@ -82,42 +84,12 @@ def entry_fates(documents: DataFrame) -> DataFrame:
 def listed_per_day(catalog: DataFrame, as_of: Moment) -> DataFrame:
     """Per market, quote and date: the instruments listed, and how many of them start or end that day.
 
-    Only the days on which the count changes are added up, so a listing costs three rows however long it is.
+    A listing that merely runs into the history floor or the horizon neither starts nor ends there.
     """
-    changes = (
-        catalog.where("start_date <= end_date")
-        .withColumns(
-            {
-                "quote": F.coalesce("quote", F.lit("UNKNOWN")),
-                "is_new": F.col("start_date") > F.lit(HISTORY_FLOOR),
-                "has_end": F.col("end_date") < F.lit(horizon(as_of)),
-            }
-        )
-        .selectExpr(
-            "asset_type",
-            "quote",
-            """stack(3, date(start_date), 1, is_new, false,
-                        date(end_date), 0, false, has_end,
-                        date(end_date) + 1, -1, false, false) AS (day, change, starts, ends)""",
-        )
-        .groupBy("asset_type", "quote", "day")
-        .agg(
-            F.sum("change").alias("change"),
-            F.count_if("starts").alias("n_new"),
-            F.count_if("ends").alias("n_ending"),
-        )
-    )
-    calendar = Window.partitionBy("asset_type", "quote").orderBy("day")
-    return (
-        changes.withColumns({"n_listed": F.sum("change").over(calendar), "next_day": F.lead("day").over(calendar)})
-        .where("n_listed > 0")
-        .selectExpr("*", "explode(sequence(day, next_day - 1)) AS date")
-        .selectExpr(
-            "asset_type",
-            "quote",
-            "date",
-            "n_listed",
-            "if(date = day, n_new, 0) AS n_new",
-            "if(date = day, n_ending, 0) AS n_ending",
-        )
-    )
+    group = ["asset_type", "quote"]
+    listed = materialize(catalog.where("start_date <= end_date").fillna({"quote": "UNKNOWN"}))
+    days = daily_overlaps(listed, group, "start_date", "end_date", "n_listed")
+    for count, bound, limit in (("n_new", "start_date", HISTORY_FLOOR), ("n_ending", "end_date", horizon(as_of))):
+        real = listed.where(F.col(bound) != F.lit(limit)).groupBy(*group, F.to_date(bound).alias("date"))
+        days = days.join(real.agg(F.count("*").alias(count)), [*group, "date"], "left")
+    return days.fillna(0)

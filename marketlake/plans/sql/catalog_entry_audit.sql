@@ -10,7 +10,8 @@ WITH documents AS (
             FOR t IN [entry ->> 'availableSince', entry ->> 'availableTo']] AS times,
            CASE WHEN pos < if(asset_type = 'spot', 1, 2) THEN 'leading'
                 WHEN id IS NULL OR times[1] IS NULL OR times[2] IS NULL THEN 'rejected' END AS flaw
-    FROM (SELECT doc_id, asset_type, generate_subscripts(entries, 1) - 1 AS pos, unnest(entries) AS entry FROM documents)
+    FROM (SELECT doc_id, asset_type, generate_subscripts(entries, 1) - 1 AS pos, unnest(entries) AS entry
+        FROM documents)
 )
 SELECT doc_id, pos, asset_type, id, type, times[1] AS available_since, times[2] AS available_to,
        coalesce(flaw, if(row_number() OVER (PARTITION BY asset_type, id, flaw ORDER BY doc_id DESC, pos DESC) = 1,

@@ -11,6 +11,7 @@ from marketlake.domain import PAGE_SIZE, Moment, to_utc
 from marketlake.functions.symbols import category
 from marketlake.functions.text import frequency_code
 from marketlake.functions.times import month_bounds_ms, month_label
+from marketlake.operators.ranges import daily_overlaps
 from marketlake.schemas import INSTRUMENT, KLINE_UNIT
 
 
@@ -38,11 +39,7 @@ def with_periods(windows: DataFrame) -> DataFrame:
 
 def wanted_days(windows: DataFrame) -> DataFrame:
     """The symbol-days that trade requests want, each once, with the number of requests."""
-    return (
-        with_periods(windows.where("data_type = 'trades'"))
-        .groupBy(*INSTRUMENT, F.col("period_start").alias("date"))
-        .agg(F.count("*").alias("n_requests"))
-    )
+    return daily_overlaps(windows.where("data_type = 'trades'"), INSTRUMENT, "window_start", "window_end", "n_requests")
 
 
 def wanted_months(windows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: stored_bars
 SELECT asset_type, freq, symbol, bucket AS timestamp, if(filled, close, open) AS open, if(filled, close, high) AS high,
-       if(filled, close, low) AS low, close, if(filled, 0, volume) AS volume, if(filled, 0, turnover) AS turnover, filled
+       if(filled, close, low) AS low, close, if(filled, 0, volume) AS volume, if(filled, 0, turnover) AS turnover,
+       filled
 FROM (
     SELECT *, bucket > timestamp AS filled
     FROM (

@@ -3,7 +3,8 @@ WITH held AS (
     SELECT asset_type, 'trades' AS data_type, symbol, '' AS freq, date AS period_start, count(*) AS n
     FROM all_trades WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY ALL
     UNION ALL
-    SELECT asset_type, 'klines', symbol, freq, date_trunc('month', timestamp)::DATE, count(*) FROM stored_bars GROUP BY ALL
+    SELECT asset_type, 'klines', symbol, freq, date_trunc('month', timestamp)::DATE, count(*) FROM stored_bars
+    GROUP BY ALL
 ), logged AS (
     SELECT asset_type, data_type, symbol, if(data_type = 'trades', '', freq) AS freq, period_start,
            last(coalesce(n_rows, 0) ORDER BY as_of, coalesce(n_rows, 0)) AS logged_rows

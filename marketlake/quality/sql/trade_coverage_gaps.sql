@@ -1,5 +1,6 @@
 -- uses: listed_days, all_trades, ledger_entries
-SELECT asset_type, symbol, min(date) AS first_day, max(date) AS last_day, count(*) AS n_days, count(status) AS n_logged_empty
+SELECT asset_type, symbol, min(date) AS first_day, max(date) AS last_day, count(*) AS n_days,
+       count(status) AS n_logged_empty
 FROM (
     SELECT *, date - row_number() OVER (PARTITION BY asset_type, symbol ORDER BY date)::INT AS run
     FROM listed_days ANTI JOIN all_trades USING (asset_type, symbol, date)

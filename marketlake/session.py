@@ -52,8 +52,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep the cluster busy. One that grows on demand may have few executors just now."""
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    planned = int(spark.conf.get("spark.sql.shuffle.partitions")) if elastic else 0
+    return max(spark.sparkContext.defaultParallelism, planned)
 
 
 def shared_folder(spark: SparkSession) -> str:

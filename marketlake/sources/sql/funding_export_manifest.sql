@@ -1,5 +1,6 @@
 SELECT export_id, symbol, if(url IS NULL, 'failed', 'ok') AS status, url,
-       regexp_extract(regexp_replace(regexp_replace(url, '[?#].*', '', 's'), '^\w+://[^/]*', ''), '[^/]*$') AS file_name,
+       regexp_extract(regexp_replace(regexp_replace(url, '[?#].*', '', 's'), '^\w+://[^/]*', ''),
+           '[^/]*$') AS file_name,
        CASE WHEN url IS NULL THEN answer ->> 'ret_msg' END AS message
 FROM (
     SELECT *, if(json_valid(reply), reply, '{}') AS answer,

@@ -4,7 +4,8 @@ SELECT symbol, min(event_time) AS session_start, max(event_time) AS session_end,
 FROM (
     SELECT *, count(*) FILTER (paused) OVER (PARTITION BY symbol ORDER BY event_time) AS session_no
     FROM (
-        SELECT *, event_time > lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time) + INTERVAL 60 SECOND AS paused
+        SELECT *, event_time > lag(event_time) OVER (PARTITION BY symbol
+            ORDER BY event_time) + INTERVAL 60 SECOND AS paused
         FROM usable_trades WHERE asset_type = 'contract'
     )
 )

@@ -110,7 +110,9 @@ def workbook_of(sheet_data: str, shared_strings: str = "") -> bytes:
     if shared_strings:
         links["rId3"] = ("sharedStrings", "sharedStrings.xml")
         parts["xl/sharedStrings.xml"] = f"<sst {_SHEET_NAMESPACE}>{shared_strings}</sst>"
-    listed = (f'<Relationship Id="{name}" Type="{_LINK_KINDS}/{kind}" Target="{to}"/>' for name, (kind, to) in links.items())
+    listed = (
+        f'<Relationship Id="{name}" Type="{_LINK_KINDS}/{kind}" Target="{to}"/>' for name, (kind, to) in links.items()
+    )
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{''.join(listed)}</Relationships>"
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as book:

@@ -41,14 +41,16 @@ def expected(name: str, folder: str, then: str = "SELECT * FROM result") -> pa.T
 
 
 def _plain(table: pa.Table) -> pa.Table:
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
     return pa.table(dict(zip(table.column_names, columns)))
 
 
 def assert_same(actual: pa.Table, wanted: pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ by the order in which they were added."""
     actual, wanted = _plain(actual), _plain(wanted)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in wanted.schema]
+    assert actual.schema == wanted.schema
     assert actual.num_rows == wanted.num_rows, f"{actual.num_rows} rows instead of {wanted.num_rows}"
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     actual, wanted = (table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (actual, wanted))

@@ -106,7 +106,9 @@ def _trade_archives(rng: random.Random) -> list[tuple]:
     }
     malformed = {
         "spot": [" ", spot + ",", "1,2,3", "1.0,2,3,4,x", "9223372036854775808,1,1,1,x", "1,2,NaN,4,x", "1,2, 3,4,x"],
-        "contract": [CONTRACT_HEADER, contract[:30], contract + "d", contract + " ", ".5" + contract[15:], "٣,,,,,,,,,"],
+        "contract": [
+            CONTRACT_HEADER, contract[:30], contract + "d", contract + " ", ".5" + contract[15:], "٣,,,,,,,,,"
+        ],
     }
     archives = []
     for market, symbol, day in product(sound, ["BTCUSDT", "BTCUSDT", "ETHUSDT", *AWKWARD], range(8, 13)):
@@ -118,7 +120,9 @@ def _trade_archives(rng: random.Random) -> list[tuple]:
         body = rng.choice([ending.join([header, *lines]) + rng.choice([ending, ""])] * 12 + [None])
         name = f"{symbol}{rng.choice(['', '_'])}2024-03-{day:02}.csv.gz"
         archives.append((market, name, at("2024-03-15"), rng.choice([200] * 8 + [404, 503, None]), body))
-    for market, name in (("spot", "_2024-03-09.csv.gz"), ("spot", "A2024-02-30.csv.gz"), ("other", "A2024-03-09.csv.gz")):
+    for market, name in (
+        ("spot", "_2024-03-09.csv.gz"), ("spot", "A2024-02-30.csv.gz"), ("other", "A2024-03-09.csv.gz")
+    ):
         archives.append((market, name, at("2024-03-15"), 200, f"{SPOT_HEADER}\n{spot}\n"))
     rng.shuffle(archives)
     return [(number, *archive) for number, archive in enumerate(archives, -5)]
@@ -142,18 +146,27 @@ def _kline_pages(rng: random.Random) -> list[tuple]:
     pages = []
     for unit, month in product(series, [*MONTHS, date(2024, 1, 15)]):
         for fetched in rng.sample(["2024-02-02", "2024-03-07T06:00:00", "2024-03-09T01:02:03.000456", "2024-03-14"], 3):
-            pages += [(*unit, month, at(fetched), number, payload(month)) for number in rng.sample(range(4), rng.randint(1, 3))]
+            pages += [
+                (*unit, month, at(fetched), number, payload(month))
+                for number in rng.sample(range(4), rng.randint(1, 3))
+            ]
     return pages + rng.sample(pages, 30)
 
 
 def _funding_exports() -> list[tuple]:
-    rows = [("2024-03-01 00:00:00", "BTCUSDT", 0.25), (45352.3333333333, "BTCUSDT", "-2.5E-5"), (45352, "BTCUSDT", None)]
+    rows = [
+        ("2024-03-01 00:00:00", "BTCUSDT", 0.25), (45352.3333333333, "BTCUSDT", "-2.5E-5"), (45352, "BTCUSDT", None)
+    ]
     book = workbook(*rows)
     replies = [None, "<html>", "{}", '{"ret_code":"0","ret_msg":"text code"}', '{"ret_code":7,"ret_msg":"忙"}']
-    replies += [export_reply(url) for url in ("", "https://files.example", "https://files.example/a b/c%20d.xlsx?v=1/2#x/y")]
+    replies += [
+        export_reply(url) for url in ("", "https://files.example", "https://files.example/a b/c%20d.xlsx?v=1/2#x/y")
+    ]
     exports = [("ETHUSDT", reply, None) for reply in replies]
     exports += [("BTCUSDT", export_reply(), content) for content in (book, book[:-30], b"", workbook(("soon", "X", 1)))]
-    return [(number, symbol, at("2024-03-10"), reply, content) for number, (symbol, reply, content) in enumerate(exports)]
+    return [
+        (number, symbol, at("2024-03-10"), reply, content) for number, (symbol, reply, content) in enumerate(exports)
+    ]
 
 
 def _ingest_ledger(rng: random.Random) -> list[tuple]:
@@ -181,12 +194,15 @@ def _trades(rng: random.Random, count: int) -> list[tuple]:
     trades = []
     for _ in range(count):
         hour = rng.choice([0, 0, 0, 24, 72, *range(-9, 9)])
-        time = millis("2024-03-01") + 3_600_000 * hour + 10_000 * rng.randrange(-95, 95) + rng.choice([0, 0, 0, 1, 1000])
+        second = 3600 * hour + 10 * rng.randrange(-95, 95)
+        time = millis("2024-03-01") + 1000 * second + rng.choice([0, 0, 0, 1, 1000])
         price = rng.choice([100 + rng.randrange(-8, 8) / 4] * 40 + [50.0, 200.0, 1000.0, 9.5, rng.choice(BAD_AMOUNTS)])
         size = rng.choice([0.5, 1.0, 1.0, 2.0, 30.0, 1250.0] * 5 + [rng.choice(BAD_AMOUNTS)])
         side = rng.choice(["Buy", "Sell"] * 5 + ["BUY", "sell", "ſell", "buy ", "", None])
         trades.append((time, rng.choice(TRADED), price, size, side, rng.choice([rng.randrange(900)] * 9 + [None])))
-    edges = [None, 0, -5, millis("2000-01-01") - 1, millis("2000-01-01"), millis("2100-01-01") - 1, millis("2100-01-01")]
+    edges = [
+        None, 0, -5, millis("2000-01-01") - 1, millis("2000-01-01"), millis("2100-01-01") - 1, millis("2100-01-01")
+    ]
     return trades + trades[:60] + [(time, "ETHBTC", 1.0, 1.0, "Buy", 1) for time in (*edges, 2**62)]
 
 
@@ -198,7 +214,9 @@ def _contract_trades(rng: random.Random) -> list[tuple]:
     noon = contract_trade("2024-02-25T12:00:00", "BTCUSDT", 100.0, trade_id="")
     trades += [(*noon[:-1], value) for value in (*BAD_AMOUNTS, 1e15, 9.9e14, 1e-9)]
     trades += [contract_trade(time, "BTCUSDT", 100.0) for time in (math.nan, math.inf, noon[0] + 0.9999996)]
-    return [*trades, contract_trade("2024-03-01", None, 1.0), (*contract_trade("2024-02-23", "BTCUSDT", 1.0)[:-1], None), ()]
+    return [
+        *trades, contract_trade("2024-03-01", None, 1.0), (*contract_trade("2024-02-23", "BTCUSDT", 1.0)[:-1], None), ()
+    ]
 
 
 def _klines(rng: random.Random) -> list[tuple]:
@@ -213,7 +231,19 @@ def _klines(rng: random.Random) -> list[tuple]:
                 bars.append(bar(at(first) + number * step, round(close, 6), symbol, freq, market))
 
     futures = ["BTC-29MAR24", "BTC-15JAN24", "BTC-30FEB24", "BTC-29mar24", "A-B-29MAR24", "-29MAR24", "ETH-01JAN99"]
-    spots = ["BTCUSDT", "ETHUSDT", "ETHBTC", "SOLETH", "SOLBTC", "FARSOL", "EURSOL", "FAREUR", "ISLEBRZ", "USDTTRY", "USDTUSDT"]
+    spots = [
+        "BTCUSDT",
+        "ETHUSDT",
+        "ETHBTC",
+        "SOLETH",
+        "SOLBTC",
+        "FARSOL",
+        "EURSOL",
+        "FAREUR",
+        "ISLEBRZ",
+        "USDTTRY",
+        "USDTUSDT",
+    ]
     contracts = ["BTCUSDT", "ETHUSDT", "BTCUSD", *futures, *AWKWARD]
     for market, symbol in [*product(["spot"], [*spots, "USDT"]), *product(["contract"], contracts)]:
         noise = rng.choice([0.005, 0.015, 0.02, 0.06])
@@ -231,8 +261,13 @@ def _klines(rng: random.Random) -> list[tuple]:
     walk("contract", "FLATUSDT", "60m", "2023-12-01", [0.0] * 48, 0)
     walk("spot", "BTCUSDT", "1w", "2023-12-04", [0.01] * 14, 0.3)
     bars += [bar(start, 5.0, "BTCUSDT", "1M") for start in ("1969-11-01", "2023-12-01", "2024-03-01", "2024-03-02")]
-    bars += [bar(start, 5.0, "SPARSEUSDT", "1m") for start in ("2023-12-31T23:59", "2024-01-25", "2024-01-25T00:00:00.5")]
-    bars += [bar("2024-01-01", 5.0, *labels) for labels in (("", "1d"), ("A", "1h"), ("A", ""), ("A", "D"), ("A", "1d", "Other/"))]
+    bars += [
+        bar(start, 5.0, "SPARSEUSDT", "1m") for start in ("2023-12-31T23:59", "2024-01-25", "2024-01-25T00:00:00.5")
+    ]
+    bars += [
+        bar("2024-01-01", 5.0, *labels)
+        for labels in (("", "1d"), ("A", "1h"), ("A", ""), ("A", "D"), ("A", "1d", "Other/"))
+    ]
     for number in rng.sample(range(len(bars)), 200):
         place = rng.randrange(4, 10)
         bars[number] = (*bars[number][:place], rng.choice([*BAD_AMOUNTS, 90.0]), *bars[number][place + 1 :])
@@ -265,7 +300,9 @@ def write_hostile_snapshot(folder: Path, seed: int = 1) -> str:
         funding_exports=_funding_exports(),
         ingest_ledger=_ingest_ledger(rng),
         contract_trades=_contract_trades(rng),
-        spot_trades=[(number, time, price, size, side, symbol) for time, symbol, price, size, side, number in _trades(rng, 1500)],
+        spot_trades=[
+            (number, time, price, size, side, symbol) for time, symbol, price, size, side, number in _trades(rng, 1500)
+        ],
         klines=_klines(rng),
         funding_rates=_funding_rates(rng),
     )

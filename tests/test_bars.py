@@ -63,7 +63,9 @@ def test_a_late_archive_revises_only_its_bars_and_only_once(spark, lake):
 
 def test_repeated_trades_are_dealt_to_value_bars_one_by_one(spark, tmp_path):
     repeats = [(0.3, 7), (12_500.0, 13), (50_000.0, 3), (1e-9, 5), (133_333.33, 4), (49_999.99, 6), (777.7, 400)]
-    trades = [contract_trade(1.7e9 + 500 * step, "AUSDT", value) for step, (value, n) in enumerate(repeats) for _ in range(n)]
+    trades = [
+        contract_trade(1.7e9 + 500 * step, "AUSDT", value) for step, (value, n) in enumerate(repeats) for _ in range(n)
+    ]
     folder = write_snapshot(tmp_path, contract_trades=trades + [contract_trade(1.7e9, "BUSDT", 25_000.0)] * 9)
     assert_same(turnover_bars(spark, folder).toArrow(), expected("turnover_bars", folder))
 
@@ -79,7 +81,10 @@ def naive_strength(closes: np.ndarray) -> list[float | None]:
 
 
 def test_exponential_indicators_equal_a_sequential_loop(spark, snapshot):
-    closes = "SELECT asset_type, freq, symbol, timestamp, close FROM result WHERE isfinite(close) AND close > 0 ORDER BY 4"
+    closes = """
+        SELECT asset_type, freq, symbol, timestamp, close FROM result
+        WHERE isfinite(close) AND close > 0 ORDER BY timestamp
+    """
     bars = expected("stored_bars", snapshot, closes).to_pandas()
     series = bars.groupby(SERIES)["close"]
     for span in (12, 26):

@@ -52,7 +52,9 @@ def test_trade_times_are_rounded_and_must_be_plausible(check):
 
 
 def test_spreadsheet_serials_are_rounded_to_the_second(check):
-    check(spreadsheet_time, {45293.0: at("2024-01-02"), 45293.3333333333: at("2024-01-02T08:00"), 1e300: None}, "double")
+    check(
+        spreadsheet_time, {45293.0: at("2024-01-02"), 45293.3333333333: at("2024-01-02T08:00"), 1e300: None}, "double"
+    )
 
 
 def test_bars_start_on_their_grid(check):
@@ -62,7 +64,9 @@ def test_bars_start_on_their_grid(check):
 
 
 def test_numbers_are_read_strictly(check):
-    check(parse_number, {"-2.5E-5": -2.5e-5, "+7": 7.0} | dict.fromkeys(["NaN", " 1", "1.", ".5", "1d", "0x1", "", "1\n"]))
+    check(
+        parse_number, {"-2.5E-5": -2.5e-5, "+7": 7.0} | dict.fromkeys(["NaN", " 1", "1.", ".5", "1d", "0x1", "", "1\n"])
+    )
     check(parse_integer, {"-9223372036854775808": -(2**63)} | dict.fromkeys(["9223372036854775808", "1.0", "1e3"]))
 
 
@@ -100,7 +104,9 @@ def test_folder_labels_are_safe_and_distinct_without_case(spark):
     labels = dict(rows_of(symbols.withColumn("label", symbol_label(F.col("symbol")))))
     assert labels["BTCUSDT"] == "BTCUSDT"
     assert len({label.lower() for label in labels.values()}) == len(labels)
-    assert all(label.replace("-", "").replace("~", "").encode().isalnum() and len(label) < 65 for label in labels.values())
+    assert all(
+        label.replace("-", "").replace("~", "").encode().isalnum() and len(label) < 65 for label in labels.values()
+    )
 
 
 def test_arguments_become_utc():

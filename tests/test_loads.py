@@ -25,7 +25,8 @@ JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
 @pytest.fixture(scope="module")
 def feed(spark, tmp_path_factory) -> RecordedFeed:
     def archive(number: int, day: int, status: int, *lines: str) -> tuple:
-        return number, "spot", f"BTCUSDT_2024-01-0{day}.csv.gz", at("2024-03-01"), status, "\n".join([SPOT_HEADER, *lines])
+        body = "\n".join([SPOT_HEADER, *lines])
+        return number, "spot", f"BTCUSDT_2024-01-0{day}.csv.gz", at("2024-03-01"), status, body
 
     def fetched(month: date, as_of: str, *payloads: str) -> list[tuple]:
         return [("spot", "BTCUSDT", "1d", month, at(as_of), number, text) for number, text in enumerate(payloads)]
@@ -79,14 +80,18 @@ def test_a_plan_covers_what_is_both_wanted_and_listed(job, feed, start, end, n_d
 
 
 @pytest.mark.parametrize(
-    "arguments", [{"market": "futures"}, {"market": []}, {"quote": "USD"}, {"start": "2024-03-15"}, {"end": "2019-01-01"}]
+    "arguments", [
+        {"market": "futures"}, {"market": []}, {"quote": "USD"}, {"start": "2024-03-15"}, {"end": "2019-01-01"}
+    ]
 )
 def test_a_job_refuses_wrong_arguments(job, arguments):
     with pytest.raises(ValueError):
         replace(job, **arguments)
 
 
-@pytest.mark.parametrize("arguments", [("book",), ("klines",), ("klines", "1h"), ("klines", ["1d", "1D"]), ("klines", [])])
+@pytest.mark.parametrize(
+    "arguments", [("book",), ("klines",), ("klines", "1h"), ("klines", ["1d", "1D"]), ("klines", [])]
+)
 def test_a_run_refuses_wrong_arguments_before_asking_its_feed(job, arguments):
     with pytest.raises(ValueError):
         job.run(None, *arguments)
@@ -100,7 +105,9 @@ def test_symbols_must_be_in_the_filtered_catalog(job, feed):
 
 def test_a_day_is_stored_once_from_its_first_sound_archive(job, feed, lake):
     def run() -> list[tuple]:
-        return rows_of(job.run(feed, "trades", None, "2024-01-01", "2024-01-05"), "day(period_start)", "status", "n_rows")
+        return rows_of(
+            job.run(feed, "trades", None, "2024-01-01", "2024-01-05"), "day(period_start)", "status", "n_rows"
+        )
 
     still_due = [(3, "missing", None), (4, "failed", None), (5, "missing", None)]
     assert run() == [(1, "written", 2), (2, "empty", 0), *still_due]
@@ -180,7 +187,8 @@ def test_imported_and_quarantined_trades_add_up_and_stay_untouched(spark, hostil
 
 def test_copies_and_quarantined_rows_add_up_to_the_raw_trades(spark, hostile, lake):
     ((n_copies,),) = rows_of(trades_deduplicate(spark, hostile, lake.root), "sum(n_copies)")
-    assert n_copies + lake.quarantined("contract_trades").count() == read_table(spark, hostile, "contract_trades").count()
+    n_set_aside = lake.quarantined("contract_trades").count()
+    assert n_copies + n_set_aside == read_table(spark, hostile, "contract_trades").count()
 
 
 def test_flawed_catalog_entries_and_refused_requests_are_quarantined(spark, hostile, lake):

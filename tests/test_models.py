@@ -33,7 +33,10 @@ def contract_trades(spark, rows: list[tuple]):
 
 
 def test_range_forecasts_beat_the_mean_and_the_last_value(spark, large_sample):
-    ranges = "SELECT *, ln(high / low) AS actual FROM result WHERE freq = '1d' AND low > 0 AND high >= low ORDER BY timestamp"
+    ranges = """
+        SELECT *, ln(high / low) AS actual FROM result
+        WHERE freq = '1d' AND low > 0 AND high >= low ORDER BY timestamp
+    """
     bars = expected("stored_bars", large_sample, ranges).to_pandas()
     series, later = bars.groupby(["asset_type", "symbol"])["actual"], bars["timestamp"] >= "2024-02-01"
     scored = queries.volatility_forecast(spark, large_sample).toPandas()
@@ -58,7 +61,9 @@ def test_forecasts_do_not_look_ahead_or_depend_on_partitioning(spark):
     altered = series.withColumn("actual", F.when(F.col("timestamp") < rows[170][1], F.col("actual")).otherwise(9.0))
 
     def forecasts(history, split_day: int) -> list[tuple]:
-        return rows_of(queries.FUNDING_FORECASTER.backtest(history, rows[split_day][1]), "timestamp", "forecast", "naive")
+        return rows_of(
+            queries.FUNDING_FORECASTER.backtest(history, rows[split_day][1]), "timestamp", "forecast", "naive"
+        )
 
     plain, changed = forecasts(series, 150), forecasts(altered.repartition(3), 150)
     assert plain[:21] == changed[:21] and plain[21] != changed[21]
@@ -85,7 +90,9 @@ def test_garch_fits_are_at_least_as_good_as_a_grid(spark, snapshot):
     histories = {key: rows.to_numpy() for key, rows in returns.groupby(["asset_type", "symbol"])["value"]}
     grid = np.transpose([(alpha / 20, beta / 20) for alpha in range(20) for beta in range(20 - alpha)])
     fits = rows_of(queries.garch_volatility(spark, snapshot))
-    assert {fit[:2] for fit in fits} == {key for key, history in histories.items() if len(history) >= 30 and history.any()}
+    assert {fit[:2] for fit in fits} == {
+        key for key, history in histories.items() if len(history) >= 30 and history.any()
+    }
     for market, symbol, n_days, omega, alpha, beta, loss, next_volatility in fits:
         history = histories[market, symbol]
         assert n_days == len(history) and min(alpha, beta) >= 0 and alpha + beta <= 0.99
@@ -109,9 +116,15 @@ def test_factors_equal_a_dense_decomposition(spark, snapshot, max_gram_side):
 
 def test_there_are_no_more_factors_than_the_rank(spark):
     signs = {"A": -1, "B": 1, "FLAT": 0}
-    rows = [(symbol, DAY_ONE + timedelta(days=day), sign * math.sin(day)) for symbol, sign in signs.items() for day in range(25)]
+    rows = [
+        (symbol, DAY_ONE + timedelta(days=day), sign * math.sin(day))
+        for symbol, sign in signs.items()
+        for day in range(25)
+    ]
     factors = principal_factors(spark.createDataFrame(rows, "symbol string, timestamp timestamp, value double"))
-    assert rows_of(factors, "factor", "symbol", "round(loading, 4)") == [(1, "A", 0.7071), (1, "B", -0.7071), (1, "FLAT", 0)]
+    assert rows_of(factors, "factor", "symbol", "round(loading, 4)") == [
+        (1, "A", 0.7071), (1, "B", -0.7071), (1, "FLAT", 0)
+    ]
 
 
 def test_tiers_are_a_stable_k_means_clustering(spark, snapshot):
@@ -131,7 +144,9 @@ def test_tiers_are_a_stable_k_means_clustering(spark, snapshot):
     ("counts", "tiers"), [([1], [1]), ([3, 3, 3], [1, 1, 1]), ([1, 9, 1], [2, 1, 2]), ([1, 99, 100, 101], [4, 3, 2, 1])]
 )
 def test_few_distinct_symbols_get_a_tier_each(spark, counts, tiers):
-    rows = [contract_trade("2024-01-01", f"S{number}", 0.1) for number, count in enumerate(counts) for _ in range(count)]
+    rows = [
+        contract_trade("2024-01-01", f"S{number}", 0.1) for number, count in enumerate(counts) for _ in range(count)
+    ]
     assert [tier for _, tier in rows_of(liquidity_tiers(contract_trades(spark, rows)), "symbol", "tier")] == tiers
 
 
@@ -157,7 +172,10 @@ def test_a_planted_pump_and_wash_trades_score_highest(spark):
         for side in ("Buy", "Sell") * 1000
     ]
     rows += [contract_trade(start + 36_000 + step, "PUMPED", 100 + step / 4, 5.0 + step, "Buy") for step in range(100)]
-    rows += [contract_trade(start + 72_000 + step, "WASHED", 100.0, 7.0, side) for step, side in enumerate(("Buy", "Sell") * 3)]
+    rows += [
+        contract_trade(start + 72_000 + step, "WASHED", 100.0, 7.0, side)
+        for step, side in enumerate(("Buy", "Sell") * 3)
+    ]
     scores = unusual_hours(contract_trades(spark, rows)).toPandas()
     signals = dict(scores.nlargest(2, "score")[["symbol", "main_signal"]].to_numpy())
     assert signals == {"WASHED": "matched_volume", "PUMPED": "price_range"}

@@ -56,7 +56,9 @@ def series(spark, values):
     """Dense at first, then one row every few months."""
     times = [after(3600 * step if step < 11_970 else 9e6 * (step - 11_960)) for step in range(len(values))]
     rows = [("A", time, value) for time, value in zip(times, values)]
-    return in_sequence(spark.createDataFrame(rows, "symbol string, timestamp timestamp, value double"), ["symbol"], "value")
+    return in_sequence(
+        spark.createDataFrame(rows, "symbol string, timestamp timestamp, value double"), ["symbol"], "value"
+    )
 
 
 def test_medians_are_exact(spark, rng):
@@ -64,14 +66,20 @@ def test_medians_are_exact(spark, rng):
     groups = {size: rng.choices(pool, k=size) for size in range(1, 40)}
     groups[0] = [rng.lognormvariate(0, 0.05) for _ in range(5000)]
     rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, value double")
-    wanted = [(key, statistics.median_low(group), statistics.median_high(group)) for key, group in sorted(groups.items())]
+    wanted = [
+        (key, statistics.median_low(group), statistics.median_high(group)) for key, group in sorted(groups.items())
+    ]
     assert rows_of(middle_values(rows, ["key"], "value")) == wanted
 
 
 def test_ranks_cross_chunks_and_share_ties(spark, rng):
     numbers = [0.0, 0.0, float("inf"), *(round(rng.lognormvariate(0, 1), 1) for _ in range(500))]
-    ranked = with_rank(spark.createDataFrame([(1, value) for value in numbers], "key int, value double"), ["key"], "value")
-    assert rows_of(ranked, "value", "rank") == sorted((one, 1 + sum(other > one for other in numbers)) for one in numbers)
+    ranked = with_rank(
+        spark.createDataFrame([(1, value) for value in numbers], "key int, value double"), ["key"], "value"
+    )
+    assert rows_of(ranked, "value", "rank") == sorted(
+        (one, 1 + sum(other > one for other in numbers)) for one in numbers
+    )
 
 
 def test_positions_and_lags_cross_months(series, values):
@@ -79,7 +87,9 @@ def test_positions_and_lags_cross_months(series, values):
 
 
 def test_moving_windows_cross_blocks(series, values):
-    moving = with_moving(series, ["symbol"], 20, lambda order: {"total": F.sum("value").over(order.rowsBetween(-19, 0))})
+    moving = with_moving(
+        series, ["symbol"], 20, lambda order: {"total": F.sum("value").over(order.rowsBetween(-19, 0))}
+    )
     wanted = pd.Series(values).rolling(20, min_periods=1).sum()
     assert [total for _, total in rows_of(moving, "position", "total")] == pytest.approx(list(wanted))
 
@@ -106,7 +116,9 @@ def test_asof_prices_cross_chunks(instants, ticks, since, horizons):
         return known.get(max((then for then in known if now + since <= then <= now + horizon), default=None))
 
     sparse = instants.withColumn("price", F.expr("if(price > 60, price, NULL)"))
-    found = rows_of(with_prices_asof(sparse, ["symbol"], "price", round(since * 1e6), horizons), "event_time", "asof_prices")
+    found = rows_of(
+        with_prices_asof(sparse, ["symbol"], "price", round(since * 1e6), horizons), "event_time", "asof_prices"
+    )
     assert found == [(after(now), [last_price(now, horizon) for horizon in horizons]) for now in ticks]
 
 
@@ -114,7 +126,9 @@ def test_brackets_reach_over_any_gap(spark):
     marks = [-9e8, 3600, 3600.5, 7200, 9e6]
     events = [-1e9, 0, 3599.999999, 3600, 3600, 3600.5, 5e5, 9e6, 1e9]
     joined = bracket_join(
-        spark.createDataFrame([(key, after(time)) for key in "AB" for time in events], "key string, event_time timestamp"),
+        spark.createDataFrame(
+            [(key, after(time)) for key in "AB" for time in events], "key string, event_time timestamp"
+        ),
         spark.createDataFrame([("A", after(time)) for time in marks], "key string, timestamp timestamp"),
         ["key"],
     )
@@ -167,7 +181,9 @@ def returns() -> pd.DataFrame:
     table = pd.DataFrame(np.transpose(columns), columns=[f"S{number:02}" for number in noise.permutation(40)])
     table = table.mask(noise.random(table.shape) < 0.15)
     first = table.iloc[:, 0]
-    return table.assign(FLAT=0.1, WAKES=first.where(table.index > 35, 0.1), EARLY=first[:30], FAR=first + 1e3, FEW=first[:9])
+    return table.assign(
+        FLAT=0.1, WAKES=first.where(table.index > 35, 0.1), EARLY=first[:30], FAR=first + 1e3, FEW=first[:9]
+    )
 
 
 def as_rows(spark, table: pd.DataFrame):

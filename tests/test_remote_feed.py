@@ -21,7 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MINUTES = [record((at("2024-01-30") + timedelta(minutes=step)).isoformat()) for step in range(3500)]
 PAGES = {start: page(*reversed(MINUTES[start : start + 1000])) for start in (0, 1000, 2000, 2880, 3500)}
-REPLIES = {"BTCUSDT": export_reply("https://exchange.example/rates.xlsx"), "ETHUSD": export_reply("file:///etc/hostname")}
+REPLIES = {
+    "BTCUSDT": export_reply("https://exchange.example/rates.xlsx"), "ETHUSD": export_reply("file:///etc/hostname")
+}
 RATES = workbook(("2024-01-30 08:00:00", "BTCUSDT", 0.0001))
 
 
@@ -66,7 +68,8 @@ def job(lake) -> LoadJob:
 
 def test_archives_are_downloaded_and_torn_ones_leave_no_file(job, feed, lake, tmp_path):
     outcomes = job.run(feed, "trades").where("symbol = 'BTCUSDT'")
-    assert [status for _, status in rows_of(outcomes, "period_start", "status")] == ["written", "failed", "failed", "missing"]
+    statuses = [status for _, status in rows_of(outcomes, "period_start", "status")]
+    assert statuses == ["written", "failed", "failed", "missing"]
     assert rows_of(lake.trades("contract").read(), "event_time", "trdmatchid") == [(at("2024-01-30T00:00:00.5"), "m-1")]
     assert [path.suffix for path in tmp_path.glob("*/landing/**/*") if path.is_file()] == [".gz"]
 

@@ -70,7 +70,9 @@ def test_a_lookup_over_the_limit_is_not_broadcast_and_its_hot_key_is_split(spark
     assert "SortMergeJoin(skew=true)" in plan_of(totals)
 
 
-@pytest.mark.parametrize("name", ["trades_with_funding", "kline_range_read", "spot_trades_ingest", "currency_usdt_rates"])
+@pytest.mark.parametrize(
+    "name", ["trades_with_funding", "kline_range_read", "spot_trades_ingest", "currency_usdt_rates"]
+)
 def test_results_need_neither_broadcasts_nor_a_session_in_utc(spark, hostile, settings, name):
     settings(BROADCAST_LIMIT_SETTING, "-1")
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")

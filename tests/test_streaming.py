@@ -43,7 +43,9 @@ def test_a_late_trade_revises_its_bar_and_a_redelivered_one_does_not(lake):
 
 def test_a_late_trade_joins_sessions_across_midnight(lake):
     job = TradeSessionStream(lake)
-    deliver_twice(job, ([contract_trade(time, "A", 1.0) for time in ("2024-01-01T23:58:30", "2024-01-02T00:00:30")], CONTRACT))
+    deliver_twice(
+        job, ([contract_trade(time, "A", 1.0) for time in ("2024-01-01T23:58:30", "2024-01-02T00:00:30")], CONTRACT)
+    )
     assert job.read().count() == 2
     deliver_twice(job, ([contract_trade("2024-01-01T23:59:30", "A", 3.0)], CONTRACT))
     assert rows_of(job.read()) == [("A", at("2024-01-01T23:58:30"), at("2024-01-02T00:00:30"), 3, 3, 1, 3)]
@@ -109,4 +111,5 @@ def test_batch_boundaries_do_not_matter(spark, hostile, lake, deliveries):
     recording = shuffled(read_table(spark, hostile, "funding_rates"), deliveries=deliveries)
     merged = replay(FundingRateStream(lake), recording)
     assert_same(merged.toArrow(), expected("stream_funding_upsert", hostile))
-    assert lake.quarantined("funding_rates").count() == recording.rows.where("symbol IS NULL OR timestamp IS NULL").count()
+    keyless = recording.rows.where("symbol IS NULL OR timestamp IS NULL")
+    assert lake.quarantined("funding_rates").count() == keyless.count()

@@ -26,7 +26,9 @@ def bars(spark):
 @pytest.fixture
 def table(lake, bars) -> Table:
     stored = lake.klines()
-    stored.replace(bars(bar("2024-01-02", 1.0), bar("2024-01-01", 2.0), bar("2024-02-01", 3.0), bar("2024-01-01", 4.0, "B")))
+    stored.replace(
+        bars(bar("2024-01-02", 1.0), bar("2024-01-01", 2.0), bar("2024-02-01", 3.0), bar("2024-01-01", 4.0, "B"))
+    )
     return stored
 
 
@@ -80,7 +82,9 @@ def test_a_merge_keeps_the_rest_of_its_units(table, bars, monkeypatch, max_liste
 
 def test_a_commit_id_takes_effect_once(table, bars):
     for commit_id in ("first", "first", "second"):
-        table.merge(bars(bar("2024-02-01", 0.0)), lambda stored, _: stored.withColumn("close", F.col("close") * 10), commit_id)
+        table.merge(
+            bars(bar("2024-02-01", 0.0)), lambda stored, _: stored.withColumn("close", F.col("close") * 10), commit_id
+        )
     assert closes(table) == [1, 2, 4, 300]
 
 
