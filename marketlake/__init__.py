@@ -5,7 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from marketlake.analytics.queries import usdt_daily_bars_from_trades
-from marketlake.ingest.jobs import LoadJob, serve_requests
+from marketlake.ingest.jobs import LoadJob, repair_klines, serve_requests
 from marketlake.lake.layout import Lake, Run
 from marketlake.session import build_session, prepare
 from marketlake.sources.feeds import Feed, RecordedFeed, RemoteFeed
@@ -22,6 +22,7 @@ __all__ = [
     "WebClient",
     "build_session",
     "prepare",
+    "repair_klines",
     "serve_requests",
     "usdt_daily_bars_from_trades",
 ]

@@ -54,7 +54,7 @@ class MaintainedBars:
         The parts are recorded last, so a run that stops earlier is simply done again.
         """
         offered = materialize(self._day_parts(trades, source))
-        nearby = self._parts.read(F.col("month").isin(self._months_in_reach(offered))).drop("delivery")
+        nearby = self._parts.read(month=self._months_in_reach(offered)).drop("delivery")
         fresh = materialize(offered.join(nearby, _PART, "left_anti"))
         if fresh.isEmpty():
             return

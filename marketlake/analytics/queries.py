@@ -50,9 +50,11 @@ def bars_all_frequencies(
     return table.read()
 
 
-def klines_resample(spark: SparkSession, folder: str) -> DataFrame:
-    """Every coarser frequency that each stored series can be rolled up to."""
-    return bars.resample(read_table(spark, folder, "klines"))
+def klines_resample(
+    spark: SparkSession, folder: str, pairs: Sequence[tuple[str, str]] = bars.NESTED_PAIRS
+) -> DataFrame:
+    """Every coarser frequency that each stored series can be rolled up to. Pairs that don't nest are refused."""
+    return bars.resample(read_table(spark, folder, "klines"), pairs)
 
 
 def bars_late_trade_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 
 class Folder:
-    """A folder, seen through Hadoop's file system API with the session's credentials."""
+    """A folder, seen through Hadoop's file system API as the session sees it. ``location`` has its scheme."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop = spark._jvm.org.apache.hadoop
-        self.location = location
-        self._files = self._hadoop.fs.Path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        path = self._hadoop.fs.Path(location)
+        self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.location = self._files.makeQualified(path).toString()
 
     def _path(self, name: str):
         return self._hadoop.fs.Path(f"{self.location}/{name}")

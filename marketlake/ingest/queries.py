@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.domain import FREQUENCIES, MARKETS, Moment, to_utc
 from marketlake.ingest.catalog import load_catalog
-from marketlake.ingest.jobs import LoadJob, load_units, serve_requests, store_units
+from marketlake.ingest.jobs import LoadJob, load_units, repair_klines, serve_requests, store_units
 from marketlake.ingest.klines import fetch_pages
 from marketlake.ingest.trades import fetch_archives
 from marketlake.lake.layout import Lake, Run
@@ -40,6 +40,11 @@ def _continued_lake(spark: SparkSession, folder: str, out_dir: str | None, *seed
     return lake
 
 
+def _lake_with_klines(spark: SparkSession, folder: str, out_dir: str | None) -> Lake:
+    klines = read_table(spark, folder, "klines")
+    return _continued_lake(spark, folder, out_dir, lambda new: new.klines().replace(klines))
+
+
 def _load_trades(lake: Lake, folder: str, market: str | Sequence[str], as_of: Moment) -> DataFrame:
     return LoadJob(market, lake.root, start=TRADES_START, as_of=as_of).run(RecordedFeed(lake.spark, folder), "trades")
 
@@ -108,12 +113,18 @@ def klines_ingest(
     spark: SparkSession, folder: str, as_of: Moment = SNAPSHOT_TIME, out_dir: str | None = None
 ) -> DataFrame:
     """Refresh the snapshot's bars at all frequencies from the fetched pages, and return the whole table."""
-    klines = read_table(spark, folder, "klines")
-    lake = _continued_lake(spark, folder, out_dir, lambda new: new.klines().replace(klines))
+    lake = _lake_with_klines(spark, folder, out_dir)
     LoadJob(MARKETS, lake.root, as_of=as_of).run(RecordedFeed(spark, folder), "klines", list(FREQUENCIES))
     return lake.klines().read()
 
 
+def kline_repair_run(
+    spark: SparkSession, folder: str, as_of: Moment = SNAPSHOT_TIME, out_dir: str | None = None
+) -> DataFrame:
+    """Replace the stored months that have gaps or broken bars by a newer fetch, where there is a sound one."""
+    return repair_klines(RecordedFeed(spark, folder), _lake_with_klines(spark, folder, out_dir), Run(to_utc(as_of)))
+
+
 def usdt_daily_klines_run(
     spark: SparkSession,
     folder: str,
@@ -125,7 +136,7 @@ def usdt_daily_klines_run(
     lake = Lake(spark, out_dir)
     job = LoadJob("contract", lake.root, quote="USDT", start=start, as_of=as_of)
     job.run(RecordedFeed(spark, folder), "klines", "1d")
-    return lake.klines().read("market = 'contract' AND freq_code = 'D'").drop("asset_type", "freq")
+    return lake.klines().read(market=["contract"], freq_code=["D"]).drop("asset_type", "freq")
 
 
 def kline_ingest_outcomes(

@@ -69,7 +69,7 @@ class Lake:
             DataFrame.unionByName,
             (
                 self.trades(market)
-                .read(extra=["market"])
+                .read("market")
                 .selectExpr("market AS asset_type", "file_symbol AS symbol", "date", "event_time", f"{size} AS size")
                 for market, size in schemas.SIZE_COLUMN.items()
             ),

@@ -37,7 +37,7 @@ def klines_sorted_write(spark: SparkSession, folder: str, out_dir: str | None =
     table = Lake(spark, out_dir).klines()
     klines = read_table(spark, folder, "klines")
     table.replace(klines.where(F.col("freq").isin(*FREQUENCIES)).where("asset_type <> '' AND symbol <> ''"))
-    stored = table.read(extra=["month", F.col("_metadata.row_index").alias("row_no")])
+    stored = table.read("month", F.col("_metadata.row_index").alias("row_no"))
     return stored.select(*SERIES, "timestamp", "month", "row_no", "close")
 
 

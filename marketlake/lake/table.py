@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ from marketlake.functions.text import digest_label
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import ddl
 
-# Up to this many units are found by their paths. More are found by joining with the whole table.
+# Up to this many units are found by their paths. More are found by a join.
 _MAX_LISTED_UNITS = 5000
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -48,7 +48,7 @@ class Table:
 
     ``market`` is set if the table belongs to one market; otherwise ``asset_type`` decides row by row.
     Tables with ``large_units`` spread a big unit over several files; the others write one file per unit.
-    A level called ``date`` holds dates and any other text. The first column of ``schema`` is never null.
+    Levels are text, except for one called ``date``. The first column of ``schema`` must never be null.
     """
 
     spark: SparkSession
@@ -70,14 +70,22 @@ class Table:
         label = F.when(market.isin(*MARKETS), market).otherwise(digest_label(market))
         return {"market": F.lit(self.market) if self.market else label, "dataset": F.lit(self.name)} | self.levels
 
+    @property
+    def _parent_levels(self) -> list[str]:
+        """The levels above the units. Markets, frequencies and the calendar bound the number of their folders."""
+        return ["market", "dataset", *list(self.levels)[:-1]]
+
     @cached_property
     def _stored_schema(self) -> str:
         derived = (name for name in self._folders if name not in self.columns)
         return f"{self.schema}, " + ddl({name: "date" if name == "date" else "string" for name in derived})
 
-    def read(self, where: Column | str = "true", extra: Sequence[Column | str] = ()) -> DataFrame:
-        """The table's rows. ``where`` and ``extra`` may also name folder levels; filters on those skip folders."""
-        return self._scan().where(where).select(*self.columns, *extra)
+    def read(self, *extra: Column | str, **only: Collection) -> DataFrame:
+        """The table's rows, with ``extra`` columns such as folder levels.
+
+        ``only`` maps levels to the folders that are wanted, as in ``date=days``. No others are opened.
+        """
+        return self._scan(**only).select(*self.columns, *extra)
 
     def read_units(self, units: DataFrame) -> DataFrame:
         """The stored rows of the units into which the rows of ``units`` fall."""
@@ -137,25 +145,31 @@ class Table:
         self._publish(self.spark.read.schema(self._stored_schema).parquet(glob_escape(staged)))
         self._commits.touch(f"done/{commit_id}")
 
-    def _scan(self, **choices: str) -> DataFrame:
+    def _scan(self, **only: Collection) -> DataFrame:
         """Spark lists the last level, which has the most folders, in parallel below the paths matched here."""
-        choices = {"market": self.market or "*", "dataset": self.name} | choices
-        listed = list(self._folders)[:-1] if self.levels else self._folders
-        pattern = "/".join(f"{name}={choices.get(name, '*')}" for name in listed)
+        patterns = {"market": self.market or "*", "dataset": self.name}
+        patterns |= {level: "{" + ",".join(map(str, folders)) + "}" for level, folders in only.items()}
+        pattern = "/".join(f"{level}={patterns.get(level, '*')}" for level in self._parent_levels)
         reader = self.spark.read.format("parquet").option("basePath", self.root)
         stored = read_matching(self.spark, reader, self.root, pattern, self._stored_schema)
+        for level in only.keys() - self._parent_levels:
+            stored = stored.where(F.col(level).isin(*only[level]))
         return stored.where(F.isnotnull(self.columns[0]))
 
     def _scan_units(self, units: DataFrame) -> DataFrame:
         if not Folder(self.spark, self.root).glob(f"market={self.market or '*'}/dataset={self.name}"):
             return self._scan()
-        wanted = units.select(*(level.alias(name) for name, level in self._folders.items())).distinct()
-        listed = wanted.limit(_MAX_LISTED_UNITS + 1).collect()
+        wanted = units.select(*(label.alias(level) for level, label in self._folders.items())).distinct()
+        listed = wanted.take(_MAX_LISTED_UNITS + 1)
         if len(listed) > _MAX_LISTED_UNITS:
-            return self._scan().join(Lookup(wanted).side, list(self._folders), "left_semi")
-        choices = {name: "{%s}" % ",".join({str(unit[name]) for unit in listed}) for name in self._folders}
-        paths = ", ".join(["''", *("'%s'" % "/".join(map(str, unit)) for unit in listed)])
-        return self._scan(**choices).where(f"concat_ws('/', {', '.join(self._folders)}) IN ({paths})")
+            many = Lookup(wanted)
+            parents = many.rows.select(self._parent_levels).distinct().collect()
+            return self._scan_below(parents).join(many.side, wanted.columns, "left_semi")
+        paths = ", ".join(repr("/".join(map(str, unit))) for unit in listed) or "NULL"
+        return self._scan_below(listed).where(f"concat_ws('/', {', '.join(wanted.columns)}) IN ({paths})")
+
+    def _scan_below(self, folders: list[Row]) -> DataFrame:
+        return self._scan(**{level: {folder[level] for folder in folders} for level in self._parent_levels})
 
     def _placed(self, rows: DataFrame, emptied: DataFrame | None) -> DataFrame:
         """Spark replaces only folders that it has rows for, so a cleared unit gets one row of nulls."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.domain import Moment, to_utc
+from marketlake.functions.numbers import finite
 from marketlake.operators.series import in_sequence, with_moving
 from marketlake.session import stage, work_folder
 
@@ -52,9 +53,10 @@ class Forecaster:
         return True
 
     def predict(self, features: DataFrame, model_dir: str) -> DataFrame:
-        """Add the saved model's ``forecast``."""
+        """Add the saved model's ``forecast``. Where extreme values make it overflow, the last value stands in."""
         model = LinearRegressionModel.load(model_dir)
-        forecast = F.greatest(F.round("forecast", _DECIMALS), F.lit(self.lowest))
+        fitted = F.when(finite("forecast"), F.round("forecast", _DECIMALS)).otherwise(F.col("naive"))
+        forecast = F.greatest(fitted, F.lit(self.lowest))
         return model.transform(_as_vectors(features)).withColumn("forecast", forecast)
 
     def backtest(self, series: DataFrame, split: Moment, model_dir: str | None = None) -> DataFrame:

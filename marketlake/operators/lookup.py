@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.session import materialize
@@ -12,7 +12,7 @@ DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 
 class Lookup:
-    """A side table that is computed once and weighed on the way.
+    """A side table that is computed once and then weighed.
 
     Join facts to ``side``. Up to the broadcast limit the facts are then not shuffled at all. Beyond it
     the join is a sort-merge of two plain shuffles, the one shape in which adaptive execution can split
@@ -20,10 +20,9 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame):
-        weight = Observation()
-        row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        self.rows = materialize(rows.observe(weight, F.sum(row_bytes).alias("n_bytes")))
-        self.n_bytes = weight.get["n_bytes"] or 0
+        self.rows = materialize(rows)
+        as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        self.n_bytes = self.rows.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
 
     @property
     def is_empty(self) -> bool:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.domain import Moment
+from marketlake.domain import MARKETS, Moment, require_markets
 from marketlake.lake.layout import Lake, Run
 from marketlake.plans.instruments import ANY_QUOTE, entry_fates, instruments, listed_per_day, scoped_instruments
 from marketlake.plans.pending import pending_days, pending_months
@@ -25,11 +27,19 @@ def catalog_entry_audit(spark: SparkSession, folder: str) -> DataFrame:
     return entry_fates(read_table(spark, folder, "catalog_docs"))
 
 
-def instruments_by_quote(spark: SparkSession, folder: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
-    """The catalog that a job sees under each quote filter that its market allows."""
+def instruments_by_quote(
+    spark: SparkSession,
+    folder: str,
+    as_of: Moment = SNAPSHOT_TIME,
+    markets: Sequence[str] = MARKETS,
+    quote: str | None = None,
+) -> DataFrame:
+    """The catalog that a job sees under each quote filter, or under one. A quote that a market lacks is refused."""
+    require_markets(markets, quote)
+    scope = F.col("scope")
     return (
         scoped_instruments(read_table(spark, folder, "catalog_docs"), as_of)
-        .where(F.col("scope") != ANY_QUOTE)
+        .where(F.col("asset_type").isin(*markets) & (scope != ANY_QUOTE if quote is None else scope == quote))
         .selectExpr("asset_type", "quote", "symbol AS id", "base", "start_date", "end_date")
     )
 

@@ -55,6 +55,22 @@ def gaps(klines: DataFrame) -> DataFrame:
     )
 
 
+def damaged_months(klines: DataFrame) -> DataFrame:
+    """The symbol-months that are worth fetching again: ``n_gaps`` reach into them, or ``n_broken`` bars break rules."""
+    gap_months = "sequence(trunc(gap_start, 'MM'), trunc(last_missing, 'MM'), INTERVAL 1 MONTH)"
+    holes = (
+        gaps(klines)
+        .withColumn("last_missing", add_bars(F.col("gap_end"), F.lit(-1), F.col("freq")))
+        .selectExpr(*SERIES, f"explode({gap_months}) AS period_start", "gap_start")
+    )
+    broken = rule_breaches(klines).selectExpr(*SERIES, "trunc(timestamp, 'MM') AS period_start", "timestamp")
+    return (
+        holes.unionByName(broken, allowMissingColumns=True)
+        .groupBy(*KLINE_UNIT)
+        .agg(F.count("gap_start").alias("n_gaps"), F.count_distinct("timestamp").alias("n_broken"))
+    )
+
+
 def fill_gaps(klines: DataFrame) -> DataFrame:
     """Regular series: the sound bars, and between them ``filled`` ones at the last close, without volume."""
     real = klines.where(_on_grid() & finite(*MEASURES) & (F.col("close") > 0))

@@ -16,6 +16,16 @@ from marketlake.folders import ScratchFolder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+# These can only be chosen before a session starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream makes a few checkpoints per batch, and runs the same generated code in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the session has no value of its own.
 _PREFERRED_SETTINGS = {
     # Split a hot join key even when that costs another shuffle afterwards.
@@ -31,13 +41,7 @@ _PREFERRED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for this library. Without ``master``, the one given to spark-submit applies."""
-    builder = (
-        SparkSession.builder.appName("marketlake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("marketlake").config(map=_STARTUP_SETTINGS | dict(settings or {}))
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -41,7 +41,7 @@ def with_symbol_day(archives: DataFrame) -> DataFrame:
 
 def land_bodies(replies: DataFrame, folder: str, name: Column) -> DataFrame:
     """Pack each delivered ``body`` into the gzip file ``name`` under ``folder``; one attempt per reply."""
-    landing = LandingFolder(folder)
+    landing = LandingFolder(replies.sparkSession, folder)
 
     def land(reply: dict) -> Iterator[dict]:
         if reply["landed"]:

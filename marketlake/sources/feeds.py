@@ -123,7 +123,7 @@ class RemoteFeed:
         return materialize(for_each_file(wanted, download, schemas.CATALOG_DOCS))
 
     def land_archives(self, manifest: DataFrame, folder: str, name: Column, first_only: bool) -> DataFrame:
-        client, landing = self._paced_client(), LandingFolder(folder)
+        client, landing = self._paced_client(), LandingFolder(self.spark, folder)
 
         def download(unit: dict) -> Iterator[dict]:
             reply = client.get(quote(unit["url"], safe=":/%"), partial(_land_gzip, landing, unit["name"]))

@@ -11,22 +11,27 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlake.folders import Folder, glob_escape
+
 
 class LandingFolder:
     """A folder on local disk, HDFS or an object store, into which tasks write files."""
 
-    def __init__(self, location: str):
-        if "://" in location and not location.startswith("file:"):
-            self._files, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+    def __init__(self, spark: SparkSession, location: str):
+        """A path without a scheme lies on Spark's default file system, not on the disk of each task."""
+        location = Folder(spark, location).location
+        if location.startswith("file:"):
+            self._files, self._root = fs.LocalFileSystem(), location.removeprefix("file:")
         else:
-            self._files, self._root = fs.LocalFileSystem(), posixpath.abspath(location.removeprefix("file:"))
+            self._files, self._root = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
 
     def put(self, name: str, pieces: Iterable[bytes]) -> None:
         """Write a file under a hidden name and then rename it, so that its real name is never half written."""
@@ -49,7 +54,7 @@ def land_json(replies: DataFrame, folder: str, schema: str) -> DataFrame:
     """Write replies, each with the columns that say what was asked, as JSON lines, and read them back."""
     exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     replies.select(StructType.fromDDL(schema).names).write.options(**exact_times).json(folder)
-    return replies.sparkSession.read.schema(schema).options(mode="FAILFAST", **exact_times).json(folder)
+    return replies.sparkSession.read.schema(schema).options(mode="FAILFAST", **exact_times).json(glob_escape(folder))
 
 
 def for_each_file(

@@ -54,8 +54,8 @@ class MinuteBarStream(StreamJob):
     def apply(self, batch: DataFrame, run: Run) -> None:
         """Only the trades counted within the batch's own dates and span of time are read to find repeats."""
         days, first, last = batch.agg(F.collect_set("date"), F.min("timestamp"), F.max("timestamp")).first()
-        overlaps = F.col("date").isin(days) & F.col("timestamp").between(first, last)
-        earlier = self.counted.read(overlaps & (F.col("run_id") != run.id))
+        counted = self.counted.read(date=days).where(F.col("timestamp").between(first, last))
+        earlier = counted.where(F.col("run_id") != run.id)
         with staged(batch.distinct().join(earlier, batch.columns, "left_anti")) as fresh:
             minute = floor_time("event_time", MINUTE).alias("timestamp")
             parts = parts_from_trades(usable_trades(fresh.select("trade.*"), "spot"), minute, "symbol")
@@ -133,7 +133,7 @@ class TradeSessionStream(StreamJob):
             pause = timedelta(seconds=self.pause_s)
             reach = F.sequence(F.to_date(F.col("session_start") - pause), F.to_date(F.col("session_end") + pause))
             not_over = F.col("date") >= min(days) - timedelta(days=pause.days + 1)
-            nearby = self.sessions.read(not_over & F.arrays_overlap(reach, F.lit(days)))
+            nearby = self.sessions.read("date").where(not_over & F.arrays_overlap(reach, F.lit(days))).drop("date")
             self.sessions.merge(slices, self._combine, run.id, also=nearby)
 
     def _combine(self, stored: DataFrame, slices: DataFrame) -> DataFrame:

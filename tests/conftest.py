@@ -10,8 +10,6 @@ from marketlake import Lake, build_session
 from tests.builders import write_snapshot
 from tests.hostile import write_hostile_snapshot
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +17,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -54,4 +51,4 @@ def snapshot(request) -> str:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, tmp_path / "a lake")
+    return Lake(spark, tmp_path / "a [lake]")

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
+from marketlake import Run
 from marketlake.cli import named_queries
+from marketlake.lake.imports import import_trades
 from marketlake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from marketlake.session import shared_folder
-from tests.compare import assert_same, expected
+from tests.compare import assert_same, data_files, expected
 
 QUERIES = named_queries()
 
@@ -80,6 +83,22 @@ def test_results_need_neither_broadcasts_nor_a_session_in_utc(spark, hostile, se
     assert_same(QUERIES[name](spark, hostile).toArrow(), expected(name, hostile))
 
 
+def test_a_busy_symbol_day_is_written_by_many_tasks(spark, lake, settings):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    trades = spark.range(0, 90_000, 1, 8).selectExpr(
+        "id",
+        "1704067200000 + id AS timestamp",
+        "double(xxhash64(id)) AS price",
+        "1D AS volume",
+        "'buy' AS side",
+        "if(id % 3 = 0, 'HOT', 'S' || id % 50) AS symbol",
+    )
+    import_trades({"spot": trades}, lake, Run())
+    files_per_symbol = Counter(path.parent.name for path in data_files(lake.root))
+    assert files_per_symbol["symbol_key=HOT"] >= 4
+    assert lake.trades("spot").read().count() == 90_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

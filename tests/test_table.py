@@ -50,6 +50,13 @@ def test_files_are_in_time_order_even_if_folder_levels_are_constant(lake, bars):
     assert pq.ParquetFile(path).read()["close"].to_pylist() == [1, 2, 9, 17, 30]
 
 
+def test_reading_can_be_limited_to_folders(table):
+    january = table.read("month", month=["2024-01", "1999-01"], symbol_key=["B"])
+    assert rows_of(january, "month", "close") == [("2024-01", 4)]
+    assert not any("2024-02" in path for path in january.inputFiles())
+    assert table.read(month=[]).isEmpty()
+
+
 def test_replacing_a_unit_leaves_the_others_untouched(table, bars):
     before = data_files(table.root)
     table.replace(bars(bar("2024-01-20", 9.0)))
