@@ -21,25 +21,33 @@ def rolling_indicators(klines: DataFrame, length: int = 20, atr_length: int = 14
     Windows count bars, so they run across gaps. A value is null until its window is full.
     """
     usable = klines.where(positive("high", "low", "close")).select(*SERIES, "timestamp", "high", "low", "close")
-    true_range = F.expr("greatest(high, low, previous_close) - least(high, low, previous_close)")
+    bars = in_sequence(usable, SERIES, "close").withColumn(
+        "true_range", F.expr("greatest(high, low, previous_close) - least(high, low, previous_close)")
+    )
 
     def moving(series: WindowSpec) -> dict[str, Column]:
         def over(aggregate: Column, n_bars: int) -> Column:
             return F.when(F.col("position") >= n_bars - 1, aggregate.over(series.rowsBetween(1 - n_bars, 0)))
 
-        mean, deviation = over(F.avg("close"), length), over(F.stddev_pop("close"), length)
         return {
-            "price_ratio": F.expr("close / previous_close"),
-            f"sma_{length}": mean,
-            "band_upper": mean + 2 * deviation,
-            "band_lower": mean - 2 * deviation,
-            f"high_{length}": over(F.max("high"), length),
-            f"low_{length}": over(F.min("low"), length),
-            f"atr_{atr_length}": over(F.avg(true_range), atr_length),
+            "mean": over(F.avg("close"), length),
+            "deviation": over(F.stddev_pop("close"), length),
+            "high": over(F.max("high"), length),
+            "low": over(F.min("low"), length),
+            "true_range": over(F.avg("true_range"), atr_length),
         }
 
-    bars = with_moving(in_sequence(usable, SERIES, "close"), SERIES, max(length, atr_length), moving)
-    return bars.drop("high", "low", "close", "previous_close", "position")
+    return with_moving(bars, SERIES, max(length, atr_length), moving).selectExpr(
+        *SERIES,
+        "timestamp",
+        "close / previous_close AS price_ratio",
+        f"mean AS sma_{length}",
+        "mean + 2 * deviation AS band_upper",
+        "mean - 2 * deviation AS band_lower",
+        f"high AS high_{length}",
+        f"low AS low_{length}",
+        f"true_range AS atr_{atr_length}",
+    )
 
 
 def exponential_indicators(klines: DataFrame, spans: Sequence[int] = (12, 26), rsi_length: int = 14) -> DataFrame:

@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.bars import parts_from_trades
 from marketlake.operators.chunks import earlier_rows, with_chunk_totals, within_chunk
 from marketlake.operators.instants import time_chunk
-from marketlake.schemas import MEASURES
 
 _UNITS = 10**8
 _ORDER = ("event_time", "trdmatchid", "id", "price", "size", "value")
@@ -27,22 +25,26 @@ def equal_value_bars(trades: DataFrame, value_per_bar: int) -> DataFrame:
         .groupBy(*_ORDER, "symbol")
         .agg(F.count("*").alias("copies"))
     )
-    amount = F.expr("value * copies")
-    earlier_in_chunk = F.sum(amount).over(earlier_rows(within_chunk(["symbol"], *_ORDER)))
-    placed = with_chunk_totals(distinct, ["symbol"], time_chunk(), amount).withColumn(
-        "before", F.col("before_chunk") + F.coalesce(earlier_in_chunk, F.lit(0))
+    amount, tape = F.expr("value * copies"), within_chunk(["symbol"], *_ORDER)
+    placed = with_chunk_totals(distinct, ["symbol"], time_chunk(), amount).withColumns(
+        {
+            "before": F.col("before_chunk") + F.coalesce(F.sum(amount).over(earlier_rows(tape)), F.lit(0)),
+            "place": F.shiftleft("chunk", 32) + F.row_number().over(tape),
+        }
     )
-    dealt = _deal_copies(placed, value_per_bar * _UNITS).withColumnRenamed("value", "turnover")
     return (
-        parts_from_trades(dealt, "bar_no", "symbol", copies=F.col("copies"))
-        .withColumn("turnover", F.col("turnover").cast("double") / _UNITS)
-        .selectExpr(
-            "symbol",
-            "bar_no",
-            "first_trade.event_time AS first_time",
-            "last_trade.event_time AS last_time",
-            *MEASURES,
-            "n_trades",
+        _deal_copies(placed, value_per_bar * _UNITS)
+        .groupBy("symbol", "bar_no")
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.min_by("price", "place").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", "place").alias("close"),
+            F.expr("sum(size * copies) AS volume"),
+            F.expr(f"double(sum(value * copies)) / {_UNITS} AS turnover"),
+            F.sum("copies").alias("n_trades"),
         )
     )
 

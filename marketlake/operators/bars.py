@@ -2,6 +2,7 @@
 
 A *part* summarises some trades of one bar. It keeps its first and last trade with their sort keys, so
 parts from finer bars, other batches or late archives combine into exactly the bar of all their trades.
+Spark sorts each task's rows by the grouping keys for this, which is fastest if the most varied key is first.
 """
 
 from __future__ import annotations
@@ -16,42 +17,35 @@ PART_SCHEMA = (
 )
 
 
-def parts_from_trades(trades: DataFrame, *keys: Column | str, copies: Column | int = 1) -> DataFrame:
-    """One part per group of usable trades, each counted ``copies`` times. Their order is time, id, price."""
+def parts_from_trades(trades: DataFrame, *keys: Column | str) -> DataFrame:
+    """One part per group of usable trades. Trades are ordered by time, then id, then price."""
     trade = F.struct("event_time", "trdmatchid", "id", "price")
-    price = F.col("price")
-    singles = trades.withColumns(
-        {
-            "first_trade": trade,
-            "last_trade": trade,
-            "high": price,
-            "low": price,
-            "volume": F.col("size") * copies,
-            "turnover": F.col("turnover") * copies,
-            "n_trades": F.lit(copies),
-        }
+    return trades.groupBy(*keys).agg(
+        *_ends(F.min(trade), F.max(trade)),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.sum("size").alias("volume"),
+        F.sum("turnover").alias("turnover"),
+        F.count("*").alias("n_trades"),
     )
-    return merge_parts(singles, *keys)
 
 
 def merge_parts(parts: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
-    """Combine the parts that share ``keys``; ``more`` names further aggregates.
-
-    Spark sorts each task's rows by the keys for this, which is fastest if the most varied key comes first.
-    """
-    first, last = F.min("first_trade"), F.max("last_trade")
+    """Combine the parts that share ``keys``; ``more`` names further aggregates."""
     return parts.groupBy(*keys).agg(
-        first.alias("first_trade"),
-        last.alias("last_trade"),
-        first["price"].alias("open"),
+        *_ends(F.min("first_trade"), F.max("last_trade")),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        last["price"].alias("close"),
         *(F.sum(name).alias(name) for name in ("volume", "turnover", "n_trades")),
         *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
 
+def _ends(first: Column, last: Column) -> list[Column]:
+    ends = {"first_trade": first, "last_trade": last, "open": first["price"], "close": last["price"]}
+    return [column.alias(name) for name, column in ends.items()]
+
+
 def bar_totals() -> list[Column]:
     """The aggregates that turn the bars of one series into a single bar."""
     return [

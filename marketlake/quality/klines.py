@@ -11,9 +11,9 @@ from marketlake.functions.times import add_bars, bar_start, bars_between
 from marketlake.operators.bars import bar_totals
 from marketlake.operators.lookup import Lookup
 from marketlake.operators.series import in_sequence
-from marketlake.schemas import FETCH, KLINE_UNIT, MEASURES, PAGE, SERIES, SYMBOL_DAY
-from marketlake.session import spread, stage, task_slots
-from marketlake.sources.pages import fetch_verdicts, fetched_bars
+from marketlake.schemas import FETCH, KLINE_UNIT, MEASURES, SERIES, SYMBOL_DAY
+from marketlake.session import stage, task_slots
+from marketlake.sources.pages import fetch_verdicts, parse_fetches
 
 # A long gap is filled in pieces of this many bars, which go to different tasks.
 _FILL_PIECE = 10_000
@@ -106,21 +106,32 @@ def reconcile_frequencies(klines: DataFrame) -> DataFrame:
 
 
 def revisions(pages: DataFrame) -> DataFrame:
-    """The bars that each sound fetch of a symbol-month added, removed or changed against the one before."""
-    pages = spread(pages, *PAGE)
+    """The bars that each sound fetch of a symbol-month added, removed or changed against the one before.
+
+    Every version of a bar looks both ways. It is new unless the previous fetch had the bar too, and it
+    is withdrawn unless the next fetch has it.
+    """
+    parsed = stage(parse_fetches(pages))
     history = Window.partitionBy(*KLINE_UNIT).orderBy("as_of")
-    neighbours = {"previous_as_of": F.lag("as_of").over(history), "next_as_of": F.lead("as_of").over(history)}
-    fetches = fetch_verdicts(pages).where("sound").withColumns(neighbours)
-    refetched = Lookup(fetches.where("previous_as_of IS NOT NULL OR next_as_of IS NOT NULL"))
-    bars = stage(fetched_bars(pages.join(refetched.side, FETCH), [*FETCH, *neighbours]))
-    bar = f"struct({', '.join(MEASURES)})"
-    new = bars.where("previous_as_of IS NOT NULL").selectExpr(*FETCH, "timestamp", "previous_as_of", f"{bar} AS new")
-    old = bars.where("next_as_of IS NOT NULL").selectExpr(
-        *KLINE_UNIT, "as_of AS previous_as_of", "next_as_of AS as_of", "timestamp", f"{bar} AS old"
-    )
-    key = [*FETCH, "timestamp", "previous_as_of"]
-    return new.join(old, key, "full").where("old IS DISTINCT FROM new").selectExpr(
-        *key,
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
-        *(f"{side}.{name} AS {side}_{name}" for name in ("close", "volume") for side in ("old", "new")),
+    neighbours = {"earlier": F.lag("as_of").over(history), "later": F.lead("as_of").over(history)}
+    fetches = fetch_verdicts(parsed).where("sound").withColumns(neighbours)
+    refetched = Lookup(fetches.where("earlier IS NOT NULL OR later IS NOT NULL"))
+    versions = Window.partitionBy("timestamp", *KLINE_UNIT).orderBy("as_of")
+    before = F.when(F.lag("as_of").over(versions) == F.col("earlier"), F.lag("bar").over(versions))
+    stays = F.lead("as_of").over(versions).eqNullSafe(F.col("later"))
+    steps = "stack(2, earlier, as_of, before, bar, as_of, withdrawn_at, bar, NULL) AS (previous_as_of, as_of, old, new)"
+    return (
+        parsed.where("timestamp IS NOT NULL")
+        .join(refetched.side, FETCH)
+        .withColumn("bar", F.struct(*MEASURES))
+        .withColumns({"before": before, "withdrawn_at": F.when(~stays, F.col("later"))})
+        .selectExpr(*KLINE_UNIT, "timestamp", steps)
+        .where("previous_as_of < as_of AND old IS DISTINCT FROM new")
+        .selectExpr(
+            *FETCH,
+            "timestamp",
+            "previous_as_of",
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
+            *(f"{side}.{name} AS {side}_{name}" for name in ("close", "volume") for side in ("old", "new")),
+        )
     )

@@ -5,8 +5,6 @@ The pages of one symbol, frequency and month that share an ``as_of`` time form o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,35 +42,43 @@ def _in_month() -> Column:
     return (F.col("start_ms") >= month_start) & (F.col("start_ms") < month_end)
 
 
-def _typed(records: DataFrame) -> DataFrame:
-    measures = (f"try_cast(get(record, {place}) AS double) AS {name}" for place, name in enumerate(MEASURES, 1))
-    return records.selectExpr("*", "try_cast(get(record, 0) AS bigint) AS start_ms", *measures).drop("record")
-
-
-def _unfolded(pages: DataFrame) -> DataFrame:
-    return pages.select("*", F.posexplode(_records()).alias("pos", "record")).drop("payload")
-
+def _typed_records(pages: DataFrame) -> DataFrame:
+    """One row per record, with null values if it is malformed. A page without records gives a row without ``pos``."""
+    record = F.col("record")
+    measures = (f"double(record[{place}]) AS {name}" for place, name in enumerate(MEASURES, 1))
+    return (
+        pages.select(*PAGE, _records().alias("records"))
+        .withColumn("has_list", F.isnotnull("records"))
+        .selectExpr(*PAGE, "has_list", "posexplode_outer(records) AS (pos, record)")
+        .withColumn("record", F.when(_well_formed(record), record))
+        .selectExpr(*PAGE, "has_list", "pos", "bigint(record[0]) AS start_ms", *measures)
+    )
 
-def fetch_verdicts(pages: DataFrame) -> DataFrame:
-    """One row per fetch. It is ``sound`` if every page has a list and every record is seven numbers."""
-    page_is_sound = F.coalesce(F.forall(_records(), _well_formed), F.lit(False))
-    return pages.groupBy(*FETCH).agg(F.bool_and(page_is_sound).alias("sound"))
 
+def parse_fetches(pages: DataFrame) -> DataFrame:
+    """The bars of every fetch: records that start in the month, and of each start the first to arrive.
 
-def fetched_bars(pages: DataFrame, fetch: Sequence[str] = tuple(FETCH)) -> DataFrame:
-    """The bars of sound fetches: records that start in the month, and of each start the first to arrive."""
+    Whatever else a fetch holds shrinks to one row without ``timestamp``. That row is ``flawed`` if a page
+    has no list or a record isn't seven numbers.
+    """
     return (
-        _typed(_unfolded(pages))
-        .where(_in_month())
-        .groupBy(*fetch, F.timestamp_millis("start_ms").alias("timestamp"))
-        .agg(*(F.expr(f"min_by({name}, {_ARRIVAL}) AS {name}") for name in MEASURES))
+        _typed_records(spread(pages, *PAGE))
+        .groupBy(*FETCH, F.when(_in_month(), F.timestamp_millis("start_ms")).alias("timestamp"))
+        .agg(
+            *(F.expr(f"min_by({name}, {_ARRIVAL}) AS {name}") for name in MEASURES),
+            F.expr("bool_or(NOT has_list OR (pos IS NOT NULL AND start_ms IS NULL)) AS flawed"),
+        )
     )
 
 
+def fetch_verdicts(parsed: DataFrame) -> DataFrame:
+    """One row per fetch of :func:`parse_fetches`: whether it is ``sound``, and its number of bars."""
+    return parsed.groupBy(*FETCH).agg((~F.bool_or("flawed")).alias("sound"), F.count("timestamp").alias("n_rows"))
+
+
 def record_fates(pages: DataFrame) -> DataFrame:
     """Every record of every page, typed, with its ``fate``: malformed, out_of_range, duplicate or kept."""
-    record = F.col("record")
-    records = _typed(_unfolded(pages.distinct()).withColumn("record", F.when(_well_formed(record), record)))
+    records = _typed_records(pages.distinct()).where("pos IS NOT NULL").drop("has_list")
     repeat = F.row_number().over(Window.partitionBy("start_ms", *FETCH).orderBy("page_no", "pos")) > 1
     fate = F.when(F.isnull("start_ms"), "malformed").when(~_in_month(), "out_of_range")
     return records.withColumn("fate", fate.when(repeat, "duplicate").otherwise("kept"))
