@@ -35,7 +35,7 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A folder under a name that is made up here and now, and so the only kind that may be removed."""
+    """A folder under a name that is made up here and now, and so the only kind that may be rearranged or removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}.{uuid.uuid4().hex}")
@@ -44,6 +44,10 @@ class ScratchFolder(Folder):
     def label_of(location: str) -> str:
         return posixpath.basename(location).rpartition(".")[0]
 
+    def move(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.location}")
+
     def discard(self) -> None:
         self._files.delete(self._hadoop.fs.Path(self.location), True)
 

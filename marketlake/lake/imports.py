@@ -40,6 +40,6 @@ def _import_market(raw: DataFrame, market: str, stored: Lookup, lake: Lake, run:
     run_together(
         lake.spark,
         lambda: lake.trades(market).replace(new),
-        lambda: lake.quarantine(f"{market}_trades", raw.where(fails(placeable)), run),
+        lambda: lake.quarantine(f"{market}_trades", raw.where(fails(placeable)), run, "no symbol or time"),
     )
     return new.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("n_rows"))

@@ -106,9 +106,10 @@ class Lake:
         """Append to the ledger, leaving absent columns null. Call this only once the data is committed."""
         entries.to(StructType.fromDDL(LEDGER_SCHEMA)).write.mode("append").parquet(f"{self.root}/ledger")
 
-    def quarantine(self, kind: str, rows: DataFrame, run: Run) -> None:
-        """Keep rows that a run set aside."""
-        rows.withColumn("run_id", F.lit(run.id)).write.mode("append").parquet(f"{self.root}/quarantine/{kind}")
+    def quarantine(self, kind: str, rows: DataFrame, run: Run, reason: str | None = None) -> None:
+        """Keep rows that a run set aside. Give a ``reason`` unless the rows state their own."""
+        notes = {"run_id": F.lit(run.id)} | ({"reason": F.lit(reason)} if reason else {})
+        rows.withColumns(notes).write.mode("append").parquet(f"{self.root}/quarantine/{kind}")
 
     def quarantined(self, kind: str, run: Run | None = None) -> DataFrame:
         """The rows of one kind that ``run``, or any run, has set aside."""

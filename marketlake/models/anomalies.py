@@ -22,18 +22,21 @@ _RIDGE = 0.05
 
 
 def _signals() -> dict[str, Column]:
-    """Pumps show in turnover, price range and one-sidedness, and wash trades in matched volume."""
+    """Pumps show in turnover, price range and one-sidedness, and wash trades in matched volume.
+
+    Shares are weighted by the evidence behind them: one trade is always one-sided, and one match is chance.
+    """
     return {
         "trade_count": F.ln("n_trades"),
         "turnover": bounded_ln("turnover"),
         "price_range": F.sqrt("price_range"),
         "one_sided": F.abs("imbalance") * F.log1p("n_trades"),
-        "matched_volume": F.col("matched_share") * F.log1p("n_trades"),
+        "matched_volume": F.expr("matched_share * ln(greatest(n_matched, 1))"),
     }
 
 
 def _hours(trades: DataFrame) -> DataFrame:
-    """``matched_share`` is the part of the volume that was both bought and sold in lots of the same size."""
+    """``n_matched`` counts pairs of a buy and a sell of equal size, and ``matched_share`` is their volume's share."""
     lots = trades.groupBy(*INSTRUMENT, floor_time("event_time", HOUR).alias("hour"), "size").agg(
         F.count("*").alias("n"),
         F.expr("count_if(side = 'buy') AS buys"),
@@ -47,6 +50,7 @@ def _hours(trades: DataFrame) -> DataFrame:
         F.sum("value").alias("turnover"),
         F.expr("ln(max(high)) - ln(min(low)) AS price_range"),
         F.expr("nanvl(sum((buys - sells) * size) / sum(n * size), 0) AS imbalance"),
+        F.expr("sum(least(buys, sells)) AS n_matched"),
         F.expr("nanvl(sum(2 * least(buys, sells) * size) / sum(n * size), 0) AS matched_share"),
     )
 

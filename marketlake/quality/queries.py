@@ -65,7 +65,7 @@ def trades_deduplicate(spark: SparkSession, folder: str, out_dir: str | None = N
     run_together(
         spark,
         lambda: clean.replace(trades.deduplicate(raw)),
-        lambda: lake.quarantine("contract_trades", unusable, Run()),
+        lambda: lake.quarantine("contract_trades", unusable, Run(), "no usable symbol, id, time, price or size"),
     )
     return clean.read()
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from marketlake.domain import PAGE_SIZE
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import FETCH, KLINE_PAGES, KLINE_UNIT, MEASURES, SERIES
-from marketlake.session import materialize
 from marketlake.sources.landing import for_each_file
 
 PAGED_SCHEMA = f"{KLINE_PAGES}, cursor_ms bigint, n_records bigint, n_new bigint, stop_reason string"
@@ -73,18 +72,18 @@ def pages_from_bars(klines: DataFrame, manifest: DataFrame) -> DataFrame:
 
     Each symbol-month is given the bars that its requests can reach: its own and one page beyond.
     """
-    manifest = materialize(manifest)
+    wanted = Lookup(manifest)
     bars = klines.withColumn("period_start", F.trunc("timestamp", "month"))
     measures = (f"coalesce('\"' || {name} || '\"', 'null')" for name in MEASURES)
     record = f"""concat_ws(',', '"' || unix_millis(timestamp) || '"', {", ".join(measures)})"""
     reachable = (
-        bars.unionByName(_first_page_beyond(bars, manifest))
-        .join(manifest, KLINE_UNIT, "left_semi")
+        bars.unionByName(_first_page_beyond(bars, wanted.rows))
+        .join(wanted.side, KLINE_UNIT, "left_semi")
         .groupBy(*KLINE_UNIT)
         .agg(F.expr(f"sort_array(collect_list((unix_millis(timestamp) AS start, {record} AS record))) AS bars"))
         .selectExpr(*KLINE_UNIT, "bars.start AS starts", "bars.record AS records")
     )
-    return follow_cursors(reachable.join(manifest, KLINE_UNIT, "right"), _page_from_reach)
+    return follow_cursors(reachable.join(wanted.rows, KLINE_UNIT, "right"), _page_from_reach)
 
 
 def _first_page_beyond(bars: DataFrame, manifest: DataFrame) -> DataFrame:

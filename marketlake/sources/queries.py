@@ -41,5 +41,6 @@ def funding_workbook_scan(spark: SparkSession, folder: str, out_dir: str | None
     landing = lake.landing("funding", run)
     landed = land_workbooks(read_table(spark, folder, "funding_exports"), landing)
     rows = stage(read_workbooks(spark, landing))
-    lake.quarantine("unreadable_workbooks", landed.join(rows.where("NOT readable"), "export_id", "left_semi"), run)
+    unreadable = landed.join(rows.where("NOT readable"), "export_id", "left_semi")
+    lake.quarantine("workbooks", unreadable.select("export_id", "symbol", "as_of"), run, "unreadable")
     return rows.where("row_no IS NOT NULL").drop("readable")

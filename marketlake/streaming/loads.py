@@ -96,10 +96,11 @@ class FundingRateStream(StreamJob):
         seen = batch.where(IS_SETTLEMENT).selectExpr(
             "*", "as_of AS first_as_of", "fundingrate AS lowest_rate", "fundingrate AS highest_rate"
         )
+        keyless = batch.where(f"NOT ({IS_SETTLEMENT})")
         run_together(
             self.lake.spark,
             lambda: self.table.merge(seen, self._combine, run.id),
-            lambda: self.lake.quarantine("funding_rates", batch.where(f"NOT ({IS_SETTLEMENT})"), run),
+            lambda: self.lake.quarantine("funding_rates", keyless, run, "no symbol or time"),
         )
 
     @staticmethod

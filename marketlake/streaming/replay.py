@@ -1,4 +1,4 @@
-"""Replaying stored tables through a stream job, to backfill it or to rehearse a change."""
+"""Replaying stored tables through a stream job, to see what it makes of history before it goes live."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.session import run_together, work_folder
+from marketlake.folders import ScratchFolder
+from marketlake.session import run_together, shared_folder
 from marketlake.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -34,16 +35,32 @@ def in_order(rows: DataFrame, number: str, deliveries: int = DELIVERIES) -> Reco
     return Recording(rows, sum(((F.col(number) > bound).cast("int") for bound in bounds or ()), F.lit(0)), deliveries)
 
 
+class _Inbox:
+    """A recording written out once, whose deliveries appear in a file stream one at a time."""
+
+    def __init__(self, recording: Recording):
+        spark = recording.rows.sparkSession
+        self.folder = ScratchFolder(spark, shared_folder(spark), "replay")
+        numbered = recording.rows.withColumn("delivery", recording.delivery)
+        numbered.write.partitionBy("delivery").parquet(self.folder.location)
+        self.stream = spark.readStream.schema(recording.rows.schema).parquet(f"{self.folder.location}/arrived-*")
+
+    def deliver(self, number: int) -> None:
+        if self.folder.has(f"delivery={number}"):
+            self.folder.move(f"delivery={number}", f"arrived-{number}")
+
+
 def replay(job: StreamJob, *recordings: Recording) -> DataFrame:
     """Feed each recording to ``job`` as a file stream, and return the job's result.
 
     The stream stops after every delivery and starts again from its saved progress.
     """
-    spark = job.lake.spark
-    inboxes = {work_folder(spark, "inbox"): recording for recording in recordings}
+    inboxes = run_together(job.lake.spark, *(partial(_Inbox, recording) for recording in recordings))
+    streams = [inbox.stream for inbox in inboxes]
     for number in range(max(recording.n_deliveries for recording in recordings)):
-        arrivals = {inbox: rows.where(delivery == number) for inbox, (rows, delivery, _) in inboxes.items()}
-        run_together(spark, *(partial(rows.write.parquet, inbox, "append") for inbox, rows in arrivals.items()))
-        streams = (spark.readStream.schema(rows.schema).parquet(inbox) for inbox, rows in arrivals.items())
+        for inbox in inboxes:
+            inbox.deliver(number)
         job.start(*streams).awaitTermination()
+    for inbox in inboxes:
+        inbox.folder.discard()
     return job.read()

@@ -19,9 +19,10 @@ from marketlake.models.segments import liquidity_tiers, regimes
 from marketlake.sources.snapshot import read_table, read_trades
 from marketlake.sources.trades import USDT_ONLY, usable_trades
 from tests.builders import at, bar, contract_trade
-from tests.compare import expected, rows_of
+from tests.compare import assert_same, expected, rows_of
 
 DAY_ONE = at("2024-01-01")
+SOUND_RANGE = "freq = '1d' AND isfinite(high) AND low > 0 AND high >= low"
 
 
 def squared_error(rows: pd.DataFrame, guess) -> float:
@@ -33,10 +34,7 @@ def contract_trades(spark, rows: list[tuple]):
 
 
 def test_range_forecasts_beat_the_mean_and_the_last_value(spark, large_sample):
-    ranges = """
-        SELECT *, ln(high / low) AS actual FROM result
-        WHERE freq = '1d' AND low > 0 AND high >= low ORDER BY timestamp
-    """
+    ranges = f"SELECT *, ln(high / low) AS actual FROM result WHERE {SOUND_RANGE} ORDER BY timestamp"
     bars = expected("stored_bars", large_sample, ranges).to_pandas()
     series, later = bars.groupby(["asset_type", "symbol"])["actual"], bars["timestamp"] >= "2024-02-01"
     scored = queries.volatility_forecast(spark, large_sample).toPandas()
@@ -54,6 +52,27 @@ def test_funding_forecasts_beat_the_mean_and_the_last_value(spark, sample, tmp_p
     assert (tmp_path / "model" / "metadata").is_dir()
 
 
+@pytest.mark.parametrize(
+    ("query", "source", "series", "actual", "usable", "split", "min_history"),
+    [
+        (queries.volatility_forecast, "stored_bars", "asset_type, symbol", "ln(high / low)", SOUND_RANGE, "02-01", 5),
+        (queries.funding_rate_forecast, "current_rates", "symbol", "fundingrate", "isfinite(fundingrate)", "03-01", 3),
+    ],
+    ids=["ranges", "funding"],
+)
+def test_every_later_row_with_a_past_gets_a_finite_forecast(
+    spark, hostile, query, source, series, actual, usable, split, min_history
+):
+    scored = f"""
+        SELECT {series}, timestamp, {actual} AS actual, lag({actual}) OVER past AS naive FROM result WHERE {usable}
+        WINDOW past AS (PARTITION BY {series} ORDER BY timestamp)
+        QUALIFY row_number() OVER past > {min_history} AND timestamp >= '2024-{split}'
+    """
+    forecasts = query(spark, hostile).toArrow()
+    assert_same(forecasts.drop_columns("forecast"), expected(source, hostile, scored))
+    assert np.isfinite(forecasts["forecast"].to_numpy()).all()
+
+
 def test_forecasts_do_not_look_ahead_or_depend_on_partitioning(spark):
     values = np.random.default_rng(1).gamma(2, size=200)
     rows = [("A", DAY_ONE + timedelta(days=day), float(value)) for day, value in enumerate(values)]
@@ -164,6 +183,20 @@ def test_planted_regimes_are_recovered(spark):
     assert np.mean([found[key] == name for key, name in planted.items()]) > 0.85
 
 
+def test_regimes_are_labelled_despite_flat_and_broken_series(spark, hostile):
+    days = queries.market_regimes(spark, hostile).toPandas()
+    assert not days.duplicated(["symbol", "date"]).any() and np.isfinite(days[["volatility", "trend"]]).all(axis=None)
+    assert set(days["regime"]) == {"calm", "trending", "turbulent"}
+    assert days["trend"].abs().groupby(days["regime"]).mean().idxmax() == "trending"
+
+
+def test_every_hour_with_usable_trades_gets_a_finite_score(spark, hostile):
+    hours = "SELECT asset_type, symbol, date_trunc('hour', event_time) AS hour, count(*) AS n_trades FROM result"
+    scores = queries.unusual_trading_scores(spark, hostile).toArrow()
+    assert_same(scores.select(range(4)), expected("usable_trades", hostile, f"{hours} GROUP BY ALL"))
+    assert np.isfinite(scores["score"].to_numpy()).all()
+
+
 def test_a_planted_pump_and_wash_trades_score_highest(spark):
     noise, start = np.random.default_rng(5), DAY_ONE.timestamp()
     rows = [
