@@ -30,8 +30,8 @@ def liquidity_tiers(trades: DataFrame, n_tiers: int = 4) -> DataFrame:
 def regimes(klines: DataFrame, funding_rates: DataFrame, days: int = 7) -> DataFrame:
     """Label each contract's days as calm, trending or turbulent, by clustering the ``days`` up to them.
 
-    Volatility and funding that are high for the contract make a stretch stressed. The most stressed
-    cluster is turbulent, and of the others the one with the stronger trend is trending. Labels rest on
+    Volatility and funding that are high for the contract make a stretch stressed. The cluster with the
+    strongest trend is trending, and of the other two the more stressed one is turbulent. Labels rest on
     the whole history, so they describe the past and are no trading signal.
     """
     features = {
@@ -41,7 +41,7 @@ def regimes(klines: DataFrame, funding_rates: DataFrame, days: int = 7) -> DataF
     clusters = k_means(_stretches(klines, funding_rates, days), ["symbol", "date"], features, 3)
     unnamed = set(range(len(clusters.centres)))
     names = dict.fromkeys(unnamed, "calm")
-    for name, feature in (("turbulent", "stress"), ("trending", "trend")):
+    for name, feature in (("trending", "trend"), ("turbulent", "stress")):
         if len(unnamed) > 1:
             number = next(number for number in clusters.by_falling(feature) if number in unnamed)
             names[number] = name
