@@ -82,7 +82,10 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int]) -> DataFrame:
 
 
 def hourly_basis(trades: DataFrame, max_age_s: int) -> DataFrame:
-    """Contract price over the last spot price of the same symbol, if that is fresh, summarised per hour."""
+    """Contract price over the last spot price of the same symbol, if that is fresh, summarised per hour.
+
+    Symbols that trade in only one of the markets are dropped before the shuffle.
+    """
     in_both = trades.groupBy("symbol").agg(F.expr("min(asset_type) <> max(asset_type) AS in_both")).where("in_both")
     contract_price = F.expr("if(asset_type = 'contract', price, NULL)")
     spot_price = F.expr("if(asset_type = 'spot', price, NULL)")

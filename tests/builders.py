@@ -12,6 +12,7 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,13 +34,21 @@ def millis(text: str) -> int:
     return round(at(text).timestamp() * 1000)
 
 
+def _arrow_table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """Rows as a DataFrame. Passing through Arrow spares every scan of it the start of Python workers."""
+    return SparkSession.active().createDataFrame(_arrow_table(rows, ddl))
+
+
 def write_snapshot(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write every table of a snapshot; those not given are empty. Short rows are padded with nulls."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [dict(zip(schema.names, row)) for row in tables.pop(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(_arrow_table(tables.pop(name, ()), ddl), folder / f"{name}.parquet")
     assert not tables, f"unknown tables: {list(tables)}"
     return str(folder)
 

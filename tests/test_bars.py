@@ -14,14 +14,14 @@ from marketlake.analytics.queries import kline_exponential_indicators, turnover_
 from marketlake.schemas import MEASURES, SERIES
 from marketlake.sources.snapshot import read_trades
 from marketlake.sources.trades import usable_trades
-from tests.builders import contract_trade, write_snapshot
+from tests.builders import contract_trade, frame, write_snapshot
 from tests.compare import assert_same, data_files, expected, rows_of
 
 
-def test_the_lower_id_opens_a_bar_and_its_end_belongs_to_the_next(spark):
+def test_the_lower_id_opens_a_bar_and_its_end_belongs_to_the_next():
     trades = [(10, 0, 102.0, 1.0), (9, 0, 100.0, 2.0), (11, 59_999, 99.0, 0.5), (12, 60_000, 101.0, 4.0)]
     rows = [(number, 1704067200000 + delay, price, size, "buy", "A") for number, delay, price, size in trades]
-    bars = bars_from_trades(usable_trades(spark.createDataFrame(rows, schemas.TRADES["spot"]), "spot"), "1m")
+    bars = bars_from_trades(usable_trades(frame(rows, schemas.TRADES["spot"]), "spot"), "1m")
     assert rows_of(bars, *MEASURES) == [(100, 102, 99, 99, 3.5, 351.5), (101, 101, 101, 101, 4, 404)]
 
 
@@ -44,9 +44,9 @@ def test_unknown_frequencies_are_refused(freqs):
         bars_from_trades(None, *freqs)
 
 
-def test_a_late_archive_revises_only_its_bars_and_only_once(spark, lake):
+def test_a_late_archive_revises_only_its_bars_and_only_once(lake):
     def trades(*rows):
-        raw = spark.createDataFrame([contract_trade(*row) for row in rows], schemas.TRADES["contract"])
+        raw = frame([contract_trade(*row) for row in rows], schemas.TRADES["contract"])
         return usable_trades(raw, "contract")
 
     bars = MaintainedBars(lake)

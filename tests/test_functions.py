@@ -12,15 +12,15 @@ from marketlake.functions.numbers import parse_integer, parse_number
 from marketlake.functions.symbols import category, currencies, expiry_date
 from marketlake.functions.text import parse_json, symbol_label, url_file_name
 from marketlake.functions.times import bar_start, parse_listing_time, parse_time, spreadsheet_time, trade_time
-from tests.builders import at
+from tests.builders import at, frame
 from tests.compare import rows_of
 from tests.hostile import AWKWARD
 
 
 @pytest.fixture
-def check(spark):
+def check():
     def check(expression, cases: dict, kind: str = "string", name: str = "given") -> None:
-        given = spark.createDataFrame(list(enumerate(cases)), f"place int, {name} {kind}")
+        given = frame(list(enumerate(cases)), f"place int, {name} {kind}")
         results = rows_of(given.select("place", expression(F.col(name)).alias("result")))
         assert dict(zip(cases, (result for _, result in results))) == cases
 
@@ -99,8 +99,8 @@ def test_a_link_names_its_file(check):
     check(url_file_name, {"https://h/x/a%20b.xlsx?v=1/2#c/d": "a%20b.xlsx", "https://h": "", "a b.xlsx": "a b.xlsx"})
 
 
-def test_folder_labels_are_safe_and_distinct_without_case(spark):
-    symbols = spark.createDataFrame([(symbol,) for symbol in ("BTCUSDT", "", *AWKWARD)], "symbol string")
+def test_folder_labels_are_safe_and_distinct_without_case():
+    symbols = frame([(symbol,) for symbol in ("BTCUSDT", "", *AWKWARD)], "symbol string")
     labels = dict(rows_of(symbols.withColumn("label", symbol_label(F.col("symbol")))))
     assert labels["BTCUSDT"] == "BTCUSDT"
     assert len({label.lower() for label in labels.values()}) == len(labels)

@@ -18,7 +18,7 @@ from marketlake.models.factors import MAX_GRAM_SIDE, principal_factors
 from marketlake.models.segments import liquidity_tiers, regimes
 from marketlake.sources.snapshot import read_table, read_trades
 from marketlake.sources.trades import USDT_ONLY, usable_trades
-from tests.builders import at, bar, contract_trade
+from tests.builders import at, bar, contract_trade, frame
 from tests.compare import assert_same, expected, rows_of
 
 DAY_ONE = at("2024-01-01")
@@ -29,8 +29,8 @@ def squared_error(rows: pd.DataFrame, guess) -> float:
     return ((rows["actual"] - guess) ** 2).mean()
 
 
-def contract_trades(spark, rows: list[tuple]):
-    return usable_trades(spark.createDataFrame(rows, schemas.TRADES["contract"]), "contract")
+def contract_trades(rows: list[tuple]):
+    return usable_trades(frame(rows, schemas.TRADES["contract"]), "contract")
 
 
 def test_range_forecasts_beat_the_mean_and_the_last_value(spark, large_sample):
@@ -73,10 +73,10 @@ def test_every_later_row_with_a_past_gets_a_finite_forecast(
     assert np.isfinite(forecasts["forecast"].to_numpy()).all()
 
 
-def test_forecasts_do_not_look_ahead_or_depend_on_partitioning(spark):
+def test_forecasts_do_not_look_ahead_or_depend_on_partitioning():
     values = np.random.default_rng(1).gamma(2, size=200)
     rows = [("A", DAY_ONE + timedelta(days=day), float(value)) for day, value in enumerate(values)]
-    series = spark.createDataFrame(rows, "symbol string, timestamp timestamp, actual double")
+    series = frame(rows, "symbol string, timestamp timestamp, actual double")
     altered = series.withColumn("actual", F.when(F.col("timestamp") < rows[170][1], F.col("actual")).otherwise(9.0))
 
     def forecasts(history, split_day: int) -> list[tuple]:
@@ -89,9 +89,9 @@ def test_forecasts_do_not_look_ahead_or_depend_on_partitioning(spark):
     assert all(forecast == naive for _, forecast, naive in forecasts(series, 50))
 
 
-def test_a_constant_history_is_forecast_as_that_constant(spark):
+def test_a_constant_history_is_forecast_as_that_constant():
     rows = [("A", DAY_ONE + timedelta(days=day), 0.0001) for day in range(130)]
-    series = spark.createDataFrame(rows, "symbol string, timestamp timestamp, actual double")
+    series = frame(rows, "symbol string, timestamp timestamp, actual double")
     assert set(rows_of(queries.FUNDING_FORECASTER.backtest(series, rows[120][1]), "forecast")) == {(0.0001,)}
 
 
@@ -133,14 +133,14 @@ def test_factors_equal_a_dense_decomposition(spark, snapshot, max_gram_side):
     assert list(found["explained_share"].unique()) == pytest.approx(list(strengths[:3] ** 2 / np.sum(strengths**2)))
 
 
-def test_there_are_no_more_factors_than_the_rank(spark):
+def test_there_are_no_more_factors_than_the_rank():
     signs = {"A": -1, "B": 1, "FLAT": 0}
     rows = [
         (symbol, DAY_ONE + timedelta(days=day), sign * math.sin(day))
         for symbol, sign in signs.items()
         for day in range(25)
     ]
-    factors = principal_factors(spark.createDataFrame(rows, "symbol string, timestamp timestamp, value double"))
+    factors = principal_factors(frame(rows, "symbol string, timestamp timestamp, value double"))
     assert rows_of(factors, "factor", "symbol", "round(loading, 4)") == [
         (1, "A", 0.7071), (1, "B", -0.7071), (1, "FLAT", 0)
     ]
@@ -162,14 +162,14 @@ def test_tiers_are_a_stable_k_means_clustering(spark, snapshot):
 @pytest.mark.parametrize(
     ("counts", "tiers"), [([1], [1]), ([3, 3, 3], [1, 1, 1]), ([1, 9, 1], [2, 1, 2]), ([1, 99, 100, 101], [4, 3, 2, 1])]
 )
-def test_few_distinct_symbols_get_a_tier_each(spark, counts, tiers):
+def test_few_distinct_symbols_get_a_tier_each(counts, tiers):
     rows = [
         contract_trade("2024-01-01", f"S{number}", 0.1) for number, count in enumerate(counts) for _ in range(count)
     ]
-    assert [tier for _, tier in rows_of(liquidity_tiers(contract_trades(spark, rows)), "symbol", "tier")] == tiers
+    assert [tier for _, tier in rows_of(liquidity_tiers(contract_trades(rows)), "symbol", "tier")] == tiers
 
 
-def test_planted_regimes_are_recovered(spark):
+def test_planted_regimes_are_recovered():
     noise = np.random.default_rng(2)
     phases = {"calm": (0, 0.005), "trending": (0.012, 0.004), "turbulent": (0, 0.08)}
     bars, planted = [], {}
@@ -178,7 +178,7 @@ def test_planted_regimes_are_recovered(spark):
         closes = 100 * np.exp(np.cumsum([noise.normal(*phases[name]) for name in names]))
         bars += [bar(DAY_ONE + timedelta(days=day), float(close), symbol) for day, close in enumerate(closes)]
         planted |= {(symbol, day): name for day, name in enumerate(names) if day % 40 >= 7}
-    labelled = regimes(spark.createDataFrame(bars, schemas.KLINES), spark.createDataFrame([], schemas.FUNDING_RATES))
+    labelled = regimes(frame(bars, schemas.KLINES), frame([], schemas.FUNDING_RATES))
     found = {(symbol, day): name for symbol, day, name in rows_of(labelled, "symbol", "dayofyear(date) - 1", "regime")}
     assert np.mean([found[key] == name for key, name in planted.items()]) > 0.85
 
@@ -197,7 +197,7 @@ def test_every_hour_with_usable_trades_gets_a_finite_score(spark, hostile):
     assert np.isfinite(scores["score"].to_numpy()).all()
 
 
-def test_a_planted_pump_and_wash_trades_score_highest(spark):
+def test_a_planted_pump_and_wash_trades_score_highest():
     noise, start = np.random.default_rng(5), DAY_ONE.timestamp()
     rows = [
         contract_trade(start + noise.uniform(0, 720_000), symbol, noise.normal(100, 0.1), noise.lognormal(), side)
@@ -209,7 +209,7 @@ def test_a_planted_pump_and_wash_trades_score_highest(spark):
         contract_trade(start + 72_000 + step, "WASHED", 100.0, 7.0, side)
         for step, side in enumerate(("Buy", "Sell") * 3)
     ]
-    scores = unusual_hours(contract_trades(spark, rows)).toPandas()
+    scores = unusual_hours(contract_trades(rows)).toPandas()
     signals = dict(scores.nlargest(2, "score")[["symbol", "main_signal"]].to_numpy())
     assert signals == {"WASHED": "matched_volume", "PUMPED": "price_range"}
     assert 2 <= scores["unusual"].sum() <= 0.02 * len(scores)

@@ -18,7 +18,7 @@ from marketlake.operators.correlation import nearest_peers
 from marketlake.operators.instants import trailing, with_prices_asof
 from marketlake.operators.ranges import bracket_join, range_aggregate
 from marketlake.operators.series import Recurrence, in_sequence, with_moving, with_recurrences
-from tests.builders import at
+from tests.builders import at, frame
 from tests.compare import rows_of
 
 START = at("2024-01-31T23:00:00")
@@ -41,9 +41,9 @@ def ticks(rng) -> dict[int, float]:
 
 
 @pytest.fixture
-def instants(spark, ticks):
+def instants(ticks):
     rows = [("A", after(second), price) for second, price in ticks.items()]
-    return spark.createDataFrame(rows, "symbol string, event_time timestamp, price double")
+    return frame(rows, "symbol string, event_time timestamp, price double")
 
 
 @pytest.fixture
@@ -52,30 +52,30 @@ def values(rng) -> list[float]:
 
 
 @pytest.fixture
-def series(spark, values):
+def series(values):
     """Dense at first, then one row every few months."""
     times = [after(3600 * step if step < 11_970 else 9e6 * (step - 11_960)) for step in range(len(values))]
     rows = [("A", time, value) for time, value in zip(times, values)]
     return in_sequence(
-        spark.createDataFrame(rows, "symbol string, timestamp timestamp, value double"), ["symbol"], "value"
+        frame(rows, "symbol string, timestamp timestamp, value double"), ["symbol"], "value"
     )
 
 
-def test_medians_are_exact(spark, rng):
+def test_medians_are_exact(rng):
     pool = [5e-324, 1e-9, 0.5, 1.0, 1.0, 1.0001, 1.02, 7.0, 1e300]
     groups = {size: rng.choices(pool, k=size) for size in range(1, 40)}
     groups[0] = [rng.lognormvariate(0, 0.05) for _ in range(5000)]
-    rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, value double")
+    rows = frame([(key, value) for key in groups for value in groups[key]], "key int, value double")
     wanted = [
         (key, statistics.median_low(group), statistics.median_high(group)) for key, group in sorted(groups.items())
     ]
     assert rows_of(middle_values(rows, ["key"], "value")) == wanted
 
 
-def test_ranks_cross_chunks_and_share_ties(spark, rng):
+def test_ranks_cross_chunks_and_share_ties(rng):
     numbers = [0.0, 0.0, float("inf"), *(round(rng.lognormvariate(0, 1), 1) for _ in range(500))]
     ranked = with_rank(
-        spark.createDataFrame([(1, value) for value in numbers], "key int, value double"), ["key"], "value"
+        frame([(1, value) for value in numbers], "key int, value double"), ["key"], "value"
     )
     assert rows_of(ranked, "value", "rank") == sorted(
         (one, 1 + sum(other > one for other in numbers)) for one in numbers
@@ -122,14 +122,14 @@ def test_asof_prices_cross_chunks(instants, ticks, since, horizons):
     assert found == [(after(now), [last_price(now, horizon) for horizon in horizons]) for now in ticks]
 
 
-def test_brackets_reach_over_any_gap(spark):
+def test_brackets_reach_over_any_gap():
     marks = [-9e8, 3600, 3600.5, 7200, 9e6]
     events = [-1e9, 0, 3599.999999, 3600, 3600, 3600.5, 5e5, 9e6, 1e9]
     joined = bracket_join(
-        spark.createDataFrame(
+        frame(
             [(key, after(time)) for key in "AB" for time in events], "key string, event_time timestamp"
         ),
-        spark.createDataFrame([("A", after(time)) for time in marks], "key string, timestamp timestamp"),
+        frame([("A", after(time)) for time in marks], "key string, timestamp timestamp"),
         ["key"],
     )
     wanted = [
@@ -145,18 +145,18 @@ def test_brackets_reach_over_any_gap(spark):
     assert rows_of(joined, "key", "event_time", "mark.timestamp", "next_mark_time") == wanted
 
 
-def test_ranges_count_each_point_once(spark, rng):
+def test_ranges_count_each_point_once(rng):
     def moment() -> int:
         return rng.randrange(-200, 200) * rng.choice([1, 60, 3600, 86_400, 20_000_000])
 
     points = [moment() for _ in range(2000)]
     spans = [sorted((moment(), moment())) for _ in range(150)] + [[0, 0], [3600, 90_000]]
     totals = range_aggregate(
-        spark.createDataFrame(
+        frame(
             [(number, "A", *map(after, span)) for number, span in enumerate(spans)],
             "number int, key string, window_start timestamp, window_end timestamp",
         ),
-        spark.createDataFrame([("A", after(point), 1) for point in points], "key string, timestamp timestamp, n int"),
+        frame([("A", after(point), 1) for point in points], "key string, timestamp timestamp, n int"),
         ["key"],
         {"n": F.sum},
     )
@@ -164,10 +164,10 @@ def test_ranges_count_each_point_once(spark, rng):
     assert rows_of(totals, "number", "n") == list(enumerate(wanted))
 
 
-def test_components_follow_long_chains_and_hubs(spark, rng):
+def test_components_follow_long_chains_and_hubs(rng):
     chain = rng.sample(range(120), 120)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700), (800, 801), (801, 800)]
-    roots = dict(rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"))))
+    roots = dict(rows_of(connected_components(frame(edges, "a int, b int"))))
     assert roots == dict.fromkeys(range(1, 120), 0) | dict.fromkeys([*range(501, 600), 999], 500) | {801: 800}
 
 
@@ -186,9 +186,9 @@ def returns() -> pd.DataFrame:
     )
 
 
-def as_rows(spark, table: pd.DataFrame):
+def as_rows(table: pd.DataFrame):
     rows = [(symbol, after(86_400 * day), float(value)) for (day, symbol), value in table.stack().items()]
-    return spark.createDataFrame(rows, "symbol string, timestamp timestamp, value double")
+    return frame(rows, "symbol string, timestamp timestamp, value double")
 
 
 def pairwise(table: pd.DataFrame) -> pd.DataFrame:
@@ -196,20 +196,20 @@ def pairwise(table: pd.DataFrame) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("block_size", [2, 1000])
-def test_tiles_find_the_same_peers_as_the_full_matrix(spark, returns, block_size):
+def test_tiles_find_the_same_peers_as_the_full_matrix(returns, block_size):
     wanted = [
         (symbol, rank, peer)
         for symbol, peers in sorted(pairwise(returns).round(9).items())
         for rank, peer in enumerate(peers.dropna().sort_index().nlargest(5).index, 1)
     ]
-    assert rows_of(nearest_peers(as_rows(spark, returns), 5, 20, block_size), "symbol", "rank", "peer") == wanted
+    assert rows_of(nearest_peers(as_rows(returns), 5, 20, block_size), "symbol", "rank", "peer") == wanted
 
 
-def test_tiles_find_the_same_groups_as_the_full_matrix(spark, returns):
+def test_tiles_find_the_same_groups_as_the_full_matrix(returns):
     linked = (pairwise(returns) >= 0.8).to_numpy()
     reach = np.linalg.matrix_power(linked | np.eye(len(linked), dtype=bool), len(linked))
     wanted = [
         (symbol, min(returns.columns[members]), members.sum(), links.sum())
         for symbol, members, links in zip(returns.columns, reach, linked)
     ]
-    assert rows_of(linked_groups(as_rows(spark, returns), 0.8, 20, block_size=6)) == sorted(wanted)
+    assert rows_of(linked_groups(as_rows(returns), 0.8, 20, block_size=6)) == sorted(wanted)

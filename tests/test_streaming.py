@@ -15,7 +15,7 @@ from marketlake.streaming.job import StreamJob
 from marketlake.streaming.loads import ArchiveMirrorStream, FundingRateStream, KlineFetchStream, TradeArchiveStream
 from marketlake.streaming.markets import BasisAlertStream, MinuteBarStream, RollingTickerStream, TradeSessionStream
 from marketlake.streaming.replay import replay, shuffled
-from tests.builders import SPOT_HEADER, at, contract_trade, millis, page, record
+from tests.builders import SPOT_HEADER, at, contract_trade, frame, millis, page, record
 from tests.compare import assert_same, data_files, expected, rows_of
 
 CONTRACT, SPOT = schemas.TRADES["contract"], schemas.TRADES["spot"]
@@ -23,7 +23,7 @@ CONTRACT, SPOT = schemas.TRADES["contract"], schemas.TRADES["spot"]
 
 def deliver_twice(job: StreamJob, *inputs: tuple[list, str]) -> None:
     """Hand a job the same batch twice, as Spark does if it stopped before saving its progress."""
-    batch, run = job.select(*(job.lake.spark.createDataFrame(*rows) for rows in inputs)), Run()
+    batch, run = job.select(*(frame(*rows) for rows in inputs)), Run()
     job.apply(batch, run)
     job.apply(batch, run)
 
@@ -97,7 +97,7 @@ def test_a_stream_that_fails_after_writing_counts_its_batch_once(spark, lake, tm
             raise InterruptedError
 
     inbox = str(tmp_path / "inbox")
-    spark.createDataFrame([contract_trade("2024-01-01T10:00:00", "A", 5.0)], CONTRACT).write.parquet(inbox)
+    frame([contract_trade("2024-01-01T10:00:00", "A", 5.0)], CONTRACT).write.parquet(inbox)
     stream = spark.readStream.schema(CONTRACT).parquet(inbox)
     with pytest.raises(StreamingQueryException):
         FailsAfterWriting(lake).start(stream).awaitTermination()

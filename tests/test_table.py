@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.lake import table as table_module
 from marketlake.lake.table import Table, by_key
 from marketlake.schemas import KLINES, SERIES
-from tests.builders import bar
+from tests.builders import bar, frame
 from tests.compare import data_files, rows_of
 from tests.hostile import AWKWARD
 
@@ -19,8 +19,8 @@ UPSERT = by_key(*SERIES, "timestamp")
 
 
 @pytest.fixture
-def bars(spark):
-    return lambda *rows: spark.createDataFrame(rows, KLINES)
+def bars():
+    return lambda *rows: frame(rows, KLINES)
 
 
 @pytest.fixture
