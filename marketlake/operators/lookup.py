@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from marketlake.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.marketlake.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+_ROW_BYTES, _FIELD_BYTES = 16, 8
+
+
+def _variable_bytes(field: StructField) -> str:
+    """SQL for the bytes that a value takes beyond its fixed slot in the row."""
+    name = "`" + field.name.replace("`", "``") + "`"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return f"coalesce(octet_length(to_json({name})), 0)"
+    return f"coalesce(octet_length({name}), 0)" if isinstance(field.dataType, (StringType, BinaryType)) else "0"
 
 
 class Lookup:
-    """A side table that is computed once and then weighed.
+    """A side table that is computed once, and weighed on the way.
 
     Join facts to ``side``. Up to the broadcast limit the facts are then not shuffled at all. Beyond it
     the join is a sort-merge of two plain shuffles, the one shape in which adaptive execution can split
@@ -20,9 +30,11 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows)
-        as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        self.n_bytes = self.rows.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+        fixed = _ROW_BYTES + _FIELD_BYTES * len(rows.columns)
+        weight = " + ".join([f"{fixed}L", *map(_variable_bytes, rows.schema)])
+        scales = Observation()
+        self.rows = materialize(rows.observe(scales, F.expr(f"sum({weight}) AS n_bytes")))
+        self.n_bytes = scales.get["n_bytes"] or 0
 
     @property
     def is_empty(self) -> bool:

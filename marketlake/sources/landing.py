@@ -22,16 +22,19 @@ from pyspark.sql.types import StructType
 from marketlake.folders import Folder, glob_escape
 
 
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path through which a task reaches a location, given as Hadoop writes it."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
+
+
 class LandingFolder:
     """A folder on local disk, HDFS or an object store, into which tasks write files."""
 
     def __init__(self, spark: SparkSession, location: str):
         """A path without a scheme lies on Spark's default file system, not on the disk of each task."""
-        location = Folder(spark, location).location
-        if location.startswith("file:"):
-            self._files, self._root = fs.LocalFileSystem(), location.removeprefix("file:")
-        else:
-            self._files, self._root = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
+        self._files, self._root = file_system(Folder(spark, location).location)
 
     def put(self, name: str, pieces: Iterable[bytes]) -> None:
         """Write a file under a hidden name and then rename it, so that its real name is never half written."""
@@ -65,7 +68,9 @@ def for_each_file(
     names = arrow_schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for batch in batches for row in batch.to_pylist() for result in handle(row))
+        # A row may hold a whole file, so only one at a time is turned into Python objects.
+        inputs = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
+        results = (result for row in inputs for result in handle(row))
         slim = ({name: result.get(name) for name in names} for result in results)
         for rows in batched(slim, batch_rows):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
