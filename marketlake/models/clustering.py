@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.session import materialize
 
-_POINTS_PER_TASK = 50_000
-_SEEDS = range(1, 11)
+# Several starts run side by side in the same aggregates, and the one with the tightest clusters wins.
+_STARTS = 4
+# Centres have settled when none moves further than this many standard deviations.
+_SETTLED = 2e-3
+# Tasks add up their shares in any order; rounding hides the last digits that this moves.
+_DECIMALS = 9
+
+# For each start, its centres.
+Centres = list[list[list[float]]]
 
 
 class Clusters(NamedTuple):
@@ -35,35 +42,65 @@ class Clusters(NamedTuple):
 def k_means(rows: DataFrame, keys: Sequence[str], features: Mapping[str, Column], k: int) -> Clusters:
     """Split rows into ``k`` clusters, or one per distinct point if there are fewer.
 
-    Seeding samples each partition, so rows are laid out by their keys and count alone: the same rows
-    then give the same clusters, however they were partitioned before.
+    Nothing depends on how the rows are partitioned or on how many there are.
     """
     measured = materialize(rows.withColumn("point", F.array(*features.values())))
     axes = [F.col("point")[axis] for axis in range(len(features))]
     n_rows, *scales = measured.agg(F.count("*"), *(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     if not n_rows:
         return Clusters(rows.withColumn("cluster", F.lit(0)), [])
-    standardised = (F.round((axis - mean) / (spread or 1), 9) for axis, (mean, spread) in zip(axes, scales))
-    points = materialize(
-        measured.withColumn("point", F.array(*standardised))
-        .repartition(1 + n_rows // _POINTS_PER_TASK, *keys)
-        .sortWithinPartitions(*keys)
+    standardised = (F.round((axis - mean) / (spread or 1), _DECIMALS) for axis, (mean, spread) in zip(axes, scales))
+    points = materialize(measured.withColumn("point", F.array(*standardised)))
+    trials = points.select("point", F.xxhash64(*keys).alias("key"), F.explode(F.lit(list(range(_STARTS)))).alias("start"))
+    centres = _refine(trials, _seed(trials, k))
+    nearest = _with_nearest(points.withColumn("start", F.lit(0)), [centres]).select(*rows.columns, "cluster")
+    return Clusters(nearest, [dict(zip(features, at)) for at in centres])
+
+
+def _with_nearest(trials: DataFrame, centres: Centres) -> DataFrame:
+    """Add the nearest ``cluster`` of the row's start, and the squared ``distance`` to it."""
+    table = f"from_json('{json.dumps(centres)}', 'array<array<array<double>>>')"
+    k, n_axes = np.shape(centres[0])
+    squares = (" + ".join(f"pow(point[{axis}] - own[{at}][{axis}], 2)" for axis in range(n_axes)) for at in range(k))
+    return (
+        trials.selectExpr("*", f"{table}[start] AS own")
+        .selectExpr("*", f"array({', '.join(squares)}) AS squares")
+        .selectExpr("*", "array_min(squares) AS distance", "int(array_position(squares, array_min(squares))) - 1 AS cluster")
     )
-    centres = _centres(points, k)
-    distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres))
-    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-    return Clusters(points.withColumn("cluster", nearest).drop("point"), [dict(zip(features, at)) for at in centres])
-
-
-def _centres(points: DataFrame, k: int) -> list[list[float]]:
-    """MLlib fails on very few distinct points, and may leave a cluster empty; then another seed is tried."""
-    few = [point for (point,) in points.select("point").distinct().take(k + 1)]
-    if len(few) <= k:
-        return sorted(few)
-    vectors = points.select(array_to_vector("point").alias("features"))
-    for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, initSteps=5, maxIter=200).fit(vectors)
-        centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
-        if len(centres) == k:
+
+
+def _best_points(trials: DataFrame, merit: str) -> list[list[float]]:
+    best = trials.groupBy("start").agg(F.expr(f"max(struct({merit}, point)).point"))
+    return [point for _, point in sorted(best.collect())]
+
+
+def _seed(trials: DataFrame, k: int) -> Centres:
+    """k-means++: each next centre is drawn in proportion to its squared distance, by a race of hashed waiting times."""
+    centres = [[point] for point in _best_points(trials, "xxhash64(key, start)")]
+    for number in range(1, k):
+        wait = f"-ln((shiftrightunsigned(xxhash64(key, start, {number}), 12) + 0.5D) / {2**52})"
+        drawn = _best_points(_with_nearest(trials, centres).where("distance > 0"), f"distance / {wait}")
+        if not drawn:
             break
+        centres = [[*own, point] for own, point in zip(centres, drawn)]
     return centres
+
+
+def _refine(trials: DataFrame, centres: Centres) -> list[list[float]]:
+    """Lloyd's steps. A cluster that has lost all its points starts again at the point furthest from any centre."""
+    mean = ", ".join(f"round(avg(point[{axis}]), {_DECIMALS})" for axis in range(len(centres[0][0])))
+    while True:
+        assigned = _with_nearest(trials, centres)
+        clusters = assigned.groupBy("start", "cluster").agg(F.expr(f"array({mean})"), F.sum("distance"))
+        moved, costs = np.full(np.shape(centres), np.nan), np.zeros(_STARTS)
+        for start, cluster, centre, cost in sorted(clusters.collect()):
+            moved[start, cluster] = centre
+            costs[start] += cost
+        emptied = np.argwhere(np.isnan(moved[:, :, 0]))
+        if len(emptied):
+            moved[tuple(emptied.T)] = np.array(_best_points(assigned, "distance"))[emptied[:, 0]]
+        else:
+            best = np.argmax(costs <= costs.min() * (1 + 1e-9))
+            if np.abs(moved[best] - centres[best]).max() <= _SETTLED:
+                return centres[best]
+        centres = moved.tolist()

@@ -1,8 +1,8 @@
 """Principal components of daily returns.
 
-There may be any number of symbols but only one timestamp a day. So the decomposition works on the
-days-by-days Gram matrix, to which every symbol adds its share, and each symbol's loading is then one
-dot product. No symbols-by-symbols matrix is ever formed.
+There may be any number of symbols but only one timestamp a day. So the leading directions over the days are found by
+block Krylov iteration: every pass multiplies a days-by-32 block with the days-by-days Gram matrix, to which each
+symbol adds its share. That matrix is never formed, and each symbol's loading is one dot product in the end.
 """
 
 from __future__ import annotations
@@ -11,17 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.mllib.linalg import SparseVector
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.folders import no_rows
-from marketlake.operators.histories import as_histories, as_matrix, centred
+from marketlake.operators.histories import as_histories
 from marketlake.session import materialize
 
-# Up to here the Gram matrix, 128 MiB at most, is decomposed directly; beyond, by distributed Lanczos steps.
-MAX_GRAM_SIDE = 4096
+_BLOCK = 32
+# The basis is cut back to its best directions when it has this many.
+_MAX_BASIS = 8 * _BLOCK
+_TOLERANCE = 1e-11
+
+# Seven centuries of days, which keeps a broadcast block within 64 MiB.
+_MAX_TIMESTAMPS = 2**18
 
 # A component with less than this share of the variance is numerical noise, not rank.
 _NEGLIGIBLE_SHARE = 1e-12
@@ -30,9 +33,7 @@ _NEGLIGIBLE_SHARE = 1e-12
 Decomposition = tuple[np.ndarray, np.ndarray]
 
 
-def principal_factors(
-    returns: DataFrame, n_factors: int = 3, min_days: int = 20, max_gram_side: int = MAX_GRAM_SIDE
-) -> DataFrame:
+def principal_factors(returns: DataFrame, n_factors: int = 3, min_days: int = 20) -> DataFrame:
     """Each symbol's ``loading`` on the leading components of the centred returns, absent ones taken as 0.
 
     A component has unit length, and the sign that makes its largest entry positive.
@@ -42,9 +43,10 @@ def principal_factors(
     (total,) = histories.agg(F.sum("spread")).first()
     if not total:
         return no_rows(returns.sparkSession, "factor int, symbol string, loading double, explained_share double")
-    days = np.sort(histories.select(F.explode("times")).distinct().toArrow()[0].to_numpy())
-    decompose = _by_gram_matrix if len(days) <= max_gram_side else _by_lanczos
-    variances, directions = decompose(histories, days, n_factors)
+    days = np.sort(histories.select(F.explode("times")).distinct().limit(_MAX_TIMESTAMPS + 1).toArrow()[0].to_numpy())
+    if len(days) > _MAX_TIMESTAMPS or n_factors > _BLOCK:
+        raise ValueError(f"this takes up to {_BLOCK} factors of daily returns, on up to {_MAX_TIMESTAMPS} timestamps")
+    variances, directions = _leading_directions(histories, days, n_factors)
     real = variances > _NEGLIGIBLE_SHARE * total
     loadings = materialize(_project(histories, days, directions[:, real] / np.sqrt(variances[real])))
     largest = loadings.groupBy("place").agg(F.expr("min_by(loading, (-round(abs(loading), 12), symbol))"))
@@ -65,28 +67,31 @@ def _project(histories: DataFrame, days: np.ndarray, weights: np.ndarray) -> Dat
     return histories.select("symbol", F.posexplode(loadings("times", "values")).alias("place", "loading"))
 
 
-def _by_gram_matrix(histories: DataFrame, days: np.ndarray, n_factors: int) -> Decomposition:
-    def task_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = np.zeros((len(days), len(days)))
-        for batch in batches:
-            block = centred(as_matrix(batch["times"], batch["values"], days))
-            gram += block.T @ block
-        yield pd.DataFrame({"day": days, "products": list(gram)})
-
-    @F.pandas_udf("array<double>")
-    def added(shares: pd.Series) -> np.ndarray:
-        return np.sum(shares.to_list(), axis=0)
+def _leading_directions(histories: DataFrame, days: np.ndarray, n_factors: int) -> Decomposition:
+    """Take the best directions within a basis, and widen the basis by what they still miss."""
+    block = np.linalg.qr(np.random.default_rng(0).normal(size=(len(days), _BLOCK))).Q
+    basis = images = np.empty((len(days), 0))
+    while True:
+        basis, images = np.hstack([basis, block]), np.hstack([images, _gram_product(histories, days, block)])
+        variances, mixes = np.linalg.eigh(basis.T @ images)
+        variances, basis, images = variances[::-1], basis @ mixes[:, ::-1], images @ mixes[:, ::-1]
+        missed = (images - basis * variances)[:, :_BLOCK]
+        if basis.shape[1] == len(days) or np.linalg.norm(missed[:, :n_factors]) <= _TOLERANCE * variances[0]:
+            return variances[:n_factors], basis[:, :n_factors]
+        if basis.shape[1] >= _MAX_BASIS:
+            basis, images = basis[:, : 2 * _BLOCK], images[:, : 2 * _BLOCK]
+        block = np.linalg.qr(np.hstack([basis, missed])).Q[:, basis.shape[1] :]
 
-    shares = histories.mapInPandas(task_share, "day bigint, products array<double>")
-    rows = shares.groupBy("day").agg(added("products").alias("products")).toArrow().sort_by("day")
-    variances, directions = np.linalg.eigh(np.stack(rows["products"].to_numpy()))
-    return variances[::-1][:n_factors], directions[:, ::-1][:, :n_factors]
 
-
-def _by_lanczos(histories: DataFrame, days: np.ndarray, n_factors: int) -> Decomposition:
-    def as_vector(history) -> SparseVector:
-        values = np.array(history["values"])
-        return SparseVector(len(days), days.searchsorted(history["times"]), values - values.mean())
-
-    decomposition = RowMatrix(histories.rdd.map(as_vector), numCols=len(days)).computeSVD(n_factors)
-    return decomposition.s.toArray() ** 2, decomposition.V.toArray()
+def _gram_product(histories: DataFrame, days: np.ndarray, block: np.ndarray) -> np.ndarray:
+    def task_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        product = np.zeros(block.shape)
+        for batch in batches:
+            for times, values in zip(batch["times"], batch["values"]):
+                rows, centred = days.searchsorted(times), values - values.mean()
+                product[rows] += np.outer(centred, centred @ block[rows])
+        cells = np.flatnonzero(product)
+        yield pd.DataFrame({"cell": cells, "share": product.ravel()[cells]})
+
+    sums = histories.mapInPandas(task_share, "cell bigint, share double").groupBy("cell").sum("share").toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), block.size).reshape(block.shape)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,14 +15,13 @@ from marketlake.functions.numbers import finite
 from marketlake.operators.series import in_sequence, with_moving
 from marketlake.session import stage, work_folder
 
-MIN_TRAINING_ROWS = 100
+# Weights are drawn towards the plain average of the means, as strongly as by this many training rows.
+_PRIOR_ROWS = 10
 
 # Tasks add up their shares of the normal equations in any order; rounding hides the last digits that this moves.
 _DECIMALS = 10
 
-
-def _as_vectors(features: DataFrame) -> DataFrame:
-    return features.withColumn("features", array_to_vector("means"))
+_MODEL = "lookbacks array<int>, weights array<double>, intercept double, n_rows bigint"
 
 
 @dataclass(frozen=True)
@@ -44,20 +43,31 @@ class Forecaster:
         described = with_moving(sequenced, self.keys, max(self.lookbacks) + 1, past_means)
         return described.where("position > 0").withColumnRenamed("previous_actual", "naive")
 
-    def train(self, features: DataFrame, model_dir: str) -> bool:
-        """Fit the model and save it in the new folder ``model_dir``; False if there is too little to learn from."""
-        if features.count() < MIN_TRAINING_ROWS:
-            return False
-        learner = LinearRegression(labelCol="actual", predictionCol="forecast", solver="normal")
-        learner.fit(_as_vectors(features)).save(model_dir)
-        return True
+    def train(self, features: DataFrame, model_dir: str) -> None:
+        """Fit the model by ridge regression, on however few rows, and save it in the new folder ``model_dir``."""
+        n_inputs = len(self.lookbacks)
+        inputs = [F.col("means")[place] for place in range(n_inputs)]
+        terms = [*inputs, F.col("actual") - sum(inputs) / n_inputs]
+        n_rows, means, moments = features.agg(
+            F.count("*"), F.array(*map(F.avg, terms)), F.array(*(F.covar_pop(*pair) for pair in product(inputs, terms)))
+        ).first()
+        means, moments = (np.nan_to_num(np.array(sums, float), posinf=0, neginf=0) for sums in (means, moments))
+        covariance, with_error = np.split(moments.reshape(n_inputs, -1), [n_inputs], axis=1)
+        ridge = _PRIOR_ROWS * np.trace(covariance) / n_inputs * np.eye(n_inputs)
+        shift = (np.linalg.pinv(n_rows * covariance + ridge) @ (n_rows * with_error)).ravel()
+        intercept = means[-1] * n_rows / (n_rows + _PRIOR_ROWS) - shift @ means[:-1]
+        model = list(self.lookbacks), (1 / n_inputs + shift).tolist(), float(intercept), n_rows
+        row = F.struct(*map(F.lit, model)).cast(f"struct<{_MODEL}>")
+        features.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(row))).write.parquet(model_dir)
 
     def predict(self, features: DataFrame, model_dir: str) -> DataFrame:
         """Add the saved model's ``forecast``. Where extreme values make it overflow, the last value stands in."""
-        model = LinearRegressionModel.load(model_dir)
+        model = features.sparkSession.read.schema(_MODEL).parquet(model_dir).first()
+        if model.lookbacks != list(self.lookbacks):
+            raise ValueError(f"the model in {model_dir} looks back {model.lookbacks}, not {list(self.lookbacks)}")
+        linear = sum(weight * F.col("means")[place] for place, weight in enumerate(model.weights)) + model.intercept
         fitted = F.when(finite("forecast"), F.round("forecast", _DECIMALS)).otherwise(F.col("naive"))
-        forecast = F.greatest(fitted, F.lit(self.lowest))
-        return model.transform(_as_vectors(features)).withColumn("forecast", forecast)
+        return features.withColumn("forecast", linear).withColumn("forecast", F.greatest(fitted, F.lit(self.lowest)))
 
     def backtest(self, series: DataFrame, split: Moment, model_dir: str | None = None) -> DataFrame:
         """Train on the rows before ``split``, and forecast the later ones next to the ``naive`` last value."""
@@ -65,6 +75,5 @@ class Forecaster:
         features = stage(self.features(series))
         is_past = F.col("timestamp") < F.lit(to_utc(split))
         later = features.where(~is_past & (F.col("position") >= self.min_history))
-        trained = self.train(features.where(is_past), model_dir)
-        scored = self.predict(later, model_dir) if trained else later.withColumn("forecast", F.col("naive"))
-        return scored.select(*self.keys, "timestamp", "actual", "naive", "forecast")
+        self.train(features.where(is_past), model_dir)
+        return self.predict(later, model_dir).select(*self.keys, "timestamp", "actual", "naive", "forecast")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.analytics.comovement import midnight_closes, with_daily_return
+from marketlake.analytics.comovement import daily_returns
 from marketlake.domain import HOUR
 from marketlake.functions.numbers import bounded_ln, finite
 from marketlake.functions.times import floor_time
 from marketlake.models.clustering import k_means
 from marketlake.schemas import INSTRUMENT
+from marketlake.session import materialize
 from marketlake.sources.settlements import current_rates
 
 
@@ -33,12 +34,16 @@ def regimes(klines: DataFrame, funding_rates: DataFrame, days: int = 7) -> DataF
     Volatility and funding that are high for the contract make a stretch stressed. The cluster with the
     strongest trend is trending, and of the other two the more stressed one is turbulent. Labels rest on
     the whole history, so they describe the past and are no trading signal.
+
+    Every date with a daily bar gets a row. A trend counts in proportion to the ``n_returns`` behind it, and only a
+    stretch without any return has no label.
     """
     features = {
         "stress": _against_usual(F.col("volatility")) + _against_usual(F.abs("funding")) / 4,
-        "trend": F.abs("trend"),
+        "trend": F.abs("trend") * F.col("n_returns") / days,
     }
-    clusters = k_means(_stretches(klines, funding_rates, days), ["symbol", "date"], features, 3)
+    stretches = materialize(_stretches(klines, funding_rates, days))
+    clusters = k_means(stretches.where("n_returns > 0"), ["symbol", "date"], features, 3)
     unnamed = set(range(len(clusters.centres)))
     names = dict.fromkeys(unnamed, "calm")
     for name, feature in (("trending", "trend"), ("turbulent", "stress")):
@@ -46,7 +51,8 @@ def regimes(klines: DataFrame, funding_rates: DataFrame, days: int = 7) -> DataF
             number = next(number for number in clusters.by_falling(feature) if number in unnamed)
             names[number] = name
             unnamed.remove(number)
-    return clusters.labelled("regime", names, "string")
+    unjudged = stretches.where("n_returns = 0")
+    return clusters.labelled("regime", names, "string").unionByName(unjudged, allowMissingColumns=True)
 
 
 def _stretches(klines: DataFrame, funding_rates: DataFrame, days: int) -> DataFrame:
@@ -60,19 +66,21 @@ def _stretches(klines: DataFrame, funding_rates: DataFrame, days: int) -> DataFr
     recent = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
     move = F.col("value")
     trend = F.try_divide(F.sum(move).over(recent), F.sum(F.abs(move)).over(recent))
+    daily = klines.where("asset_type = 'contract' AND freq = '1d'")
     return (
-        with_daily_return(midnight_closes(klines.where("asset_type = 'contract'")))
-        .where(finite("value"))
+        daily.select("symbol", "timestamp")
+        .unionByName(daily_returns(daily), allowMissingColumns=True)
+        .groupBy("symbol", F.to_date("timestamp").alias("date"))
+        .agg(F.avg("value").alias("value"))
         .join(paid, ["symbol", "date"], "left")
         .select(
             "symbol",
             "date",
-            F.count("*").over(recent).alias("n_returns"),
+            F.count(move).over(recent).alias("n_returns"),
             F.sqrt(F.avg(move * move).over(recent)).alias("volatility"),
-            F.coalesce(trend, F.lit(0.0)).alias("trend"),
+            F.when(F.count(move).over(recent) > 0, F.coalesce(trend, F.lit(0.0))).alias("trend"),
             F.avg("paid").over(recent).alias("funding"),
         )
-        .where(F.col("n_returns") * 2 > days)
     )
 
 

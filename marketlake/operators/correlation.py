@@ -1,6 +1,6 @@
 """Exact Pearson correlation between all series, without a row per pair.
 
-The correlation matrix is cut into tiles of about ``block_size`` series a side. A task computes a tile
+The correlation matrix is cut into tiles of up to about ``block_size`` series a side. A task computes a tile
 with a few matrix products and returns only a number of rows linear in its side: each series' best
 peers, or a spanning forest of its strong links.
 """
@@ -79,7 +79,8 @@ def _reduce_tiles(
     values: DataFrame, min_common: int, block_size: int, reduce: Callable[[Tile], pd.DataFrame], schema: str
 ) -> DataFrame:
     series = materialize(as_histories(values, ["symbol"], min_common).where("array_min(values) < array_max(values)"))
-    n_blocks = max(1, math.ceil(series.count() / block_size))
+    # n blocks make about n * n / 2 tiles, and there should be two for every task slot.
+    n_blocks = max(math.ceil(series.count() / block_size), math.ceil(2 * math.sqrt(task_slots(values.sparkSession))))
     n_tiles = n_blocks * (n_blocks + 1) // 2
 
     def reduce_one(key: tuple[int, int], members: pd.DataFrame) -> pd.DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.analytics.comovement import daily_returns
-from marketlake.models import queries
+from marketlake.models import clustering, queries
 from marketlake.models.anomalies import unusual_hours
-from marketlake.models.factors import MAX_GRAM_SIDE, principal_factors
+from marketlake.models.factors import principal_factors
 from marketlake.models.segments import liquidity_tiers, regimes
 from marketlake.sources.snapshot import read_table, read_trades
 from marketlake.sources.trades import USDT_ONLY, usable_trades
@@ -49,7 +49,7 @@ def test_funding_forecasts_beat_the_mean_and_the_last_value(spark, sample, tmp_p
     scored = queries.funding_rate_forecast(spark, sample, model_dir=str(tmp_path / "model")).toPandas()
     baselines = scored["naive"], expected("current_rates", sample, training)[0][0].as_py()
     assert all(squared_error(scored, scored["forecast"]) < squared_error(scored, guess) for guess in baselines)
-    assert (tmp_path / "model" / "metadata").is_dir()
+    assert spark.read.parquet(str(tmp_path / "model")).first().lookbacks == [1, 3, 21]
 
 
 @pytest.mark.parametrize(
@@ -86,7 +86,20 @@ def test_forecasts_do_not_look_ahead_or_depend_on_partitioning():
 
     plain, changed = forecasts(series, 150), forecasts(altered.repartition(3), 150)
     assert plain[:21] == changed[:21] and plain[21] != changed[21]
-    assert all(forecast == naive for _, forecast, naive in forecasts(series, 50))
+
+
+@pytest.mark.parametrize(("n_training_days", "n_learned"), [(2, 60), (0, 0)])
+def test_a_model_is_saved_however_short_the_training(spark, tmp_path, n_training_days, n_learned):
+    noise = np.random.default_rng(3)
+    rows = [
+        (f"S{level}", DAY_ONE + timedelta(days=day), float(noise.normal(level, 10)) * 1e-5)
+        for level in range(60)
+        for day in range(12)
+    ]
+    series, folder = frame(rows, "symbol string, timestamp timestamp, actual double"), str(tmp_path / "model")
+    scored = queries.FUNDING_FORECASTER.backtest(series, DAY_ONE + timedelta(days=n_training_days), folder).toPandas()
+    assert (len(scored), spark.read.parquet(folder).first().n_rows) == (540, n_learned)
+    assert squared_error(scored, scored["forecast"]) < 0.8 * squared_error(scored, scored["naive"])
 
 
 def test_a_constant_history_is_forecast_as_that_constant():
@@ -119,13 +132,12 @@ def test_garch_fits_are_at_least_as_good_as_a_grid(spark, snapshot):
         assert loss <= garch_path(history, *grid)[1].min() + 1e-6
 
 
-@pytest.mark.parametrize("max_gram_side", [MAX_GRAM_SIDE, 0])
-def test_factors_equal_a_dense_decomposition(spark, snapshot, max_gram_side):
+def test_factors_equal_a_dense_decomposition(spark, snapshot):
     chosen = f"asset_type = 'contract' AND {USDT_ONLY}"
     returns = expected("daily_returns", snapshot, f"SELECT * FROM result WHERE {chosen}").to_pandas()
     matrix = returns.pivot(index="timestamp", columns="symbol", values="value").dropna(axis=1, thresh=20)
     _, strengths, components = np.linalg.svd((matrix - matrix.mean()).fillna(0), full_matrices=False)
-    found = principal_factors(daily_returns(read_table(spark, snapshot, "klines").where(chosen)), 3, 20, max_gram_side)
+    found = principal_factors(daily_returns(read_table(spark, snapshot, "klines").where(chosen)))
     found = found.toPandas().sort_values(["factor", "symbol"])
     signed = [component * np.sign(component[np.abs(component).argmax()]) for component in components[:3]]
     assert list(found["symbol"]) == 3 * list(matrix.columns)
@@ -133,6 +145,21 @@ def test_factors_equal_a_dense_decomposition(spark, snapshot, max_gram_side):
     assert list(found["explained_share"].unique()) == pytest.approx(list(strengths[:3] ** 2 / np.sum(strengths**2)))
 
 
+def test_factors_converge_where_the_basis_cannot_span_all_days():
+    noise = np.random.default_rng(4)
+    matrix = noise.normal(size=(400, 1)) * noise.normal(size=300) + noise.normal(size=(400, 300))
+    rows = [(f"S{symbol:03}", DAY_ONE + timedelta(days=day), value) for (day, symbol), value in np.ndenumerate(matrix)]
+    found = rows_of(principal_factors(frame(rows, "symbol string, timestamp timestamp, value double")))
+    components = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False).Vh[:3]
+    assert [abs(loading) for _, _, loading, _ in found] == pytest.approx(list(np.abs(components).ravel()), abs=1e-8)
+
+
+def test_a_cluster_that_runs_empty_starts_again_at_the_furthest_point():
+    points = frame([([value],) for value in (0.0, 1.0, 10.0, 11.0, 30.0)], "point array<double>")
+    trials = points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(clustering._STARTS - 1))))
+    assert clustering._refine(trials, [[[0.0], [11.0], [999.0]]] * clustering._STARTS) == [[0.5], [10.5], [30.0]]
+
+
 def test_there_are_no_more_factors_than_the_rank():
     signs = {"A": -1, "B": 1, "FLAT": 0}
     rows = [
@@ -183,9 +210,24 @@ def test_planted_regimes_are_recovered():
     assert np.mean([found[key] == name for key, name in planted.items()]) > 0.85
 
 
+def test_funding_alone_makes_days_turbulent_and_short_series_keep_their_days():
+    closes = [100.0 * 1.01 ** (day % 2 if day < 60 else day - 60) for day in range(90)]
+    bars = [bar(DAY_ONE + timedelta(days=day), close, "A") for day, close in enumerate(closes)]
+    bars += [bar(DAY_ONE + timedelta(days=day), close, "SHORT") for day, close in enumerate(closes[:2])]
+    rates = [(DAY_ONE + timedelta(days=day), "A", 0.01 if 30 <= day < 54 else 0.0001, DAY_ONE) for day in range(90)]
+    labelled = regimes(frame(bars, schemas.KLINES), frame(rates, schemas.FUNDING_RATES))
+    days = [row[2:] for row in rows_of(labelled, "symbol", "date", "n_returns", "regime")]
+    assert [days[at] for at in (0, 20, 45, 80, 90)] == [(0, None), (7, "calm"), (7, "turbulent"), (7, "trending"), (0, None)]
+    assert days[91:] == [(1, "calm")]
+
+
 def test_regimes_are_labelled_despite_flat_and_broken_series(spark, hostile):
     days = queries.market_regimes(spark, hostile).toPandas()
-    assert not days.duplicated(["symbol", "date"]).any() and np.isfinite(days[["volatility", "trend"]]).all(axis=None)
+    with_bar = "SELECT DISTINCT symbol, timestamp::DATE FROM result WHERE asset_type = 'contract' AND freq = '1d'"
+    assert len(days) == len(days.groupby(["symbol", "date"])) == expected("stored_bars", hostile, with_bar).num_rows
+    assert days["regime"].isna().equals(days["n_returns"] == 0)
+    days = days[days["n_returns"] > 0]
+    assert np.isfinite(days[["volatility", "trend"]]).all(axis=None)
     assert set(days["regime"]) == {"calm", "trending", "turbulent"}
     assert days["trend"].abs().groupby(days["regime"]).mean().idxmax() == "trending"
 
