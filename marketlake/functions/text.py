@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from marketlake.domain import FREQUENCIES
 from marketlake.functions.numbers import matches
@@ -12,12 +13,16 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(text: Column | str, kind: str) -> Column:
-    """A JSON document as a value of type ``kind``; null if the document is cut or isn't JSON.
+    """A JSON document as the struct type ``kind``; null unless the text is exactly one JSON value.
 
-    ``from_json`` ignores whatever follows the first value. Inside brackets, that is a syntax error.
+    ``from_json`` ignores whatever follows the first value. So the text is put into a list with a seal that it can't
+    contain, its own hash, and that seal must come out as the second and last element.
     """
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    return F.get(F.from_json(bracketed, f"array<{kind}>", _STRICT_JSON), 0)
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(sealed, ArrayType(StructType.fromDDL(kind).add("_seal", "long")), _STRICT_JSON)
+    intact = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == seal))
+    return F.get(F.get(intact, 0), 0)
 
 
 def url_file_name(url: Column) -> Column:
