@@ -5,14 +5,18 @@ import sys
 from pyspark import cloudpickle
 
 from marketlake.analytics.queries import usdt_daily_bars_from_trades
-from marketlake.ingest.jobs import LoadJob, repair_klines, serve_requests
+from marketlake.ingest.jobs import LoadJob, serve_requests
+from marketlake.ingest.repair import repair_klines
+from marketlake.lake.downloads import import_downloads
 from marketlake.lake.layout import Lake, Run
 from marketlake.session import build_session, prepare
+from marketlake.sources.catalog import CatalogUnavailable
 from marketlake.sources.feeds import Feed, RecordedFeed, RemoteFeed
 from marketlake.sources.web import WebClient
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 __all__ = [
+    "CatalogUnavailable",
     "Feed",
     "Lake",
     "LoadJob",
@@ -21,6 +25,7 @@ __all__ = [
     "Run",
     "WebClient",
     "build_session",
+    "import_downloads",
     "prepare",
     "repair_klines",
     "serve_requests",

@@ -1,4 +1,4 @@
-"""One research table of listings, closes, trades and funding."""
+"""Research tables of listings, closes, trades and funding."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from marketlake.analytics.comovement import midnight_closes
 from marketlake.functions.numbers import finite
 from marketlake.operators.chunks import with_rank
 from marketlake.plans.units import listed_days
+from marketlake.schemas import MEASURES
 from marketlake.session import materialize
 from marketlake.sources.settlements import current_rates
 
@@ -20,6 +21,17 @@ PANEL_SCHEMA = (
 )
 
 
+def daily_overview(computed: DataFrame, klines: DataFrame, funding_rates: DataFrame) -> DataFrame:
+    """Per contract and date with any of them: its bar ``computed`` from trades, the exchange's own, and its funding."""
+    key, day = ["symbol", "date"], F.to_date("timestamp").alias("date")
+    daily = klines.where("asset_type = 'contract' AND freq = '1d' AND timestamp = date(timestamp)")
+    fetched = daily.select("symbol", day, F.col("close").alias("kline_close"), F.col("volume").alias("kline_volume"))
+    settled = current_rates(funding_rates).groupBy("symbol", day)
+    funding = settled.agg(F.count("*").alias("n_fundings"), F.max_by("fundingrate", "timestamp").alias("last_funding"))
+    bars = computed.select("symbol", day, *MEASURES)
+    return bars.join(fetched, key, "full").join(funding, key, "full").fillna({"n_fundings": 0})
+
+
 def contract_panel(
     catalog: DataFrame, klines: DataFrame, trades: DataFrame, funding_rates: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:

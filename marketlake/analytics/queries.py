@@ -10,22 +10,29 @@ from pyspark.sql import functions as F
 
 from marketlake.analytics import activity, bars, comovement, funding, indicators, prices, relative_value, sketches
 from marketlake.analytics.bar_upkeep import MaintainedBars
-from marketlake.analytics.panel import PANEL_SCHEMA, contract_panel
+from marketlake.analytics.momentum import POSITION_SCHEMA, equity_curve, momentum_positions
+from marketlake.analytics.panel import PANEL_SCHEMA, contract_panel, daily_overview
 from marketlake.analytics.value_bars import equal_value_bars
-from marketlake.domain import FREQUENCIES, Moment
+from marketlake.domain import DATA_TYPES, FREQUENCIES, Moment, to_utc
+from marketlake.ingest.jobs import LoadJob
 from marketlake.ingest.queries import contract_trades_ingest
 from marketlake.lake.layout import Lake
 from marketlake.operators.correlation import nearest_peers
 from marketlake.plans.instruments import instruments
 from marketlake.quality.outliers import without_outliers
 from marketlake.schemas import MEASURES
-from marketlake.session import run_together
-from marketlake.sources.snapshot import SNAPSHOT_TIME, read_table, read_trades
+from marketlake.session import materialize, run_together
+from marketlake.sources.feeds import RecordedFeed
+from marketlake.sources.snapshot import SNAPSHOT_TIME, read_table, read_trades, taken_at
 from marketlake.sources.trades import USDT_ONLY, timed_trades, usable_trades
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return instruments(read_table(spark, folder, "catalog_docs"), SNAPSHOT_TIME)
+    return instruments(read_table(spark, folder, "catalog_docs"), taken_at(spark, folder))
+
+
+def _usdt_contracts(spark: SparkSession, folder: str, as_of: Moment | None = None) -> DataFrame:
+    return instruments(read_table(spark, folder, "catalog_docs"), taken_at(spark, folder, as_of), ["contract"], "USDT")
 
 
 def _contract_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,14 +40,34 @@ def _contract_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usdt_daily_bars_from_trades(
-    spark: SparkSession, folder: str, since: Moment = date(2024, 1, 1), as_of: Moment = SNAPSHOT_TIME
+    spark: SparkSession, folder: str, since: Moment = date(2024, 1, 1), as_of: Moment | None = None
 ) -> DataFrame:
     """Daily bars of every USDT-quoted contract, computed from the trades that it made while listed."""
-    catalog = instruments(read_table(spark, folder, "catalog_docs"), as_of, ["contract"], "USDT")
-    trades = bars.while_listed(read_trades(spark, folder, "contract"), catalog, since)
+    recent = read_trades(spark, folder, "contract", first_day=to_utc(since).date())
+    trades = bars.while_listed(recent, _usdt_contracts(spark, folder, as_of), since)
     return bars.bars_from_trades(trades, "1d").select("symbol", "timestamp", *MEASURES)
 
 
+def usdt_daily_overview(spark: SparkSession, folder: str, first_day: date = date(2024, 1, 1)) -> DataFrame:
+    """Each USDT contract's daily bar from trades, beside the exchange's own bar and the day's funding."""
+    klines, rates = (read_table(spark, folder, name, first_day) for name in ("klines", "funding_rates"))
+    overview = daily_overview(usdt_daily_bars_from_trades(spark, folder, first_day), klines, rates)
+    return overview.join(_usdt_contracts(spark, folder), "symbol", "left_semi")
+
+
+def lake_load_and_query(
+    spark: SparkSession,
+    folder: str,
+    first_day: date = date(2024, 1, 1),
+    as_of: Moment = SNAPSHOT_TIME,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load the USDT contracts' trades, daily bars and funding into one lake, and give its daily overview."""
+    job = LoadJob("contract", Lake(spark, out_dir).root, quote="USDT", start=first_day, as_of=as_of)
+    job.run(RecordedFeed(spark, folder), DATA_TYPES, "1d")
+    return usdt_daily_overview(spark, job.folder, first_day)
+
+
 def bars_all_frequencies(
     spark: SparkSession, folder: str, freqs: Sequence[str] = tuple(FREQUENCIES), out_dir: str | None = None
 ) -> DataFrame:
@@ -202,13 +229,25 @@ def daily_market_panel(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Store and return one row per contract and listed day, with its close, growth, trades and funding."""
-    klines, rates = read_table(spark, folder, "klines"), read_table(spark, folder, "funding_rates")
-    trades = read_trades(spark, folder, "contract")
+    klines, rates = (read_table(spark, folder, name, first_day, last_day) for name in ("klines", "funding_rates"))
+    trades = read_trades(spark, folder, "contract", first_day=first_day, last_day=last_day)
     table = Lake(spark, out_dir).daily_table("daily_panel", "contract", PANEL_SCHEMA)
     table.replace(contract_panel(_catalog(spark, folder), klines, trades, rates, first_day, last_day))
     return table.read()
 
 
+def momentum_backtest(
+    spark: SparkSession, folder: str, lookback_days: int = 7, fee: float = 0.0005, out_dir: str | None = None
+) -> DataFrame:
+    """Store a daily long-short momentum portfolio of USDT contracts, and give its equity after fees and funding."""
+    contracts = read_table(spark, folder, "klines").where("asset_type = 'contract'").where(USDT_ONLY)
+    closes = materialize(comovement.midnight_closes(contracts))
+    positions = Lake(spark, out_dir).daily_table("momentum_positions", "contract", POSITION_SCHEMA)
+    held = materialize(momentum_positions(closes, lookback_days))
+    positions.replace(held, positions.units_without(positions.read(), held))
+    return equity_curve(positions.read(), closes, read_table(spark, folder, "funding_rates"), fee)
+
+
 def approx_trade_size_quantiles(spark: SparkSession, folder: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """The estimated median and tail of each symbol's trade sizes."""
     return sketches.size_quantiles(read_trades(spark, folder), percents)

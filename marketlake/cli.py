@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.domain import DATA_TYPES, FREQUENCIES, MARKETS, to_utc
 from marketlake.ingest.jobs import LoadJob
 from marketlake.session import build_session
+from marketlake.sources.catalog import CatalogUnavailable
 from marketlake.sources.feeds import Feed, RecordedFeed, RemoteFeed
 from marketlake.sources.web import WebClient
 
@@ -35,8 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="load what is due into a lake; exits with 1 if a unit failed")
-    load.add_argument("data_type", choices=DATA_TYPES)
+    load = commands.add_parser("load", help="load what is due into a lake; exits with 1 if a unit or the catalog failed")
+    load.add_argument("data_type", choices=DATA_TYPES, nargs="+")
     load.add_argument("lake", help="the lake's folder")
     feed = load.add_mutually_exclusive_group(required=True)
     feed.add_argument("--endpoints", type=Path, help="JSON file with the arguments of RemoteFeed")
@@ -50,8 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--as-of", type=to_utc, help="the time to take as the present")
     load.set_defaults(command=_load)
 
-    query = commands.add_parser("query", help="run a query on a snapshot")
-    query.add_argument("snapshot", help="folder with the Parquet tables")
+    query = commands.add_parser("query", help="run a query on a lake or a snapshot")
+    query.add_argument("folder", help="a lake, or a snapshot with one Parquet table per name")
     query.add_argument("name", nargs="?", default="usdt_daily_bars_from_trades", help="default: %(default)s")
     query.add_argument("--out", help="new folder for the result as Parquet; default: show the first rows")
     query.set_defaults(command=_query)
@@ -78,7 +80,7 @@ def _load(args: argparse.Namespace) -> int:
 def _query(args: argparse.Namespace) -> int:
     if args.name not in named_queries():
         raise ValueError(f"unknown query {args.name!r}; see the command list")
-    result = named_queries()[args.name](build_session(), args.snapshot)
+    result = named_queries()[args.name](build_session(), args.folder)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -100,3 +102,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(args)
     except ValueError as refusal:
         parser.error(str(refusal))
+    except CatalogUnavailable as outage:
+        print(outage, file=sys.stderr)
+        return 1

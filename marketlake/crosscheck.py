@@ -21,12 +21,17 @@ def has_sql(name: str) -> bool:
     return name in _statements()
 
 
-def _needed_by(name: str) -> list[str]:
-    uses = re.findall(r"\w+", " ".join(re.findall("^-- uses:(.*)", _statements()[name], re.MULTILINE)))
-    return list(dict.fromkeys(needed for used in uses for needed in (*_needed_by(used), used)))
+def _needed_by(statement: str) -> list[str]:
+    uses = re.findall(r"\w+", " ".join(re.findall("^-- uses:(.*)", statement, re.MULTILINE)))
+    return list(dict.fromkeys(needed for used in uses for needed in (*_needed_by(_statements()[used]), used)))
+
+
+def self_contained(statement: str) -> str:
+    """The statement, preceded by all those that it uses."""
+    parts = [f"{part} AS (\n{_statements()[part]})" for part in _needed_by(statement)]
+    return "WITH " + ",\n".join([*parts, f"answer AS (\n{statement})"]) + "\nSELECT * FROM answer"
 
 
 def duckdb_sql(name: str) -> str:
     """One self-contained statement for ``name``."""
-    parts = (f"{part} AS (\n{_statements()[part]})" for part in (*_needed_by(name), name))
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    return self_contained(_statements()[name])

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlake.domain import DAY, FREQUENCIES
+from marketlake.domain import DAY, FREQUENCIES, to_utc
 from marketlake.functions.numbers import matches
 
 MICROS = 1_000_000
@@ -54,9 +54,19 @@ def trade_time(market: str) -> Column:
     return F.when(has_trade_time(market), raw_trade_time(market))
 
 
-def has_trade_time(market: str) -> Column:
-    """Whether :func:`trade_time` is known, stated on the raw column so that scans can apply it."""
-    bounds = (_FIRST_TRADE_SECOND, _LAST_TRADE_SECOND)
+def trade_day(market: str, timestamp: Column) -> Column:
+    """The date of :func:`trade_time`, for a raw timestamp that is any expression."""
+    days = F.floor(F.floor(timestamp * (1e3 if market == "spot" else 1e6) + 0.5) / (DAY * MICROS))
+    possible = days.between(_FIRST_TRADE_SECOND // DAY, _LAST_TRADE_SECOND // DAY - 1)
+    return F.when(possible, F.date_from_unix_date(days.try_cast("int")))
+
+
+def has_trade_time(market: str, first_day: date | None = None, last_day: date | None = None) -> Column:
+    """Whether :func:`trade_time` is known and within the days given, stated on the raw column for scans to apply."""
+    bounds = (
+        max(_FIRST_TRADE_SECOND, int(to_utc(first_day or date.min).timestamp())),
+        min(_LAST_TRADE_SECOND, int(to_utc(last_day or date.max).timestamp()) + DAY),
+    )
     first, last = (second * 1000 if market == "spot" else f"{second - 0.5 / MICROS}D" for second in bounds)
     return F.expr(f"timestamp >= {first} AND timestamp < {last}")
 

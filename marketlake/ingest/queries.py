@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from marketlake.domain import FREQUENCIES, MARKETS, Moment, to_utc
 from marketlake.ingest.catalog import load_catalog
-from marketlake.ingest.jobs import LoadJob, load_units, repair_klines, serve_requests, store_units
+from marketlake.ingest.jobs import LoadJob, load_units, serve_requests, store_units
 from marketlake.ingest.klines import fetch_pages
+from marketlake.ingest.repair import repair_klines
 from marketlake.ingest.trades import fetch_archives
 from marketlake.lake.layout import Lake, Run
 from marketlake.lake.ledger import STORED, entries_for
@@ -121,7 +122,7 @@ def klines_ingest(
 def kline_repair_run(
     spark: SparkSession, folder: str, as_of: Moment = SNAPSHOT_TIME, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace the stored months that have gaps or broken bars by a newer fetch, where there is a sound one."""
+    """Replace the stored months that have gaps or broken bars by a newer fetch, where that loses nothing and mends."""
     return repair_klines(RecordedFeed(spark, folder), _lake_with_klines(spark, folder, out_dir), Run(to_utc(as_of)))
 
 

@@ -3,9 +3,10 @@
     market=spot/dataset=trades/date=2024-03-01/symbol_key=BTCUSDT/
     market=spot/dataset=klines/freq_code=D/month=2024-03/symbol_key=BTCUSDT/
     market=contract/dataset=funding_rates/symbol_key=BTCUSDT/
-    ledger/                  what every run did with every unit
-    quarantine/<kind>/       input that was set aside, and why
-    landing/<run>/           raw replies
+    market=spot/dataset=catalog_docs/
+    ledger/data_type=trades/status=written/   what every run did with every unit
+    quarantine/<kind>/                        input that was set aside, and why
+    landing/<run>/                            raw replies
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,11 @@ from marketlake.domain import MARKETS, require_one_of
 from marketlake.folders import Folder, glob_escape, read_matching
 from marketlake.functions.text import digest_label, frequency_code, symbol_label
 from marketlake.functions.times import month_label
-from marketlake.lake.table import Table
+from marketlake.lake.table import NO_CHECKSUM_FILES, Table
 from marketlake.session import prepare, run_together, work_folder
 
-# ``archive_id`` says which download a symbol-day of trades was stored from.
-LEDGER_SCHEMA = f"{schemas.INGEST_LEDGER}, run_id string, archive_id bigint"
+# For a symbol-day of trades: the download that it was stored from, and the dates that its trades really have.
+LEDGER_SCHEMA = f"{schemas.INGEST_LEDGER}, run_id string, archive_id bigint, first_day date, last_day date"
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,15 @@ class Lake:
         levels = {"date": F.to_date(time)}
         return self.table(name, schema, levels, order=["symbol", time], market=market, large_units=True)
 
+    def intraday_table(self, name: str, market: str, schema: str, time: str, hours: int) -> Table:
+        """A derived table that changes often, with one unit per date and block of ``hours`` of ``time``."""
+        levels = {"date": F.to_date(time), "from_hour": (F.hour(time) - F.hour(time) % hours).cast("string")}
+        return self.table(name, schema, levels, order=["symbol", time], market=market, large_units=True)
+
+    def catalog(self) -> Table:
+        """Each market's catalog documents, as its last load got them."""
+        return self.table("catalog_docs", schemas.CATALOG_DOCS, {}, large_units=True)
+
     def trades(self, market: str) -> Table:
         """A market's trades, by the date and symbol of the file that they came from."""
         require_one_of("market", market, MARKETS)
@@ -63,6 +73,14 @@ class Lake:
         levels = {"date": F.col("date"), "symbol_key": symbol_label(F.col("file_symbol"))}
         return self.table("trades", schema, levels, order=["event_time"], market=market, large_units=True)
 
+    def trade_folders(self, market: str, first_day: date, last_day: date) -> set[str]:
+        """The dates whose files hold the trades of these days. The ledger knows of trades in another day's file."""
+        stored = self.trades(market).stored_folders("date")
+        written = self.ledger().where(f"data_type = 'trades' AND status = 'written' AND asset_type = '{market}'")
+        reaching = written.where((F.col("first_day") <= last_day) & (F.col("last_day") >= first_day))
+        others = reaching.select(F.col("period_start").cast("string")).distinct().collect()
+        return {day for day in stored if str(first_day) <= day <= str(last_day)} | {day for (day,) in others}
+
     def trade_files(self) -> DataFrame:
         """The time and size of every stored trade of both markets, under the symbol-day of its file."""
         return reduce(
@@ -98,13 +116,20 @@ class Lake:
             folder.touch("_SEEDED")
 
     def ledger(self) -> DataFrame:
-        """The ledger as it is now; rows appended later don't show up in this DataFrame."""
-        reader = self.spark.read.format("parquet")
-        return read_matching(self.spark, reader, self.root, "ledger", LEDGER_SCHEMA).drop("_metadata")
+        """The ledger as it is now; rows appended later don't show up in this DataFrame.
+
+        Folders by data type and status let planning pass over the skips of all earlier reruns. Files of a ledger
+        without such folders count as well.
+        """
+        folder, reader = f"{self.root}/ledger", self.spark.read.format("parquet")
+        flat = read_matching(self.spark, reader, folder, "*.parquet", LEDGER_SCHEMA)
+        sorted_in = read_matching(self.spark, reader.option("basePath", folder), folder, "data_type=*", LEDGER_SCHEMA)
+        return flat.drop("_metadata").unionByName(sorted_in.drop("_metadata"))
 
     def log(self, entries: DataFrame) -> None:
         """Append to the ledger, leaving absent columns null. Call this only once the data is committed."""
-        entries.to(StructType.fromDDL(LEDGER_SCHEMA)).write.mode("append").parquet(f"{self.root}/ledger")
+        writer = entries.to(StructType.fromDDL(LEDGER_SCHEMA)).write.partitionBy("data_type", "status")
+        writer.mode("append").options(**NO_CHECKSUM_FILES).parquet(f"{self.root}/ledger")
 
     def quarantine(self, kind: str, rows: DataFrame, run: Run, reason: str | None = None) -> None:
         """Keep rows that a run set aside. Give a ``reason`` unless the rows state their own."""

@@ -36,6 +36,11 @@ def entries_for(ledger: DataFrame, data_type: str) -> DataFrame:
     return ledger.where(F.col("data_type") == data_type).withColumn("date", F.col("period_start"))
 
 
+def no_outcomes(plan: DataFrame) -> DataFrame:
+    """The plan with the null outcome columns of a load that had nothing to ask for."""
+    return plan.selectExpr("*", "string(NULL) AS status", "bigint(NULL) AS n_rows", "string(NULL) AS error")
+
+
 def as_entries(outcomes: DataFrame, data_type: str, run: Run, as_of: Column | None = None) -> DataFrame:
     """Outcomes as ledger rows, dated by the run unless ``as_of`` says otherwise."""
     return outcomes.withColumns(

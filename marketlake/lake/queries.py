@@ -43,8 +43,11 @@ def klines_sorted_write(spark: SparkSession, folder: str, out_dir: str | None =
 
 def kline_range_read(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each bar request from the stored table for exactly its window, whose end is excluded."""
-    klines = without_emptied(read_table(spark, folder, "klines"), read_table(spark, folder, "ingest_ledger"))
-    answers = summarise_windows(request_windows(spark, folder).where("data_type = 'klines'"), klines)
+    ledger = read_table(spark, folder, "ingest_ledger")
+    answers = summarise_windows(
+        request_windows(spark, folder).where("data_type = 'klines'"),
+        lambda *days: without_emptied(read_table(spark, folder, "klines", *days), ledger),
+    )
     return answers.select("request_id", "symbol", "n_bars", "first_bar", "last_bar", "high", "low", "volume")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,6 @@ from marketlake.lake.ledger import STORED, entries_for
 from marketlake.operators.lookup import Lookup
 from marketlake.operators.ranges import range_aggregate
 from marketlake.schemas import KLINE_UNIT, SERIES
-from marketlake.session import materialize
 
 
 def without_emptied(klines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -26,12 +28,15 @@ def without_emptied(klines: DataFrame, ledger: DataFrame) -> DataFrame:
     return by_month.join(Lookup(emptied).side, KLINE_UNIT, "left_anti").select(klines.columns)
 
 
-def summarise_windows(windows: DataFrame, klines: DataFrame) -> DataFrame:
-    """Add to each window the count, extent, price range and volume of its series' bars that start in it."""
-    windows = materialize(windows)
-    bars = klines.join(Lookup(windows.select(SERIES).distinct()).side, SERIES, "left_semi").withColumns(
+def summarise_windows(windows: DataFrame, read_klines: Callable[[date, date], DataFrame]) -> DataFrame:
+    """Add to each window the count, extent, price range and volume of its series' bars that start in it.
+
+    ``read_klines`` is asked only for the days from the first window's start to the last one's end.
+    """
+    wanted = Lookup(windows, first_day="date(min(window_start))", last_day="date(max(window_end))")
+    bars = read_klines(wanted.totals["first_day"], wanted.totals["last_day"]).withColumns(
         {"n_bars": F.lit(1), "first_bar": F.col("timestamp"), "last_bar": F.col("timestamp")}
         | {name: F.when(finite(name), F.col(name)) for name in ("high", "low", "volume")}
     )
     totals = {"n_bars": F.sum, "first_bar": F.min, "last_bar": F.max, "high": F.max, "low": F.min, "volume": F.sum}
-    return range_aggregate(windows, bars, SERIES, totals).fillna({"n_bars": 0})
+    return range_aggregate(wanted.rows, bars, SERIES, totals).fillna({"n_bars": 0})

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +25,8 @@ from marketlake.folders import Folder, ScratchFolder, glob_escape, read_matching
 from marketlake.functions.text import digest_label
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import ddl
+from marketlake.session import materialize
+from marketlake.sources.landing import LandingFolder, for_each_file
 
 # Up to this many units are found by their paths. More are found by a join.
 _MAX_LISTED_UNITS = 5000
@@ -30,7 +34,7 @@ _MAX_LISTED_UNITS = 5000
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # On mounted disks Hadoop puts a checksum file beside every file. Parquet pages carry their own checksums.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def by_key(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -87,6 +91,12 @@ class Table:
         """
         return self._scan(**only).select(*self.columns, *extra)
 
+    def stored_folders(self, level: str, **only: Collection) -> set[str]:
+        """The values of ``level`` that have a folder, below those of the levels above that ``only`` names."""
+        levels = list(self._folders)
+        paths = Folder(self.spark, self.root).glob(self._pattern(levels[: levels.index(level) + 1], only))
+        return {path.rpartition("=")[2] for path in paths}
+
     def read_units(self, units: DataFrame) -> DataFrame:
         """The stored rows of the units into which the rows of ``units`` fall."""
         return self._scan_units(units).select(self.columns)
@@ -94,7 +104,9 @@ class Table:
     def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Replace the units that ``rows`` fall into, and clear those of ``emptied``. Others stay untouched."""
         self.finish_commits()
-        self._publish(self._placed(rows, emptied))
+        cleared = self._stored_among(emptied)
+        self._publish(self._placed(rows, cleared))
+        self._drop_placeholders(cleared)
 
     def merge(
         self,
@@ -112,12 +124,15 @@ class Table:
         self.finish_commits()
         if self._commits.has(f"done/{commit_id}"):
             return
-        touched = changes if also is None else changes.unionByName(also)
-        rows = combine(self.read_units(touched), changes)
-        emptied = None if also is None else self.units_without(also, rows)
+        touched = changes if also is None else changes.unionByName(also, allowMissingColumns=True)
+        rows, cleared = combine(self.read_units(touched), changes), None
+        if also is not None:
+            rows = materialize(rows)
+            cleared = self._stored_among(self.units_without(touched, rows))
         staged = ScratchFolder(self.spark, f"{self._commit_root}/staged", commit_id)
-        self._placed(rows, emptied).write.option(_MARK_SUCCESS, "true").parquet(staged.location)
+        self._placed(rows, cleared).write.option(_MARK_SUCCESS, "true").parquet(staged.location)
         self._apply(staged.location, commit_id)
+        self._drop_placeholders(cleared)
         staged.discard()
 
     def finish_commits(self) -> None:
@@ -145,11 +160,14 @@ class Table:
         self._publish(self.spark.read.schema(self._stored_schema).parquet(glob_escape(staged)))
         self._commits.touch(f"done/{commit_id}")
 
-    def _scan(self, **only: Collection) -> DataFrame:
-        """Spark lists the last level, which has the most folders, in parallel below the paths matched here."""
+    def _pattern(self, levels: Sequence[str], only: Mapping[str, Collection]) -> str:
         patterns = {"market": self.market or "*", "dataset": self.name}
         patterns |= {level: "{" + ",".join(map(str, folders)) + "}" for level, folders in only.items()}
-        pattern = "/".join(f"{level}={patterns.get(level, '*')}" for level in self._parent_levels)
+        return "/".join(f"{level}={patterns.get(level, '*')}" for level in levels)
+
+    def _scan(self, **only: Collection) -> DataFrame:
+        """Spark lists the last level, which has the most folders, in parallel below the paths matched here."""
+        pattern = self._pattern(self._parent_levels, only)
         reader = self.spark.read.format("parquet").option("basePath", self.root)
         stored = read_matching(self.spark, reader, self.root, pattern, self._stored_schema)
         for level in only.keys() - self._parent_levels:
@@ -157,7 +175,7 @@ class Table:
         return stored.where(F.isnotnull(self.columns[0]))
 
     def _scan_units(self, units: DataFrame) -> DataFrame:
-        if not Folder(self.spark, self.root).glob(f"market={self.market or '*'}/dataset={self.name}"):
+        if not self.stored_folders("dataset"):
             return self._scan()
         wanted = units.select(*(label.alias(level) for level, label in self._folders.items())).distinct()
         listed = wanted.take(_MAX_LISTED_UNITS + 1)
@@ -171,13 +189,35 @@ class Table:
     def _scan_below(self, folders: list[Row]) -> DataFrame:
         return self._scan(**{level: {folder[level] for folder in folders} for level in self._parent_levels})
 
-    def _placed(self, rows: DataFrame, emptied: DataFrame | None) -> DataFrame:
-        """Spark replaces only folders that it has rows for, so a cleared unit gets one row of nulls."""
+    def _stored_among(self, units: DataFrame | None) -> DataFrame | None:
+        """The folders of those units that hold rows, if any do."""
+        if units is None or not self.stored_folders("dataset"):
+            return None
+        stored = Lookup(self._scan_units(units).select(*self._folders).distinct())
+        return None if stored.is_empty else stored.rows
+
+    def _placed(self, rows: DataFrame, cleared: DataFrame | None) -> DataFrame:
         placed = rows.select(self.columns).withColumns(self._folders)
-        if emptied is None:
-            return placed
-        cleared = self._scan_units(emptied).select(*self._folders).distinct()
-        return placed.unionByName(cleared, allowMissingColumns=True)
+        return placed if cleared is None else placed.unionByName(cleared, allowMissingColumns=True)
+
+    def _drop_placeholders(self, cleared: DataFrame | None) -> None:
+        """Spark replaces only folders that it has rows for, so each cleared unit has just been given a row of nulls.
+
+        Rewrite those files without it. Should a run stop before this, :meth:`read` still hides the row.
+        """
+        if cleared is None:
+            return
+        lake = LandingFolder(self.spark, self.root)
+
+        def rewrite(unit: dict) -> Iterator[dict]:
+            for name in lake.files_in(unit["folder"], ".parquet"):
+                with lake.open(name) as placeholder:
+                    pq.write_table(pq.read_schema(placeholder).empty_table(), empty := pa.BufferOutputStream())
+                lake.put(name, [empty.getvalue()])
+            yield unit
+
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in self._folders))
+        for_each_file(cleared.select(folder.alias("folder")), rewrite, "folder string").count()
 
     def _publish(self, placed: DataFrame) -> None:
         folders = list(self._folders)
@@ -187,7 +227,7 @@ class Table:
         (
             spread.sortWithinPartitions(*folders, *self.order)
             .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+            .options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
             .partitionBy(*folders)
             .parquet(self.root)
         )

@@ -27,14 +27,18 @@ class Lookup:
     Join facts to ``side``. Up to the broadcast limit the facts are then not shuffled at all. Beyond it
     the join is a sort-merge of two plain shuffles, the one shape in which adaptive execution can split
     a hot key over many tasks. ``side`` may be filtered and projected; for anything else use ``rows``.
+
+    ``measures`` are SQL aggregates of the rows. They cost no further job, and end up in ``totals``.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, **measures: str):
         fixed = _ROW_BYTES + _FIELD_BYTES * len(rows.columns)
         weight = " + ".join([f"{fixed}L", *map(_variable_bytes, rows.schema)])
+        wanted = (F.expr(sql).alias(name) for name, sql in {"n_bytes": f"sum({weight})", **measures}.items())
         scales = Observation()
-        self.rows = materialize(rows.observe(scales, F.expr(f"sum({weight}) AS n_bytes")))
-        self.n_bytes = scales.get["n_bytes"] or 0
+        self.rows = materialize(rows.observe(scales, *wanted))
+        self.totals = scales.get
+        self.n_bytes = self.totals["n_bytes"] or 0
 
     @property
     def is_empty(self) -> bool:

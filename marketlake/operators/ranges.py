@@ -71,6 +71,7 @@ def range_aggregate(
     The end is excluded. ``aggregates`` maps columns of ``points`` to ``F.sum``, ``F.min`` or ``F.max``.
     Points are first summarised by hour, day and 32 days. A range takes the widest summaries that fit in
     it and finer ones only at its two ends, so its cost doesn't depend on how many points it covers.
+    Summaries that no range can use are dropped before the shuffle.
     """
     levels = F.expr("inline(array({})) AS (span, parent_span)".format(
         ", ".join(f"struct({span}L, {parent}L)" for span, parent in pairwise(_SPANS))
@@ -80,24 +81,22 @@ def range_aggregate(
     def floor(micros: Column, span: str) -> Column:
         return micros - F.pmod(micros, F.col(span))
 
-    summaries = (
-        points.select("*", levels)
-        .groupBy(*keys, "span", "parent_span", floor(F.unix_micros("timestamp"), "span").alias("start"))
-        .agg(*combined)
-        .withColumn("parent", floor(F.col("start"), "parent_span"))
-        .select(F.struct(*keys, "span", "parent").alias("node"), "start", *aggregates)
-    )
     low, high = F.unix_micros("window_start"), F.unix_micros("window_end")
     ends = F.array_distinct(F.array(floor(low, "parent_span"), floor(high, "parent_span")))
 
     def inside(start: str, span: str) -> Column:
         return (F.col(start) >= low) & (F.col(start) + F.col(span) <= high)
 
-    probes = ranges.select("*", levels).withColumn("parent", F.explode(ends))
-    same_node = F.struct(*keys, "span", "parent") == F.col("node")
-    return (
-        probes.where(~inside("parent", "parent_span"))
-        .join(summaries, same_node & inside("start", "span"), "left")
-        .groupBy(*ranges.columns)
+    node = F.struct(*keys, "span", "parent").alias("node")
+    probes = ranges.select("*", levels).withColumn("parent", F.explode(ends)).where(~inside("parent", "parent_span"))
+    micros = F.unix_micros("timestamp")
+    summaries = (
+        points.select("*", levels)
+        .withColumn("parent", floor(micros, "parent_span"))
+        .join(Lookup(probes.select(*keys, "span", "parent").distinct()).side, [*keys, "span", "parent"], "left_semi")
+        .groupBy(*keys, "span", "parent", floor(micros, "span").alias("start"))
         .agg(*combined)
+        .select(node, "start", *aggregates)
     )
+    same_node = F.struct(*keys, "span", "parent") == F.col("node")
+    return probes.join(summaries, same_node & inside("start", "span"), "left").groupBy(*ranges.columns).agg(*combined)

@@ -15,7 +15,7 @@ from marketlake.plans.requests import RequestBatch
 from marketlake.plans.units import archive_manifest, page_manifest, wanted_days, wanted_months
 from marketlake.schemas import INSTRUMENT, SYMBOL_DAY
 from marketlake.sources.feeds import RecordedFeed
-from marketlake.sources.snapshot import SNAPSHOT_TIME, read_table
+from marketlake.sources.snapshot import SNAPSHOT_TIME, read_table, taken_at
 
 
 def _requests(spark: SparkSession, folder: str, as_of: Moment) -> RequestBatch:
@@ -30,7 +30,7 @@ def catalog_entry_audit(spark: SparkSession, folder: str) -> DataFrame:
 def instruments_by_quote(
     spark: SparkSession,
     folder: str,
-    as_of: Moment = SNAPSHOT_TIME,
+    as_of: Moment | None = None,
     markets: Sequence[str] = MARKETS,
     quote: str | None = None,
 ) -> DataFrame:
@@ -38,14 +38,15 @@ def instruments_by_quote(
     require_markets(markets, quote)
     scope = F.col("scope")
     return (
-        scoped_instruments(read_table(spark, folder, "catalog_docs"), as_of)
+        scoped_instruments(read_table(spark, folder, "catalog_docs"), taken_at(spark, folder, as_of))
         .where(F.col("asset_type").isin(*markets) & (scope != ANY_QUOTE if quote is None else scope == quote))
         .selectExpr("asset_type", "quote", "symbol AS id", "base", "start_date", "end_date")
     )
 
 
-def listed_universe_daily(spark: SparkSession, folder: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
+def listed_universe_daily(spark: SparkSession, folder: str, as_of: Moment | None = None) -> DataFrame:
     """How many instruments were listed, new and ending on each past day, delisted ones included."""
+    as_of = taken_at(spark, folder, as_of)
     return listed_per_day(instruments(read_table(spark, folder, "catalog_docs"), as_of), as_of)
 
 

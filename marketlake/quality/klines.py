@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,23 +23,32 @@ _FILL_PIECE = 10_000
 _RECONCILE_TOLERANCE = 1e-6
 
 
-def _on_grid() -> Column:
+def on_grid() -> Column:
+    """Whether a bar starts where bars of its frequency do."""
     return F.col("timestamp") == bar_start("timestamp", F.col("freq"))
 
 
-def rule_breaches(klines: DataFrame) -> DataFrame:
-    """One row per bar and basic ``rule`` that it breaks."""
+def _broken_rules() -> Column:
     complete = finite(*MEASURES)
     rules = {
         "bad_freq": ~F.col("freq").isin(*FREQUENCIES),
-        "off_grid": ~_on_grid(),
+        "off_grid": ~on_grid(),
         "missing_value": fails(complete),
         "bad_price": complete & F.expr("least(open, high, low, close) <= 0"),
         "bad_range": complete & F.expr("high < greatest(open, close, low) OR low > least(open, close)"),
         "negative_amount": complete & F.expr("least(volume, turnover) < 0"),
     }
-    broken = F.array(*(F.when(breach, rule) for rule, breach in rules.items()))
-    return klines.withColumn("rule", F.explode(broken)).where("rule IS NOT NULL")
+    return F.array(*(F.when(breach, rule) for rule, breach in rules.items()))
+
+
+def is_sound() -> Column:
+    """Whether a bar breaks none of the basic rules."""
+    return F.array_max(_broken_rules()).isNull()
+
+
+def rule_breaches(klines: DataFrame) -> DataFrame:
+    """One row per bar and basic ``rule`` that it breaks."""
+    return klines.withColumn("rule", F.explode(_broken_rules())).where("rule IS NOT NULL")
 
 
 def _after_gaps(bars: DataFrame, *carried: str) -> DataFrame:
@@ -50,30 +61,40 @@ def _after_gaps(bars: DataFrame, *carried: str) -> DataFrame:
 def gaps(klines: DataFrame) -> DataFrame:
     """Each stretch of missing bars between two stored ones. Bars that start off the grid count as missing."""
     gap_start = add_bars(F.col("previous_timestamp"), F.lit(1), F.col("freq"))
-    return _after_gaps(klines.where(_on_grid())).select(
+    return _after_gaps(klines.where(on_grid())).select(
         *SERIES, gap_start.alias("gap_start"), F.col("timestamp").alias("gap_end"), "n_missing"
     )
 
 
 def damaged_months(klines: DataFrame) -> DataFrame:
-    """The symbol-months that are worth fetching again: ``n_gaps`` reach into them, or ``n_broken`` bars break rules."""
+    """The symbol-months that are worth fetching again.
+
+    ``n_gaps`` reach into them, which leaves ``n_missing`` of their bars out, or ``n_broken`` bars break rules.
+    """
+    freq, instant = F.col("freq"), timedelta(microseconds=1)
     gap_months = "sequence(trunc(gap_start, 'MM'), trunc(last_missing, 'MM'), INTERVAL 1 MONTH)"
+    ends = F.expr("greatest(gap_start, timestamp(period_start))"), F.expr("least(gap_end, add_months(period_start, 1))")
     holes = (
         gaps(klines)
-        .withColumn("last_missing", add_bars(F.col("gap_end"), F.lit(-1), F.col("freq")))
-        .selectExpr(*SERIES, f"explode({gap_months}) AS period_start", "gap_start")
+        .withColumn("last_missing", add_bars(F.col("gap_end"), F.lit(-1), freq))
+        .withColumn("period_start", F.explode(F.expr(gap_months)))
+        .select(*KLINE_UNIT, bars_between(*(bar_start(end - instant, freq) for end in ends), freq).alias("n_missing"))
     )
-    broken = rule_breaches(klines).selectExpr(*SERIES, "trunc(timestamp, 'MM') AS period_start", "timestamp")
+    broken = klines.where(~is_sound()).selectExpr(*SERIES, "trunc(timestamp, 'MM') AS period_start", "timestamp")
     return (
         holes.unionByName(broken, allowMissingColumns=True)
         .groupBy(*KLINE_UNIT)
-        .agg(F.count("gap_start").alias("n_gaps"), F.count_distinct("timestamp").alias("n_broken"))
+        .agg(
+            F.count("n_missing").alias("n_gaps"),
+            F.expr("coalesce(sum(n_missing), 0) AS n_missing"),
+            F.count_distinct("timestamp").alias("n_broken"),
+        )
     )
 
 
 def fill_gaps(klines: DataFrame) -> DataFrame:
     """Regular series: the sound bars, and between them ``filled`` ones at the last close, without volume."""
-    real = klines.where(_on_grid() & finite(*MEASURES) & (F.col("close") > 0))
+    real = klines.where(on_grid() & finite(*MEASURES) & (F.col("close") > 0))
     flat = {name: F.col("previous_close") for name in MEASURES} | {"volume": F.lit(0.0), "turnover": F.lit(0.0)}
     made_up = (
         _after_gaps(real, "close")
@@ -88,7 +109,7 @@ def fill_gaps(klines: DataFrame) -> DataFrame:
 
 def reconcile_frequencies(klines: DataFrame) -> DataFrame:
     """Check each day's hourly bars against its daily bar: no_daily, incomplete, mismatch or match."""
-    sound = klines.where(_on_grid() & finite(*MEASURES)).withColumn("date", F.to_date("timestamp"))
+    sound = klines.where(on_grid() & finite(*MEASURES)).withColumn("date", F.to_date("timestamp"))
     hourly = sound.where("freq = '60m'").groupBy(*SYMBOL_DAY).agg(F.count("*").alias("n_hours"), *bar_totals())
     daily = sound.where("freq = '1d'").select(*SYMBOL_DAY, F.struct(*MEASURES).alias("daily"))
     apart = "abs({0} - daily.{0}) > {1}D * greatest(abs({0}), abs(daily.{0}))"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.domain import DATA_TYPES
 from marketlake.lake.ledger import STORED, UNSUCCESSFUL
 from marketlake.schemas import INSTRUMENT, LEDGER_UNIT
 
@@ -40,7 +41,10 @@ def ledger_findings(ledger: DataFrame, trades: DataFrame, klines: DataFrame) ->
 
 
 def freshness(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per instrument, data type and frequency that any run has tried: how far the stored data reaches.
+    """Per listed instrument, data type and frequency: how far the stored data reaches.
+
+    Every instrument has rows for trades and bars, and a perpetual contract one for funding, even if no run has ever
+    tried them. Bars that were never tried have no ``freq``.
 
     A unit reaches to the end of its day or month, or to the run that stored it if that came first.
     ``hours_behind`` compares this with the end of the published history, so delisted instruments can be complete.
@@ -53,6 +57,11 @@ def freshness(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
         F.expr(f"max(if({UNSUCCESSFUL}, as_of, NULL)) AS last_failure"),
     )
     behind = "greatest(unix_seconds(end_date) - unix_seconds(greatest(stored_until, start_date)), 0) div 3600"
-    return reach.join(catalog.where("start_date <= end_date"), INSTRUMENT).selectExpr(
-        *reach.columns, "end_date AS published_until", f"{behind} AS hours_behind"
+    published = "data_type <> 'fundingrate' OR (asset_type = 'contract' AND type = 'perpetual')"
+    return (
+        catalog.where("start_date <= end_date")
+        .withColumn("data_type", F.explode(F.lit(list(DATA_TYPES))))
+        .join(reach.withColumn("tried", F.lit(True)), [*INSTRUMENT, "data_type"], "left")
+        .where(f"tried OR {published}")
+        .selectExpr(*reach.columns, "end_date AS published_until", f"{behind} AS hours_behind")
     )

@@ -18,7 +18,7 @@ from marketlake.quality.ledger import freshness, ledger_findings
 from marketlake.quality.outliers import price_outliers
 from marketlake.schemas import INSTRUMENT, SERIES
 from marketlake.session import run_together
-from marketlake.sources.snapshot import SNAPSHOT_TIME, read_table, read_trades
+from marketlake.sources.snapshot import read_table, read_trades, taken_at
 from marketlake.sources.trades import is_usable, timed_trades
 
 
@@ -76,7 +76,7 @@ def spot_trade_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_restatements(spark: SparkSession, folder: str) -> DataFrame:
-    """The symbol-days whose archive was delivered again with other trades, and how many lines differ."""
+    """The symbol-days whose stored archive came again, sound but with other trades, and how many lines differ."""
     return trades.restatements(read_table(spark, folder, "trade_archives"))
 
 
@@ -84,8 +84,9 @@ def trade_coverage_gaps(
     spark: SparkSession, folder: str, first_day: date = date(2024, 2, 22), last_day: date = date(2024, 3, 6)
 ) -> DataFrame:
     """Runs of listed days on which a symbol has no stored trades, and how many the ledger explains."""
-    expected = listed_days(instruments(read_table(spark, folder, "catalog_docs"), SNAPSHOT_TIME), first_day, last_day)
-    stored = read_trades(spark, folder, view=timed_trades)
+    catalog = instruments(read_table(spark, folder, "catalog_docs"), taken_at(spark, folder))
+    expected = listed_days(catalog, first_day, last_day)
+    stored = read_trades(spark, folder, view=timed_trades, first_day=first_day, last_day=last_day)
     return trades.coverage_gaps(expected, stored, read_table(spark, folder, "ingest_ledger"))
 
 
@@ -101,9 +102,9 @@ def trades_klines_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return trades.reconcile_with_klines(read_trades(spark, folder), read_table(spark, folder, "klines"))
 
 
-def lake_freshness(spark: SparkSession, folder: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
+def lake_freshness(spark: SparkSession, folder: str, as_of: Moment | None = None) -> DataFrame:
     """How many hours each instrument's stored trades, bars and funding lag behind what is published."""
-    catalog = instruments(read_table(spark, folder, "catalog_docs"), as_of)
+    catalog = instruments(read_table(spark, folder, "catalog_docs"), taken_at(spark, folder, as_of))
     return freshness(read_table(spark, folder, "ingest_ledger"), catalog)
 
 

@@ -12,7 +12,7 @@ from marketlake.operators.chunks import within_chunk
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import ID_COLUMN, INSTRUMENT, SIZE_COLUMN, SYMBOL_DAY
 from marketlake.session import materialize
-from marketlake.sources.archives import body_lines, delivered, with_symbol_day
+from marketlake.sources.archives import body_lines, delivered, malformed_lines, with_symbol_day
 from marketlake.sources.trades import taker_side, usable_trades
 
 CLEAN_TRADE_SCHEMA = (
@@ -102,13 +102,17 @@ def id_gaps(spot_trades: DataFrame) -> DataFrame:
 
 
 def restatements(archives: DataFrame) -> DataFrame:
-    """Archives that came again with other lines than the first delivery of their symbol-day.
+    """Sound archives with other lines than the first sound one of their symbol-day, which is the one stored.
 
     A load never looks at a stored day again, so this is the only place where corrections show. Lines are
     compared as multisets, whatever their order, header and line endings, and only where the files differ.
     """
     files = with_symbol_day(archives.where(delivered())).where("symbol <> ''")
-    versions = materialize(files.select(*SYMBOL_DAY, "archive_id", F.sha2("body", 256).alias("digest")))
+    digests = materialize(files.select(*SYMBOL_DAY, "archive_id", F.sha2("body", 256).alias("digest")))
+    varying = digests.groupBy(*SYMBOL_DAY).agg(F.count_distinct("digest").alias("n")).where("n > 1")
+    rivals = Lookup(digests.join(varying, SYMBOL_DAY, "left_semi"))
+    unsound = malformed_lines(archives.join(rivals.side, "archive_id", "left_semi")).select("archive_id").distinct()
+    versions = materialize(rivals.rows.join(unsound, "archive_id", "left_anti"))
     firsts = Lookup(versions.groupBy(*SYMBOL_DAY).agg(F.min(F.struct("archive_id", "digest")).alias("first")))
     sides = Lookup(
         versions.join(firsts.side, SYMBOL_DAY)

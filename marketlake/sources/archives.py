@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from typing import BinaryIO
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +16,22 @@ from pyspark.sql import functions as F
 from marketlake.domain import MARKETS
 from marketlake.folders import glob_escape, read_matching
 from marketlake.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, matches
-from marketlake.functions.times import trade_time
+from marketlake.functions.times import trade_day, trade_time
+from marketlake.operators.lookup import Lookup
 from marketlake.schemas import TRADE_FIELDS
-from marketlake.session import materialize, spread
-from marketlake.sources.landing import LandingFolder, for_each_file
+from marketlake.session import spread, task_slots
+from marketlake.sources.landing import LandingFolder, file_system, for_each_file
 
-# What is known about one request for an archive. Size and digest are those of the unpacked text.
+# What is known about one request for an archive. Size, digest and ending are those of the unpacked text.
 ATTEMPT_SCHEMA = (
     "asset_type string, symbol string, date date, archive_id bigint, http_status int, "
-    "landed boolean, n_bytes bigint, sha256 string"
+    "landed boolean, n_bytes bigint, sha256 string, ends_in_cr boolean"
 )
+LINE_SCHEMA = "asset_type string, archive_id bigint, seq bigint, line string"
 
 _PIECE_LINES = 10_000
+_PIECE_BYTES = 2**16
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _NAME_ENDING = r"_?([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\.gz\z"
 _FIELD_PATTERNS = {"bigint": INTEGER_PATTERN, "double": NUMBER_PATTERN, "string": "[^,]++"}
 
@@ -39,6 +48,34 @@ def with_symbol_day(archives: DataFrame) -> DataFrame:
     return archives.withColumns({"symbol": F.when(day.isNotNull(), symbol), "date": day})
 
 
+def checked_gzip(source: BinaryIO, facts: dict) -> Iterator[bytes]:
+    """Pass on a gzip file's bytes as they are, and then put its text's size, digest and ending into ``facts``.
+
+    A torn or foreign file raises ``EOFError`` or ``zlib.error`` instead.
+    """
+    digest, n_bytes, ending = hashlib.sha256(), 0, b""
+    member = zlib.decompressobj(_GZIP_FORMAT)
+    while piece := source.read(_PIECE_BYTES):
+        yield piece
+        while piece:
+            member = zlib.decompressobj(_GZIP_FORMAT) if member.eof else member
+            text, piece = member.decompress(piece), member.unused_data
+            digest.update(text)
+            n_bytes, ending = n_bytes + len(text), text[-1:] or ending
+    if not member.eof:
+        raise EOFError("the archive is cut")
+    facts.update(landed=True, n_bytes=n_bytes, sha256=digest.hexdigest(), ends_in_cr=ending == b"\r")
+
+
+def gzip_facts(source: BinaryIO) -> dict:
+    """What :func:`checked_gzip` finds in a file that is already there. A torn one counts as not ``landed``."""
+    facts = {"landed": False}
+    with source, suppress(EOFError, zlib.error):
+        for _ in checked_gzip(source, facts):
+            pass
+    return facts
+
+
 def land_bodies(replies: DataFrame, folder: str, name: Column) -> DataFrame:
     """Pack each delivered ``body`` into the gzip file ``name`` under ``folder``; one attempt per reply."""
     landing = LandingFolder(replies.sparkSession, folder)
@@ -58,10 +95,11 @@ def land_bodies(replies: DataFrame, folder: str, name: Column) -> DataFrame:
         delivered().alias("landed"),
         F.octet_length(content).alias("n_bytes"),
         F.sha2(content, 256).alias("sha256"),
+        F.endswith(content, F.lit(b"\r")).alias("ends_in_cr"),
         content.alias("content"),
         name.alias("name"),
     )
-    return materialize(for_each_file(described, land, ATTEMPT_SCHEMA))
+    return for_each_file(described, land, ATTEMPT_SCHEMA)
 
 
 def attempt_path() -> Column:
@@ -85,10 +123,23 @@ def watch_mirror(spark: SparkSession, folder: str) -> DataFrame:
         "split_part(_metadata.file_path, '/', -3) AS asset_type",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "xxhash64(_metadata.file_path) AS archive_id",
+        "_metadata.file_path",
         "value",
     )
 
 
+def mirrored_archives(text: DataFrame) -> DataFrame:
+    """One attempt for each file in a batch of :func:`watch_mirror`."""
+
+    def inspect(file: dict) -> Iterator[dict]:
+        files, path = file_system(unquote(file["file_path"]))
+        yield file | {"http_status": 200} | gzip_facts(files.open_input_file(path))
+
+    files = text.drop("value").distinct().repartition(task_slots(text.sparkSession), "archive_id")
+    schema = "asset_type string, file_name string, archive_id bigint, http_status int, landed boolean, ends_in_cr boolean"
+    return for_each_file(files, inspect, schema)
+
+
 def numbered_lines(text: DataFrame) -> DataFrame:
     """Turn a scan of gzip files, which Spark never splits, into each file's lines in order.
 
@@ -98,6 +149,18 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr("asset_type", "archive_id", "monotonically_increasing_id() AS seq", line)
 
 
+def with_final_returns(lines: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Give the last of the stored :func:`numbered_lines` its CR back, where no LF came to make that a line ending."""
+    cut = lines.join(attempts.where("ends_in_cr"), "archive_id", "left_semi")
+    last_lines = Lookup(cut.groupBy("archive_id").agg(F.max("seq").alias("seq"), F.lit("\r").alias("ending")))
+    return (
+        lines.join(last_lines.side, ["archive_id", "seq"], "left")
+        .withColumn("line", F.concat_ws("", "line", "ending"))
+        .withColumn("reason", F.when(F.isnull("ending"), F.col("reason")).otherwise(line_flaw()))
+        .drop("ending")
+    )
+
+
 def body_lines(archives: DataFrame, *kept: str) -> DataFrame:
     """The lines of recorded archives that were delivered, with ``seq`` from 1.
 
@@ -134,14 +197,25 @@ def line_flaw() -> Column:
     return flaw
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's :func:`line_flaw` as ``reason``, and the ``day`` on which it says that it was traded."""
+    day = F.lit(None).cast("date")
+    for market, fields in TRADE_FIELDS.items():
+        stated = F.substring_index(F.substring_index("line", ",", list(fields).index("timestamp") + 1), ",", -1)
+        day = F.when(F.col("asset_type") == market, trade_day(market, stated.try_cast("double"))).otherwise(day)
+    return lines.withColumns({"reason": line_flaw(), "day": day})
+
+
 def archive_verdicts(lines: DataFrame) -> DataFrame:
-    """Per archive, where its header is, and ``n_rows`` and ``n_malformed`` among the lines after it."""
+    """Per archive of :func:`checked_lines`: its header, its span of days, and ``n_rows`` and ``n_malformed``."""
 
     def count_after_header(condition: str) -> Column:
         return F.expr(f"count_if({condition}) - cast(min_by({condition}, seq) AS int)")
 
     return lines.groupBy("archive_id").agg(
         F.min("seq").alias("header_seq"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
         count_after_header("line <> ''").alias("n_rows"),
         count_after_header("reason IS NOT NULL").alias("n_malformed"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,17 @@ _FLAW = """
 """
 
 
+class CatalogUnavailable(ConnectionError):
+    """A market's catalog did not come. Going on would look like a load that had nothing to do."""
+
+
+def require_catalogs(documents: DataFrame, markets: Collection[str]) -> None:
+    """Raise :class:`CatalogUnavailable` unless each market has a document that lists something."""
+    listed = catalog_entries(documents).where("pos >= 0").select("asset_type").distinct().collect()
+    if lacking := set(markets) - {market for (market,) in listed}:
+        raise CatalogUnavailable(f"no readable catalog came for {', '.join(sorted(lacking))}")
+
+
 def catalog_entries(documents: DataFrame) -> DataFrame:
     """One row per entry, with the ``flaw`` that keeps it from being an instrument, if any.
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import gzip
-import hashlib
-import zlib
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
@@ -20,28 +18,33 @@ from marketlake.domain import PAGE_SIZE
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import KLINE_UNIT, SYMBOL_DAY
 from marketlake.session import materialize, prepare
-from marketlake.sources.archives import ATTEMPT_SCHEMA, delivered, land_bodies
+from marketlake.sources.archives import ATTEMPT_SCHEMA, checked_gzip, delivered, gzip_facts, land_bodies
+from marketlake.sources.catalog import require_catalogs
 from marketlake.sources.exports import with_download
 from marketlake.sources.landing import LandingFolder, for_each_file
 from marketlake.sources.paging import follow_cursors, pages_from_bars
 from marketlake.sources.snapshot import read_table
 from marketlake.sources.web import WebClient
 
-_PIECE_BYTES = 2**20
-_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_ARCHIVES_PER_TASK = 8
 
 
 class Feed(Protocol):
-    """Answers a whole manifest at once. A request that fails becomes a row, never an exception."""
+    """Answers a whole manifest at once. A request for data that fails becomes a row, never an exception.
+
+    ``commit_every`` is "day", "month" or "year" if asking again is costly: a load then commits each such stretch of
+    history before it asks for the next. With ``None`` it commits once.
+    """
 
     spark: SparkSession
     archive_url: str
+    commit_every: str | None
 
-    def catalog_documents(self) -> DataFrame:
-        """The catalog documents of the markets."""
+    def catalog_documents(self, markets: Collection[str] | None = None) -> DataFrame:
+        """The catalog documents of these markets, or of all. Raises ``CatalogUnavailable`` if they can't be had."""
 
     def land_archives(self, manifest: DataFrame, folder: str, name: Column, first_only: bool) -> DataFrame:
-        """Land a trade manifest's archives as ``name`` under ``folder``, and return one row per attempt.
+        """One row per attempt at a trade manifest's archives. Computing it lands them as ``name`` under ``folder``.
 
         With ``first_only``, a symbol-day isn't asked for again once a file has come.
         """
@@ -60,12 +63,14 @@ class RecordedFeed:
     spark: SparkSession
     folder: str
     archive_url: str = "https://archive.example"
+    commit_every: str | None = None
 
     def _answers(self, table: str, asked: DataFrame, keys: list[str]) -> DataFrame:
         return read_table(self.spark, self.folder, table).join(Lookup(asked).side, keys)
 
-    def catalog_documents(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "catalog_docs")
+    def catalog_documents(self, markets: Collection[str] | None = None) -> DataFrame:
+        documents = read_table(self.spark, self.folder, "catalog_docs")
+        return documents.where(F.col("asset_type").isin(*markets)) if markets else documents
 
     def land_archives(self, manifest: DataFrame, folder: str, name: Column, first_only: bool) -> DataFrame:
         spellings = F.array(*(F.expr(f"concat(symbol, '{gap}', date, '.csv.gz')") for gap in ("", "_")))
@@ -95,7 +100,8 @@ class StoredBarsFeed(RecordedFeed):
 class RemoteFeed:
     """Downloads from the exchange, or from a mirror of it, on the executors.
 
-    ``connections`` tasks share the work, and each keeps to its share of ``requests_per_second``.
+    ``connections`` tasks share the requests for bars and funding, and each keeps to its share of
+    ``requests_per_second``. Archives are static files without such a limit, and go to many short tasks.
     """
 
     spark: SparkSession
@@ -106,32 +112,39 @@ class RemoteFeed:
     connections: int = 8
     requests_per_second: float = 120.0
     client: WebClient = field(default_factory=WebClient)
+    commit_every: str | None = "month"
 
     def _paced_client(self) -> WebClient:
         return replace(self.client, min_interval_s=self.connections / self.requests_per_second)
 
-    def catalog_documents(self) -> DataFrame:
-        client = self._paced_client()
+    def catalog_documents(self, markets: Collection[str] | None = None) -> DataFrame:
+        client, markets = self._paced_client(), markets or list(self.catalog_urls)
         wanted = prepare(self.spark).createDataFrame(
-            [(doc_id, *entry) for doc_id, entry in enumerate(self.catalog_urls.items())],
+            [(doc_id, *entry) for doc_id, entry in enumerate(self.catalog_urls.items()) if entry[0] in markets],
             "doc_id bigint, asset_type string, url string",
         )
 
         def download(document: dict) -> Iterator[dict]:
             yield document | {"payload": client.text(document["url"])}
 
-        return materialize(for_each_file(wanted, download, schemas.CATALOG_DOCS))
+        documents = materialize(for_each_file(wanted, download, schemas.CATALOG_DOCS))
+        require_catalogs(documents, markets)
+        return documents
 
     def land_archives(self, manifest: DataFrame, folder: str, name: Column, first_only: bool) -> DataFrame:
-        client, landing = self._paced_client(), LandingFolder(self.spark, folder)
+        """A file that is already there, as after a lost executor, is not downloaded again."""
+        client, landing = self.client, LandingFolder(self.spark, folder)
 
         def download(unit: dict) -> Iterator[dict]:
-            reply = client.get(quote(unit["url"], safe=":/%"), partial(_land_gzip, landing, unit["name"]))
-            yield unit | {"http_status": reply.status, "landed": bool(reply.value)} | (reply.value or {})
+            if landing.has(unit["name"]) and (facts := gzip_facts(landing.open(unit["name"])))["landed"]:
+                yield unit | {"http_status": 200} | facts
+            else:
+                reply = client.get(quote(unit["url"], safe=":/%"), partial(_land_gzip, landing, unit["name"]))
+                yield unit | {"http_status": reply.status} | (reply.value or {"landed": False})
 
         units = manifest.withColumn("archive_id", F.xxhash64(*SYMBOL_DAY)).withColumn("name", name)
-        shares = units.repartition(self.connections, "archive_id")
-        return materialize(for_each_file(shares, download, ATTEMPT_SCHEMA))
+        n_tasks = max(math.ceil(units.count() / _ARCHIVES_PER_TASK), 1)
+        return for_each_file(units.repartition(n_tasks, "archive_id"), download, ATTEMPT_SCHEMA)
 
     def kline_pages(self, manifest: DataFrame) -> DataFrame:
         client, url = self._paced_client(), self.kline_url
@@ -161,16 +174,7 @@ class RemoteFeed:
 
 
 def _land_gzip(landing: LandingFolder, name: str, body: BinaryIO) -> dict:
-    """Stream a download into its file, unpacking it on the way: a torn one must not get a real name."""
-    digest, sizes = hashlib.sha256(), []
-
-    def repacked() -> Iterator[bytes]:
-        text, packer = gzip.GzipFile(fileobj=body, mode="rb"), zlib.compressobj(1, wbits=_GZIP_FORMAT)
-        while piece := text.read(_PIECE_BYTES):
-            digest.update(piece)
-            sizes.append(len(piece))
-            yield packer.compress(piece)
-        yield packer.flush()
-
-    landing.put(name, repacked())
-    return {"n_bytes": sum(sizes), "sha256": digest.hexdigest()}
+    """Stream a download into its file as it comes. A torn one raises before the file gets its real name."""
+    facts: dict = {}
+    landing.put(name, checked_gzip(body, facts))
+    return facts

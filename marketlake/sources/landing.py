@@ -10,6 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched
 from urllib.parse import quote
 
@@ -36,7 +37,23 @@ class LandingFolder:
         """A path without a scheme lies on Spark's default file system, not on the disk of each task."""
         self._files, self._root = file_system(Folder(spark, location).location)
 
+    def has(self, name: str) -> bool:
+        return self._files.get_file_info(f"{self._root}/{name}").is_file
+
+    def open(self, name: str) -> pa.NativeFile:
+        return self._files.open_input_file(f"{self._root}/{name}")
+
+    def files_in(self, folder: str, ending: str) -> list[str]:
+        listed = self._files.get_file_info(fs.FileSelector(f"{self._root}/{folder}"))
+        return [f"{folder}/{file.base_name}" for file in listed if file.base_name.endswith(ending)]
+
     def put(self, name: str, pieces: Iterable[bytes]) -> None:
+        with self.creating(name) as sink:
+            for piece in pieces:
+                sink.write(piece)
+
+    @contextmanager
+    def creating(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file under a hidden name and then rename it, so that its real name is never half written."""
         target = f"{self._root}/{name}"
         parent = posixpath.dirname(target)
@@ -45,8 +62,7 @@ class LandingFolder:
         sink = self._files.open_output_stream(unfinished, compression=None)
         try:
             with sink:
-                for piece in pieces:
-                    sink.write(piece)
+                yield sink
         except Exception:
             self._files.delete_file(unfinished)
             raise

@@ -1,15 +1,24 @@
-"""A snapshot: one folder with a Parquet table for each kind of request, raw reply and stored data."""
+"""The tables that the named queries read, from a snapshot or from a lake.
+
+A snapshot is one folder with a Parquet table for each kind of request, raw reply and stored data. A lake, as the
+loads write it, has the catalog, the ledger and the stored data.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake import schemas
-from marketlake.domain import MARKETS
+from marketlake.domain import MARKETS, Moment, to_utc
+from marketlake.folders import Folder
+from marketlake.functions.times import has_trade_time
+from marketlake.lake.layout import Lake
 from marketlake.session import prepare
 from marketlake.sources.trades import usable_trades
 
@@ -28,16 +37,63 @@ TABLES = {
     "klines": schemas.KLINES,
     "funding_rates": schemas.FUNDING_RATES,
 }
+_MARKET_OF = {f"{market}_trades": market for market in MARKETS}
+
 
+def read_table(
+    spark: SparkSession, folder: str, name: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, or that table of the lake at ``folder``, with its fixed schema.
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the table's fixed schema."""
-    return prepare(spark).read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    Trades, bars and funding rates can be limited to a span of days, both ends included. The limit reaches the scan,
+    and in a lake no folder outside it is opened.
+    """
+    if _is_lake(spark, folder, name):
+        rows = _from_lake(Lake(spark, folder), name, first_day, last_day).select(StructType.fromDDL(TABLES[name]).names)
+    else:
+        rows = prepare(spark).read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    if name in _MARKET_OF:
+        return rows.where(has_trade_time(_MARKET_OF[name], first_day, last_day)) if first_day or last_day else rows
+    if first_day:
+        rows = rows.where(F.col("timestamp") >= to_utc(first_day))
+    if last_day:
+        rows = rows.where(F.col("timestamp") < to_utc(last_day) + timedelta(days=1))
+    return rows
 
 
 def read_trades(
-    spark: SparkSession, folder: str, *markets: str, view: Callable[[DataFrame, str], DataFrame] = usable_trades
+    spark: SparkSession,
+    folder: str,
+    *markets: str,
+    view: Callable[[DataFrame, str], DataFrame] = usable_trades,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """The stored trades of the given markets, or of both, in their common layout."""
-    tables = (view(read_table(spark, folder, f"{market}_trades"), market) for market in markets or MARKETS)
-    return reduce(DataFrame.unionByName, tables)
+    raw = {market: read_table(spark, folder, f"{market}_trades", first_day, last_day) for market in markets or MARKETS}
+    return reduce(DataFrame.unionByName, (view(rows, market) for market, rows in raw.items()))
+
+
+def taken_at(spark: SparkSession, folder: str, as_of: Moment | None = None) -> datetime:
+    """The present for a query: ``as_of`` if given, else the time of a lake's last load, or of the snapshot."""
+    if as_of is None and _is_lake(spark, folder, "ingest_ledger"):
+        (as_of,) = Lake(spark, folder).ledger().agg(F.max("as_of").cast("string")).first()
+    return to_utc(as_of or SNAPSHOT_TIME)
+
+
+def _is_lake(spark: SparkSession, folder: str, name: str) -> bool:
+    root = Folder(spark, str(folder))
+    return not root.has(f"{name}.parquet") and bool(root.glob("{ledger,market=*}"))
+
+
+def _from_lake(lake: Lake, name: str, first_day: date | None, last_day: date | None) -> DataFrame:
+    limited, first, last = first_day or last_day, first_day or date.min, last_day or date.max
+    if market := _MARKET_OF.get(name):
+        return lake.trades(market).read(**{"date": lake.trade_folders(market, first, last)} if limited else {})
+    if name == "klines":
+        stored = lake.klines().stored_folders("month")
+        return lake.klines().read(month=[month for month in stored if str(first)[:7] <= month <= str(last)[:7]])
+    whole = {"funding_rates": lake.funding().read, "catalog_docs": lake.catalog().read, "ingest_ledger": lake.ledger}
+    if name not in whole:
+        raise ValueError(f"a lake has no table {name}; this query needs a snapshot")
+    return whole[name]()

@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.folders import Folder
 from marketlake.lake.layout import Lake, Run
 
 
@@ -27,12 +28,22 @@ class StreamJob(ABC):
         """Process what has arrived and stop; or, with ``every`` such as "1 minute", keep running."""
         return (
             self.select(*streams)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, Run(id=f"{self.name}-{batch_id}")))
+            .writeStream.foreachBatch(self._deliver)
             .option("checkpointLocation", f"{self.lake.root}/_progress/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        """Without its saved progress a stream counts from 0 again, and its batches would pass for committed ones."""
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        writers = Folder(self.lake.spark, f"{self.lake.root}/_commits/streams/{self.name}")
+        if not writers.has(query_id):
+            if writers.glob("*"):
+                raise RuntimeError(f"the saved progress of {self.name} is not its tables'; restore it or use a new lake")
+            writers.touch(query_id)
+        self.apply(batch, Run(id=f"{self.name}-{batch_id}"))
+
     def select(self, *streams: DataFrame) -> DataFrame:
         """The rows that :meth:`apply` receives."""
         (stream,) = streams

@@ -14,7 +14,7 @@ from marketlake.lake.ledger import STORED, as_entries, entries_for, stored_units
 from marketlake.lake.table import Table
 from marketlake.schemas import SYMBOL_DAY
 from marketlake.session import run_together
-from marketlake.sources.archives import body_lines, delivered, numbered_lines, with_symbol_day
+from marketlake.sources.archives import body_lines, delivered, mirrored_archives, numbered_lines, with_symbol_day
 from marketlake.sources.settlements import IS_SETTLEMENT
 from marketlake.streaming.job import StreamJob
 
@@ -29,13 +29,14 @@ class TradeArchiveStream(StreamJob):
         ours = F.col("asset_type").isin(*MARKETS) & (F.col("symbol") != "")
         attempts = with_symbol_day(archives).withColumn("symbol", F.when(ours, F.col("symbol")))
         stored = stored_units(self.lake.ledger(), "trades", SYMBOL_DAY)
-        outcomes = store_archives(attempts, lines, self.lake, run, except_days=stored)
+        outcomes = store_archives(attempts, lambda: lines, self.lake, run, except_days=stored)
         self.lake.log(as_entries(outcomes.withColumnRenamed("date", "period_start"), "trades", run))
 
     def unpack(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A batch as one row per archive, and the lines of those that ``landed``."""
         archives = batch.select("asset_type", "file_name", "archive_id", "http_status", delivered().alias("landed"))
-        return archives, body_lines(batch)
+        # Bodies are split exactly, so no line has lost a final CR.
+        return archives.withColumn("ends_in_cr", F.lit(False)), body_lines(batch)
 
     def read(self) -> DataFrame:
         """Each stored symbol-day with the archive that it came from, and a summary of its trades."""
@@ -55,8 +56,7 @@ class ArchiveMirrorStream(TradeArchiveStream):
     name = "archive_mirror"
 
     def unpack(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        files = batch.selectExpr("asset_type", "file_name", "archive_id", "200 AS http_status", "true AS landed")
-        return files.distinct(), numbered_lines(batch)
+        return mirrored_archives(batch), numbered_lines(batch)
 
 
 class KlineFetchStream(StreamJob):

@@ -1,10 +1,11 @@
 """Bars, tickers, sessions and alerts that are kept current from streams of trades.
 
-The jobs list a batch's dates to know which folders to read. Trade times span one century, which bounds that list.
+Each table has one unit per ``UNIT_HOURS`` of time, and a batch rewrites only the units that its trades fall into.
 """
 
 from __future__ import annotations
 
+import zlib
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +22,18 @@ from marketlake.session import materialize, run_together, staged
 from marketlake.sources.trades import USDT_ONLY, is_usable, usable_trades
 from marketlake.streaming.job import StreamJob
 
+UNIT_HOURS = 4
+
+# The trades that a day has counted lie in at most this many folders, however many batches brought them.
+_COUNTED_SLOTS = 64
+
 _ACTIVITY = "high double, low double, volume double, n_trades bigint"
 
 
+def _unit(moment: Column | str) -> Column:
+    return floor_time(moment, UNIT_HOURS * HOUR)
+
+
 def _as_activity(trades: DataFrame) -> DataFrame:
     return trades.selectExpr("*", "price AS high", "price AS low", "size AS volume", "1L AS n_trades")
 
@@ -41,9 +51,9 @@ class MinuteBarStream(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         bar = f"symbol string, timestamp timestamp, {PART_SCHEMA}"
-        self.bars = lake.daily_table(self.name, "spot", bar, "timestamp")
+        self.bars = lake.intraday_table(self.name, "spot", bar, "timestamp", UNIT_HOURS)
         trade = f"timestamp bigint, date date, trade struct<{schemas.TRADES['spot']}>, run_id string"
-        levels = {"date": F.col("date"), "run_id": F.col("run_id")}
+        levels = {"date": F.col("date"), "slot": (F.crc32("run_id") % _COUNTED_SLOTS).cast("string")}
         self.counted = lake.table("counted_trades", trade, levels, order=["timestamp"], market="spot", large_units=True)
 
     def select(self, trades: DataFrame) -> DataFrame:
@@ -52,8 +62,12 @@ class MinuteBarStream(StreamJob):
         return trades.where(is_usable("spot")).select("timestamp", F.to_date(trade_time("spot")).alias("date"), trade)
 
     def apply(self, batch: DataFrame, run: Run) -> None:
-        """Only the trades counted within the batch's own dates and span of time are read to find repeats."""
+        """Only the trades counted within the batch's own dates and span of time are read to find repeats.
+
+        Trade times span one century, which bounds the list of dates.
+        """
         days, first, last = batch.agg(F.collect_set("date"), F.min("timestamp"), F.max("timestamp")).first()
+        self.counted.finish_commits()
         counted = self.counted.read(date=days).where(F.col("timestamp").between(first, last))
         earlier = counted.where(F.col("run_id") != run.id)
         with staged(batch.distinct().join(earlier, batch.columns, "left_anti")) as fresh:
@@ -61,10 +75,17 @@ class MinuteBarStream(StreamJob):
             parts = parts_from_trades(usable_trades(fresh.select("trade.*"), "spot"), minute, "symbol")
             run_together(
                 self.lake.spark,
-                lambda: self.counted.replace(fresh.withColumn("run_id", F.lit(run.id))),
+                lambda: self._remember(fresh.withColumn("run_id", F.lit(run.id)), days, run),
                 lambda: self.bars.merge(parts, self._combine, run.id),
             )
 
+    def _remember(self, fresh: DataFrame, days: list, run: Run) -> None:
+        """A slot that is still free holds nothing that a stop could lose, so it is written directly."""
+        if str(zlib.crc32(run.id.encode()) % _COUNTED_SLOTS) in self.counted.stored_folders("slot", date=days):
+            self.counted.merge(fresh, lambda held, new: held.where(F.col("run_id") != run.id).unionByName(new), run.id)
+        else:
+            self.counted.replace(fresh)
+
     @staticmethod
     def _combine(stored: DataFrame, parts: DataFrame) -> DataFrame:
         return merge_parts(stored.unionByName(parts), "timestamp", "symbol")
@@ -82,7 +103,7 @@ class RollingTickerStream(StreamJob):
         super().__init__(lake)
         self.hours = hours
         schema = f"symbol string, window_end timestamp, last struct<event_time timestamp, price double>, {_ACTIVITY}"
-        self.windows = lake.daily_table(self.name, "contract", schema, "window_end")
+        self.windows = lake.intraday_table(self.name, "contract", schema, "window_end", UNIT_HOURS)
 
     def select(self, trades: DataFrame) -> DataFrame:
         return usable_trades(trades, "contract").select("symbol", "event_time", "price", "size")
@@ -107,15 +128,26 @@ class RollingTickerStream(StreamJob):
 
 
 class TradeSessionStream(StreamJob):
-    """Each contract's bursts of trades, which pauses of more than ``pause_s`` seconds separate."""
+    """Each contract's bursts of trades, which pauses of more than ``pause_s`` seconds separate.
+
+    A session that comes within a pause of a unit's edge is stored apart, in the ``edge`` unit of the day it ends on.
+    So a batch needs only its own units and these few sessions, and no task sorts more than one unit of a symbol.
+    """
 
     name = "trade_sessions"
 
     def __init__(self, lake: Lake, pause_s: int = 60):
         super().__init__(lake)
         self.pause_s = pause_s
+        self._pause = timedelta(seconds=pause_s)
         schema = f"symbol string, session_start timestamp, session_end timestamp, {_ACTIVITY}"
-        self.sessions = lake.daily_table(self.name, "contract", schema, "session_end")
+        from_hour = F.when(self._inside(), F.hour(_unit("session_end")).cast("string")).otherwise("edge")
+        levels = {"date": F.to_date("session_end"), "from_hour": from_hour}
+        order = ["symbol", "session_end"]
+        self.sessions = lake.table(self.name, schema, levels, order=order, market="contract", large_units=True)
+
+    def _inside(self) -> Column:
+        return _unit(F.col("session_start") - self._pause) == _unit(F.col("session_end") + self._pause)
 
     def select(self, trades: DataFrame) -> DataFrame:
         return usable_trades(trades, "contract").select("symbol", "event_time", "price", "size")
@@ -125,31 +157,47 @@ class TradeSessionStream(StreamJob):
         span = F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")
         slices = materialize(
             _as_activity(batch)
-            .groupBy("symbol", floor_time("event_time", self.pause_s).alias("slice"))
+            .groupBy("symbol", floor_time("event_time", self.pause_s).alias("slice"), _unit("event_time").alias("unit"))
             .agg(*span, *_total_activity())
-            .drop("slice")
+            .drop("slice", "unit")
         )
-        if days := slices.agg(F.collect_set(F.to_date("session_end"))).first()[0]:
-            pause = timedelta(seconds=self.pause_s)
-            reach = F.sequence(F.to_date(F.col("session_start") - pause), F.to_date(F.col("session_end") + pause))
-            not_over = F.col("date") >= min(days) - timedelta(days=pause.days + 1)
-            nearby = self.sessions.read("date").where(not_over & F.arrays_overlap(reach, F.lit(days))).drop("date")
-            self.sessions.merge(slices, self._combine, run.id, also=nearby)
+        if not (days := slices.agg(F.collect_set(F.to_date("session_end"))).first()[0]):
+            return
+        reach = F.sequence(F.to_date(F.col("session_start") - self._pause), F.to_date(F.col("session_end") + self._pause))
+        not_over = F.col("date") >= min(days) - timedelta(days=self._pause.days + 1)
+        nearby = self.sessions.read("date", from_hour=["edge"]).where(not_over & F.arrays_overlap(reach, F.lit(days)))
+        # A slice may end up in a session inside its unit or at its edge. These two instants stand for both.
+        instants = F.array(_unit("session_start"), _unit("session_start") + timedelta(hours=UNIT_HOURS / 2))
+        own = slices.select(F.explode(instants).alias("session_start")).withColumn("session_end", F.col("session_start"))
+        self.sessions.merge(slices, self._combine, run.id, also=own.union(nearby.select(own.columns)))
 
     def _combine(self, stored: DataFrame, slices: DataFrame) -> DataFrame:
-        order = Window.partitionBy("symbol").orderBy("session_start")
+        """A session that spans units is cut at their edges, with all its activity in the first piece."""
+        pieces = stored.unionByName(slices).withColumn("first_unit", _unit("session_start"))
+        units = F.sequence("first_unit", _unit("session_end"), F.expr(f"INTERVAL {UNIT_HOURS} HOURS"))
+        cut = {
+            "session_start": F.greatest("session_start", "unit"),
+            "session_end": F.least("session_end", F.col("unit") + timedelta(hours=UNIT_HOURS)),
+            "volume": F.expr("if(unit = first_unit, volume, 0)"),
+            "n_trades": F.expr("if(unit = first_unit, n_trades, 0)"),
+        }
+        within = self._stitch(pieces.withColumn("unit", F.explode(units)).withColumns(cut), "unit", "symbol")
+        return within.where(self._inside()).unionByName(self._stitch(within.where(~self._inside()), "symbol"))
+
+    def _stitch(self, pieces: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("session_start")
         last_trade = F.max("session_end").over(earlier_rows(order))
-        paused = F.col("session_start") > last_trade + timedelta(seconds=self.pause_s)
+        paused = F.col("session_start") > last_trade + self._pause
         return (
-            stored.unionByName(slices)
-            .withColumn("paused", paused)
+            pieces.withColumn("paused", paused)
             .withColumn("session_no", F.count_if("paused").over(rows_so_far(order)))
-            .groupBy("symbol", "session_no")
+            .groupBy(*keys, "session_no")
             .agg(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 *_total_activity(),
             )
+            .select(self.sessions.columns)
         )
 
     def read(self) -> DataFrame:
@@ -178,8 +226,9 @@ class BasisAlertStream(StreamJob):
         self.tolerance = tolerance
         key = "symbol string, minute timestamp"
         alert = "contract_vwap double, spot_vwap double, ratio double, n_contract bigint, n_spot bigint"
-        self.totals = lake.daily_table("minute_totals", "contract", f"{key}, {schemas.ddl(self._SUMS)}", "minute")
-        self.alerts = lake.daily_table(self.name, "contract", f"{key}, {alert}", "minute")
+        totals = f"{key}, {schemas.ddl(self._SUMS)}"
+        self.totals = lake.intraday_table("minute_totals", "contract", totals, "minute", UNIT_HOURS)
+        self.alerts = lake.intraday_table(self.name, "contract", f"{key}, {alert}", "minute", UNIT_HOURS)
 
     def select(self, contract_trades: DataFrame, spot_trades: DataFrame) -> DataFrame:
         both = usable_trades(contract_trades, "contract").unionByName(usable_trades(spot_trades, "spot"))

@@ -42,6 +42,7 @@ AWKWARD = [
 ]
 TRADED = ["BTCUSDT"] * 12 + ["ETHUSDT"] * 4 + ["BTCUSD", "ETHPERP", "ETHBTC", "", *AWKWARD]
 BAD_AMOUNTS = [None, 0.0, -0.0, -1.0, math.nan, math.inf, -math.inf]
+TRAILING_JUNK = [" and more", ",{}", "] junk"]
 MONTHS = [date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)]
 
 
@@ -65,7 +66,7 @@ def _catalog_docs() -> list[tuple]:
     flawed = [None, 7, "text", [], {}, listing(None, "spot"), *(listing("BTCUSDT", "future", time) for time in times)]
     update = [listing("FLIPUSDT", "future", recent), listing("TYPELESSUSDT", None, recent), *flawed]
     unreadable = [None, "", "[]", "<html>", '{"datasets":{"symbols":{}}}', '{"datasets":{"symbols":null}}']
-    unreadable += [catalog("spot", spot[0])[:-1], catalog("spot", spot[0]) + " and more"]
+    unreadable += [catalog("spot", spot[0])[:-1], *(catalog("spot", spot[0]) + rest for rest in TRAILING_JUNK)]
     documents = [
         ("spot", catalog("spot", *spot)),
         ("contract", catalog("contract", *contract)),
@@ -125,6 +126,10 @@ def _trade_archives(rng: random.Random) -> list[tuple]:
     ):
         archives.append((market, name, at("2024-03-15"), 200, f"{SPOT_HEADER}\n{spot}\n"))
     rng.shuffle(archives)
+    # Each of these days first comes cut between a CR and its LF, and then whole.
+    for (market, line), (day, last) in product({"spot": spot, "contract": contract}.items(), {13: "", 14: "\r\n"}.items()):
+        for body in (f"header\r\n{line}{last}\r", f"header\r\n{line}\r\n{line}\r\n{line}\r\n"):
+            archives.append((market, f"BTCUSDT2024-03-{day}.csv.gz", at("2024-03-15"), 200, body))
     return [(number, *archive) for number, archive in enumerate(archives, -5)]
 
 
@@ -150,7 +155,11 @@ def _kline_pages(rng: random.Random) -> list[tuple]:
                 (*unit, month, at(fetched), number, payload(month))
                 for number in rng.sample(range(4), rng.randint(1, 3))
             ]
-    return pages + rng.sample(pages, 30)
+    overlong = [
+        ("contract", "BTCUSDT", "1d", month, at("2024-03-15"), 0, page(record(str(month))) + rest)
+        for month, rest in zip(MONTHS, TRAILING_JUNK)
+    ]
+    return pages + rng.sample(pages, 30) + overlong
 
 
 def _funding_exports() -> list[tuple]:
@@ -162,6 +171,7 @@ def _funding_exports() -> list[tuple]:
     replies += [
         export_reply(url) for url in ("", "https://files.example", "https://files.example/a b/c%20d.xlsx?v=1/2#x/y")
     ]
+    replies += [export_reply() + rest for rest in TRAILING_JUNK]
     exports = [("ETHUSDT", reply, None) for reply in replies]
     exports += [("BTCUSDT", export_reply(), content) for content in (book, book[:-30], b"", workbook(("soon", "X", 1)))]
     return [

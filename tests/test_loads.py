@@ -12,11 +12,11 @@ import pytest
 from marketlake import Lake, LoadJob, RecordedFeed
 from marketlake.ingest import queries
 from marketlake.lake.queries import trades_lake_write
-from marketlake.plans.queries import request_validation
+from marketlake.plans.queries import instruments_by_quote, request_validation, trade_manifest
 from marketlake.quality.queries import trades_deduplicate
 from marketlake.sources.feeds import StoredBarsFeed
 from marketlake.sources.snapshot import SNAPSHOT_TIME, read_table
-from tests.builders import SPOT_HEADER, at, bar, catalog, listing, page, record, write_snapshot
+from tests.builders import CONTRACT_HEADER, SPOT_HEADER, at, bar, catalog, listing, page, record, write_snapshot
 from tests.compare import data_files, rows_of
 
 JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
@@ -120,6 +120,33 @@ def test_a_day_is_stored_once_from_its_first_sound_archive(job, feed, lake):
     assert lake.ledger().count() == 10
 
 
+def test_an_archive_cut_after_a_cr_keeps_it(spark, lake, tmp_path):
+    lines = {"spot": "1,1704067200000,1,2,buy", "contract": "1704067200,BTCUSDT,Buy,2,1,PlusTick,m,2e8,2,2"}
+    bodies = [
+        (market, f"{CONTRACT_HEADER}\r\n{text}") for market, line in lines.items() for text in (f"{line}\r", f"{line}\r\n" * 3)
+    ]
+    folder = write_snapshot(
+        tmp_path / "source",
+        catalog_docs=[(n, market, catalog(market, listing("BTCUSDT", "spot"))) for n, market in enumerate(lines)],
+        trade_archives=[
+            (n, market, "BTCUSDT2024-01-01.csv.gz", at("2024-03-01"), 200, body) for n, (market, body) in enumerate(bodies)
+        ],
+    )
+    LoadJob(list(lines), lake.root, start=JANUARY, end=JANUARY).run(RecordedFeed(spark, folder), "trades")
+    assert rows_of(lake.trades("spot").read(), "side") == [("buy\r",)]
+    assert lake.trades("contract").read().count() == 3
+    assert rows_of(lake.quarantined("trade_lines"), "line", "reason") == [(lines["contract"] + "\r", "not_a_number")]
+
+
+def test_a_foreign_quote_is_refused_and_manifests_follow_their_base(spark, hostile):
+    with pytest.raises(ValueError, match="EUR"):
+        instruments_by_quote(spark, hostile, markets=["contract"], quote="EUR")
+    day = trade_manifest(spark, hostile, base_url="s3://mirror/").where("symbol = 'BTCUSDT' AND date = '2024-03-01'")
+    assert rows_of(day, "url") == [
+        ("s3://mirror/spot/BTCUSDT/BTCUSDT_2024-03-01.csv.gz",), ("s3://mirror/trading/BTCUSDT/BTCUSDT2024-03-01.csv.gz",)
+    ]
+
+
 def test_a_month_takes_its_latest_sound_fetch_until_it_is_final(job, feed, lake):
     def run() -> list[tuple]:
         return rows_of(job.run(feed, "klines", "1d", JANUARY), "month(period_start)", "status", "n_rows")
@@ -193,6 +220,6 @@ def test_copies_and_quarantined_rows_add_up_to_the_raw_trades(spark, hostile, la
 
 def test_flawed_catalog_entries_and_refused_requests_are_quarantined(spark, hostile, lake):
     queries.instrument_catalog(spark, hostile, out_dir=lake.root)
-    assert rows_of(lake.quarantined("catalog_entries").groupBy("flaw").count()) == [("rejected", 13), ("unreadable", 8)]
+    assert rows_of(lake.quarantined("catalog_entries").groupBy("flaw").count()) == [("rejected", 13), ("unreadable", 10)]
     refused = request_validation(spark, hostile, out_dir=lake.root).where("verdict <> 'ok'")
     assert rows_of(lake.quarantined("requests"), "request_id", "verdict") == rows_of(refused, "request_id", "verdict")

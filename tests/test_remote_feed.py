@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import gzip
 import io
+import json
+import os
 import sys
+from dataclasses import replace
 from datetime import timedelta
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -12,7 +15,8 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 from pyspark import cloudpickle
 
-from marketlake import LoadJob, RemoteFeed, WebClient
+from marketlake import CatalogUnavailable, LoadJob, RemoteFeed, WebClient
+from marketlake.cli import main
 from marketlake.sources import web
 from tests.builders import CONTRACT_HEADER, at, catalog, export_reply, listing, page, record, workbook
 from tests.compare import rows_of
@@ -71,7 +75,36 @@ def test_archives_are_downloaded_and_torn_ones_leave_no_file(job, feed, lake, tm
     statuses = [status for _, status in rows_of(outcomes, "period_start", "status")]
     assert statuses == ["written", "failed", "failed", "missing"]
     assert rows_of(lake.trades("contract").read(), "event_time", "trdmatchid") == [(at("2024-01-30T00:00:00.5"), "m-1")]
-    assert [path.suffix for path in tmp_path.glob("*/landing/**/*") if path.is_file()] == [".gz"]
+    published = (tmp_path / "trading" / "BTCUSDT" / "BTCUSDT2024-01-30.csv.gz").read_bytes()
+    assert [path.read_bytes() for path in tmp_path.glob("*/landing/**/*") if path.is_file()] == [published]
+
+
+def test_a_backfill_that_dies_keeps_its_finished_months(job, feed, lake):
+    asked = []
+
+    class DiesOnce(RemoteFeed):
+        def land_archives(self, manifest, *where, **how):
+            asked.append([day for (day,) in rows_of(manifest.where("symbol = 'BTCUSDT'"), "day(date)")])
+            if len(asked) == 2:
+                raise InterruptedError
+            return super().land_archives(manifest, *where, **how)
+
+    with pytest.raises(InterruptedError):
+        job.run(DiesOnce(**vars(feed)), "trades")
+    outcomes = job.run(DiesOnce(**vars(feed)), "trades").where("symbol = 'BTCUSDT'")
+    assert asked == [[30, 31], [1, 2], [31], [1, 2]]
+    assert [status for _, status in rows_of(outcomes, "period_start", "status")] == ["skipped", "failed", "failed", "missing"]
+
+
+def test_a_catalog_outage_fails_loudly_and_stores_nothing(job, feed, tmp_path, capsys):
+    with pytest.raises(CatalogUnavailable, match="spot"):
+        replace(job, market=["contract", "spot"]).run(feed, "trades")
+    gone = (tmp_path / "gone").as_uri()
+    endpoints = {"catalog_urls": {"contract": gone}, "archive_url": gone, "kline_url": gone, "funding_url": gone}
+    (tmp_path / "endpoints.json").write_text(json.dumps(endpoints))
+    assert main(["load", "trades", job.folder, "--endpoints", str(tmp_path / "endpoints.json"), "--market", "contract"]) == 1
+    assert "no readable catalog came for contract" in capsys.readouterr().err
+    assert not os.path.exists(job.folder)
 
 
 def test_bars_are_paged_and_a_failing_symbol_stops_no_other(job, feed, lake):

@@ -12,10 +12,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from marketlake import Run
+from marketlake.analytics import panel
 from marketlake.cli import named_queries
 from marketlake.lake.imports import import_trades
+from marketlake.lake.ledger import stored_units
 from marketlake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from marketlake.session import shared_folder
+from marketlake.sources.snapshot import read_table
 from tests.compare import assert_same, data_files, expected
 
 QUERIES = named_queries()
@@ -45,11 +48,33 @@ def settings(spark):
 
 def test_daily_bars_read_few_columns_filter_in_the_scan_and_shuffle_once(spark, sample):
     plan = plan_of(QUERIES["usdt_daily_bars_from_trades"](spark, sample))
-    assert "GreaterThan(price,0.0)" in plan and "GreaterThanOrEqual(timestamp," in plan
+    assert "GreaterThan(price,0.0)" in plan and "GreaterThanOrEqual(timestamp,1.7040671999999995E9)" in plan
     assert "tickdirection" not in plan
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "bounds"),
+    [
+        ("trade_coverage_gaps", ["1.7085599999999995E9", "1.7097695999999995E9", "1708560000000", "1709769600000"]),
+        ("daily_market_panel", ["1.7013887999999995E9", "1.7097695999999995E9", "2023-12-01", "2024-03-07"]),
+        ("kline_range_read", ["2020-12-18", "2024-03-15"]),
+    ],
+)
+def test_the_days_asked_for_reach_the_scans(spark, hostile, monkeypatch, name, bounds):
+    plans = []
+    monkeypatch.setattr(panel, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    plans.append(plan_of(QUERIES[name](spark, hostile)))
+    pushed = " ".join(re.findall("PushedFilters: .*", "".join(plans)))
+    assert [bound for bound in bounds if f"(timestamp,{bound}" not in pushed] == []
+
+
+def test_planning_reads_no_skips(spark, hostile, lake):
+    lake.log(read_table(spark, hostile, "ingest_ledger"))
+    (pruned,) = re.findall("PartitionFilters: .*", plan_of(stored_units(lake.ledger(), "trades", ["symbol"])))
+    assert "= trades" in pruned and "IN (written,empty)" in pruned
+
+
 @pytest.mark.parametrize(
     "name", ["trailing_vwap", "trade_markouts", "spot_perpetual_basis", "turnover_bars", "kline_rolling_indicators"]
 )

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import gzip
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlake import Run, schemas
 from marketlake.sources.archives import watch_mirror
 from marketlake.sources.snapshot import read_table
+from marketlake.streaming import markets
 from marketlake.streaming.job import StreamJob
 from marketlake.streaming.loads import ArchiveMirrorStream, FundingRateStream, KlineFetchStream, TradeArchiveStream
 from marketlake.streaming.markets import BasisAlertStream, MinuteBarStream, RollingTickerStream, TradeSessionStream
@@ -51,6 +54,38 @@ def test_a_late_trade_joins_sessions_across_midnight(lake):
     assert rows_of(job.read()) == [("A", at("2024-01-01T23:58:30"), at("2024-01-02T00:00:30"), 3, 3, 1, 3)]
 
 
+def test_sessions_that_span_units_take_in_late_trades(lake):
+    def deliver(minutes) -> None:
+        trades = [contract_trade(at("2024-01-01").timestamp() + 60 * minute, "A", 1.0) for minute in minutes]
+        job.apply(job.select(frame(trades, CONTRACT)), Run())
+
+    job = TradeSessionStream(lake)
+    deliver([100, *range(102, 3000), 3100])
+    deliver([101, 1800.5])
+    assert rows_of(job.read(), "string(session_start)", "n_trades") == [("2024-01-01 01:40:00", 2901), ("2024-01-03 03:40:00", 1)]
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(lake.root)) == 2
+
+
+def test_a_late_trade_leaves_most_of_its_day_untouched_and_folders_stay_few(lake, monkeypatch):
+    monkeypatch.setattr(markets, "_COUNTED_SLOTS", 1)
+    job, day = MinuteBarStream(lake), [spot_trade(hour, f"2024-01-01T{hour:02}:30:00", 1.0) for hour in range(24)]
+    deliver_twice(job, (day, SPOT))
+    before = data_files(lake.root, "*/dataset=minute_bars/**/*.parquet")
+    deliver_twice(job, ([day[20], spot_trade(99, "2024-01-01T09:00:00", 2.0)], SPOT))
+    assert (len(before), len(before.items() & data_files(lake.root).items())) == (6, 5)
+    assert (job.read().count(), job.counted.read().count(), job.counted.stored_folders("slot")) == (25, 25, {"0"})
+
+
+def test_a_stream_whose_progress_was_reset_is_refused(spark, lake, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    frame([contract_trade("2024-01-01T10:00:00", "A", 5.0)], CONTRACT).write.parquet(inbox)
+    stream = spark.readStream.schema(CONTRACT).parquet(inbox)
+    RollingTickerStream(lake).start(stream).awaitTermination()
+    Path(lake.root, "_progress").rename(tmp_path / "saved progress")
+    with pytest.raises(StreamingQueryException, match="saved progress"):
+        RollingTickerStream(lake).start(stream).awaitTermination()
+
+
 def test_late_trades_raise_and_withdraw_an_alert(lake):
     job, minute = BasisAlertStream(lake), "2024-01-01T10:00:00"
     deliver_twice(job, ([contract_trade(minute, "BTCUSDT", 101.0)], CONTRACT), ([spot_trade(1, minute, 100.0)], SPOT))

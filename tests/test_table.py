@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.folders import glob_escape
 from marketlake.lake import table as table_module
 from marketlake.lake.table import Table, by_key
 from marketlake.schemas import KLINES, SERIES
@@ -67,7 +68,8 @@ def test_replacing_a_unit_leaves_the_others_untouched(table, bars):
 def test_a_unit_can_be_cleared_and_filled_again(table, bars):
     table.replace(bars(), emptied=bars(bar("2024-01-15", 0.0), bar("2024-01-15", 0.0, "NEVERSTORED")))
     assert closes(table) == [3, 4]
-    assert len(data_files(table.root)) == 3
+    assert sorted(pq.read_metadata(path).num_rows for path in data_files(table.root)) == [0, 1, 1]
+    assert table.spark.read.parquet(glob_escape(f"{table.root}/market=contract/dataset=klines")).count() == 2
     table.merge(bars(bar("2024-01-05", 7.0)), UPSERT)
     assert closes(table) == [3, 4, 7]
 
