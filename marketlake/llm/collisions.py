@@ -20,29 +20,21 @@ def later_holders(sketches: DataFrame) -> DataFrame:
     ``sketches`` must be read straight from files, so that a retried task sees the same batches.
     """
     id_type = sketches.schema["id"].dataType.simpleString()
-    sketches = sketches.select("id", "keys")
-    delegates = sketches.mapInArrow(_delegates, f"key bigint, delegate {id_type}")
-    answered = delegates.withColumn("first", F.min("delegate").over(Window.partitionBy("key")))
-    beaten = stage(answered.where("delegate <> first"))
-    followers = sketches.mapInArrow(_followers, f"key bigint, delegate {id_type}, id {id_type}")
-    told = followers.join(beaten, ["key", "delegate"], "left").selectExpr("id", "coalesce(first, delegate) AS first")
-    return beaten.selectExpr("delegate AS id", "first").unionByName(told)
-
-
-def _holders(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
-    """Every key of the batch with its holder, smallest holders first."""
-    batch = batch.sort_by("id")
-    return batch["keys"].flatten().to_numpy(), batch["id"].take(batch["keys"].value_parent_indices())
-
-
-def _delegates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, ids in map(_holders, batches):
-        firsts = np.sort(np.unique(keys, return_index=True)[1])
-        yield pa.record_batch({"key": keys[firsts], "delegate": ids.take(firsts)})
-
-
-def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, ids in map(_holders, batches):
+    schema = f"slot bigint, id {id_type}, follows struct<slot bigint, delegate {id_type}>"
+    first = F.min(F.when(F.isnull("follows"), F.col("id"))).over(Window.partitionBy("slot"))
+    met = sketches.select("id", "keys").mapInArrow(_holders, schema).withColumn("first", first)
+    later = stage(met.where("follows IS NOT NULL OR id <> first"))
+    beaten = later.where("follows IS NULL").selectExpr("slot", "id AS delegate", "first")
+    told = later.where("follows IS NOT NULL").select("id", "follows.*").join(beaten, ["slot", "delegate"], "left")
+    return beaten.selectExpr("delegate AS id", "first").union(told.selectExpr("id", "coalesce(first, delegate)"))
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A key's smallest holder in the batch is its delegate, with the key as ``slot``. Its followers are scattered."""
+    for batch in batches:
+        batch = batch.sort_by("id")
+        keys, ids = batch["keys"].flatten().to_numpy(), batch["id"].take(batch["keys"].value_parent_indices())
         _, firsts, which = np.unique(keys, return_index=True, return_inverse=True)
-        later = np.flatnonzero(firsts[which] != np.arange(len(keys)))
-        yield pa.record_batch({"key": keys[later], "delegate": ids.take(firsts[which[later]]), "id": ids.take(later)})
+        behind = np.arange(len(keys)) - firsts[which]
+        follows = pa.StructArray.from_arrays([keys, ids.take(firsts[which])], ["slot", "delegate"], mask=pa.array(behind == 0))
+        yield pa.record_batch({"slot": keys + behind, "id": ids, "follows": follows})
