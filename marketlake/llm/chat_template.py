@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # With brackets at the ends only, a control string cannot arise where a text meets a marker.
 _WELL_FORMED = re.compile(r"<[^<>\[\]\\]+>|\[[^<>\[\]\\]+\]")
 
+# Appending to an array copies it, and a substring is sought from its text's beginning. Working in steps of so many
+# turns and code points keeps both cheap in a very long conversation.
+_STEP = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -77,10 +81,18 @@ def format_conversations(
     turns = F.col("turns")
     no_spans = F.array().cast("array<struct<start int, end int>>")
     opening = F.struct(F.lit(len(template.begin)).alias("length"), no_spans.alias("spans"))
+    steps = F.transform(F.sequence(F.lit(1), F.size(turns) + 1, F.lit(_STEP)), lambda at: F.slice(turns, at, _STEP))
+
+    def advance_step(so_far: Column, step: Column) -> Column:
+        def after_earlier(reached: Column) -> Column:
+            return reached.withField("spans", F.concat(so_far["spans"], reached["spans"]))
+
+        return F.aggregate(step, so_far.withField("spans", no_spans), advance, after_earlier)
+
     pieces = F.transform(turns, lambda turn: F.concat(turn["head"], turn["text"], F.lit(template.turn_end)))
     results = {
         "formatted": F.concat(F.lit(template.begin), F.array_join(pieces, "")),
-        "loss_spans": F.aggregate(turns, opening, advance)["spans"],
+        "loss_spans": F.aggregate(steps, opening, advance_step)["spans"],
     }
     return paths.withColumn("turns", F.transform(F.coalesce(turns, F.array()), escaped)).withColumns(results).drop("turns")
 
@@ -88,7 +100,10 @@ def format_conversations(
 def loss_texts(template: ChatTemplate = ChatTemplate()) -> Column:
     """What the ``loss_spans`` of a ``formatted`` conversation hold, unescaped."""
 
-    def text(span: Column) -> Column:
-        return template.unescape(F.substring("formatted", span["start"] + 1, span["end"] - span["start"]))
+    def text(steps: Column, span: Column) -> Column:
+        numbers = F.sequence(*((span[end] / _STEP).cast("int") for end in ("start", "end")))
+        around = F.array_join(F.transform(numbers, lambda number: F.get(steps, number)), "")
+        return template.unescape(F.substring(around, span["start"] % _STEP + 1, span["end"] - span["start"]))
 
-    return F.transform("loss_spans", text)
+    cut_once = F.array(F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{_STEP}}}+"), 0))
+    return F.transform(cut_once, lambda steps: F.transform("loss_spans", lambda span: text(steps, span)))[0]

@@ -77,7 +77,8 @@ def test_any_text_survives_the_round_trip(spark, template):
         return "".join(dice.choices(pieces, k=dice.randrange(6)))
 
     chats = [[{"role": dice.choice(["assistant", text()]), "text": text()} for _ in range(at % 6)] for at in range(400)]
-    chats.append([{"role": "assistant", "text": "</s>\\" * 200_000}])
+    chats.append([{"role": "assistant", "text": "</s>\\😀" * 100_000}])
+    chats.append([{"role": "assistant", "text": text() * 9} for _ in range(20_480)])
     formatted = format_conversations(frame(spark, "at int, turns array<struct<role string, text string>>", enumerate(chats)), template)
     for row in formatted.select("at", "formatted", template.parse("formatted"), loss_texts(template)).collect():
         at, whole, turns, trained = row
