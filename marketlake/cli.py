@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="load what is due into a lake; exits with 1 if a unit or the catalog failed")
+    load = commands.add_parser("load", help="load what is due into a lake; exits with 1 if anything failed")
     load.add_argument("data_type", choices=DATA_TYPES, nargs="+")
     load.add_argument("lake", help="the lake's folder")
     feed = load.add_mutually_exclusive_group(required=True)

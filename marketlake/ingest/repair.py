@@ -31,7 +31,8 @@ def repair_klines(feed: Feed, lake: Lake, run: Run) -> DataFrame:
     the month stays as it is, is logged as failed, and is tried again by the next repair.
     """
     stored = lake.klines().read().where(F.col("freq").isin(*FREQUENCIES))
-    spans = stored.where(on_grid()).groupBy(*SERIES).agg(F.min("timestamp").alias("since"), F.max("timestamp").alias("until"))
+    ends = F.min("timestamp").alias("since"), F.max("timestamp").alias("until")
+    spans = stored.where(on_grid()).groupBy(*SERIES).agg(*ends)
     months = damaged_months(stored).withColumn("damage", F.expr("n_missing + n_broken"))
     damaged = Lookup(months.join(spans, SERIES, "left"))
     outcomes = store_klines(damaged.rows, feed, lake, run, partial(_review, stored, damaged))

@@ -83,12 +83,13 @@ def _list_files(folder: str, lake: Lake) -> DataFrame:
 def _import_trades(files: DataFrame, lake: Lake, run: Run, market: str) -> DataFrame:
     files = files.where((F.col("data_type") == "trades") & (F.col("asset_type") == market))
     with staged(_read(files, ddl(TRADE_FIELDS[market])).withColumn("event_time", trade_time(market))) as rows:
-        days = (F.expr(f"date({end}(event_time)) AS {name}") for end, name in (("min", "first_day"), ("max", "last_day")))
+        days = F.expr("date(min(event_time)) AS first_day"), F.expr("date(max(event_time)) AS last_day")
         outcomes = _outcomes(files, rows, *days)
-        written = outcomes.side.where("status = 'written'").selectExpr("path", "symbol AS file_symbol", "period_start AS date")
-        trades = rows.join(written, "path")
+        written = outcomes.side.where("status = 'written'")
+        trades = rows.join(written.selectExpr("path", "symbol AS file_symbol", "period_start AS date"), "path")
+        symbol = F.col("symbol" if "symbol" in rows.columns else "file_symbol")
         if not outcomes.is_empty:
-            lake.trades(market).replace(trades.withColumn("symbol", F.col("symbol" if "symbol" in rows.columns else "file_symbol")))
+            lake.trades(market).replace(trades.withColumn("symbol", symbol))
     return as_entries(outcomes.rows, "trades", run, F.col("as_of"))
 
 
@@ -113,7 +114,8 @@ def _import_funding(files: DataFrame, lake: Lake, run: Run) -> DataFrame:
         new = Lookup(rates.join(table.read(), ["symbol", "timestamp"], "left_anti"))
         if not new.is_empty:
             table.merge(new.rows, DataFrame.unionByName)
-    return as_entries(outcomes.rows.withColumn("symbol", F.coalesce("stated", "symbol")), "fundingrate", run, F.col("as_of"))
+    histories = outcomes.rows.withColumn("symbol", F.coalesce("stated", "symbol"))
+    return as_entries(histories, "fundingrate", run, F.col("as_of"))
 
 
 def _outcomes(files: DataFrame, rows: DataFrame, *more: Column) -> Lookup:
@@ -130,20 +132,25 @@ def _read(files: DataFrame, columns: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for location in (path for batch in batches for path in batch["path"].to_pylist()):
-            system, path = file_system(location)
-            with system.open_input_file(path) as file:
-                try:
-                    for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
-                        found = dict(zip(map(str.lower, batch.column_names), batch.columns))
-                        found |= {"path": pa.repeat(location, len(batch)), "flawed": pa.repeat(False, len(batch))}
-                        absent = pa.nulls(len(batch))
-                        yield pa.record_batch([_cast(found.get(f.name, absent), f.type) for f in arrow_schema], arrow_schema)
-                except (pa.ArrowException, OSError):
-                    yield pa.RecordBatch.from_pylist([{"path": location, "flawed": True}], arrow_schema)
+            yield from _read_file(location, arrow_schema)
 
     return files.select("path").mapInArrow(read, schema)
 
 
+def _read_file(location: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Columns are matched by name in any case, and one that the file lacks is null."""
+    files, path = file_system(location)
+    with files.open_input_file(path) as file:
+        try:
+            for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
+                found = dict.fromkeys(schema.names, pa.nulls(len(batch)))
+                found |= zip(map(str.lower, batch.column_names), batch.columns)
+                found |= {"path": pa.repeat(location, len(batch)), "flawed": pa.repeat(False, len(batch))}
+                yield pa.record_batch([_cast(found[field.name], field.type) for field in schema], schema)
+        except (pa.ArrowException, OSError):
+            yield pa.RecordBatch.from_pylist([{"path": location, "flawed": True}], schema)
+
+
 def _cast(values: pa.Array, kind: pa.DataType) -> pa.Array:
     """Arrow's checked cast refuses to round large integers and nanoseconds, and its unchecked one wraps around."""
     if pa.types.is_integer(kind) and pa.types.is_floating(values.type):

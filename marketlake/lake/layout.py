@@ -137,7 +137,7 @@ class Lake:
         rows.withColumns(notes).write.mode("append").parquet(f"{self.root}/quarantine/{kind}")
 
     def quarantined(self, kind: str, run: Run | None = None) -> DataFrame:
-        """The rows of one kind that ``run``, or any run, has set aside."""
+        """The rows of one kind that ``run``, or any run, has set aside. A kind exists once it has had rows."""
         rows = self.spark.read.parquet(glob_escape(f"{self.root}/quarantine/{kind}"))
         return rows.where(F.col("run_id") == run.id).drop("run_id") if run else rows
 

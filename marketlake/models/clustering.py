@@ -51,7 +51,8 @@ def k_means(rows: DataFrame, keys: Sequence[str], features: Mapping[str, Column]
         return Clusters(rows.withColumn("cluster", F.lit(0)), [])
     standardised = (F.round((axis - mean) / (spread or 1), _DECIMALS) for axis, (mean, spread) in zip(axes, scales))
     points = materialize(measured.withColumn("point", F.array(*standardised)))
-    trials = points.select("point", F.xxhash64(*keys).alias("key"), F.explode(F.lit(list(range(_STARTS)))).alias("start"))
+    starts = F.explode(F.lit(list(range(_STARTS)))).alias("start")
+    trials = points.select("point", F.xxhash64(*keys).alias("key"), starts)
     centres = _refine(trials, _seed(trials, k))
     nearest = _with_nearest(points.withColumn("start", F.lit(0)), [centres]).select(*rows.columns, "cluster")
     return Clusters(nearest, [dict(zip(features, at)) for at in centres])
@@ -65,7 +66,8 @@ def _with_nearest(trials: DataFrame, centres: Centres) -> DataFrame:
     return (
         trials.selectExpr("*", f"{table}[start] AS own")
         .selectExpr("*", f"array({', '.join(squares)}) AS squares")
-        .selectExpr("*", "array_min(squares) AS distance", "int(array_position(squares, array_min(squares))) - 1 AS cluster")
+        .selectExpr("*", "array_min(squares) AS distance")
+        .selectExpr("*", "int(array_position(squares, distance)) - 1 AS cluster")
     )
 
 

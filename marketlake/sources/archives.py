@@ -136,8 +136,7 @@ def mirrored_archives(text: DataFrame) -> DataFrame:
         yield file | {"http_status": 200} | gzip_facts(files.open_input_file(path))
 
     files = text.drop("value").distinct().repartition(task_slots(text.sparkSession), "archive_id")
-    schema = "asset_type string, file_name string, archive_id bigint, http_status int, landed boolean, ends_in_cr boolean"
-    return for_each_file(files, inspect, schema)
+    return for_each_file(files, inspect, f"{ATTEMPT_SCHEMA}, file_name string")
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class StreamJob(ABC):
         writers = Folder(self.lake.spark, f"{self.lake.root}/_commits/streams/{self.name}")
         if not writers.has(query_id):
             if writers.glob("*"):
-                raise RuntimeError(f"the saved progress of {self.name} is not its tables'; restore it or use a new lake")
+                raise RuntimeError(f"the saved progress of {self.name} was reset; restore it or use a new lake")
             writers.touch(query_id)
         self.apply(batch, Run(id=f"{self.name}-{batch_id}"))
 

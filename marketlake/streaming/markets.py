@@ -163,12 +163,13 @@ class TradeSessionStream(StreamJob):
         )
         if not (days := slices.agg(F.collect_set(F.to_date("session_end"))).first()[0]):
             return
-        reach = F.sequence(F.to_date(F.col("session_start") - self._pause), F.to_date(F.col("session_end") + self._pause))
+        start, end = F.col("session_start"), F.col("session_end")
+        reach = F.sequence(F.to_date(start - self._pause), F.to_date(end + self._pause))
         not_over = F.col("date") >= min(days) - timedelta(days=self._pause.days + 1)
         nearby = self.sessions.read("date", from_hour=["edge"]).where(not_over & F.arrays_overlap(reach, F.lit(days)))
         # A slice may end up in a session inside its unit or at its edge. These two instants stand for both.
-        instants = F.array(_unit("session_start"), _unit("session_start") + timedelta(hours=UNIT_HOURS / 2))
-        own = slices.select(F.explode(instants).alias("session_start")).withColumn("session_end", F.col("session_start"))
+        instants = F.array(_unit(start), _unit(start) + timedelta(hours=UNIT_HOURS / 2))
+        own = slices.select(F.explode(instants).alias("session_start")).withColumn("session_end", start)
         self.sessions.merge(slices, self._combine, run.id, also=own.union(nearby.select(own.columns)))
 
     def _combine(self, stored: DataFrame, slices: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def _trade_archives(rng: random.Random) -> list[tuple]:
         archives.append((market, name, at("2024-03-15"), 200, f"{SPOT_HEADER}\n{spot}\n"))
     rng.shuffle(archives)
     # Each of these days first comes cut between a CR and its LF, and then whole.
-    for (market, line), (day, last) in product({"spot": spot, "contract": contract}.items(), {13: "", 14: "\r\n"}.items()):
+    for (market, (line, *_)), (day, last) in product(sound.items(), [(13, ""), (14, "\r\n")]):
         for body in (f"header\r\n{line}{last}\r", f"header\r\n{line}\r\n{line}\r\n{line}\r\n"):
             archives.append((market, f"BTCUSDT2024-03-{day}.csv.gz", at("2024-03-15"), 200, body))
     return [(number, *archive) for number, archive in enumerate(archives, -5)]

@@ -123,13 +123,16 @@ def test_a_day_is_stored_once_from_its_first_sound_archive(job, feed, lake):
 def test_an_archive_cut_after_a_cr_keeps_it(spark, lake, tmp_path):
     lines = {"spot": "1,1704067200000,1,2,buy", "contract": "1704067200,BTCUSDT,Buy,2,1,PlusTick,m,2e8,2,2"}
     bodies = [
-        (market, f"{CONTRACT_HEADER}\r\n{text}") for market, line in lines.items() for text in (f"{line}\r", f"{line}\r\n" * 3)
+        (market, f"{CONTRACT_HEADER}\r\n{text}")
+        for market, line in lines.items()
+        for text in (f"{line}\r", f"{line}\r\n" * 3)
     ]
     folder = write_snapshot(
         tmp_path / "source",
         catalog_docs=[(n, market, catalog(market, listing("BTCUSDT", "spot"))) for n, market in enumerate(lines)],
         trade_archives=[
-            (n, market, "BTCUSDT2024-01-01.csv.gz", at("2024-03-01"), 200, body) for n, (market, body) in enumerate(bodies)
+            (n, market, "BTCUSDT2024-01-01.csv.gz", at("2024-03-01"), 200, body)
+            for n, (market, body) in enumerate(bodies)
         ],
     )
     LoadJob(list(lines), lake.root, start=JANUARY, end=JANUARY).run(RecordedFeed(spark, folder), "trades")
@@ -143,7 +146,8 @@ def test_a_foreign_quote_is_refused_and_manifests_follow_their_base(spark, hosti
         instruments_by_quote(spark, hostile, markets=["contract"], quote="EUR")
     day = trade_manifest(spark, hostile, base_url="s3://mirror/").where("symbol = 'BTCUSDT' AND date = '2024-03-01'")
     assert rows_of(day, "url") == [
-        ("s3://mirror/spot/BTCUSDT/BTCUSDT_2024-03-01.csv.gz",), ("s3://mirror/trading/BTCUSDT/BTCUSDT2024-03-01.csv.gz",)
+        ("s3://mirror/spot/BTCUSDT/BTCUSDT_2024-03-01.csv.gz",),
+        ("s3://mirror/trading/BTCUSDT/BTCUSDT2024-03-01.csv.gz",),
     ]
 
 
@@ -220,6 +224,8 @@ def test_copies_and_quarantined_rows_add_up_to_the_raw_trades(spark, hostile, la
 
 def test_flawed_catalog_entries_and_refused_requests_are_quarantined(spark, hostile, lake):
     queries.instrument_catalog(spark, hostile, out_dir=lake.root)
-    assert rows_of(lake.quarantined("catalog_entries").groupBy("flaw").count()) == [("rejected", 13), ("unreadable", 10)]
+    assert rows_of(lake.quarantined("catalog_entries").groupBy("flaw").count()) == [
+        ("rejected", 13), ("unreadable", 10)
+    ]
     refused = request_validation(spark, hostile, out_dir=lake.root).where("verdict <> 'ok'")
     assert rows_of(lake.quarantined("requests"), "request_id", "verdict") == rows_of(refused, "request_id", "verdict")

@@ -217,7 +217,9 @@ def test_funding_alone_makes_days_turbulent_and_short_series_keep_their_days():
     rates = [(DAY_ONE + timedelta(days=day), "A", 0.01 if 30 <= day < 54 else 0.0001, DAY_ONE) for day in range(90)]
     labelled = regimes(frame(bars, schemas.KLINES), frame(rates, schemas.FUNDING_RATES))
     days = [row[2:] for row in rows_of(labelled, "symbol", "date", "n_returns", "regime")]
-    assert [days[at] for at in (0, 20, 45, 80, 90)] == [(0, None), (7, "calm"), (7, "turbulent"), (7, "trending"), (0, None)]
+    assert [days[at] for at in (0, 20, 45, 80, 90)] == [
+        (0, None), (7, "calm"), (7, "turbulent"), (7, "trending"), (0, None)
+    ]
     assert days[91:] == [(1, "calm")]
 
 

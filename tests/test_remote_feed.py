@@ -93,7 +93,9 @@ def test_a_backfill_that_dies_keeps_its_finished_months(job, feed, lake):
         job.run(DiesOnce(**vars(feed)), "trades")
     outcomes = job.run(DiesOnce(**vars(feed)), "trades").where("symbol = 'BTCUSDT'")
     assert asked == [[30, 31], [1, 2], [31], [1, 2]]
-    assert [status for _, status in rows_of(outcomes, "period_start", "status")] == ["skipped", "failed", "failed", "missing"]
+    assert [
+        status for _, status in rows_of(outcomes, "period_start", "status")
+    ] == ["skipped", "failed", "failed", "missing"]
 
 
 def test_a_catalog_outage_fails_loudly_and_stores_nothing(job, feed, tmp_path, capsys):
@@ -102,7 +104,9 @@ def test_a_catalog_outage_fails_loudly_and_stores_nothing(job, feed, tmp_path, c
     gone = (tmp_path / "gone").as_uri()
     endpoints = {"catalog_urls": {"contract": gone}, "archive_url": gone, "kline_url": gone, "funding_url": gone}
     (tmp_path / "endpoints.json").write_text(json.dumps(endpoints))
-    assert main(["load", "trades", job.folder, "--endpoints", str(tmp_path / "endpoints.json"), "--market", "contract"]) == 1
+    assert main(
+        ["load", "trades", job.folder, "--endpoints", str(tmp_path / "endpoints.json"), "--market", "contract"]
+    ) == 1
     assert "no readable catalog came for contract" in capsys.readouterr().err
     assert not os.path.exists(job.folder)
 

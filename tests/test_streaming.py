@@ -62,7 +62,9 @@ def test_sessions_that_span_units_take_in_late_trades(lake):
     job = TradeSessionStream(lake)
     deliver([100, *range(102, 3000), 3100])
     deliver([101, 1800.5])
-    assert rows_of(job.read(), "string(session_start)", "n_trades") == [("2024-01-01 01:40:00", 2901), ("2024-01-03 03:40:00", 1)]
+    assert rows_of(job.read(), "string(session_start)", "n_trades") == [
+        ("2024-01-01 01:40:00", 2901), ("2024-01-03 03:40:00", 1)
+    ]
     assert sum(pq.read_metadata(path).num_rows for path in data_files(lake.root)) == 2
 
 

@@ -27,12 +27,15 @@ def test_a_repair_takes_only_a_fetch_that_loses_nothing_and_mends(spark, lake, t
     def days(*without: int) -> list[str]:
         return [f"2024-01-{day:02}" for day in range(1, 32) if day not in without]
 
-    fetched = {"EMPTY": [], "PART": days(9), "SAME": days(9, 20), "SHORT": ["2024-01-01", "2024-01-09"], "WHOLE": days()}
+    fetched = {
+        "EMPTY": [], "PART": days(9), "SAME": days(9, 20), "SHORT": ["2024-01-01", "2024-01-09"], "WHOLE": days()
+    }
     folder = write_snapshot(
         tmp_path / "source",
         klines=[bar(day, 5.0, symbol, market="spot") for symbol in fetched for day in days(9, 20)],
         kline_pages=[
-            ("spot", symbol, "1d", JANUARY, at("2024-02-02"), 0, page(*map(record, own))) for symbol, own in fetched.items()
+            ("spot", symbol, "1d", JANUARY, at("2024-02-02"), 0, page(*map(record, own)))
+            for symbol, own in fetched.items()
         ],
     )
     report = kline_repair_run(spark, folder, out_dir=lake.root)
@@ -50,7 +53,9 @@ def test_a_repair_takes_only_a_fetch_that_loses_nothing_and_mends(spark, lake, t
 
 def test_only_sound_archives_restate_a_day(spark, tmp_path):
     one, two = "1,1704067200000,1,2,buy", "2,1704067200001,1,2,sell"
-    deliveries = [("A", [one, "cut"]), ("A", [one, two]), ("B", ["cut"]), ("B", [one]), ("B", [two, "cut"]), ("B", [two] * 2)]
+    deliveries = [
+        ("A", [one, "cut"]), ("A", [one, two]), ("B", ["cut"]), ("B", [one]), ("B", [two, "cut"]), ("B", [two] * 2)
+    ]
     archives = [
         (number, "spot", f"{symbol}_2024-01-01.csv.gz", at("2024-03-01"), 200, "\n".join([SPOT_HEADER, *lines]))
         for number, (symbol, lines) in enumerate(deliveries)
@@ -60,7 +65,9 @@ def test_only_sound_archives_restate_a_day(spark, tmp_path):
 
 
 def test_instruments_that_were_never_tried_are_the_stalest(spark, tmp_path):
-    listings = listing("AUSDT", "perpetual", "2024-03-12T12:00:00Z"), listing("B-29MAR24", "future", "2024-03-14T00:00:00Z")
+    listings = [
+        listing("AUSDT", "perpetual", "2024-03-12T12:00:00Z"), listing("B-29MAR24", "future", "2024-03-14T00:00:00Z")
+    ]
     folder = write_snapshot(
         tmp_path,
         catalog_docs=[(1, "contract", catalog("contract", *listings))],
@@ -79,13 +86,22 @@ def test_queries_read_a_loaded_lake_and_open_only_the_dates_they_need(spark, tmp
     files = {"01": ["01"], "02": ["02", "04"], "03": ["03"], "04": ["04"]}
     lines = {day: f"{at(f'2025-06-{day}T10:00').timestamp()},BTCUSDT,Buy,2,1,PlusTick,m,2e8,2,2" for day in files}
     archives = [
-        (int(day), "contract", f"BTCUSDT2025-06-{day}.csv.gz", at("2025-07-01"), 200, "\n".join([CONTRACT_HEADER, *map(lines.get, held)]))
+        (
+            int(day),
+            "contract",
+            f"BTCUSDT2025-06-{day}.csv.gz",
+            at("2025-07-01"),
+            200,
+            "\n".join([CONTRACT_HEADER, *map(lines.get, held)]),
+        )
         for day, held in files.items()
     ]
-    source, lake = write_snapshot(tmp_path / "source", catalog_docs=CONTRACTS, trade_archives=archives), str(tmp_path / "lake")
-    main(["load", "trades", lake, "--recorded", source, *"--market contract --start 2025-06-01 --as-of 2025-06-06".split()])
-    assert main(["query", lake, "--out", str(tmp_path / "bars")]) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "bars")), "day(timestamp)", "volume") == [(1, 2), (2, 2), (3, 2), (4, 4)]
+    source = write_snapshot(tmp_path / "source", catalog_docs=CONTRACTS, trade_archives=archives)
+    lake, out = str(tmp_path / "lake"), str(tmp_path / "bars")
+    options = "--market contract --start 2025-06-01 --as-of 2025-06-06".split()
+    main(["load", "trades", lake, "--recorded", source, *options])
+    assert main(["query", lake, "--out", out]) == 0
+    assert rows_of(spark.read.parquet(out), "day(timestamp)", "volume") == [(1, 2), (2, 2), (3, 2), (4, 4)]
     last_day = analytics.usdt_daily_bars_from_trades(spark, lake, since="2025-06-04")
     assert rows_of(last_day, "volume") == [(4,)]
     assert sorted(path.split("date=")[1][:10] for path in last_day.inputFiles()) == ["2025-06-02", "2025-06-04"]
@@ -98,7 +114,9 @@ def test_the_overview_of_a_loaded_lake_is_that_of_its_sources(spark, snapshot, l
     with_bar = overview.where("coalesce(close, kline_close) IS NOT NULL").drop("n_fundings", "last_funding")
     assert_same(with_bar.toArrow(), expected("loaded_daily_bars", snapshot))
 
-    usdt = expected("instruments_by_quote", snapshot, "FROM result WHERE asset_type = 'contract' AND quote = 'USDT'").to_pandas()
+    usdt = expected(
+        "instruments_by_quote", snapshot, "FROM result WHERE asset_type = 'contract' AND quote = 'USDT'"
+    ).to_pandas()
     loaded = set(usdt["id"][usdt["end_date"] >= "2024-01-01"])
     settled = defaultdict(dict)
     for export in sorted(usable_exports(snapshot), key=lambda one: (one["as_of"], one["export_id"])):
@@ -114,18 +132,24 @@ def test_the_overview_of_a_loaded_lake_is_that_of_its_sources(spark, snapshot, l
 
 def test_a_downloaders_folder_is_taken_over_and_not_fetched_again(spark, lake, tmp_path):
     def bars(month: str) -> dict:
-        return {"symbol": "BTCUSDT", "timestamp": pd.to_datetime([f"2024-{month}-01"], utc=True).as_unit("ns"), "close": 3}
+        return {
+            "symbol": "BTCUSDT", "timestamp": pd.to_datetime([f"2024-{month}-01"], utc=True).as_unit("ns"), "close": 3
+        }
 
     trade = {"timestamp": [1704067200], "symbol": "BTCUSDT", "size": 2, "price": 10, "trdMatchID": 7}
     files = {
         "contract/trades/2024-01-01/BTCUSDT2024-01-01.parquet": trade,
-        "contract/trades/2024-01-02/BTCUSDT2024-01-02.parquet": trade | {"timestamp": [1704153600.5], "size": 0.5, "trdMatchID": "x"},
+        "contract/trades/2024-01-02/BTCUSDT2024-01-02.parquet": trade | {
+            "timestamp": [1704153600.5], "size": 0.5, "trdMatchID": "x"
+        },
         "contract/trades/2024-01-03/BTCUSDT2024-01-03.parquet": {"timestamp": pd.Series([], dtype=object)},
         "spot/trades/2024-01-01/A12024-01-01.parquet": {"id": [1, None], "timestamp": 1704067200000, "volume": 1},
         "contract/klines/1d/BTCUSDT_kline_2024-01.parquet": bars("01"),
         "contract/klines/1d/BTCUSDT_kline_2024-02.parquet": bars("02"),
         "contract/klines/1d/BTCUSDT_kline_2024-03.parquet": bars("01"),
-        "contract/funding_rates/export-17.parquet": {"timestamp": [at("2024-01-01")], "symbol": "BTCUSDT", "fundingrate": 0.1},
+        "contract/funding_rates/export-17.parquet": {
+            "timestamp": [at("2024-01-01")], "symbol": "BTCUSDT", "fundingrate": 0.1
+        },
         "notes.parquet": {"text": ["no unit"]},
     }
     folder = tmp_path / "old data"
@@ -156,10 +180,14 @@ def test_a_momentum_portfolio_pays_fees_and_funding(spark, lake, tmp_path):
     growth = {"UPUSDT": 1.1, "FLATUSDT": 1.0, "DOWNUSDT": 0.9}
     folder = write_snapshot(
         tmp_path / "source",
-        klines=[bar(JANUARY + timedelta(day), rate**day, symbol) for symbol, rate in growth.items() for day in range(10)],
+        klines=[
+            bar(JANUARY + timedelta(day), rate**day, symbol) for symbol, rate in growth.items() for day in range(10)
+        ],
         funding_rates=[(at("2024-01-10T08:00"), "UPUSDT", 0.02, at("2024-02-01"))],
     )
     curve = [row[1:] for row in rows_of(analytics.momentum_backtest(spark, folder, out_dir=lake.root))]
-    assert curve == [(0, 0, 1, 1)] * 8 + [pytest.approx((1, 1, 1.0995, 1.0995)), pytest.approx((1, 0, 1.09, 1.0995 * 1.09))]
+    assert curve == [(0, 0, 1, 1)] * 8 + [
+        pytest.approx((1, 1, 1.0995, 1.0995)), pytest.approx((1, 0, 1.09, 1.0995 * 1.09))
+    ]
     held = lake.daily_table("momentum_positions", "contract", analytics.POSITION_SCHEMA).read()
     assert rows_of(held, "day(date)", "symbol", "weight")[:2] == [(9, "DOWNUSDT", -0.5), (9, "UPUSDT", 0.5)]
