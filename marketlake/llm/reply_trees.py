@@ -1,11 +1,13 @@
 """From reply trees to conversations: root-to-leaf paths, ranked by score. Only DataFrame functions are used.
 
-Self-joins double each message's jump towards its root, so a tree of depth d takes log d of them. The jumps carry only
-a length and a score. Texts are fetched for the chosen paths alone, which the same jumps then spell out.
+Self-joins double each message's jump towards its root, so a message at depth d takes part in log d of them. The jumps
+carry only a length and a score. Texts are fetched for the chosen paths alone, which the same jumps then spell out.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def best_paths(messages: DataFrame, n_best: int | None = 1) -> DataFrame:
     jumps = _doubled_jumps(nodes, n_nodes)
 
     replied_to = nodes.selectExpr("conv_id", "parent_id AS id").distinct()
-    leaves = jumps[-1].where("ancestor IS NULL").join(replied_to, ["conv_id", "id"], "left_anti")
+    rooted = reduce(DataFrame.union, jumps).where("ancestor IS NULL")
+    leaves = rooted.join(replied_to, ["conv_id", "id"], "left_anti")
     leaves = leaves.selectExpr("conv_id", "id AS leaf_id", "total / length AS score", "length")
     by_score = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
     chosen = leaves.withColumn("branch", F.row_number().over(by_score))
@@ -49,12 +52,11 @@ def best_paths(messages: DataFrame, n_best: int | None = 1) -> DataFrame:
         chosen = chosen.where(F.col("branch") <= n_best)
 
     path = ("conv_id", "branch", "leaf_id", "score")
-    steps = chosen.selectExpr(*path, "leaf_id AS id", "length AS depth")
-    for jump in reversed(jumps[:-1]):
-        reached = steps.join(jump.select("conv_id", "id", "ancestor", "length"), ["conv_id", "id"])
-        both = "inline(array(struct(id, depth), struct(ancestor AS id, depth - length AS depth)))"
-        steps, seen = save_step(reached.selectExpr(*path, both).where("id IS NOT NULL"), n_nodes)
-        n_nodes = max(n_nodes, 2 * seen["n_rows"])
+    steps, seen = save_step(chosen.selectExpr(*path, "leaf_id AS id", "length AS depth"), n_nodes, n=F.sum("depth"))
+    for level in reversed(range(len(jumps) - 1)):
+        reached = steps.where(F.col("depth") > 2**level).join(jumps[level], ["conv_id", "id"])
+        above = reached.selectExpr(*path, "ancestor AS id", "depth - length AS depth")
+        steps = steps.union(save_step(above, (seen["n"] or 0) >> level)[0])
     spelled = steps.join(nodes.select("conv_id", "id", "role", "text"), ["conv_id", "id"])
     in_order = F.sort_array(F.collect_list(F.struct("depth", F.struct("role", "text").alias("turn"))))
     return spelled.groupBy(*path).agg(in_order["turn"].alias("turns"))
@@ -72,26 +74,27 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _doubled_jumps(nodes: DataFrame, n_nodes: int) -> list[DataFrame]:
-    """Table k has each message's ``ancestor`` 2**k steps up, null beyond the root, and what lies short of it.
+    """Table k has the ``ancestor`` 2**k steps up, null beyond the root, of each message that still had one before.
 
-    ``length`` counts those messages, itself included, and ``total`` adds their scores. Each pass brings at least one
-    more message to its root, so one that brings none has only cycles left.
+    ``length`` counts the messages short of the ancestor, itself included, and ``total`` adds their scores. Each pass
+    brings at least one more message to its root, so one that brings none has only cycles left.
     """
     parents = nodes.selectExpr("conv_id", "id AS parent_id", "id AS ancestor")
     step = nodes.join(parents, ["conv_id", "parent_id"], "left")
-    step = step.selectExpr("conv_id", "id", "ancestor", "1L AS length", "score AS total")
-    jumps, n_climbing = [], None
+    step = step.selectExpr("conv_id", "id", "ancestor", "1L AS length", "score AS total", "true AS moved")
+    jumps, n_climbing, n_rows = [], None, n_nodes
     while True:
-        jump, seen = save_step(step, n_nodes, n_climbing=F.count("ancestor"))
-        jumps.append(jump)
+        state, seen = save_step(step, n_rows, n_climbing=F.count("ancestor"))
+        jumps.append(state.where("moved"))
         if seen["n_climbing"] in (0, n_climbing):
             return jumps
-        n_climbing = seen["n_climbing"]
-        above = jump.selectExpr("conv_id", "id AS ancestor", "struct(ancestor, length, total) AS above")
-        step = jump.join(above, ["conv_id", "ancestor"], "left").selectExpr(
-            "conv_id",
-            "id",
-            "above.ancestor",
-            "length + coalesce(above.length, 0) AS length",
-            "total + coalesce(above.total, 0) AS total",
+        n_climbing, n_rows = seen["n_climbing"], seen["n_rows"]
+        climbing = state.where("ancestor IS NOT NULL")
+        above = state.selectExpr("conv_id", "id AS ancestor", "struct(ancestor, length, total) AS above")
+        advanced = climbing.join(above, ["conv_id", "ancestor"]).selectExpr(
+            "conv_id", "id", "above.ancestor", "length + above.length", "total + above.total", "true"
         )
+        # Every later ancestor is one of the present ones, so no other message that has arrived is needed again.
+        awaited = climbing.selectExpr("conv_id", "ancestor AS id").distinct()
+        arrived = state.where("ancestor IS NULL").join(awaited, ["conv_id", "id"], "left_semi")
+        step = arrived.withColumn("moved", F.lit(False)).union(advanced)
