@@ -34,15 +34,15 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None) -> Data
 
 def _classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
     def sketch(texts: list[bytes]) -> pa.StructArray:
-        shingles = scheme.shingles(texts)
-        n_distinct = shingles.sums(~shingles.repeated(first_too=False))
-        return struct_of(n_shingles=n_distinct, keys=scheme.band_keys(shingles).to_arrow())
+        shingles = scheme.shingles(texts).distinct()
+        return struct_of(n_shingles=shingles.sizes, keys=scheme.band_keys(shingles).to_arrow())
 
     items = docs.selectExpr("doc_id AS id", "text")
     sketched = per_text("text", sketch, "struct<n_shingles bigint, keys array<bigint>>").alias("sketch")
     sketches = stage(spread(items).select("id", sketched).select("id", "sketch.*"))
     groups = colliding_groups(sketches.where("id IS NOT NULL"))
-    classes = similarity_classes(groups, lambda ids: items.join(Lookup(ids).side, "id", "left_semi"), scheme)
+    colliding = items.join(Lookup(groups.select("id").distinct()).side, "id", "left_semi")
+    classes = similarity_classes(groups, colliding, scheme)
     return sketches.join(classes, "id", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",

@@ -6,17 +6,19 @@ clustered into components, and all but the first of a component go.
 A passage that was pasted into the middle of a paragraph, or that runs over several short ones, makes no two
 paragraphs similar. For these, the text is also read as *floating* paragraphs: runs of words whose place depends
 only on their content (winnowing; Schleimer et al., SIGMOD 2003). They must be equal, by a 64-bit fingerprint.
+Each stretch of them is then widened word by word, for as long as it agrees with its first occurrence.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import sliced_rows, struct_of
@@ -30,6 +32,9 @@ from marketlake.operators.lookup import Lookup
 from marketlake.session import spread, stage, staged
 
 _SKETCHES = "id struct<doc_id bigint, start int, end int>, floating boolean, keys array<bigint>"
+_WORD = re.compile(r"[^ \t-\r]+")
+# Floating paragraphs stop a few words short of a repeat's ends. So many characters are compared for each such word.
+_CHARS_PER_WORD = 16
 
 
 def remove_repeated_passages(
@@ -43,8 +48,7 @@ def remove_repeated_passages(
 
     Repeats of fewer than ``min_words`` words are left alone. Longer paragraphs go if they are similar under
     ``scheme`` (by default five-word shingles and 0.8, with a recall of 0.999 right at that threshold). A verbatim
-    repeat of ``certain_words`` words is cut wherever it stands, but for at most ``certain_words - min_words``
-    words at either end.
+    repeat of ``certain_words`` words is cut wherever it stands, and a shorter one may be.
 
     Null and empty texts stay as they are, and so do rows without an id. Rows that share an id count once, with
     the text that sorts last. Other columns are ignored.
@@ -56,9 +60,17 @@ def remove_repeated_passages(
     sketch = partial(_sketch, scheme=scheme, min_words=min_words, certain_words=certain_words)
     with staged(spread(docs.where("doc_id IS NOT NULL")).mapInArrow(sketch, _SKETCHES)) as sketches:
         groups = colliding_groups(sketches.where("NOT floating"))
-        pasted = stage(_merged(_cuts(later_holders(sketches.where("floating")), "first")))
-    classes = similarity_classes(groups, partial(_paragraph_texts, docs), scheme)
-    cuts = _merged(pasted.unionByName(_cuts(classes, "root"))).groupBy("doc_id").agg(
+        repeats = later_holders(sketches.where("floating")).selectExpr("id.*", "first", "first.doc_id AS source")
+        pasted = stage(_merged(repeats, F.expr("min_by(first, start) AS head"), F.expr("max_by(first, end) AS tail")))
+
+    reach = _CHARS_PER_WORD * (certain_words - min_words + 1)
+    margins = _margins(pasted, reach)
+    wanted = groups.selectExpr("id", "true AS whole").union(margins.selectExpr("explode(array(own, source))", "false"))
+    with staged(_with_texts(docs, wanted)) as texts:
+        classes = similarity_classes(groups, texts.where("whole"), scheme)
+        widenings = stage(_widenings(margins, texts.where("NOT whole"), reach))
+    stretches = pasted.selectExpr("doc_id", "start", "end", "explode(sources) AS source")
+    cuts = _merged(stretches.union(widenings).union(classes.select("id.*", "root.doc_id"))).groupBy("doc_id").agg(
         F.expr("sum(end - start) AS removed_chars"),
         F.expr("sort_array(collect_list(struct(start, end))) AS removed"),
         F.expr("sort_array(array_distinct(flatten(collect_list(sources)))) AS first_seen_in"),
@@ -73,26 +85,64 @@ def remove_repeated_passages(
     )
 
 
-def _cuts(repeats: DataFrame, earlier: str) -> DataFrame:
-    return repeats.select("id.*", F.array(f"{earlier}.doc_id").alias("sources"))
-
-
-def _merged(cuts: DataFrame) -> DataFrame:
-    """Unite the cuts of a document that overlap."""
+def _merged(cuts: DataFrame, *more: Column) -> DataFrame:
+    """Unite the cuts of a document that overlap or touch, and list each one's ``sources``."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = cuts.withColumn("opens", F.col("start") > reached)
     stretches = marked.withColumn("stretch", F.count_if("opens").over(in_order)).groupBy("doc_id", "stretch")
-    sources = F.array_distinct(F.flatten(F.collect_set("sources")))
-    united = stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"), sources.alias("sources"))
-    return united.drop("stretch")
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    return stretches.agg(*extent, F.collect_set("source").alias("sources"), *more).drop("stretch")
+
+
+def _margins(stretches: DataFrame, reach: int) -> DataFrame:
+    """For both ends of each stretch: the span beyond it, and the one beyond the same words in their first occurrence."""
+
+    def before(of: str) -> str:
+        return f"struct({of}doc_id, greatest({of}start - {reach}, 0) AS start, {of}start AS end)"
+
+    def after(of: str) -> str:
+        return f"struct({of}doc_id, {of}end AS start, {of}end + {reach} AS end)"
+
+    left = f"struct(true AS leftward, {before('')} AS own, {before('head.')} AS source)"
+    right = f"struct(false AS leftward, {after('')} AS own, {after('tail.')} AS source)"
+    return stretches.selectExpr(f"inline(array({left}, {right}))").where("own.start < own.end")
+
+
+def _widenings(margins: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """The parts of the margins that belong to their repeats, as further cuts."""
+
+    def measure(own: pa.Array, source: pa.Array, leftward: pa.Array) -> pa.Array:
+        steps = (-1 if left else 1 for left in leftward.to_pylist())
+        sides = zip(own.to_pylist(), source.to_pylist(), steps)
+        return pa.array([_common_start(one[::step], other[::step], reach) for one, other, step in sides], pa.int32())
+
+    for side in ("own", "source"):
+        margins = margins.join(texts.selectExpr(f"id AS {side}", f"text AS {side}_text"), side)
+    return margins.withColumn("n", F.arrow_udf(measure, "int")("own_text", "source_text", "leftward")).selectExpr(
+        "own.doc_id",
+        "if(leftward, own.end - n, own.start) AS start",
+        "if(leftward, own.end, own.start + n) AS end",
+        "source.doc_id AS source",
+    )
+
+
+def _common_start(own: str, source: str, reach: int) -> int:
+    """How far ``own`` has the words that ``source`` starts with. A margin of full length may end inside a word."""
+    agreed = 0
+    for one, other in zip(_WORD.finditer(own), _WORD.finditer(source)):
+        if reach in (one.end(), other.end()) or one[0].encode().lower() != other[0].encode().lower():
+            break
+        agreed = one.end()
+    return agreed
 
 
-def _paragraph_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    wanted = ids.select("id.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    found = docs.join(Lookup(wanted).side, "doc_id").withColumn("text", span_texts("text", "spans"))
-    paragraphs = found.select("doc_id", F.inline(F.arrays_zip("spans", "text")))
-    return paragraphs.select(F.struct("doc_id", "spans.start", "spans.end").alias("id"), "text")
+def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the ``text`` to each distinct span ``(id, whole)``, in one join with the documents."""
+    spans = wanted.groupBy("id.doc_id").agg(F.collect_set(F.struct("id.start", "id.end", "whole")).alias("span"))
+    found = docs.join(Lookup(spans).side, "doc_id").withColumn("text", span_texts("text", "span"))
+    pieces = found.select("doc_id", F.inline(F.arrays_zip("span", "text")))
+    return pieces.select(F.struct("doc_id", "span.start", "span.end").alias("id"), "span.whole", "text")
 
 
 class _Layout:

@@ -2,21 +2,24 @@
 
 1. The buckets that have the same smallest member form one *group*, so texts that collide in many bands meet once.
 2. Byte-for-byte copies are linked by digest, and only the first of them goes on.
-3. Groups are cut into *blocks* of bounded size. A task compares the signatures in a block, confirms on the full
-   shingle sets, and skips pairs that it has already connected. That settles every group of one block, and it
-   merges a huge family of near copies at linear cost.
-4. In larger groups, the members that are still outside the group's largest class meet all others, one *tile* of
-   two blocks at a time. So every colliding pair is either compared or known to be connected.
+3. Each text first joins only two of its groups. These are cut into *blocks* of bounded size. A task compares the
+   signatures in a block, confirms on the full shingle sets, and skips pairs that it has already connected. That
+   merges even a huge family of near copies at linear cost.
+4. Groups that now lie within one class are settled. From the large ones among the rest, members leave that have too
+   many private shingles to be similar to another class. That empties a huge bucket that a mere template has filled.
+5. Whoever might still link two classes meets the others one *tile* of two blocks at a time. So every colliding
+   pair is compared, known to be connected, or proven not to be similar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +30,19 @@ from marketlake.llm.collisions import later_holders
 from marketlake.llm.components import star_components
 from marketlake.llm.corpus import save_step
 from marketlake.llm.minhash import MinHash
+from marketlake.llm.private_shingles import private_shares
+from marketlake.llm.words import Keys
 from marketlake.operators.lookup import Lookup
 from marketlake.session import stage, staged
 
 # A block holds about this many texts, or this many bytes of text if that is less.
 BLOCK_TEXTS, BLOCK_BYTES = 512, 2**21
-# One in so many members of a large group also visits a second block, which ties the blocks of a family together.
-_VISITOR_RATE = 16
+# The first pass only has to connect, not to be complete, so it fills its blocks just this far.
+_FIRST_FILL = 1 / 8
+# In that pass one in so many members also visits a second block, which ties the blocks of a family together.
+_VISITOR_RATE = 8
+# Rounding must never rule out a pair that lies right at the threshold.
+_SLACK = 1e-9
 
 
 def colliding_groups(sketches: DataFrame) -> DataFrame:
@@ -41,56 +50,87 @@ def colliding_groups(sketches: DataFrame) -> DataFrame:
     return stage(later_holders(sketches).selectExpr("first", "explode(array(id, first)) AS id").distinct())
 
 
-def similarity_classes(groups: DataFrame, texts_of: Callable[[DataFrame], DataFrame], scheme: MinHash) -> DataFrame:
+def similarity_classes(groups: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     """``(id, root)`` for every text that is linked to a smaller id, of which ``root`` is the smallest.
 
-    ``texts_of`` adds the column ``text`` to a table of ids. It is only asked for members of ``groups``.
+    ``texts`` has the ``id`` and ``text`` of each member of ``groups``, once.
     """
-    fetched = texts_of(groups.select("id").distinct())
-    load = F.least(F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS)), F.lit(1.0))
-    with staged(fetched.withColumns({"digest": F.unhex(F.sha2("text", 256)), "load": load})) as texts:
+    measures = {"digest": F.unhex(F.sha2("text", 256)), "n_bytes": F.octet_length("text")}
+    with staged(texts.select("id", "text").withColumns(measures)) as texts:
         n_rows = groups.count()
-        originals = texts.groupBy("digest").agg(F.min("id").alias("root"), F.max("load").alias("load"))
+        originals = texts.groupBy("digest", "n_bytes").agg(F.min("id").alias("root"))
         originals, _ = save_step(originals, n_rows)
         copies = texts.select("digest", "id").join(originals, "digest").select("id", "root")
+        members, _ = save_step(groups.join(originals.selectExpr("root AS id", "n_bytes"), "id"), n_rows)
 
-        members = groups.join(originals.selectExpr("root AS id", "load"), "id")
-        sizes = members.groupBy("first").agg(F.count("*").alias("n"), F.ceil(F.sum("load")).alias("n_blocks"))
-        sizes, seen = save_step(sizes.where("n > 1"), n_rows, n_large=F.expr("count_if(n_blocks > 1)"))
-        members = members.join(sizes, "first")
-        classes = star_components(copies.unionByName(_link_tiles(_blocks(members), texts, scheme)))
-        if not seen["n_large"]:
-            return classes
-        tiles = _open_tiles(members.where("n_blocks > 1"), classes, n_rows)
-        return star_components(classes.unionByName(_link_tiles(tiles, texts, scheme)))
+        classes = star_components(copies.unionByName(_link_tiles(_first_blocks(members, n_rows), texts, scheme)))
+        contenders = _contenders(members, classes, texts, scheme, n_rows)
+        more = _link_tiles(_open_tiles(contenders, n_rows), texts, scheme)
+        return classes if more.isEmpty() else star_components(classes.unionByName(more))
+
+
+def _load() -> Column:
+    """The share of a block that a member fills."""
+    return F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS)), F.lit(1.0))
 
 
 def _deal(purpose: str, n_blocks: Column | int) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "first", "id"), n_blocks)
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _first_blocks(members: DataFrame, n_rows: int) -> DataFrame:
+    """Each member in two groups, and the first member of each such group in there too.
+
+    The group with the smallest first id tends to be the widest, which holds a whole family together. That with the
+    largest tends to be the narrowest, where a text meets its closest relatives even if a template fills the other.
+    """
+    both = F.explode(F.array_distinct(F.array(F.min("first"), F.max("first")))).alias("first")
+    chosen, _ = save_step(members.where("id <> first").groupBy("id", "n_bytes").agg(both), n_rows)
+    n_blocks = F.least(F.ceil(F.sum(_load()) / _FIRST_FILL), F.ceil(F.count("*") / 4)).alias("n_blocks")
+    sizes, _ = save_step(chosen.groupBy("first").agg(n_blocks), n_rows)
+    joined = chosen.unionByName(members.where("id = first")).join(sizes, "first")
     home = _deal("home", F.col("n_blocks"))
     away = F.when(_deal("visitor", _VISITOR_RATE) == 0, _deal("away", F.col("n_blocks"))).otherwise(home)
-    return members.select("first", "id", F.col("id").alias("root"), _tiles(F.array_distinct(F.array(home, away))))
+    return joined.select("first", "id", F.col("id").alias("root"), _tiles(F.array_distinct(F.array(home, away))))
 
 
-def _open_tiles(members: DataFrame, classes: DataFrame, n_rows: int) -> DataFrame:
-    """Deal a group's strays into its first blocks and its largest class into the rest; pair strays with all."""
-    members = members.join(classes, "id", "left").select("first", "id", "load", F.coalesce("root", "id").alias("root"))
-    members, _ = save_step(members, n_rows)
-    loads = members.groupBy("first", "root").agg(F.sum("load").alias("load"))
+def _contenders(members: DataFrame, classes: DataFrame, texts: DataFrame, scheme: MinHash, n_rows: int) -> DataFrame:
+    """The members that may be similar to another class of their group, each with a ``camp`` that it need not meet.
+
+    That is its class, or null for all those that have too many private shingles to be similar to each other.
+    """
+    members, _ = save_step(members.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id")), n_rows)
+    mixed, large = F.min("root") != F.max("root"), F.sum(_load()) > _FIRST_FILL
+    unsettled = members.groupBy("first").agg(mixed.alias("mixed"), large.alias("large")).where("mixed")
+    unsettled, seen = save_step(unsettled, n_rows, any_large=F.bool_or("large"))
+    members = members.join(unsettled, "first").withColumn("camp", F.col("root"))
+    if not seen["any_large"]:
+        return members
+
+    crowd = members.where("large").select("id", "root", "n_bytes").distinct()
+    crowd, seen = save_step(crowd.withColumn("member", F.monotonically_increasing_id()), n_rows, n=F.sum("n_bytes"))
+    shares = stage(private_shares(texts.select("id", "text").join(Lookup(crowd).side, "id"), seen["n"], scheme))
+    private, threshold = F.coalesce("private_share", F.lit(0.0)) - _SLACK, float(scheme.threshold)
+    camp = F.when(private <= (1 - threshold) / (1 + threshold), F.col("root")).alias("camp")
+    hopeful = crowd.join(shares, "member", "left").where(private <= 1 - threshold).select("id", camp)
+    sifted = members.where("large").drop("camp").join(hopeful, "id")
+    return save_step(members.where("NOT large").unionByName(sifted), n_rows)[0]
+
+
+def _open_tiles(members: DataFrame, n_rows: int) -> DataFrame:
+    """Deal a group's strays into its first blocks and its largest camp into the rest; pair strays with all."""
+    loads = members.groupBy("first", "camp").agg(F.sum(_load()).alias("load"))
     shapes = loads.groupBy("first").agg(
-        F.expr("max_by(root, load) AS largest"),
+        F.expr("max_by(camp, load) AS largest"),
         F.expr("ceil(sum(load) - max(load)) AS n_stray_blocks"),
         F.expr("ceil(max(load)) AS n_settled_blocks"),
     )
     n_stray, n_settled = F.col("n_stray_blocks"), F.col("n_settled_blocks")
-    is_stray = F.col("root") != F.col("largest")
+    is_stray = ~F.col("camp").eqNullSafe(F.col("largest"))
     block = F.when(is_stray, _deal("home", n_stray)).otherwise(n_stray + _deal("home", n_settled))
     partners = F.sequence(F.lit(0), F.when(is_stray, n_stray + n_settled).otherwise(n_stray) - 1)
     numbers = F.transform(partners, lambda other: F.greatest(block, other) * n_stray + F.least(block, other))
-    unsettled = members.join(Lookup(shapes.where(n_stray > 0)).side, "first")
+    unsettled = members.join(save_step(shapes.where(n_stray > 0), n_rows)[0], "first")
     return unsettled.select("first", "id", "root", _tiles(numbers))
 
 
@@ -116,7 +156,17 @@ def _link_tiles(tiles: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFram
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
     filled = tiles.join(texts, "id").select("first", "tile", "root", F.col("text").cast("binary"))
-    return filled.repartition("first", "tile").sortWithinPartitions("first", "tile", "root").mapInArrow(run, schema)
+    in_order = filled.repartition("first", "tile").sortWithinPartitions("first", "tile", "root")
+    return stage(in_order.mapInArrow(run, schema))
+
+
+def _private_odds(shingles: Keys) -> np.ndarray:
+    """Per text, its shingles that no other of the tile has, over the rest. In a small tile 0 is bound enough."""
+    if len(shingles.sizes) < 32:
+        return np.zeros(len(shingles.sizes))
+    distinct = shingles.distinct()
+    n_shared = distinct.sums(pd.Series(distinct.values).duplicated(keep=False).to_numpy())
+    return (distinct.sizes - n_shared) / np.maximum(n_shared, 1)
 
 
 def merge_similar(roots: Sequence, texts: Sequence[bytes], scheme: MinHash) -> set[tuple[int, int]]:
@@ -127,10 +177,12 @@ def merge_similar(roots: Sequence, texts: Sequence[bytes], scheme: MinHash) -> s
     starts = [at if at and roots[at] != roots[at - 1] else 0 for at in range(len(roots))]
     before = np.maximum.accumulate(starts)
     classes = before.copy()
-    signatures = scheme.signatures(scheme.shingles(texts))
+    shingles = scheme.shingles(texts)
+    signatures = scheme.signatures(shingles)
+    odds, allowed = _private_odds(shingles), float(1 / scheme.threshold - 1) + _SLACK
     full_set = cache(lambda at: scheme.shingle_set(texts[at]))
     for at in range(1, len(texts)):
-        others = np.flatnonzero(classes[:at] != classes[at])
+        others = np.flatnonzero((classes[:at] != classes[at]) & (odds[:at] <= allowed - odds[at]))
         agreement = np.count_nonzero(signatures[others] == signatures[at], axis=1)
         likely = agreement >= scheme.least_agreement
         for other in others[likely][np.argsort(-agreement[likely])].tolist():

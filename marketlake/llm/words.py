@@ -65,6 +65,10 @@ class Keys:
         within_text = pd.Series(fold(self.values, self.owners().astype(np.uint64)))
         return within_text.duplicated(keep=False if first_too else "first").to_numpy()
 
+    def distinct(self) -> Keys:
+        """Each text's keys without their repeats."""
+        return self.where(~self.repeated(first_too=False))
+
     def to_arrow(self) -> pa.ListArray:
         """The lists as Spark's ``array<bigint>``."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))

@@ -47,10 +47,35 @@ def test_pairs_in_different_blocks_of_their_only_group_meet(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_TEXTS", 4)
     docs = documents(spark, (edited(prose(at % 20, 200), at, 1) for at in range(40))).withColumnRenamed("doc_id", "id")
     groups = docs.selectExpr("0L AS first", "id")
-    classes = similarity.similarity_classes(groups, lambda ids: docs.join(ids, "id"), MinHash())
+    classes = similarity.similarity_classes(groups, docs, MinHash())
     assert rows_of(classes) == [(at, at - 20) for at in range(20, 40)]
 
 
+def test_texts_that_only_share_a_template_cost_linear_work(spark, monkeypatch):
+    n_tile_rows, link_tiles = [], similarity._link_tiles
+
+    def counting(tiles, *rest):
+        n_tile_rows.append(tiles.count())
+        return link_tiles(tiles, *rest)
+
+    monkeypatch.setattr(similarity, "_link_tiles", counting)
+    template = prose("template", 104)
+    texts = [f"{template} {' '.join(f'own{at}x{word}' for word in range(14))}" for at in range(3000)]
+    classes = near_duplicate_classes(documents(spark, texts + [f"{text} more" for text in texts[:300]]))
+    assert rows_of(classes.where("NOT kept"), "doc_id", "component_id") == [(3000 + at, at) for at in range(300)]
+    assert n_tile_rows[0] < 2.5 * 3300 and n_tile_rows[1] < 6 * 3300
+
+
+def test_private_shingles_right_at_their_limit_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_TEXTS", 40)
+    # Pairs that share 80 shingles and have 20 more between them, and as many that have 21 more.
+    own = [(n, total - n) for total in (20, 21) for n in range(21)] * 2
+    texts = [" ".join([prose(at, 84), *(f"{side}{at}x{word}" for word in range(n))]) for at, pair in enumerate(own) for side, n in zip("ab", pair)]
+    docs = documents(spark, texts).withColumnRenamed("doc_id", "id")
+    classes = similarity.similarity_classes(docs.selectExpr("0L AS first", "id"), docs, MinHash())
+    assert rows_of(classes) == [(2 * at + 1, 2 * at) for at, pair in enumerate(own) if sum(pair) == 20]
+
+
 def test_a_tile_of_near_copies_gives_fewer_links_than_members():
     texts = [edited(prose("family", 300), seed, 1).encode() for seed in range(200)]
     assert similarity.merge_similar(range(200), texts, MinHash()) == {(at, 0) for at in range(1, 200)}

@@ -24,14 +24,14 @@ def test_similar_paragraphs_go_and_the_first_stays(spark):
     assert second.first_seen_in == [0]
 
 
-def test_passages_pasted_into_lines_are_cut_and_short_ones_are_not(spark):
+def test_passages_pasted_into_lines_are_cut_exactly_and_short_ones_are_not(spark):
     def pasted(kind: str, n_words: int) -> list[str]:
         around = ((prose(f"{kind}{at}", 30 + at), prose(f"{at}{kind}", 40)) for at in range(60))
         return [f"{left} l{at} {prose(kind * (at % 30 + 1), n_words)} r{at} {right}" for at, (left, right) in enumerate(around)]
 
     results = by_id(remove_repeated_passages(documents(spark, pasted("long", 50) + pasted("short", 35))))
     assert [row.first_seen_in for row in results] == [[]] * 30 + [[at] for at in range(30)] + [[]] * 60
-    assert all(f"l{row.doc_id} " in row.text and f" r{row.doc_id}" in row.text for row in results[30:60])
+    assert all(f" l{row.doc_id}  r{row.doc_id} " in row.text for row in results[30:60])
 
 
 def test_copies_go_whole_and_odd_ids_are_defined(spark):
