@@ -31,8 +31,8 @@ def archive_pages(pages: DataFrame, folder: str, fetched_at: datetime | str, min
     rank = F.struct(F.isnull("page_id"), "page_id", "uri", _record_id("capture").alias("record_id"))
     holders = pages.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
     originals = Lookup(holders.agg(F.min(rank).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    marked = pages.join(originals.side, "digest", "left")
-    marked = marked.withColumn("original", F.when(F.col("original.record_id") != _record_id("capture"), F.col("original")))
+    another = F.when(F.col("original.record_id") != _record_id("capture"), F.col("original"))
+    marked = pages.join(originals.side, "digest", "left").withColumn("original", another)
     write_records(marked.select(_transaction(to_utc(fetched_at)).alias("records")), folder)
 
 
@@ -95,16 +95,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     no capture and other kinds of records give no row.
     """
     records = stage(records)
-    nested = Lookup(_companions(records))
-    captures = records.where(_IS_CAPTURE).join(nested.side, "record_id", "left")
+    captures = records.where(_IS_CAPTURE).join(stage(_companions(records)), "record_id", "left")
     captures = captures.withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
 
     content = ("payload", "payload_bytes", "payload_digest")
     revisits, stored = captures.where("record_type = 'revisit'"), captures.where("record_type <> 'revisit'")
     referred = records.where("record_type = 'revisit'").selectExpr("refers_to AS record_id").distinct()
     described = F.struct(F.struct("record_id", "target_uri", "metadata").alias("original"), *content)
-    originals = stored.join(Lookup(referred).side, "record_id", "left_semi").groupBy(F.col("record_id").alias("refers_to"))
-    originals = Lookup(originals.agg(F.min(described).alias("found")).select("refers_to", "found.*"))
+    needed = stored.join(Lookup(referred).side, "record_id", "left_semi").withColumn("refers_to", F.col("record_id"))
+    originals = Lookup(needed.groupBy("refers_to").agg(F.min(described).alias("found")).select("refers_to", "found.*"))
     resolved = revisits.drop(*content).join(originals.side, "refers_to", "left")
     return stored.unionByName(resolved, allowMissingColumns=True).select(
         "record_id",
@@ -128,13 +127,14 @@ def metadata_value(metadata: str, name: str) -> Column:
 
 def _companions(records: DataFrame) -> DataFrame:
     """Per capture's ``record_id``, its requests and metadata. Captures take part by their ids only."""
-    named = records.select("record_id", "record_type", F.explode("concurrent_to").alias("other"))
+    named = records.select("record_id", "record_type", F.explode("concurrent_to").alias("other")).distinct()
     links = named.where(_IS_CAPTURE).selectExpr("record_id AS capture", "other AS companion")
     links = links.union(named.where(_IS_COMPANION).select("other", "record_id"))
     about_requests = named.where("record_type = 'metadata'").selectExpr("other AS companion", "record_id")
     links = links.union(links.join(about_requests, "companion").select("capture", "record_id"))
 
-    lines = F.regexp_extract_all(F.make_valid_utf8(F.col("payload").cast("string")), F.lit(r"(?md)^[^\s:]+:[^\r\n]*"), 0)
+    block = F.make_valid_utf8(F.col("payload").cast("string"))
+    lines = F.regexp_extract_all(block, F.lit(r"(?md)^[^\s:]+:[^\r\n]*"), 0)
     fields = F.transform(lines, lambda line: F.struct(_part(line, 1).alias("name"), _part(line, 2).alias("value")))
     companions = records.where(_IS_COMPANION).select(
         F.col("record_id").alias("companion"),
