@@ -1,40 +1,108 @@
-"""Finding the items that share a key, when nearly all keys are unique and a few are everywhere."""
+"""Finding the items that share a key, when nearly all keys are unique and a few are everywhere.
+
+There are dozens of keys per text, and a row for each costs more than all the hashing. So keys travel packed: they are
+dealt into *slots* of bounded size, and a task sends one binary value per slot.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from marketlake.session import stage, task_slots
+
+PACKED = "slot bigint, entries binary"
+
+_KEYS_PER_SLOT = 2**17
+# A task looks at this many keys at a time, and sends at most a few holders of each to the key's slot.
+_KEYS_PER_PACK, _MOST_HOLDERS = 2**20, 4
+
 
-from marketlake.session import stage
+def pack(entries: np.ndarray, slots: np.ndarray) -> pa.RecordBatch:
+    """One row of ``PACKED`` for each slot that some of the records go to."""
+    order = np.argsort(slots)
+    numbers, starts = np.unique(slots[order], return_index=True)
+    parts = [part.tobytes() for part in np.split(entries.take(order), starts)[1:]]
+    return pa.record_batch({"slot": numbers.astype(np.int64), "entries": pa.array(parts, pa.binary())})
+
+
+def unpack(slot: pa.Table, layout: np.dtype) -> np.ndarray:
+    """All the records that were sent to a slot."""
+    return np.frombuffer(b"".join(slot["entries"].to_pylist()), layout)
 
 
 def later_holders(sketches: DataFrame) -> DataFrame:
     """For items ``(id, keys)``, a row ``(id, first)`` per key that a smaller id holds too; ``first`` is the smallest.
 
-    Keys are combined within each Arrow batch before the one full shuffle, so even a key that every item holds
-    sends one row per batch to its task. The other holders learn the answer from their batch's first one.
-    ``sketches`` must be read straight from files, so that a retried task sees the same batches.
+    An id is an integer or a struct of them. Where a key is frequent, only its smallest holder there goes to the key's
+    slot, as a delegate. The others are scattered over side slots, and learn the answer from their delegate by a join.
+    ``sketches`` must be read straight from files, so that a retried task packs the same keys together.
     """
-    id_type = sketches.schema["id"].dataType.simpleString()
-    schema = f"slot bigint, id {id_type}, follows struct<slot bigint, delegate {id_type}>"
-    first = F.min(F.when(F.isnull("follows"), F.col("id"))).over(Window.partitionBy("slot"))
-    met = sketches.select("id", "keys").mapInArrow(_holders, schema).withColumn("first", first)
-    later = stage(met.where("follows IS NOT NULL OR id <> first"))
-    beaten = later.where("follows IS NULL").selectExpr("slot", "id AS delegate", "first")
-    told = later.where("follows IS NOT NULL").select("id", "follows.*").join(beaten, ["slot", "delegate"], "left")
-    return beaten.selectExpr("delegate AS id", "first").union(told.selectExpr("id", "coalesce(first, delegate)"))
-
-
-def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A key's smallest holder in the batch is its delegate, with the key as ``slot``. Its followers are scattered."""
+    id_type = sketches.schema["id"].dataType
+    n_keys = sketches.agg(F.sum(F.size("keys"))).first()[0] or 0
+    n_slots = max(task_slots(sketches.sparkSession), n_keys // _KEYS_PER_SLOT)
+    packed = sketches.select("id", "keys").mapInArrow(partial(_deal, n_slots=n_slots), PACKED)
+    schema = "aside boolean, key bigint, id {0}, first {0}".format(id_type.simpleString())
+    arrow_type = to_arrow_type(id_type)
+    later = stage(packed.groupBy("slot").applyInArrow(lambda slot: _settle(slot, arrow_type), schema))
+    direct = later.where("NOT aside")
+    followers = later.where("aside").selectExpr("key", "id AS follower", "first AS id")
+    told = followers.join(direct, ["key", "id"], "left").selectExpr("follower", "coalesce(first, id)")
+    return direct.select("id", "first").union(told)
+
+
+def _layout(id_type: pa.DataType) -> np.dtype:
+    fields = id_type if pa.types.is_struct(id_type) else [pa.field("id", id_type)]
+    return np.dtype([("key", np.int64), *((field.name, field.type.to_pandas_dtype()) for field in fields)])
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A record for every key with its holder's id, ``_KEYS_PER_PACK`` or so at a time."""
+    parts: list[np.ndarray] = []
     for batch in batches:
-        batch = batch.sort_by("id")
-        keys, ids = batch["keys"].flatten().to_numpy(), batch["id"].take(batch["keys"].value_parent_indices())
-        _, firsts, which = np.unique(keys, return_index=True, return_inverse=True)
-        behind = np.arange(len(keys)) - firsts[which]
-        follows = pa.StructArray.from_arrays([keys, ids.take(firsts[which])], ["slot", "delegate"], mask=pa.array(behind == 0))
-        yield pa.record_batch({"slot": keys + behind, "id": ids, "follows": follows})
+        ids = batch["id"].take(batch["keys"].value_parent_indices())
+        columns = [batch["keys"].flatten(), *(ids.flatten() if pa.types.is_struct(ids.type) else [ids])]
+        parts.append(np.rec.fromarrays([column.to_numpy() for column in columns], _layout(ids.type)))
+        if sum(map(len, parts)) >= _KEYS_PER_PACK:
+            yield np.concatenate(parts)
+            parts = []
+    if sum(map(len, parts)):
+        yield np.concatenate(parts)
+
+
+def _with_firsts(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records ordered by key and id, and whether each is the first of its key."""
+    ordered = entries.take(np.lexsort([entries[name] for name in reversed(entries.dtype.names)]))
+    is_first = np.ones(len(ordered), bool)
+    is_first[1:] = ordered["key"][1:] != ordered["key"][:-1]
+    return ordered, is_first
+
+
+def _deal(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
+    for entries in _entries(batches):
+        numbers, _ = pd.factorize(entries["key"])
+        frequent = (np.bincount(numbers) > _MOST_HOLDERS)[numbers]
+        crowd, is_delegate = _with_firsts(entries.compress(frequent))
+        sent = np.concatenate([entries.compress(~frequent), crowd[is_delegate]])
+        yield pack(sent, sent["key"] % n_slots)
+        delegates = pd.util.hash_pandas_object(pd.DataFrame(crowd[is_delegate]), index=False).to_numpy()
+        yield pack(crowd, -1 - (delegates % n_slots).astype(np.int64)[is_delegate.cumsum() - 1])
+
+
+def _settle(slot: pa.Table, id_type: pa.DataType) -> pa.Table:
+    def ids(records: np.ndarray) -> pa.Array:
+        fields = [pa.array(np.ascontiguousarray(records[name])) for name in records.dtype.names[1:]]
+        return pa.StructArray.from_arrays(fields, fields=list(id_type)) if pa.types.is_struct(id_type) else fields[0]
+
+    entries = unpack(slot, _layout(id_type))
+    shared, is_first = _with_firsts(entries.compress(pd.Series(entries["key"]).duplicated(keep=False)))
+    later, firsts = shared[~is_first], shared[is_first].take(is_first.cumsum()[~is_first] - 1)
+    aside = np.full(len(later), slot["slot"][0].as_py() < 0)
+    return pa.table({"aside": aside, "key": later["key"].copy(), "id": ids(later), "first": ids(firsts)})

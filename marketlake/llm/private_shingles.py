@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import sliced_rows
+from marketlake.llm.collisions import PACKED, pack, unpack
 from marketlake.llm.minhash import MinHash
 from marketlake.session import task_slots
 
@@ -34,7 +35,7 @@ def private_shares(texts: DataFrame, n_bytes: float, scheme: MinHash) -> DataFra
     """
     n_slots = max(task_slots(texts.sparkSession), int(n_bytes // _TEXT_BYTES_PER_SLOT))
     numbered = texts.select("member", F.xxhash64("root").bitwiseOR(1).alias("class"), "text")
-    packed = numbered.mapInArrow(partial(_pack, scheme=scheme, n_slots=n_slots), "slot bigint, entries binary")
+    packed = numbered.mapInArrow(partial(_pack, scheme=scheme, n_slots=n_slots), PACKED)
     shares = packed.groupBy("slot").applyInArrow(_count_private, "member bigint, share double")
     return shares.groupBy("member").agg(F.sum("share").alias("private_share"))
 
@@ -57,14 +58,11 @@ def _pack(batches: Iterator[pa.RecordBatch], scheme: MinHash, n_slots: int) -> I
         common = (~undisputed | (np.bincount(numbers) > _MOST_HOLDERS))[numbers]
         entries["class"][common] = 0
         entries = entries[~(common & pd.Series(numbers).duplicated().to_numpy())]
-        entries = entries[np.argsort(entries["shingle"] % n_slots)]
-        slots, starts = np.unique(entries["shingle"] % n_slots, return_index=True)
-        parts = [part.tobytes() for part in np.split(entries, starts)[1:]]
-        yield pa.record_batch({"slot": slots.astype(np.int64), "entries": pa.array(parts, pa.binary())})
+        yield pack(entries, entries["shingle"] % n_slots)
 
 
 def _count_private(slot: pa.Table) -> pa.Table:
-    entries = np.frombuffer(b"".join(slot["entries"].to_pylist()), _ENTRY)
+    entries = unpack(slot, _ENTRY)
     numbers, undisputed = _of_one_class(entries)
     private = entries[undisputed[numbers] & (entries["class"] != 0)]
     places, members = pd.factorize(private["member"])
