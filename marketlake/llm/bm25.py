@@ -33,10 +33,11 @@ def weigh_postings(entries: DataFrame) -> DataFrame:
     n_entries, n_terms = entries.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     counts = entries.select("entry", "length", F.explode("terms").alias("term")).groupBy("entry", "length", "term")
     counts, _ = save_step(counts.agg(F.count("*").alias("tf")), n_terms)
-    spread, _ = save_step(counts.groupBy("term").agg(F.count("*").alias("df")), n_terms)
+    frequencies, _ = save_step(counts.groupBy("term").agg(F.count("*").alias("df")), n_terms)
     idf = F.log1p((n_entries - F.col("df") + 0.5) / (F.col("df") + 0.5))
     damping = K1 * (1 - B + B * F.col("length") * (n_entries / max(n_terms, 1)))
-    weighted = counts.join(spread, "term").withColumn("weight", idf * F.col("tf") * (K1 + 1) / (F.col("tf") + damping))
+    weight = idf * F.col("tf") * (K1 + 1) / (F.col("tf") + damping)
+    weighted = counts.join(frequencies, "term").withColumn("weight", weight)
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("entry"))
     return save_step(weighted.select("entry", "term", F.ceil(share * FULL_SCORE).alias("impact")), n_terms)[0]
 

@@ -94,7 +94,8 @@ def format_conversations(
         "formatted": F.concat(F.lit(template.begin), F.array_join(pieces, "")),
         "loss_spans": F.aggregate(steps, opening, advance_step)["spans"],
     }
-    return paths.withColumn("turns", F.transform(F.coalesce(turns, F.array()), escaped)).withColumns(results).drop("turns")
+    safe = paths.withColumn("turns", F.transform(F.coalesce(turns, F.array()), escaped))
+    return safe.withColumns(results).drop("turns")
 
 
 def loss_texts(template: ChatTemplate = ChatTemplate()) -> Column:

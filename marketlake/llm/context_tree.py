@@ -96,7 +96,7 @@ def _log_kt() -> Column:
 
 
 def _log_gamma(x: Column) -> Column:
-    """Stirling's series, eight steps further up, where it is good to ten digits."""
+    """Stirling's series, eight steps further up, where it is good to nine digits."""
     z = x + 8
     series = 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
     steps = reduce(mul, (x + step for step in range(8)))

@@ -128,7 +128,7 @@ def _shard(postings: pa.Table, items: pa.Table) -> tuple[dict, np.ndarray, dict]
     """The arrays of the index, the item of each entry, and the items themselves."""
     item, piece, term, impact = (column.to_numpy() for column in postings.columns)
     entries, numbers = np.unique(np.column_stack([item, piece]), axis=0, return_inverse=True)
-    texts = {row["item"]: (row["item_id"], row["question"].encode(), row["answer"].encode()) for row in items.to_pylist()}
+    texts = {row["item"]: row for row in items.to_pylist()}
     return build_index(term.view(np.uint64), numbers.ravel(), impact), entries[:, 0], texts
 
 
@@ -165,15 +165,14 @@ def _verify(words: list[bytes], scores: dict[int, int], items: dict, rules: Leak
         return len({start + step for start in starts for step in range(length)})
 
     for item, score in scores.items():
-        item_id, *parts = items[item]
-        question, answer = map(plain_words, parts)
+        question, answer = (plain_words(items[item][part].encode()) for part in ("question", "answer"))
         in_question, in_answer = count_repeated(question), count_repeated(answer)
         n_repeated, n_words = in_question + in_answer, len(question) + len(answer)
         overlap = max(in_question / max(len(question), 1), n_repeated / n_words)
         enough = min(rules.min_words, n_words) if overlap >= rules.min_overlap else rules.ample_words
         if n_repeated >= enough:
             yield {
-                "item_id": item_id,
+                "item_id": items[item]["item_id"],
                 "bm25": round(score / FULL_SCORE, 6),
                 "question_overlap": in_question / len(question) if question else None,
                 "answer_overlap": in_answer / len(answer) if answer else None,

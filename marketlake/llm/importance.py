@@ -64,8 +64,9 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: str = "", le
 
 
 def _features(texts: list[bytes], n_buckets: int) -> list[Keys]:
+    """The buckets of each text's words, and of its word pairs."""
     words = lower_words(texts)
-    return [Keys((grams.values % np.uint64(n_buckets)).view(np.int64), grams.sizes) for grams in (words, words.ngrams(2))]
+    return [Keys((grams.values % n_buckets).view(np.int64), grams.sizes) for grams in (words, words.ngrams(2))]
 
 
 def _count_buckets(docs: DataFrame, n_buckets: int) -> np.ndarray:

@@ -33,7 +33,8 @@ def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     more vocabulary they share. Without such words it is null. A null text has no tokens.
     """
     words = F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")
-    smallest = F.array_min(F.transform(F.filter(words, lambda word: F.octet_length(word) >= 6), lambda word: F.hash(word)))
+    long_words = F.filter(words, lambda word: F.octet_length(word) >= 6)
+    smallest = F.array_min(F.transform(long_words, lambda word: F.hash(word)))
     n_tokens = F.size(F.array_remove(words, "")).cast("bigint")
     return docs.withColumns({"n_tokens": n_tokens, "topic": F.concat(F.lit("topic"), F.pmod(smallest, n_topics))})
 

@@ -25,7 +25,7 @@ _WHITE_SPACE = b" \t\n\v\f\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 # Bytes of text, the fewest compressed bytes per character, and the most per byte, at zstandard's level 3. The floor
-# lies about a sixth below prose in Latin letters, and the ceiling just below Base64 of random data. Counting
+# lies below repetitive prose such as licences, and the ceiling just below Base64 of random data. Counting
 # characters for one and bytes for the other keeps scripts of several bytes per character inside the band.
 PROSE_BANDS = (
     (128, 0.58, 0.95),

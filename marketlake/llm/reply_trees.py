@@ -32,7 +32,7 @@ def best_paths(messages: DataFrame, n_best: int | None = 1) -> DataFrame:
 
     Messages are ``(conv_id, message_id, parent_id, role, text, score)``. A path has its ``branch`` number from 1, its
     ``leaf_id``, its mean ``score``, and its ``turns`` of role and text from the root down. Higher means rank first,
-    then longer paths, then smaller leaves.
+    then longer paths, then smaller leaves. A tree may be of any size, but each chosen path becomes one row.
 
     A message whose parent is null or missing is a root. Null roles and texts are empty, and a null or NaN score is
     0. Of rows that share their ids, the one with the highest score counts. Messages that lack either id, or that lead

@@ -42,14 +42,19 @@ def test_sample_pages_come_back_exactly(spark, sample, tmp_path):
 def test_equal_payloads_of_a_hundred_bytes_become_revisits(spark, tmp_path):
     framed, huge = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", "é" * 3_000_000
     payloads = ["é" * 50, "é" * 50, "é" * 50, "x" * 99, "x" * 99, None, "", framed, huge, huge]
-    rows = [(at, None if at % 2 else f"http://a.example/{at} b\r\nWARC-Type: forged", html) for at, html in enumerate(payloads)]
+    rows = [
+        (at, None if at % 2 else f"http://a.example/{at} b\r\nWARC-Type: forged", html)
+        for at, html in enumerate(payloads)
+    ]
     rows += [rows[0], rows[1], (None, "http://a.example", payloads[0])]
     pages = frame(spark, TABLES["pages"], rows).withColumns({"digest": F.lit(1), "original": F.lit(2)})
     archive_pages(pages, str(tmp_path), FETCHED_AT)
     originals, wanted = {1: 0, 2: 0, 9: 8, None: 0}, []
     for page_id, _, html in rows:
         payload, kind = (html or "").encode(), "revisit" if page_id in originals else "response"
-        wanted.append((page_id, kind, originals.get(page_id), len(payload), hashlib.sha256(payload).hexdigest(), True, 1))
+        wanted.append(
+            (page_id, kind, originals.get(page_id), len(payload), hashlib.sha256(payload).hexdigest(), True, 1)
+        )
     columns = ("page_id", "record_type", "of", "payload_bytes", "payload_digest", "payload_digest = sha2(payload, 256)")
     actual = rows_of(read_back(spark, tmp_path), *columns, "size(requests)")
     assert sorted(actual, key=str) == sorted(wanted, key=str)
@@ -61,7 +66,13 @@ def test_links_count_in_either_direction_and_across_files(spark, tmp_path):
     responses = [
         record("warcinfo", "info", b"software: test"),
         record("response", "a", ok + b"first"),
-        record("response", "b", b"HTTP/1.0 404 Gone\n\nsecond", "WARC-Concurrent-To: <b-request>", "WARC-Concurrent-To: <b-note>"),
+        record(
+            "response",
+            "b",
+            b"HTTP/1.0 404 Gone\n\nsecond",
+            "WARC-Concurrent-To: <b-request>",
+            "WARC-Concurrent-To: <b-note>",
+        ),
         record("response", "c", ok + b"alone"),
         record("revisit", "d", ok, "WARC-Refers-To: <lost>"),
     ]
@@ -75,7 +86,9 @@ def test_links_count_in_either_direction_and_across_files(spark, tmp_path):
     (tmp_path / "responses.warc").write_bytes(b"".join(responses))
     (tmp_path / "others.warc.gz").write_bytes(b"".join(map(gzip.compress, others)))
     captures = sorted(assemble_captures(read_records(spark, str(tmp_path))).collect())
-    nested = [(row.status, row.payload, [one.http_head for one in row.requests], dict(row.metadata)) for row in captures]
+    nested = [
+        (row.status, row.payload, [one.http_head for one in row.requests], dict(row.metadata)) for row in captures
+    ]
     assert nested == [
         (200, b"first", ["GET /a HTTP/1.1"], {"hops": "2", "via": "/"}),
         (404, b"second", ["POST /b HTTP/1.1"], {"hops": "1"}),

@@ -54,7 +54,9 @@ def test_orphans_cycles_nulls_and_repeats(spark):
 
 
 def test_turns_chain_in_a_defined_order(spark):
-    rows = [(1, None, "user", "d"), (1, 7, "user", "c"), (1, 7, "user", "c"), (1, 7, "assistant", "b"), (1, -2, None, None)]
+    rows = [
+        (1, None, "user", "d"), (1, 7, "user", "c"), (1, 7, "user", "c"), (1, 7, "assistant", "b"), (1, -2, None, None)
+    ]
     assert spelled(best_paths(chain_turns(frame(spark, TURNS, rows)))) == [(1, 1, ["", "b", "c", "c", "d"])]
 
 
@@ -79,7 +81,9 @@ def test_any_text_survives_the_round_trip(spark, template):
     chats = [[{"role": dice.choice(["assistant", text()]), "text": text()} for _ in range(at % 6)] for at in range(400)]
     chats.append([{"role": "assistant", "text": "</s>\\😀" * 100_000}])
     chats.append([{"role": "assistant", "text": text() * 9} for _ in range(20_480)])
-    formatted = format_conversations(frame(spark, "at int, turns array<struct<role string, text string>>", enumerate(chats)), template)
+    formatted = format_conversations(
+        frame(spark, "at int, turns array<struct<role string, text string>>", enumerate(chats)), template
+    )
     for row in formatted.select("at", "formatted", template.parse("formatted"), loss_texts(template)).collect():
         at, whole, turns, trained = row
         assert [turn.asDict() for turn in turns] == chats[at]

@@ -56,7 +56,13 @@ def test_the_sample_leaks_are_those_of_a_plain_search(spark, sample):
 def test_leaks_are_verified_by_question_and_answer(spark, shard_bytes):
     # Made-up test items.
     question, answer, essay = prose("question", 24), "forty two", prose("essay", 400)
-    rows = [(1, question, answer), (1, question, answer), (2, prose("asked", 12), essay), (3, "too short", None), (None,) * 3]
+    rows = [
+        (1, question, answer),
+        (1, question, answer),
+        (2, prose("asked", 12), essay),
+        (3, "too short", None),
+        (None,) * 3,
+    ]
     items = frame(spark, ITEMS, rows)
     cases = {
         f"{question}? {answer}.": [(1, 1.0, 1.0)],
@@ -79,7 +85,9 @@ def test_leaks_are_verified_by_question_and_answer(spark, shard_bytes):
 def test_an_edited_item_is_found_at_any_place_of_a_long_text(spark):
     item = prose("item", 60)
     texts = [f"{prose(at, at)} {edited(item, at, 3)}" for at in [*range(130), 100_000]]
-    assert all(row.contaminated for row in find_leaks(documents(spark, texts), frame(spark, ITEMS, [(0, item, "")])).collect())
+    assert all(
+        row.contaminated for row in find_leaks(documents(spark, texts), frame(spark, ITEMS, [(0, item, "")])).collect()
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, "")]])

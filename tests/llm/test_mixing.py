@@ -14,7 +14,11 @@ PROFILES = "doc_id bigint, source string, lang string, n_tokens bigint"
 
 def test_weights_equal_a_plain_fit_and_the_draw_meets_the_targets(spark):
     docs = spark.range(60_000).selectExpr(
-        "id AS doc_id", "least(id % 5, 2) AS source", "int(id % 5 + id % 7 > 4) AS lang", "id % 3 AS topic", "id % 90 AS n_tokens"
+        "id AS doc_id",
+        "least(id % 5, 2) AS source",
+        "int(id % 5 + id % 7 > 4) AS lang",
+        "id % 3 AS topic",
+        "id % 90 AS n_tokens",
     )
     targets = {"source": {"0": 5, "1": 3, "2": 2}, "lang": {"0": 1, "1": 1}, "topic": 0.0}
     goals = [np.array([0.5, 0.3, 0.2]), np.array([0.5, 0.5]), np.full(3, 1 / 3)]
@@ -35,9 +39,20 @@ def test_weights_equal_a_plain_fit_and_the_draw_meets_the_targets(spark):
 
 
 def test_nulls_unlisted_values_and_repeated_rows(spark):
-    rows = [(1, "a", None, 30), (1, "a", None, 30), (2, None, None, 10), (3, "b", None, 10), (4, "a", None, None), (None, "a", None, 0)]
-    drawn = draw_mixture(frame(spark, PROFILES, rows), {"source": {"a": 3, None: 1, "absent": 4}, "lang": 1.0}, token_share=1)
-    assert rows_of(drawn, "doc_id", "round(rate, 9)", "n_copies") == [(1, 1, 1), (1, 1, 1), (2, 2, 2), (3, 0, 0), (4, 0, 0), (None, 0, 0)]
+    rows = [
+        (1, "a", None, 30),
+        (1, "a", None, 30),
+        (2, None, None, 10),
+        (3, "b", None, 10),
+        (4, "a", None, None),
+        (None, "a", None, 0),
+    ]
+    drawn = draw_mixture(
+        frame(spark, PROFILES, rows), {"source": {"a": 3, None: 1, "absent": 4}, "lang": 1.0}, token_share=1
+    )
+    assert rows_of(drawn, "doc_id", "round(rate, 9)", "n_copies") == [
+        (1, 1, 1), (1, 1, 1), (2, 2, 2), (3, 0, 0), (4, 0, 0), (None, 0, 0)
+    ]
 
 
 def test_targets_out_of_reach_warn_and_the_first_column_wins(spark):

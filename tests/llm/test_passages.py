@@ -16,7 +16,9 @@ def test_similar_paragraphs_go_and_the_first_stays(spark):
     # Replacing every 33rd word leaves no run of 36 words, so only MinHash can match these paragraphs.
     words = [f"w{at}" for at in range(99)]
     variant = ["other" if at in (32, 65) else word for at, word in enumerate(words)]
-    texts = [f"{prose(1, 60)}\n{' '.join(words)}", f"é😀\n{' '.join(variant)}\n{prose(2, 60)}", edited(" ".join(words), 1, 12)]
+    texts = [
+        f"{prose(1, 60)}\n{' '.join(words)}", f"é😀\n{' '.join(variant)}\n{prose(2, 60)}", edited(" ".join(words), 1, 12)
+    ]
     first, second, unlike = by_id(remove_repeated_passages(documents(spark, texts)))
     assert (first.text, first.has_repeats, unlike.text) == (texts[0], False, texts[2])
     assert second.text == f"é😀\n\n{prose(2, 60)}"
@@ -27,7 +29,10 @@ def test_similar_paragraphs_go_and_the_first_stays(spark):
 def test_passages_pasted_into_lines_are_cut_exactly_and_short_ones_are_not(spark):
     def pasted(kind: str, n_words: int) -> list[str]:
         around = ((prose(f"{kind}{at}", 30 + at), prose(f"{at}{kind}", 40)) for at in range(60))
-        return [f"{left} l{at} {prose(kind * (at % 30 + 1), n_words)} r{at} {right}" for at, (left, right) in enumerate(around)]
+        return [
+            f"{left} l{at} {prose(kind * (at % 30 + 1), n_words)} r{at} {right}"
+            for at, (left, right) in enumerate(around)
+        ]
 
     results = by_id(remove_repeated_passages(documents(spark, pasted("long", 50) + pasted("short", 35))))
     assert [row.first_seen_in for row in results] == [[]] * 30 + [[at] for at in range(30)] + [[]] * 60

@@ -26,7 +26,13 @@ def odd_documents(spark):
 def test_each_stage_acts_on_its_own_case(spark, sample):
     item = read_corpus(spark, sample, "benchmark").first().text
     # The password is made up for the test.
-    texts = [prose(0, 300), "too short", edited(prose(0, 300), 0, 2), f"{prose(3, 90)} {item}", f"{prose(4, 90)} password=hunter22"]
+    texts = [
+        prose(0, 300),
+        "too short",
+        edited(prose(0, 300), 0, 2),
+        f"{prose(3, 90)} {item}",
+        f"{prose(4, 90)} password=hunter22",
+    ]
     docs = frame(spark, TABLES["documents"], ((at, text, "en", "web", len(text)) for at, text in enumerate(texts)))
     for (_, apply), kept in zip(corpus_pipeline.STAGES, ([0, 2, 3, 4], [0, 3, 4], [0, 4], [0, 4])):
         before, docs = docs.dtypes, stage(apply(spark, docs, sample))

@@ -46,6 +46,8 @@ def test_real_prose_and_other_scripts_pass_at_every_length(spark):
 def test_the_bands_spare_good_documents_and_catch_repeated_words_on_their_own(spark, large_sample):
     labels = read_corpus(spark, large_sample, "labels")
     bands_only = QualityRules(min_words=50, max_repeat_percent=100)
-    judged = assess_quality(read_corpus(spark, large_sample), bands_only).where("NOT base_failed").join(labels, "doc_id")
+    judged = assess_quality(
+        read_corpus(spark, large_sample), bands_only
+    ).where("NOT base_failed").join(labels, "doc_id")
     assert judged.where("quality = 1").selectExpr("avg(int(kept))").first()[0] > 0.998
     assert judged.where("quality = 0 AND n_repeat_words > 0.8 * n_words").selectExpr("avg(int(kept))").first()[0] < 0.05
