@@ -1,12 +1,13 @@
 """Finding the items that share a key, when nearly all keys are unique and a few are everywhere.
 
-There are dozens of keys per text, and a row for each costs more than all the hashing. So keys travel packed: they are
-dealt into *slots* of bounded size, and a task sends one binary value per slot.
+There are dozens of keys per text, and a row for each costs more than all the hashing. So a key and its holder's id
+are a fixed-width *entry*, and entries are stored and shuffled many to a binary value. For the shuffle they are dealt
+into *slots* of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,61 +16,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from marketlake.llm.batches import struct_of
+from marketlake.llm.words import Keys
 from marketlake.session import stage, task_slots
 
 PACKED = "slot bigint, entries binary"
 
-_KEYS_PER_SLOT = 2**17
+_KEYS_PER_SLOT = 2**15
 # A task looks at this many keys at a time, and sends at most a few holders of each to the key's slot.
 _KEYS_PER_PACK, _MOST_HOLDERS = 2**20, 4
 
 
+def layout_of(id_type: str) -> np.dtype:
+    """An entry for ids of this SQL type, which is an integer or a struct of them."""
+    kind = to_arrow_type(DataType.fromDDL(id_type))
+    fields = kind if pa.types.is_struct(kind) else [pa.field("id", kind)]
+    return np.dtype([("key", np.int64), *((field.name, field.type.to_pandas_dtype()) for field in fields)])
+
+
+def as_entries(keys: Keys, id_fields: Iterable[np.ndarray], layout: np.dtype) -> np.ndarray:
+    """An entry for every key of some items, given the fields of each item's id."""
+    return np.rec.fromarrays([keys.values.view(np.int64), *(field.repeat(keys.sizes) for field in id_fields)], layout)
+
+
 def pack(entries: np.ndarray, slots: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PACKED`` for each slot that some of the records go to."""
+    """One row of ``PACKED`` for each slot that some of the entries go to."""
     order = np.argsort(slots)
     numbers, starts = np.unique(slots[order], return_index=True)
     parts = [part.tobytes() for part in np.split(entries.take(order), starts)[1:]]
     return pa.record_batch({"slot": numbers.astype(np.int64), "entries": pa.array(parts, pa.binary())})
 
 
-def unpack(slot: pa.Table, layout: np.dtype) -> np.ndarray:
-    """All the records that were sent to a slot."""
-    return np.frombuffer(b"".join(slot["entries"].to_pylist()), layout)
+def unpack(rows: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
+    """All the ``entries`` of some rows."""
+    return np.frombuffer(b"".join(rows["entries"].to_pylist()), layout)
 
 
-def later_holders(sketches: DataFrame) -> DataFrame:
-    """For items ``(id, keys)``, a row ``(id, first)`` per key that a smaller id holds too; ``first`` is the smallest.
+def later_holders(sketches: DataFrame, id_type: str) -> DataFrame:
+    """A row ``(id, first)`` for each of the ``entries`` whose key a smaller id holds too; ``first`` is the smallest.
 
-    An id is an integer or a struct of them. Where a key is frequent, only its smallest holder there goes to the key's
-    slot, as a delegate. The others are scattered over side slots, and learn the answer from their delegate by a join.
+    Where a task finds a key frequent, only its smallest holder there goes to the key's slot, as a delegate. The others
+    are scattered over side slots, and learn the answer from their delegate by a join.
     ``sketches`` must be read straight from files, so that a retried task packs the same keys together.
     """
-    id_type = sketches.schema["id"].dataType
-    n_keys = sketches.agg(F.sum(F.size("keys"))).first()[0] or 0
-    n_slots = max(task_slots(sketches.sparkSession), n_keys // _KEYS_PER_SLOT)
-    packed = sketches.select("id", "keys").mapInArrow(partial(_deal, n_slots=n_slots), PACKED)
-    schema = "aside boolean, key bigint, id {0}, first {0}".format(id_type.simpleString())
-    arrow_type = to_arrow_type(id_type)
-    later = stage(packed.groupBy("slot").applyInArrow(lambda slot: _settle(slot, arrow_type), schema))
+    layout = layout_of(id_type)
+    n_bytes = sketches.agg(F.sum(F.octet_length("entries"))).first()[0] or 0
+    n_slots = max(task_slots(sketches.sparkSession), n_bytes // layout.itemsize // _KEYS_PER_SLOT)
+    packed = sketches.select("entries").mapInArrow(partial(_deal, layout=layout, n_slots=n_slots), PACKED)
+    schema = f"aside boolean, key bigint, id {id_type}, first {id_type}"
+    later = stage(packed.groupBy("slot").applyInArrow(lambda slot: _settle(slot, layout), schema))
     direct = later.where("NOT aside")
     followers = later.where("aside").selectExpr("key", "id AS follower", "first AS id")
     told = followers.join(direct, ["key", "id"], "left").selectExpr("follower", "coalesce(first, id)")
     return direct.select("id", "first").union(told)
 
 
-def _layout(id_type: pa.DataType) -> np.dtype:
-    fields = id_type if pa.types.is_struct(id_type) else [pa.field("id", id_type)]
-    return np.dtype([("key", np.int64), *((field.name, field.type.to_pandas_dtype()) for field in fields)])
-
-
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """A record for every key with its holder's id, ``_KEYS_PER_PACK`` or so at a time."""
+def _gathered(batches: Iterator[pa.RecordBatch], layout: np.dtype) -> Iterator[np.ndarray]:
     parts: list[np.ndarray] = []
     for batch in batches:
-        ids = batch["id"].take(batch["keys"].value_parent_indices())
-        columns = [batch["keys"].flatten(), *(ids.flatten() if pa.types.is_struct(ids.type) else [ids])]
-        parts.append(np.rec.fromarrays([column.to_numpy() for column in columns], _layout(ids.type)))
+        parts.append(unpack(batch, layout))
         if sum(map(len, parts)) >= _KEYS_PER_PACK:
             yield np.concatenate(parts)
             parts = []
@@ -78,15 +85,15 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _with_firsts(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The records ordered by key and id, and whether each is the first of its key."""
+    """The entries ordered by key and id, and whether each is the first of its key."""
     ordered = entries.take(np.lexsort([entries[name] for name in reversed(entries.dtype.names)]))
     is_first = np.ones(len(ordered), bool)
     is_first[1:] = ordered["key"][1:] != ordered["key"][:-1]
     return ordered, is_first
 
 
-def _deal(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
-    for entries in _entries(batches):
+def _deal(batches: Iterator[pa.RecordBatch], layout: np.dtype, n_slots: int) -> Iterator[pa.RecordBatch]:
+    for entries in _gathered(batches, layout):
         numbers, _ = pd.factorize(entries["key"])
         frequent = (np.bincount(numbers) > _MOST_HOLDERS)[numbers]
         crowd, is_delegate = _with_firsts(entries.compress(frequent))
@@ -96,12 +103,12 @@ def _deal(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.Record
         yield pack(crowd, -1 - (delegates % n_slots).astype(np.int64)[is_delegate.cumsum() - 1])
 
 
-def _settle(slot: pa.Table, id_type: pa.DataType) -> pa.Table:
-    def ids(records: np.ndarray) -> pa.Array:
-        fields = [pa.array(np.ascontiguousarray(records[name])) for name in records.dtype.names[1:]]
-        return pa.StructArray.from_arrays(fields, fields=list(id_type)) if pa.types.is_struct(id_type) else fields[0]
+def _settle(slot: pa.Table, layout: np.dtype) -> pa.Table:
+    def ids(holders: np.ndarray) -> pa.Array:
+        fields = {name: pa.array(holders[name].copy()) for name in layout.names[1:]}
+        return fields["id"] if list(fields) == ["id"] else struct_of(**fields)
 
-    entries = unpack(slot, _layout(id_type))
+    entries = unpack(slot, layout)
     shared, is_first = _with_firsts(entries.compress(pd.Series(entries["key"]).duplicated(keep=False)))
     later, firsts = shared[~is_first], shared[is_first].take(is_first.cumsum()[~is_first] - 1)
     aside = np.full(len(later), slot["slot"][0].as_py() < 0)

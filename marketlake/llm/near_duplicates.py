@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import per_text, struct_of
+from marketlake.llm.batches import sliced_rows
+from marketlake.llm.collisions import as_entries, layout_of
 from marketlake.llm.corpus import one_row_per_id, without_ids
 from marketlake.llm.minhash import MinHash
 from marketlake.llm.similarity import colliding_groups, similarity_classes
@@ -32,15 +37,20 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None) -> Data
     return without_ids(docs, Lookup(_classes(docs, scheme or MinHash()).where("NOT kept").select("doc_id")))
 
 
-def _classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
-    def sketch(texts: list[bytes]) -> pa.StructArray:
+def _sketch(batches: Iterator[pa.RecordBatch], scheme: MinHash, layout: np.dtype) -> Iterator[pa.RecordBatch]:
+    for rows, texts in sliced_rows(batches):
         shingles = scheme.shingles(texts).distinct()
-        return struct_of(n_shingles=shingles.sizes, keys=scheme.band_keys(shingles).to_arrow())
+        bands = scheme.band_keys(shingles)
+        entries = as_entries(bands, [rows["id"].fill_null(0).to_numpy()], layout)
+        per_row = pa.array([own.tobytes() for own in np.split(entries, bands.bounds[1:])[:-1]], pa.binary())
+        yield pa.record_batch({"id": rows["id"], "n_shingles": shingles.sizes, "entries": per_row})
 
-    items = docs.selectExpr("doc_id AS id", "text")
-    sketched = per_text("text", sketch, "struct<n_shingles bigint, keys array<bigint>>").alias("sketch")
-    sketches = stage(spread(items).select("id", sketched).select("id", "sketch.*"))
-    groups = colliding_groups(sketches.where("id IS NOT NULL"))
+
+def _classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
+    items = docs.selectExpr("bigint(doc_id) AS id", "text")
+    sketch = partial(_sketch, scheme=scheme, layout=layout_of("bigint"))
+    sketches = stage(spread(items).mapInArrow(sketch, "id bigint, n_shingles bigint, entries binary"))
+    groups = colliding_groups(sketches.where("id IS NOT NULL"), "bigint")
     colliding = items.join(Lookup(groups.select("id").distinct()).side, "id", "left_semi")
     classes = similarity_classes(groups, colliding, scheme)
     return sketches.join(classes, "id", "left").select(

@@ -21,8 +21,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import sliced_rows, struct_of
-from marketlake.llm.collisions import later_holders
+from marketlake.llm.batches import sliced_rows
+from marketlake.llm.collisions import as_entries, later_holders, layout_of
 from marketlake.llm.corpus import one_row_per_id
 from marketlake.llm.minhash import MinHash
 from marketlake.llm.similarity import colliding_groups, similarity_classes
@@ -31,7 +31,7 @@ from marketlake.llm.words import Keys, lower_words
 from marketlake.operators.lookup import Lookup
 from marketlake.session import spread, stage, staged
 
-_SKETCHES = "id struct<doc_id bigint, start int, end int>, floating boolean, keys array<bigint>"
+_SPAN_ID = "struct<doc_id bigint, start int, end int>"
 _WORD = re.compile(r"[^ \t-\r]+")
 # Floating paragraphs stop a few words short of a repeat's ends. So many characters are compared for each such word.
 _CHARS_PER_WORD = 16
@@ -57,10 +57,12 @@ def remove_repeated_passages(
     if not scheme.shingle_words <= min_words <= certain_words:
         raise ValueError("min_words must lie between the words of a shingle and certain_words")
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")))
-    sketch = partial(_sketch, scheme=scheme, min_words=min_words, certain_words=certain_words)
-    with staged(spread(docs.where("doc_id IS NOT NULL")).mapInArrow(sketch, _SKETCHES)) as sketches:
-        groups = colliding_groups(sketches.where("NOT floating"))
-        repeats = later_holders(sketches.where("floating")).selectExpr("id.*", "first", "first.doc_id AS source")
+    sketch = partial(_sketch, scheme, min_words, certain_words, layout_of(_SPAN_ID))
+    known = spread(docs.where("doc_id IS NOT NULL"))
+    with staged(known.mapInArrow(sketch, "floating boolean, entries binary")) as sketches:
+        groups = colliding_groups(sketches.where("NOT floating"), _SPAN_ID)
+        repeats = later_holders(sketches.where("floating"), _SPAN_ID)
+        repeats = repeats.selectExpr("id.*", "first", "first.doc_id AS source")
         pasted = stage(_merged(repeats, F.expr("min_by(first, start) AS head"), F.expr("max_by(first, end) AS tail")))
 
     reach = _CHARS_PER_WORD * (certain_words - min_words + 1)
@@ -96,7 +98,7 @@ def _merged(cuts: DataFrame, *more: Column) -> DataFrame:
 
 
 def _margins(stretches: DataFrame, reach: int) -> DataFrame:
-    """For both ends of each stretch: the span beyond it, and the one beyond the same words in their first occurrence."""
+    """For both ends of each stretch: the span beyond it, and the one beyond its first occurrence."""
 
     def before(of: str) -> str:
         return f"struct({of}doc_id, greatest({of}start - {reach}, 0) AS start, {of}start AS end)"
@@ -145,12 +147,12 @@ def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return pieces.select(F.struct("doc_id", "span.start", "span.end").alias("id"), "span.whole", "text")
 
 
-class _Layout:
+class _Places:
     """Where the words of some texts stand. Words are numbered through all the texts."""
 
     def __init__(self, doc_ids: pa.Array, texts: list[bytes]):
         self.words = lower_words(texts)
-        self._doc_ids = doc_ids
+        self._doc_ids = doc_ids.to_numpy()
         data = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
         blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
         self._starts, self._ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
@@ -161,30 +163,31 @@ class _Layout:
     def _code_points(self, offsets: np.ndarray) -> np.ndarray:
         return offsets - np.searchsorted(self._continuation_bytes, offsets)
 
-    def sketches(self, first_words: np.ndarray, n_words: np.ndarray | int, keys: Keys, floating: bool) -> pa.RecordBatch:
+    def spans(self, first_words: np.ndarray, n_words: np.ndarray | int) -> tuple[np.ndarray, ...]:
+        """The ``doc_id``, ``start`` and ``end`` of runs of words."""
         texts = np.searchsorted(self.words.bounds, first_words, side="right") - 1
         origin = self._code_points(self._text_starts)[texts]
         start = self._code_points(self._starts[first_words]) - origin
         end = self._code_points(self._ends[first_words + n_words - 1]) - origin
-        ids = struct_of(doc_id=self._doc_ids.take(texts), start=start.astype(np.int32), end=end.astype(np.int32))
-        return pa.record_batch({"id": ids, "floating": np.full(len(ids), floating), "keys": keys.to_arrow()})
+        return self._doc_ids[texts], start, end
 
 
 def _sketch(
-    batches: Iterator[pa.RecordBatch], scheme: MinHash, min_words: int, certain_words: int
+    scheme: MinHash, min_words: int, certain_words: int, layout: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows, texts in sliced_rows(batches):
-        layout = _Layout(rows["doc_id"], texts)
-        lines = Keys(layout.words.values, np.diff(layout.line_bounds))
+        places = _Places(rows["doc_id"], texts)
+        lines = Keys(places.words.values, np.diff(places.line_bounds))
         long = lines.sizes >= min_words
         paragraphs = Keys(lines.values[np.repeat(long, lines.sizes)], lines.sizes[long])
         bands = scheme.band_keys(paragraphs.ngrams(scheme.shingle_words))
-        yield layout.sketches(lines.bounds[:-1][long], paragraphs.sizes, bands, floating=False)
+        whole = as_entries(bands, places.spans(lines.bounds[:-1][long], paragraphs.sizes), layout)
 
-        runs = layout.words.ngrams(min_words)
+        runs = places.words.ngrams(min_words)
         chosen = _winnow(runs, certain_words - min_words + 1)
-        fingerprints = Keys(runs.values[chosen], np.ones(len(chosen)))
-        yield layout.sketches(layout.words.ngram_starts(min_words)[chosen], min_words, fingerprints, floating=True)
+        spans = places.spans(places.words.ngram_starts(min_words)[chosen], min_words)
+        floating = as_entries(Keys(runs.values[chosen], np.ones(len(chosen))), spans, layout)
+        yield pa.record_batch({"floating": [False, True], "entries": [whole.tobytes(), floating.tobytes()]})
 
 
 def _winnow(runs: Keys, width: int) -> np.ndarray:

@@ -45,9 +45,9 @@ _VISITOR_RATE = 8
 _SLACK = 1e-9
 
 
-def colliding_groups(sketches: DataFrame) -> DataFrame:
-    """``(first, id)`` for the members of every group, from band keys ``(id, keys)`` that are read from files."""
-    return stage(later_holders(sketches).selectExpr("first", "explode(array(id, first)) AS id").distinct())
+def colliding_groups(sketches: DataFrame, id_type: str) -> DataFrame:
+    """``(first, id)`` for the members of every group, from stored ``entries`` of band keys."""
+    return stage(later_holders(sketches, id_type).selectExpr("first", "explode(array(id, first)) AS id").distinct())
 
 
 def similarity_classes(groups: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:

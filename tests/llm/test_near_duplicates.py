@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from marketlake.llm import similarity
-from marketlake.llm.collisions import later_holders
+from marketlake.llm.collisions import later_holders, layout_of
 from marketlake.llm.components import star_components
 from marketlake.llm.minhash import MinHash
 from marketlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -70,7 +70,11 @@ def test_private_shingles_right_at_their_limit_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_TEXTS", 40)
     # Pairs that share 80 shingles and have 20 more between them, and as many that have 21 more.
     own = [(n, total - n) for total in (20, 21) for n in range(21)] * 2
-    texts = [" ".join([prose(at, 84), *(f"{side}{at}x{word}" for word in range(n))]) for at, pair in enumerate(own) for side, n in zip("ab", pair)]
+    texts = [
+        " ".join([prose(at, 84), *(f"{side}{at}x{word}" for word in range(n))])
+        for at, pair in enumerate(own)
+        for side, n in zip("ab", pair)
+    ]
     docs = documents(spark, texts).withColumnRenamed("doc_id", "id")
     classes = similarity.similarity_classes(docs.selectExpr("0L AS first", "id"), docs, MinHash())
     assert rows_of(classes) == [(2 * at + 1, 2 * at) for at, pair in enumerate(own) if sum(pair) == 20]
@@ -104,10 +108,11 @@ def test_null_and_repeated_ids(spark):
 
 
 def test_every_holder_of_a_key_learns_the_smallest(spark):
-    sketches = spark.range(0, 30_000, numPartitions=5).selectExpr("29999 - id AS id")
-    sketches = stage(sketches.selectExpr("id", "array(-1L, id % 7000, id + 100000) AS keys"))
+    layout = layout_of("bigint")
+    rows = [(np.array([(-1, at), (at % 7000, at), (at + 100_000, at)], layout).tobytes(),) for at in range(30_000)]
+    sketches = stage(frame(spark, "entries binary", reversed(rows)).repartition(5))
     wanted = [(at, 0) for at in range(1, 30_000)] + [(at, at % 7000) for at in range(7000, 30_000)]
-    assert rows_of(later_holders(sketches)) == sorted(wanted)
+    assert rows_of(later_holders(sketches, "bigint")) == sorted(wanted)
 
 
 def test_components_of_chains_hubs_and_repeated_links(spark):
