@@ -36,9 +36,9 @@ from marketlake.operators.lookup import Lookup
 from marketlake.session import stage, staged
 
 # A block holds about this many texts, or this many bytes of text if that is less.
-BLOCK_TEXTS, BLOCK_BYTES = 512, 2**21
+BLOCK_TEXTS, BLOCK_BYTES = 256, 2**20
 # The first pass only has to connect, not to be complete, so it fills its blocks just this far.
-_FIRST_FILL = 1 / 8
+_FIRST_FILL = 1 / 4
 # In that pass one in so many members also visits a second block, which ties the blocks of a family together.
 _VISITOR_RATE = 8
 # Rounding must never rule out a pair that lies right at the threshold.
