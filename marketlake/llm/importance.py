@@ -84,7 +84,7 @@ def _count_buckets(docs: DataFrame, n_buckets: int) -> np.ndarray:
 
 
 def _ranked(rows: DataFrame, *order: Column) -> DataFrame:
-    """Number all rows from 1. Each task sorts one range, and the driver only adds up the sizes of the ranges."""
+    """Number all rows from 1. Each task sorts one range, and only the sizes of the ranges are gathered."""
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = stage(in_ranges.withColumns({"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}))
     ranges = sorted(numbered.groupBy("range").agg(F.min("rank"), F.count("*")).collect())
