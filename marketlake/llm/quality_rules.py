@@ -2,11 +2,13 @@
 
 Prose compresses to a predictable size for its length. Templates, logs and spam come out smaller, and encoded
 binaries or random strings larger. A document is judged as a whole and in fixed chunks, since a repetitive half and
-a random half can add up to an ordinary ratio.
+a random half can add up to an ordinary ratio. Menus and symbol spam hide their repetitive part between the words
+instead, so the symbols are judged as well, by the compressed bytes that they add to the rest.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +23,7 @@ from marketlake.llm.words import hash_words
 from marketlake.session import spread
 
 SYMBOLS = b"#*$%&|<>"
+_ANY_SYMBOL = re.compile(b"[%s]" % re.escape(SYMBOLS))
 _WHITE_SPACE = b" \t\n\v\f\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
@@ -39,7 +42,8 @@ PROSE_BANDS = (
 
 _MEASURES = (
     "struct<n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "zstd_ratio double, band_side int, n_chunks bigint, n_repetitive_chunks bigint, n_incompressible_chunks bigint>"
+    "zstd_ratio double, band_side int, n_chunks bigint, n_repetitive_chunks bigint, n_incompressible_chunks bigint, "
+    "padding_share double>"
 )
 
 
@@ -52,6 +56,7 @@ class QualityRules:
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 2048
     max_odd_chunk_share: float = 1 / 3
+    max_padding_share: float = 0.1
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -59,7 +64,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     ``n_repeat_words`` counts the words in three-word windows that occur twice or more, and ``n_dup_lines`` the lines
     with a word that equal an earlier line. ``base_failed`` says that there are too few words or too many repeated
-    ones. Other texts are kept if they compress within the band for their length, as do enough of their chunks.
+    ones. Other texts are kept if they compress within the band for their length, as do enough of their chunks,
+    and have little padding. ``padding_share`` is the part of the text that symbols fill, if they fall below the band.
 
     A null text is an empty one, and too short. Every row is judged on its text alone, whatever its id and however
     often it occurs. Other columns are ignored.
@@ -96,6 +102,7 @@ def _reason(measures: Column, rules: QualityRules) -> Column:
         .when(measures.band_side < 0, "repetitive")
         .when(measures.band_side > 0, "incompressible")
         .when(n_odd_chunks > rules.max_odd_chunk_share * measures.n_chunks, "odd_chunks")
+        .when(measures.padding_share > rules.max_padding_share, "padded")
     )
 
 
@@ -119,6 +126,7 @@ def _measure(texts: list[bytes], rules: QualityRules) -> pa.StructArray:
         n_chunks=n_chunks,
         n_repetitive_chunks=np.bincount(chunk_owners[chunk_sides < 0], minlength=len(texts)),
         n_incompressible_chunks=np.bincount(chunk_owners[chunk_sides > 0], minlength=len(texts)),
+        padding_share=_padding_shares(texts, rules),
     )
 
 
@@ -136,10 +144,33 @@ def _chunks(text: bytes, size: int) -> list[bytes]:
 
 def _compress(texts: list[bytes], rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
     """Compressed bytes per byte, and -1, 0 or 1 for below, within or above the band."""
-    compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
-    packed = np.array([len(compressor.compress(text)) for text in texts])
+    packed, n_chars = _sizes(texts)
     n_bytes = np.array([len(text) or np.nan for text in texts])
-    n_chars = np.array([len(text.translate(None, _CONTINUATION_BYTES)) for text in texts])
-    lengths, floors, ceilings = zip(*rules.bands)
-    floor, ceiling = (np.interp(np.log(n_bytes), np.log(lengths), limits) for limits in (floors, ceilings))
+    floor, ceiling = _band(n_bytes, rules)
     return packed / n_bytes, (packed > ceiling * n_bytes).astype(np.int32) - (packed < floor * n_chars)
+
+
+def _padding_shares(texts: list[bytes], rules: QualityRules) -> np.ndarray:
+    """Compare each text's words with and without their symbols. Single spaces part them, so indents don't count."""
+    places = [at for at, text in enumerate(texts) if _ANY_SYMBOL.search(text)]
+    whole = [b" ".join(texts[at].split()) for at in places]
+    packed, n_chars = _sizes(whole)
+    bare_packed, n_bare_chars = _sizes([b" ".join(text.translate(None, SYMBOLS).split()) for text in whole])
+    floor, _ = _band(np.array([len(text) for text in whole]), rules)
+    n_filled = n_chars - n_bare_chars
+    shares = np.zeros(len(texts))
+    shares[places] = (packed - bare_packed < floor * n_filled) * n_filled / np.maximum(n_chars, 1)
+    return shares
+
+
+def _sizes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's compressed bytes, and its characters."""
+    compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+    packed = np.array([len(compressor.compress(text)) for text in texts])
+    return packed, np.array([len(text.translate(None, _CONTINUATION_BYTES)) for text in texts])
+
+
+def _band(n_bytes: np.ndarray, rules: QualityRules) -> list[np.ndarray]:
+    """The floors and the ceilings for texts of these lengths."""
+    lengths, *limits = zip(*rules.bands)
+    return [np.interp(np.log(n_bytes), np.log(lengths), limit) for limit in limits]

@@ -8,6 +8,7 @@ from pydoc_data.topics import topics
 
 from marketlake.llm.corpus import read_corpus
 from marketlake.llm.quality_rules import QualityRules, assess_quality, drop_low_quality
+from marketlake.llm.queries import quality_verdicts
 from tests.llm.texts import assert_equals_statement, by_id, documents, prose
 
 # Made-up junk: a log in which no three words repeat, and encoded random bytes.
@@ -46,8 +47,26 @@ def test_real_prose_and_other_scripts_pass_at_every_length(spark):
 def test_the_bands_spare_good_documents_and_catch_repeated_words_on_their_own(spark, large_sample):
     labels = read_corpus(spark, large_sample, "labels")
     bands_only = QualityRules(min_words=50, max_repeat_percent=100)
-    judged = assess_quality(
-        read_corpus(spark, large_sample), bands_only
-    ).where("NOT base_failed").join(labels, "doc_id")
+    verdicts = assess_quality(read_corpus(spark, large_sample), bands_only)
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert judged.where("quality = 1").selectExpr("avg(int(kept))").first()[0] > 0.998
     assert judged.where("quality = 0 AND n_repeat_words > 0.8 * n_words").selectExpr("avg(int(kept))").first()[0] < 0.05
+
+
+def test_the_bands_reject_labelled_junk_and_spare_good_documents(spark, large_sample):
+    judged = quality_verdicts(spark, large_sample).where("NOT base_failed")
+    labelled = judged.join(read_corpus(spark, large_sample, "labels"), "doc_id")
+    kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.998
+    assert kept[0] < 0.05
+
+
+def test_symbols_between_all_words_are_padding_and_occasional_markup_is_not(spark):
+    words = prose("padding", 150).split()
+    marked_up = " ".join(f"**{word}**" if at % 20 == 0 else word for at, word in enumerate(words))
+    texts = [" | ".join(words), "$$$ ".join(words), f"## {marked_up}", " ".join(words), "***", None]
+    menu, spam, article, plain, only_symbols, null = by_id(assess_quality(documents(spark, texts)))
+    assert min(menu.padding_share, spam.padding_share) > 0.2 and not (menu.kept or spam.kept)
+    assert article.kept and plain.kept
+    assert plain.padding_share == null.padding_share == 0
+    assert only_symbols.reason == "too_short"
