@@ -12,6 +12,7 @@ from marketlake.analytics import activity, bars, comovement, funding, indicators
 from marketlake.analytics.bar_upkeep import MaintainedBars
 from marketlake.analytics.momentum import POSITION_SCHEMA, equity_curve, momentum_positions
 from marketlake.analytics.panel import PANEL_SCHEMA, contract_panel, daily_overview
+from marketlake.analytics.spreads import daily_spreads
 from marketlake.analytics.value_bars import equal_value_bars
 from marketlake.domain import DATA_TYPES, FREQUENCIES, Moment, to_utc
 from marketlake.ingest.jobs import LoadJob
@@ -159,6 +160,11 @@ def volume_profile(spark: SparkSession, folder: str, n_bins: int = 20) -> DataFr
     return activity.volume_by_price(read_trades(spark, folder, "contract"), n_bins).drop("asset_type")
 
 
+def effective_spreads(spark: SparkSession, folder: str, stretch_s: int = 60) -> DataFrame:
+    """Each symbol-day's bid-ask spread, estimated from what takers paid and received within the same minutes."""
+    return daily_spreads(read_trades(spark, folder), stretch_s)
+
+
 def trailing_vwap(spark: SparkSession, folder: str, seconds: int = 300) -> DataFrame:
     """At every instant at which a contract trades, its mean price and range over the last five minutes."""
     return prices.trailing_prices(read_trades(spark, folder, "contract"), seconds).drop("asset_type")
