@@ -34,6 +34,11 @@ MARKER = "<SECRET>"
 # A token of twelve characters or more, with the dots of a signed token and the line breaks of a wrapped key.
 _CANDIDATE = re.compile(r"(?:[A-Za-z0-9+/]{60,76}\r?\n)*[A-Za-z0-9+/_-]{12,}(?:\.[A-Za-z0-9_-]{8,})*={0,2}")
 _WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z_/+-]+|[A-Z_/+-]+|[0-9_/+.-]+")
+# A quoted password, which may hold any punctuation; and the ways in which templates stand in for one.
+_PASSWORD = re.compile(
+    r"""(?ai)(?:password|passwd|passphrase|pwd|secret(?:_?key)?)["']?\x20*[:=]\x20*["']([!#-&(-~]{12,}+)["']"""
+)
+_TEMPLATE = re.compile(r"[$#]?\{.*\}|\$\(.*\)|%\(.*\)s|<.*>|\$\w+|%\w+%")
 # What makes a place sensitive: words for credentials, a user in a URL, or the usual openings of issued tokens.
 _CUE = (
     r"(?i:passw|passphrase|pwd|secret|token|key|credential|authoriz|auth[^a-z]|bearer|private|session|signature)"
@@ -72,9 +77,9 @@ def find_secrets(docs: DataFrame, dictionary: bytes | None = None, min_novelty:
     """Per row ``(doc_id, text)``: its ``spans``, ordered by start and then by kind as in ``PATTERNS``.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. All matches of the patterns are
-    reported, even where kinds overlap. A further string is ``novel`` if it follows a sensitive cue and its
-    ``novelty`` is at least ``min_novelty``: the bytes it adds when compressed, over those that a random string of
-    its alphabet carries. The ``dictionary`` defaults to the :func:`identifier_dictionary` of ``docs``.
+    reported, even where kinds overlap. A further token or quoted password is ``novel`` if it follows a sensitive cue
+    and its ``novelty`` is at least ``min_novelty``: the bytes it adds when compressed, over those that a random string
+    of its alphabet carries. The ``dictionary`` defaults to the :func:`identifier_dictionary` of ``docs``.
 
     Null and empty texts have no spans. Every row is scanned on its own, whatever its id and however often it occurs.
     Other columns are ignored.
@@ -127,6 +132,9 @@ def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
         if not _WORD_OR_NUMBER.fullmatch(match[0]):
             if cue.search(text, max(match.start() - _CUE_REACH, 0), match.start()) or cue.match(text, match.start()):
                 yield match.span()
+    for match in _PASSWORD.finditer(text):
+        if not _CANDIDATE.fullmatch(match[1]) and not _TEMPLATE.fullmatch(match[1]):
+            yield match.span(1)
 
 
 def _novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> float:
@@ -137,5 +145,11 @@ def _novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompress
     after = text[end : end + reach].replace(candidate, "")[: -len(candidate) if end + reach < len(text) else None]
     context = f"{_PRIMER}{after}\n{before}".encode()
     added = len(compressor.compress(context + candidate.encode())) - len(compressor.compress(context))
-    bits_per_character = 4 if re.fullmatch(r"[0-9a-fA-F-]+", candidate) else 6
-    return 8 * added / (bits_per_character * len(candidate))
+    return 8 * added / (_bits_per_character(candidate) * len(candidate))
+
+
+def _bits_per_character(candidate: str) -> float:
+    """What a random character of the candidate's alphabet carries: hexadecimal, Base64, or all of printable ASCII."""
+    if re.fullmatch(r"[0-9a-fA-F-]+", candidate):
+        return 4
+    return 6 if _CANDIDATE.fullmatch(candidate) else 6.5
