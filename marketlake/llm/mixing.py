@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Mapping, Sequence
-from itertools import chain
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.corpus import save_step, uniform
+from marketlake.llm.corpus import NARROW_ROWS_PER_TASK, save_step, uniform
 from marketlake.operators.lookup import Lookup
 from marketlake.session import stage
 
@@ -25,6 +25,9 @@ Target = Mapping[str | None, float] | float
 # Shares in proportion to the square root of the corpus's own, which lifts small values and keeps their order.
 SMOOTHED_SHARES: Mapping[str, Target] = {"source": 0.5, "lang": 0.5, "topic": 0.5}
 
+# The fit is saved, and tested for convergence, after every so many sweeps.
+_SWEEPS_PER_STEP = 5
+
 
 def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     """Set ``n_tokens`` to the number of words, and ``topic`` to a stand-in for a corpus that has no topic labels.
@@ -76,38 +79,66 @@ def rake(docs: DataFrame, targets: Mapping[str, Target], tolerance: float = 1e-4
     counted = docs.groupBy(_cell(list(targets)).alias("cell")).agg(F.expr("sum(greatest(n_tokens, 0)) AS n_tokens"))
     cells = stage(counted.where("n_tokens > 0"))
     n_cells, n_tokens = cells.agg(F.count("*"), F.sum("n_tokens")).first()
-
-    def margin(rows: DataFrame, axis: int, amount: str) -> DataFrame:
-        return rows.groupBy(F.slice("cell", axis + 1, 1).alias("value")).agg(F.sum(amount).alias("present"))
-
-    wanted = cells
-    for axis, target in enumerate(targets.values()):
-        if isinstance(target, Mapping):
-            wanted = wanted.where(_weight_of(F.col("cell")[axis], target) > 0)
-    wanted, _ = save_step(wanted.withColumn("share", F.col("n_tokens") / F.lit(n_tokens)), n_cells)
-    goals = []
-    for axis, target in enumerate(targets.values()):
-        goal = _weight_of(F.col("value")[0], target) if isinstance(target, Mapping) else F.pow("present", target)
-        table, seen = save_step(margin(wanted, axis, "n_tokens").withColumn("goal", goal), n_cells, total=F.sum("goal"))
-        goals.append(table.select("value", (F.col("goal") / F.lit(seen["total"])).alias("goal")))
+    fitted = _with_goals(cells, list(targets.values()), n_cells)
+    fitted, _ = save_step(fitted.withColumn("share", F.col("n_tokens") / F.lit(n_tokens)), n_cells)
 
     miss = math.inf
-    for _ in range(max_sweeps):
-        miss_before, miss = miss, 0.0
-        for axis in reversed(range(len(goals))):
-            factors = margin(wanted, axis, "share").join(goals[axis], "value")
-            scaled = wanted.withColumn("value", F.slice("cell", axis + 1, 1)).join(factors, "value")
-            scaled = scaled.selectExpr("cell", "n_tokens", "share * goal / present AS share", "present / goal AS met")
-            wanted, seen = save_step(scaled, n_cells, miss=F.expr("coalesce(max(abs(met - 1)), 0)"))
-            miss = max(miss, seen["miss"])
+    for sweeps in batched(range(max_sweeps), _SWEEPS_PER_STEP):
+        for _ in sweeps:
+            fitted = _sweep(fitted, len(targets), n_cells)
+        fitted, seen = save_step(fitted, n_cells, miss=F.expr("coalesce(max(miss), 0)"))
+        miss_before, miss = miss, seen["miss"]
         if miss <= tolerance or math.isclose(miss, miss_before, rel_tol=tolerance):
             break
     if miss > tolerance:
         warnings.warn(f"the targets cannot all be met; one share is still off by {miss:.2%}", stacklevel=2)
-    weights = wanted.select("cell", (F.col("share") * F.lit(n_tokens) / F.col("n_tokens")).alias("weight"))
+    weights = fitted.select("cell", (F.col("share") * F.lit(n_tokens) / F.col("n_tokens")).alias("weight"))
     return cells.join(weights, "cell", "left").fillna({"weight": 0.0})
 
 
+def _with_goals(cells: DataFrame, targets: Sequence[Target], n_cells: int) -> DataFrame:
+    """The cells that no target leaves out, each with the ``goals`` of its values: their shares of the mixture."""
+    for axis, target in enumerate(targets):
+        if isinstance(target, Mapping):
+            cells = cells.where(_weight_of(F.col("cell")[axis], target) > 0)
+    joined, goals = cells, []
+    for axis, target in enumerate(targets):
+        goal = _weight_of(F.col("value")[0], target) if isinstance(target, Mapping) else F.pow("present", target)
+        values = _margins(cells, axis, "n_tokens").select("value", goal.alias(f"goal_{axis}"))
+        values, seen = save_step(values, n_cells, total=F.sum(f"goal_{axis}"))
+        joined = joined.withColumn("value", _value(axis)).join(values, "value")
+        goals.append(F.col(f"goal_{axis}") / F.lit(seen["total"]))
+    return joined.select("cell", "n_tokens", F.array(*goals).alias("goals"))
+
+
+def _sweep(cells: DataFrame, n_axes: int, n_cells: int) -> DataFrame:
+    """Scale the shares to each column's goals in turn, the first column last. ``miss`` is the largest correction.
+
+    Cells that fit into one task are totalled in place. More are totalled by partial aggregates that are joined back,
+    so that no task gathers the cells of a value. The arithmetic is the same.
+    """
+    cells = cells.withColumn("miss", F.lit(0.0))
+    for axis in reversed(range(n_axes)):
+        cells = cells.withColumn("value", _value(axis))
+        if n_cells < NARROW_ROWS_PER_TASK:
+            cells = cells.selectExpr("*", "sum(share) OVER (PARTITION BY value) AS present")
+        else:
+            cells, _ = save_step(cells, n_cells)
+            cells = cells.join(_margins(cells, axis, "share"), "value")
+        share, miss = f"share * goals[{axis}] / present", f"greatest(miss, abs(present / goals[{axis}] - 1))"
+        cells = cells.selectExpr("cell", "n_tokens", "goals", f"{share} AS share", f"{miss} AS miss")
+    return cells
+
+
+def _margins(cells: DataFrame, axis: int, amount: str) -> DataFrame:
+    return cells.groupBy(_value(axis).alias("value")).agg(F.sum(amount).alias("present"))
+
+
+def _value(axis: int) -> Column:
+    """One of a cell's values, still in an array."""
+    return F.slice("cell", axis + 1, 1)
+
+
 def _cell(columns: Sequence[str]) -> Column:
     """The values as an array, in which nulls equal each other when joined."""
     return F.array(*(F.col(name).cast("string") for name in columns))

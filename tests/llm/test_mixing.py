@@ -38,6 +38,14 @@ def test_weights_equal_a_plain_fit_and_the_draw_meets_the_targets(spark):
     assert drawn["copy"].max() == np.ceil(drawn.rate.max()) > 1
 
 
+def test_cells_that_outgrow_a_task_get_the_same_weights(spark, monkeypatch):
+    docs = frame(spark, PROFILES, [(1, "a", "en", 50), (2, "a", None, 40), (3, None, "en", 30), (4, None, None, 20)])
+    targets = {"source": {"a": 1, None: 2}, "lang": 0.5}
+    in_place = {tuple(row.cell): row.weight for row in rake(docs, targets).collect()}
+    monkeypatch.setattr("marketlake.llm.mixing.NARROW_ROWS_PER_TASK", 1)
+    assert {tuple(row.cell): row.weight for row in rake(docs, targets).collect()} == pytest.approx(in_place, rel=1e-12)
+
+
 def test_nulls_unlisted_values_and_repeated_rows(spark):
     rows = [
         (1, "a", None, 30),
