@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.analytics import activity, bars, comovement, funding, indicators, prices, relative_value, sketches
 from marketlake.analytics.bar_upkeep import MaintainedBars
+from marketlake.analytics.lead_lag import lagged_correlations
 from marketlake.analytics.momentum import POSITION_SCHEMA, equity_curve, momentum_positions
 from marketlake.analytics.panel import PANEL_SCHEMA, contract_panel, daily_overview
 from marketlake.analytics.spreads import daily_spreads
@@ -185,6 +186,11 @@ def spot_perpetual_basis(spark: SparkSession, folder: str, max_age_s: int = 60)
     return prices.hourly_basis(read_trades(spark, folder).where(USDT_ONLY), max_age_s)
 
 
+def spot_perpetual_lead_lag(spark: SparkSession, folder: str, max_lag: int = 3) -> DataFrame:
+    """Whether each USDT perpetual or its spot pair moves first, by the correlation of their shifted minute returns."""
+    return lagged_correlations(without_outliers(read_trades(spark, folder).where(USDT_ONLY)), max_lag)
+
+
 def trades_with_funding(spark: SparkSession, folder: str) -> DataFrame:
     """Every contract trade with the last settled funding rate and the time of the next settlement."""
     trades = read_trades(spark, folder, "contract").select("symbol", "event_time", "trdmatchid", "price", "size")

@@ -16,6 +16,7 @@ from marketlake.plans.units import listed_days
 from marketlake.quality import klines, trades
 from marketlake.quality.ledger import freshness, ledger_findings
 from marketlake.quality.outliers import price_outliers
+from marketlake.quality.silences import silences
 from marketlake.schemas import INSTRUMENT, SERIES
 from marketlake.session import run_together
 from marketlake.sources.snapshot import read_table, read_trades, taken_at
@@ -90,6 +91,11 @@ def trade_coverage_gaps(
     return trades.coverage_gaps(expected, stored, read_table(spark, folder, "ingest_ledger"))
 
 
+def market_silences(spark: SparkSession, folder: str, min_s: int = 300) -> DataFrame:
+    """The pauses of five minutes or more in which no symbol of a market traded, which point to outages."""
+    return silences(read_trades(spark, folder, view=timed_trades), min_s)
+
+
 def trade_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The trades priced at over twice or under half of their symbol's median of the day."""
     return price_outliers(read_trades(spark, folder)).selectExpr(
