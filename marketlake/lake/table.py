@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.domain import MARKETS
-from marketlake.folders import Folder, ScratchFolder, glob_escape, read_matching
+from marketlake.folders import Folder, ScratchFolder, glob_escape, no_rows, read_matching
 from marketlake.functions.text import digest_label
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import ddl
@@ -119,13 +119,24 @@ class Table:
 
         The new content is staged in full before any unit is swapped, so a stop midway loses nothing:
         the next write finishes it. A ``commit_id`` takes effect only once, however often it is sent.
+
+        A merge into new folders, such as a backfill, has nothing to lose and is written only once. If it stops,
+        send it again before any other write, as a stream does.
         """
         commit_id = commit_id or uuid.uuid4().hex
         self.finish_commits()
         if self._commits.has(f"done/{commit_id}"):
             return
         touched = changes if also is None else changes.unionByName(also, allowMissingColumns=True)
-        rows, cleared = combine(self.read_units(touched), changes), None
+        # Whatever lies in the folders of a begun commit is its own unfinished output.
+        begun = self._commits.has(f"begun/{commit_id}")
+        stored = no_rows(self.spark, self.schema) if begun else self.read_units(touched)
+        rows, cleared = combine(stored, changes), None
+        if not stored.inputFiles():
+            self._commits.touch(f"begun/{commit_id}")
+            self._publish(self._placed(rows, None))
+            self._commits.touch(f"done/{commit_id}")
+            return
         if also is not None:
             rows = materialize(rows)
             cleared = self._stored_among(self.units_without(touched, rows))

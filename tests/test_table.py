@@ -108,3 +108,22 @@ def test_the_next_write_finishes_a_merge_that_stopped_while_swapping(table, bars
         table.merge(bars(bar("2024-01-03", 9.0)), UPSERT)
     table.merge(bars(bar("2024-01-04", 10.0)), UPSERT)
     assert closes(table) == [1, 2, 3, 4, 9, 10]
+
+
+def test_a_merge_into_new_folders_is_not_staged_and_counts_once_after_a_stop(table, bars, monkeypatch):
+    def publish_and_stop(self, placed, publish=Table._publish):
+        publish(self, placed)
+        raise InterruptedError
+
+    def add(close: float, commit_id: str) -> None:
+        table.merge(bars(bar("2024-03-01", close)), lambda stored, new: stored.unionByName(new), commit_id)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "_publish", publish_and_stop)
+        add(9.0, "backfill")
+    add(9.0, "backfill")
+    assert closes(table) == [1, 2, 3, 4, 9]
+    assert not list(Path(table.root).glob("_commits/*/staged"))
+    add(10.0, "late")
+    add(9.0, "backfill")
+    assert closes(table) == [1, 2, 3, 4, 9, 10]
