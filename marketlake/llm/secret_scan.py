@@ -58,7 +58,7 @@ _PLACEHOLDERS = "your_api_key_here your-api-key-here YOUR_API_KEY_HERE insert_to
 # Compressed ahead of every candidate, so that the coder knows how often letters occur even in a very short text.
 _PRIMER = " ".join([*_NAME_WORDS, "".join(map(str.title, _NAME_WORDS)), _PLACEHOLDERS, string.ascii_letters, ""])
 
-_SPANS = "array<struct<kind string, start int, end int, novelty double>>"
+_SPANS = "array<struct<kind string, start int, end int, novelty double, match_start int>>"
 
 
 def identifier_dictionary(docs: DataFrame, size: int = 4096) -> bytes:
@@ -76,7 +76,8 @@ def identifier_dictionary(docs: DataFrame, size: int = 4096) -> bytes:
 def find_secrets(docs: DataFrame, dictionary: bytes | None = None, min_novelty: float = 1.05) -> DataFrame:
     """Per row ``(doc_id, text)``: its ``spans``, ordered by start and then by kind as in ``PATTERNS``.
 
-    A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. All matches of the patterns are
+    A span has a ``kind``, and the secret's ``start`` and exclusive ``end`` in code points. Its ``match_start`` is where
+    the whole match begins: at the name for an assignment, otherwise at the secret. All matches of the patterns are
     reported, even where kinds overlap. A further token or quoted password is ``novel`` if it follows a sensitive cue
     and its ``novelty`` is at least ``min_novelty``: the bytes it adds when compressed, over those that a random string
     of its alphabet carries. The ``dictionary`` defaults to the :func:`identifier_dictionary` of ``docs``.
@@ -113,8 +114,10 @@ def _scan(texts: list[bytes], dictionary: bytes, min_novelty: float) -> list[lis
     found: list[list[dict]] = [[] for _ in texts]
     for kind, pattern, least in PATTERNS:
         for text, spans in matching(pattern):
-            places = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-            spans += ({"kind": kind, "start": start, "end": end} for start, end in places if end - start >= least)
+            for match in re.finditer(pattern, text, re.ASCII):
+                start, end = match.span(match.lastindex)
+                if end - start >= least:
+                    spans.append({"kind": kind, "start": start, "end": end, "match_start": match.start()})
 
     primed = zstandard.ZstdCompressionDict(_PRIMER.upper().encode() + dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False)
@@ -122,7 +125,7 @@ def _scan(texts: list[bytes], dictionary: bytes, min_novelty: float) -> list[lis
         known = {(span["start"], span["end"]) for span in spans}
         for start, end in _sensitive_candidates(text):
             if (start, end) not in known and (novelty := _novelty(text, start, end, compressor)) >= min_novelty:
-                spans.append({"kind": NOVEL, "start": start, "end": end, "novelty": novelty})
+                spans.append({"kind": NOVEL, "start": start, "end": end, "novelty": novelty, "match_start": start})
     return [sorted(spans, key=lambda span: span["start"]) for spans in found]
 
 
