@@ -96,3 +96,26 @@ def test_a_stop_while_a_shared_folder_is_swapped_costs_no_other_unit(lake, table
         table.replace(daily_bars(SYMBOLS[:1], 2.0))
     table.merge(daily_bars(SYMBOLS[1:2], 3.0), by_key("symbol", "timestamp"))
     assert rows_of(table.read(), "symbol", "close") == list(zip(SYMBOLS, [2, 3] + [1] * 38))
+
+
+def spot_catalog() -> list[tuple]:
+    listings = (builders.listing(symbol, "spot", "2024-01-01T00:00:00Z") for symbol in SYMBOLS)
+    return [(1, "spot", builders.catalog("spot", *listings))]
+
+
+@pytest.fixture
+def refetched(tmp_path) -> str:
+    """Every symbol lacks the bar of 2 January, and every other one has a fetch with it."""
+    payload = builders.page(*(builders.record(f"2024-01-0{day}") for day in (1, 2, 3)))
+    return write_snapshot(
+        tmp_path / "source",
+        catalog_docs=spot_catalog(),
+        klines=[bar(f"2024-01-0{day}", 5.0, symbol, market="spot") for symbol in SYMBOLS for day in (3, 1)],
+        kline_pages=[("spot", symbol, "1d", date(2024, 1, 1), at("2024-02-02"), 0, payload) for symbol in SYMBOLS[::2]],
+    )
+
+
+def test_a_refresh_replaces_only_the_fetched_months_of_shared_folders(spark, lake, refetched):
+    refreshed = QUERIES["klines_ingest"](spark, refetched, out_dir=lake.root)
+    assert_same(refreshed.toArrow(), expected("klines_ingest", refetched))
+    assert (refreshed.count(), most_folders(lake)) == (100, 8)
