@@ -16,20 +16,21 @@ from functools import partial, reduce
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlake.domain import FREQUENCIES, MARKETS
-from marketlake.folders import glob_escape
+from marketlake.folders import Folder
 from marketlake.functions.times import trade_time
 from marketlake.lake.layout import Lake, Run
 from marketlake.lake.ledger import STORED, as_entries
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import LEDGER_UNIT, MEASURES, TRADE_FIELDS, ddl
 from marketlake.session import materialize, run_together, staged, task_slots
-from marketlake.sources.landing import file_system
+from marketlake.sources.landing import file_system, for_each_file
 from marketlake.sources.settlements import current_rates
 
 _DAY = r"/(spot|contract)/trades/(\d{4}-\d\d-\d\d)/([^/]+)\2\.parquet\z"
@@ -37,6 +38,7 @@ _MONTH = rf"/(spot|contract)/klines/({'|'.join(FREQUENCIES)})/([^/]+)_kline_(\d{
 _HISTORY = r"/(contract)/funding_rates/([^/]+)\.parquet\z"
 
 _BYTES_PER_TASK = 2**27
+_ENTRY = "path string, is_folder boolean, length bigint, changed timestamp"
 
 
 def import_downloads(folder: str, lake: Lake, run: Run) -> DataFrame:
@@ -50,7 +52,7 @@ def import_downloads(folder: str, lake: Lake, run: Run) -> DataFrame:
     stored = materialize(lake.ledger().where(STORED).select(unit).distinct())
     listed = _list_files(folder, lake).select("*", unit, F.least("changed", F.lit(run.as_of)).alias("as_of"))
     due = listed.join(stored.where("unit.data_type <> 'fundingrate'"), "unit", "left_anti").drop("unit")
-    files = Lookup(due, length="coalesce(sum(length), 0)")
+    files = Lookup(due.withColumn("file_id", F.monotonically_increasing_id()), length="coalesce(sum(length), 0)")
     n_tasks = max(task_slots(lake.spark), files.totals["length"] // _BYTES_PER_TASK)
     shares = files.rows.repartition(n_tasks, "path")
     steps = [partial(_import_trades, market=market) for market in MARKETS] + [_import_klines, _import_funding]
@@ -74,19 +76,41 @@ def _list_files(folder: str, lake: Lake) -> DataFrame:
         unit(_MONTH, "klines", 3, part(_MONTH, 2), part(_MONTH, 4)),
         unit(_HISTORY, "fundingrate", 2, none, none),
     )
-    reader = lake.spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    files = reader.load(glob_escape(str(folder))).select("path", "length", "modificationTime", named.alias("unit"))
-    units = files.selectExpr("path", "length", "modificationTime AS changed", "unit.*")
+    units = _walk(lake.spark, str(folder)).withColumn("unit", named).select("path", "length", "changed", "unit.*")
     return units.where("period_start IS NOT NULL OR data_type = 'fundingrate'")
 
 
+def _walk(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder`` that are neither hidden nor without bytes.
+
+    Tasks list one level of folders at a time. Spark's own listing would bring every file's status to the driver.
+    """
+
+    def entries(parent: dict) -> Iterator[dict]:
+        files, path = file_system(parent["path"])
+        for entry in files.get_file_info(fs.FileSelector(path)):
+            name = entry.base_name
+            if not (name.startswith(".") or (name.startswith("_") and "=" not in name)):
+                facts = {"is_folder": entry.type == fs.FileType.Directory, "length": entry.size, "changed": entry.mtime}
+                yield {"path": f"{parent['path']}/{name}"} | facts
+
+    root, levels = Folder(spark, folder), []
+    if not root.has(""):
+        raise FileNotFoundError(folder)
+    parents = spark.range(1).select(F.lit(root.location).alias("path"))
+    while not levels or levels[-1].totals["any_folder"]:
+        levels.append(Lookup(for_each_file(parents, entries, _ENTRY), any_folder="bool_or(is_folder)"))
+        parents = levels[-1].rows.where("is_folder").select("path").repartition(task_slots(spark), "path")
+    return reduce(DataFrame.union, (level.rows for level in levels)).where("NOT is_folder AND length > 0")
+
+
 def _import_trades(files: DataFrame, lake: Lake, run: Run, market: str) -> DataFrame:
     files = files.where((F.col("data_type") == "trades") & (F.col("asset_type") == market))
     with staged(_read(files, ddl(TRADE_FIELDS[market])).withColumn("event_time", trade_time(market))) as rows:
         days = F.expr("date(min(event_time)) AS first_day"), F.expr("date(max(event_time)) AS last_day")
         outcomes = _outcomes(files, rows, *days)
         written = outcomes.side.where("status = 'written'")
-        trades = rows.join(written.selectExpr("path", "symbol AS file_symbol", "period_start AS date"), "path")
+        trades = rows.join(written.selectExpr("file_id", "symbol AS file_symbol", "period_start AS date"), "file_id")
         symbol = F.col("symbol" if "symbol" in rows.columns else "file_symbol")
         if not outcomes.is_empty:
             lake.trades(market).replace(trades.withColumn("symbol", symbol))
@@ -97,11 +121,11 @@ def _import_klines(files: DataFrame, lake: Lake, run: Run) -> DataFrame:
     """A bar outside its file's month would take the place of another unit, so it fails its file."""
     files = files.where("data_type = 'klines'")
     read = _read(files, ddl({"timestamp": "timestamp"} | dict.fromkeys(MEASURES, "double")))
-    in_month = F.date_format("timestamp", "yyyy-MM").eqNullSafe(F.substring("path", -len("2024-01.parquet"), 7))
+    in_month = F.trunc("timestamp", "month").eqNullSafe(F.col("file_period"))
     with staged(read.withColumn("flawed", F.col("flawed") | ~in_month)) as rows:
         outcomes = _outcomes(files, rows)
         if not outcomes.is_empty:
-            lake.klines().replace(rows.join(outcomes.side.where("status = 'written'"), "path"))
+            lake.klines().replace(rows.join(outcomes.side.where("status = 'written'"), "file_id"))
     return as_entries(outcomes.rows, "klines", run, F.col("as_of"))
 
 
@@ -110,7 +134,8 @@ def _import_funding(files: DataFrame, lake: Lake, run: Run) -> DataFrame:
     files, table = files.where("data_type = 'fundingrate'"), lake.funding()
     with staged(_read(files, "timestamp timestamp, symbol string, fundingrate double")) as rows:
         outcomes = _outcomes(files, rows, F.min("symbol").alias("stated"))
-        rates = current_rates(rows.join(outcomes.side.where("status = 'written'").select("path", "as_of"), "path"))
+        written = outcomes.side.where("status = 'written'")
+        rates = current_rates(rows.join(written.select("file_id", "as_of"), "file_id"))
         new = Lookup(rates.join(table.read(), ["symbol", "timestamp"], "left_anti"))
         if not new.is_empty:
             table.merge(new.rows, DataFrame.unionByName)
@@ -119,25 +144,25 @@ def _import_funding(files: DataFrame, lake: Lake, run: Run) -> DataFrame:
 
 
 def _outcomes(files: DataFrame, rows: DataFrame, *more: Column) -> Lookup:
-    found = rows.groupBy("path").agg(F.count("*").alias("n_rows"), F.bool_or("flawed").alias("flawed"), *more)
+    found = rows.groupBy("file_id").agg(F.count("*").alias("n_rows"), F.bool_or("flawed").alias("flawed"), *more)
     status = "CASE WHEN flawed THEN 'failed' WHEN n_rows > 0 THEN 'written' ELSE 'empty' END"
     judged = {"status": F.expr(status), "error": F.lit("the file is unreadable or has rows of another unit")}
-    return Lookup(files.join(found, "path", "left").withColumns(judged))
+    return Lookup(files.drop("path", "length", "changed").join(found, "file_id", "left").withColumns(judged))
 
 
 def _read(files: DataFrame, columns: str) -> DataFrame:
-    """The typed rows of the files, with their ``path``. Where reading fails, one more row is ``flawed``."""
-    schema = StructType.fromDDL(f"{columns}, path string, flawed boolean")
+    """The typed rows, each with its ``file_id`` and ``file_period``. Where reading fails, one more is ``flawed``."""
+    schema = StructType.fromDDL(f"{columns}, file_id bigint, file_period date, flawed boolean")
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for location in (path for batch in batches for path in batch["path"].to_pylist()):
-            yield from _read_file(location, arrow_schema)
+        for origin in (file for batch in batches for file in batch.to_pylist()):
+            yield from _read_file(origin.pop("path"), origin, arrow_schema)
 
-    return files.select("path").mapInArrow(read, schema)
+    return files.selectExpr("path", "file_id", "period_start AS file_period").mapInArrow(read, schema)
 
 
-def _read_file(location: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _read_file(location: str, origin: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Columns are matched by name in any case, and one that the file lacks is null."""
     files, path = file_system(location)
     with files.open_input_file(path) as file:
@@ -145,14 +170,17 @@ def _read_file(location: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
             for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
                 found = dict.fromkeys(schema.names, pa.nulls(len(batch)))
                 found |= zip(map(str.lower, batch.column_names), batch.columns)
-                found |= {"path": pa.repeat(location, len(batch)), "flawed": pa.repeat(False, len(batch))}
+                for name, value in (origin | {"flawed": False}).items():
+                    found[name] = pa.repeat(pa.scalar(value, schema.field(name).type), len(batch))
                 yield pa.record_batch([_cast(found[field.name], field.type) for field in schema], schema)
         except (pa.ArrowException, OSError):
-            yield pa.RecordBatch.from_pylist([{"path": location, "flawed": True}], schema)
+            yield pa.RecordBatch.from_pylist([origin | {"flawed": True}], schema)
 
 
 def _cast(values: pa.Array, kind: pa.DataType) -> pa.Array:
     """Arrow's checked cast refuses to round large integers and nanoseconds, and its unchecked one wraps around."""
+    if values.type == kind:
+        return values
     if pa.types.is_integer(kind) and pa.types.is_floating(values.type):
         values = pc.if_else(pc.less(pc.abs(values), 2.0**63), values, None)
     return values.cast(kind, safe=False)

@@ -119,3 +119,16 @@ def test_a_refresh_replaces_only_the_fetched_months_of_shared_folders(spark, lak
     refreshed = QUERIES["klines_ingest"](spark, refetched, out_dir=lake.root)
     assert_same(refreshed.toArrow(), expected("klines_ingest", refetched))
     assert (refreshed.count(), most_folders(lake)) == (100, 8)
+
+
+def test_many_downloaded_files_are_imported_into_few_folders(lake, tmp_path):
+    day = tmp_path / "downloads" / "spot" / "trades" / "2024-01-01"
+    day.mkdir(parents=True)
+    for number, symbol in enumerate([*SYMBOLS, ".HIDDEN", "_HIDDEN"]):
+        pd.DataFrame({"id": [number], "timestamp": 1704067200000}).to_parquet(day / f"{symbol}2024-01-01.parquet")
+    (day / "NOBYTES2024-01-01.parquet").touch()
+    assert rows_of(import_downloads(str(tmp_path / "downloads"), lake, Run()), "status") == [("written",)] * 40
+    assert rows_of(lake.trades("spot").read(), "id", "symbol") == list(enumerate(SYMBOLS))
+    assert most_folders(lake) == 8
+    with pytest.raises(FileNotFoundError):
+        import_downloads(str(tmp_path / "nowhere"), lake, Run())
