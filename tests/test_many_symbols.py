@@ -132,3 +132,10 @@ def test_many_downloaded_files_are_imported_into_few_folders(lake, tmp_path):
     assert most_folders(lake) == 8
     with pytest.raises(FileNotFoundError):
         import_downloads(str(tmp_path / "nowhere"), lake, Run())
+
+
+def test_a_repair_mends_months_in_shared_folders_and_keeps_the_others(spark, lake, refetched):
+    report = QUERIES["kline_repair_run"](spark, refetched, out_dir=lake.root)
+    assert_same(report.toArrow(), expected("kline_repair_run", refetched))
+    assert rows_of(lake.klines().read().groupBy("symbol").count()) == list(zip(SYMBOLS, [3, 2] * 20))
+    assert most_folders(lake) == 8
