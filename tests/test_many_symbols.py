@@ -139,3 +139,10 @@ def test_a_repair_mends_months_in_shared_folders_and_keeps_the_others(spark, lak
     assert_same(report.toArrow(), expected("kline_repair_run", refetched))
     assert rows_of(lake.klines().read().groupBy("symbol").count()) == list(zip(SYMBOLS, [3, 2] * 20))
     assert most_folders(lake) == 8
+
+
+def test_each_unit_of_a_shared_file_is_numbered_from_zero(spark, lake, refetched):
+    stored = QUERIES["klines_sorted_write"](spark, refetched, lake.root)
+    wanted = [(symbol, *place) for symbol in SYMBOLS for place in [(0, 1), (1, 3)]]
+    assert rows_of(stored, "symbol", "row_no", "day(timestamp)") == wanted
+    assert len(data_files(lake.root)) == 8
