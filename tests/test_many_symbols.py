@@ -146,3 +146,11 @@ def test_each_unit_of_a_shared_file_is_numbered_from_zero(spark, lake, refetched
     wanted = [(symbol, *place) for symbol in SYMBOLS for place in [(0, 1), (1, 3)]]
     assert rows_of(stored, "symbol", "row_no", "day(timestamp)") == wanted
     assert len(data_files(lake.root)) == 8
+
+
+def test_imported_days_of_many_symbols_take_few_folders_and_are_written_once(spark, lake, traded):
+    summary = QUERIES["trades_lake_write"](spark, traded, lake.root)
+    assert_same(summary.toArrow(), expected("trades_lake_write", traded))
+    stored = data_files(lake.root)
+    QUERIES["trades_lake_write"](spark, traded, lake.root)
+    assert (data_files(lake.root), most_folders(lake)) == (stored, 8)
