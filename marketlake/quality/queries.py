@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketlake.domain import Moment
 from marketlake.functions.numbers import fails
-from marketlake.functions.text import symbol_label
 from marketlake.lake.layout import Lake, Run
 from marketlake.plans.instruments import instruments
 from marketlake.plans.units import listed_days
@@ -58,9 +57,9 @@ def trade_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 def trades_deduplicate(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Store and return each contract trade once. Rows that are unusable or have no id are quarantined."""
     lake, raw = Lake(spark, out_dir), read_table(spark, folder, "contract_trades")
-    levels = {"date": F.to_date("event_time"), "symbol_key": symbol_label(F.col("symbol"))}
+    schema, levels = trades.CLEAN_TRADE_SCHEMA, {"date": F.to_date("event_time")}
     clean = lake.table(
-        "clean_trades", trades.CLEAN_TRADE_SCHEMA, levels, order=["event_time"], market="contract", large_units=True
+        "clean_trades", schema, levels, by_symbol="symbol", order=["event_time"], market="contract", large_units=True
     )
     unusable = raw.where(fails(is_usable("contract") & F.isnotnull("trdmatchid")))
     run_together(

@@ -154,3 +154,9 @@ def test_imported_days_of_many_symbols_take_few_folders_and_are_written_once(spa
     stored = data_files(lake.root)
     QUERIES["trades_lake_write"](spark, traded, lake.root)
     assert (data_files(lake.root), most_folders(lake)) == (stored, 8)
+
+
+def test_clean_trades_of_many_symbols_take_few_folders(spark, lake, traded):
+    clean = QUERIES["trades_deduplicate"](spark, traded, lake.root)
+    assert_same(clean.toArrow(), expected("trades_deduplicate", traded))
+    assert most_folders(lake) == 8
