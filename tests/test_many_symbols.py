@@ -160,3 +160,16 @@ def test_clean_trades_of_many_symbols_take_few_folders(spark, lake, traded):
     clean = QUERIES["trades_deduplicate"](spark, traded, lake.root)
     assert_same(clean.toArrow(), expected("trades_deduplicate", traded))
     assert most_folders(lake) == 8
+
+
+def test_a_late_trade_rewrites_one_shared_file(lake):
+    def trades(symbols, price: float):
+        raw = frame([contract_trade("2024-03-01", symbol, price) for symbol in symbols], schemas.TRADES["contract"])
+        return usable_trades(raw, "contract")
+
+    bars = MaintainedBars(lake, ["1d"])
+    bars.build(trades(SYMBOLS, 1.0))
+    before = data_files(lake.root)
+    bars.add(trades(SYMBOLS[:1], 4.0), F.lit("late"))
+    assert rows_of(bars.read(), "high", "change") == [(1, "unchanged")] * 39 + [(4, "updated")]
+    assert (len(before.items() - data_files(lake.root).items()), most_folders(lake)) == (1, 8)
