@@ -173,3 +173,37 @@ def test_a_late_trade_rewrites_one_shared_file(lake):
     bars.add(trades(SYMBOLS[:1], 4.0), F.lit("late"))
     assert rows_of(bars.read(), "high", "change") == [(1, "unchanged")] * 39 + [(4, "updated")]
     assert (len(before.items() - data_files(lake.root).items()), most_folders(lake)) == (1, 8)
+
+
+def archived(folder: Path, *days: str) -> str:
+    """A snapshot with one spot trade for each symbol and day."""
+    files = {
+        f"{symbol}_{day}.csv.gz": f"{builders.SPOT_HEADER}\n1,{builders.millis(day)},100.0,2.0,buy"
+        for day in days
+        for symbol in SYMBOLS
+    }
+    archives = [(number, "spot", name, at("2024-03-01"), 200, files[name]) for number, name in enumerate(files)]
+    return write_snapshot(folder, catalog_docs=spot_catalog(), trade_archives=archives)
+
+
+def test_a_task_reads_many_small_archives(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    day = tmp_path / "asset_type=spot" / "date=2024-01-01"
+    day.mkdir(parents=True)
+    for number in range(100 * n_cores):
+        (day / f"{number}.csv").write_text("line")
+    assert landed_lines(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() <= n_cores
+
+
+def test_unlogged_days_in_shared_folders_are_written_again_without_doubling(spark, lake, tmp_path, monkeypatch):
+    def stop(self, entries):
+        raise InterruptedError
+
+    feed, day = RecordedFeed(spark, archived(tmp_path / "source", "2024-01-01")), date(2024, 1, 1)
+    job = LoadJob("spot", lake.root, start=day, end=day)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Lake, "log", stop)
+        job.run(feed, "trades")
+    job.run(feed, "trades")
+    assert rows_of(lake.trades("spot").read(), "symbol") == [(symbol,) for symbol in SYMBOLS]
+    assert most_folders(lake) == 8
