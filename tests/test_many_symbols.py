@@ -207,3 +207,13 @@ def test_unlogged_days_in_shared_folders_are_written_again_without_doubling(spar
     job.run(feed, "trades")
     assert rows_of(lake.trades("spot").read(), "symbol") == [(symbol,) for symbol in SYMBOLS]
     assert most_folders(lake) == 8
+
+
+def test_funding_histories_share_folders_and_are_revised_one_by_one(lake):
+    def rates(symbols, rate: float):
+        return frame([(at("2024-01-01"), symbol, rate, at("2024-02-01")) for symbol in symbols], schemas.FUNDING_RATES)
+
+    lake.funding().merge(rates(SYMBOLS, 0.1), by_key("symbol", "timestamp"))
+    lake.funding().merge(rates(SYMBOLS[:1], 0.2), by_key("symbol", "timestamp"))
+    assert rows_of(lake.funding().read(), "symbol", "fundingrate") == list(zip(SYMBOLS, [0.2] + [0.1] * 39))
+    assert most_folders(lake) == 8
