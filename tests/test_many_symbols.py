@@ -217,3 +217,10 @@ def test_funding_histories_share_folders_and_are_revised_one_by_one(lake):
     lake.funding().merge(rates(SYMBOLS[:1], 0.2), by_key("symbol", "timestamp"))
     assert rows_of(lake.funding().read(), "symbol", "fundingrate") == list(zip(SYMBOLS, [0.2] + [0.1] * 39))
     assert most_folders(lake) == 8
+
+
+def test_a_monthly_backfill_of_many_symbols_takes_few_folders(spark, lake, tmp_path):
+    feed = RecordedFeed(spark, archived(tmp_path / "source", "2024-01-31", "2024-02-01"), commit_every="month")
+    outcomes = LoadJob("spot", lake.root, start="2024-01-31", end="2024-02-01").run(feed, "trades")
+    assert rows_of(outcomes, "status", "n_rows") == [("written", 1)] * 80
+    assert (lake.trades("spot").read().count(), most_folders(lake)) == (80, 8)
