@@ -224,3 +224,9 @@ def test_a_monthly_backfill_of_many_symbols_takes_few_folders(spark, lake, tmp_p
     outcomes = LoadJob("spot", lake.root, start="2024-01-31", end="2024-02-01").run(feed, "trades")
     assert rows_of(outcomes, "status", "n_rows") == [("written", 1)] * 80
     assert (lake.trades("spot").read().count(), most_folders(lake)) == (80, 8)
+
+
+def test_a_unit_is_cleared_without_a_search_if_its_folder_gets_other_rows(table, monkeypatch):
+    monkeypatch.setattr(Table, "_scan_units", lambda *_: pytest.fail("the stored rows were searched"))
+    table.replace(daily_bars(SYMBOLS[2:], 2.0), emptied=daily_bars(SYMBOLS[:1]))
+    assert rows_of(table.read(), "symbol", "close") == list(zip(SYMBOLS[1:], [1] + [2] * 38))

@@ -6,12 +6,13 @@ import io
 import re
 from collections import Counter
 from contextlib import redirect_stdout
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
-from marketlake import Run
+from marketlake import RecordedFeed, Run
 from marketlake.analytics import panel
 from marketlake.cli import named_queries
 from marketlake.lake.imports import import_trades
@@ -19,7 +20,8 @@ from marketlake.lake.ledger import stored_units
 from marketlake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from marketlake.session import shared_folder
 from marketlake.sources.snapshot import read_table
-from tests.compare import assert_same, data_files, expected
+from tests import builders
+from tests.compare import assert_same, data_files, expected, rows_of
 
 QUERIES = named_queries()
 
@@ -128,3 +130,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_long_manifest_does_not_shuffle_the_recorded_pages(spark, tmp_path, settings):
+    settings(BROADCAST_LIMIT_SETTING, "2000")
+    month, fetched_at = date(2024, 1, 1), builders.at("2024-02-02")
+    pages = [("spot", symbol, "1d", month, fetched_at, page_no, "{}") for symbol in ("S7", "X") for page_no in (0, 1)]
+    feed = RecordedFeed(spark, builders.write_snapshot(tmp_path, kline_pages=pages))
+    unit = "'spot' AS asset_type", "'S' || id AS symbol", "'1d' AS freq", f"date('{month}') AS period_start"
+    answers = feed.kline_pages(spark.range(1000).selectExpr(*unit))
+    assert "hashpartitioning" not in plan_of(answers)
+    assert rows_of(answers, "symbol", "page_no") == [("S7", 0), ("S7", 1)]
