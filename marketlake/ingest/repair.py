@@ -60,10 +60,11 @@ def _review(stored: DataFrame, damaged: Lookup, fetches: DataFrame, fetched: Dat
         """1 for a broken bar, or for none where one is expected."""
         return F.coalesce(~F.col(side), expected, F.lit(False)).cast("int")
 
+    offered = Lookup(damaged.rows.join(fetches.where("error IS NULL AND n_rows > 0"), KLINE_UNIT, "left_semi"))
     compared = (
         starts(stored, "old")
         .unionByName(starts(fetched, "new"), allowMissingColumns=True)
-        .join(damaged.side, KLINE_UNIT)
+        .join(offered.side, KLINE_UNIT)
         .groupBy("timestamp", *KLINE_UNIT, "damage", "since", "until")
         .agg(F.bool_and("old").alias("old"), F.bool_and("new").alias("new"))
         .groupBy(*KLINE_UNIT, "damage")

@@ -58,11 +58,37 @@ def _after_gaps(bars: DataFrame, *carried: str) -> DataFrame:
     return sequenced.withColumn("n_missing", steps - 1).where("n_missing > 0")
 
 
+def _unbroken_runs(bars: DataFrame) -> DataFrame:
+    """Runs of consecutive bars, from ``timestamp`` to before ``run_end``. A long run comes in several pieces.
+
+    Each 64 places of a series' grid shrink to the bits of one number before anything is shuffled or sorted.
+    """
+    freq = F.col("freq")
+    origin = bar_start(F.timestamp_seconds(F.lit(0)), freq)
+    firsts, lasts = (
+        f"filter(sequence(0, 63), bit -> getbit(taken & ~{shift}(taken, 1), bit) = 1)"
+        for shift in ("shiftleft", "shiftrightunsigned")
+    )
+    return (
+        bars.select(*SERIES, bars_between(origin, F.col("timestamp"), freq).alias("place"))
+        .groupBy(F.expr("place - pmod(place, 64) AS block"), *SERIES)
+        .agg(F.expr("bit_or(shiftleft(1L, int(pmod(place, 64)))) AS taken"))
+        .selectExpr(*SERIES, "block", f"inline(arrays_zip({firsts}, {lasts})) AS (first_bit, last_bit)")
+        .select(
+            *SERIES,
+            add_bars(origin, F.expr("block + first_bit"), freq).alias("timestamp"),
+            add_bars(origin, F.expr("block + last_bit + 1"), freq).alias("run_end"),
+        )
+    )
+
+
 def gaps(klines: DataFrame) -> DataFrame:
     """Each stretch of missing bars between two stored ones. Bars that start off the grid count as missing."""
-    gap_start = add_bars(F.col("previous_timestamp"), F.lit(1), F.col("freq"))
-    return _after_gaps(klines.where(on_grid())).select(
-        *SERIES, gap_start.alias("gap_start"), F.col("timestamp").alias("gap_end"), "n_missing"
+    return (
+        in_sequence(_unbroken_runs(klines.where(on_grid())), SERIES, "run_end")
+        .selectExpr(*SERIES, "previous_run_end AS gap_start", "timestamp AS gap_end")
+        .where("gap_start < gap_end")
+        .withColumn("n_missing", bars_between(F.col("gap_start"), F.col("gap_end"), F.col("freq")))
     )
 
 

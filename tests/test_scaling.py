@@ -8,6 +8,7 @@ from collections import Counter
 from contextlib import redirect_stdout
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from marketlake.cli import named_queries
 from marketlake.lake.imports import import_trades
 from marketlake.lake.ledger import stored_units
 from marketlake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from marketlake.quality import klines
 from marketlake.session import shared_folder
 from marketlake.sources.snapshot import read_table
 from tests import builders
@@ -141,3 +143,14 @@ def test_a_long_manifest_does_not_shuffle_the_recorded_pages(spark, tmp_path, se
     answers = feed.kline_pages(spark.range(1000).selectExpr(*unit))
     assert "hashpartitioning" not in plan_of(answers)
     assert rows_of(answers, "symbol", "page_no") == [("S7", 0), ("S7", 1)]
+
+
+def test_gaps_are_found_by_sorting_runs_instead_of_bars(spark, monkeypatch):
+    monkeypatch.setattr(klines, "in_sequence", sorting := Mock(wraps=klines.in_sequence))
+    minutes = spark.range(-3200, 3200).where("id NOT IN (-65, -1, 0, 63, 100) AND id NOT BETWEEN 128 AND 299")
+    bars = minutes.union(spark.range(99, 100)).selectExpr(
+        "'spot' AS asset_type", "'1m' AS freq", "'S' AS symbol", "timestamp_seconds(id * 60) AS timestamp"
+    )
+    found = rows_of(klines.gaps(bars), "unix_seconds(gap_start) div 60", "unix_seconds(gap_end) div 60", "n_missing")
+    assert sorted(found) == [(-65, -64, 1), (-1, 1, 2), (63, 64, 1), (100, 101, 1), (128, 300, 172)]
+    assert sorting.call_args.args[0].count() <= 110
