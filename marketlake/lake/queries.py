@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.domain import FREQUENCIES, MARKETS
@@ -10,6 +10,7 @@ from marketlake.lake.imports import import_trades
 from marketlake.lake.layout import Lake, Run
 from marketlake.lake.ledger import current_state, status_report
 from marketlake.lake.range_reads import summarise_windows, without_emptied
+from marketlake.operators.lookup import Lookup
 from marketlake.plans.queries import request_windows
 from marketlake.schemas import ID_COLUMN, SERIES, SYMBOL_DAY
 from marketlake.sources.snapshot import read_table
@@ -37,9 +38,11 @@ def klines_sorted_write(spark: SparkSession, folder: str, out_dir: str | None =
     table = Lake(spark, out_dir).klines()
     klines = read_table(spark, folder, "klines")
     table.replace(klines.where(F.col("freq").isin(*FREQUENCIES)).where("asset_type <> '' AND symbol <> ''"))
-    stored = table.read("month", F.col("_metadata.row_index").alias("place_in_file"))
-    unit_start = F.min("place_in_file").over(Window.partitionBy("symbol", "asset_type", "freq", "month"))
-    return stored.select(*SERIES, "timestamp", "month", (F.col("place_in_file") - unit_start).alias("row_no"), "close")
+    stored = table.read("month", F.expr("coalesce(month, '') AS period"), F.expr("_metadata.row_index AS place"))
+    unit = [*SERIES, "period"]
+    starts = Lookup(stored.groupBy(unit).agg(F.min("place").alias("unit_start")))
+    numbered = stored.join(starts.side, unit).withColumn("row_no", F.expr("place - unit_start"))
+    return numbered.select(*SERIES, "timestamp", "month", "row_no", "close")
 
 
 def kline_range_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,3 +154,12 @@ def test_gaps_are_found_by_sorting_runs_instead_of_bars(spark, monkeypatch):
     found = rows_of(klines.gaps(bars), "unix_seconds(gap_start) div 60", "unix_seconds(gap_end) div 60", "n_missing")
     assert sorted(found) == [(-65, -64, 1), (-1, 1, 2), (63, 64, 1), (100, 101, 1), (128, 300, 172)]
     assert sorting.call_args.args[0].count() <= 110
+
+
+def test_stored_bars_are_numbered_without_another_shuffle(spark, lake, tmp_path):
+    bars = [builders.bar(day, 1.0) for day in ("2024-01-09", "2024-02-01", "2024-01-02")]
+    stored = QUERIES["klines_sorted_write"](spark, builders.write_snapshot(tmp_path / "source", klines=bars), lake.root)
+    assert not re.search("hashpartitioning|Window", plan_of(stored))
+    assert rows_of(stored, "month", "day(timestamp)", "row_no") == [
+        ("2024-01", 2, 0), ("2024-01", 9, 1), ("2024-02", 1, 0)
+    ]
