@@ -11,11 +11,13 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
-from marketlake import RecordedFeed, Run
+from marketlake import RecordedFeed, Run, schemas
 from marketlake.analytics import panel
 from marketlake.cli import named_queries
+from marketlake.ingest import jobs
 from marketlake.lake.imports import import_trades
 from marketlake.lake.ledger import stored_units
 from marketlake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
@@ -163,3 +165,38 @@ def test_stored_bars_are_numbered_without_another_shuffle(spark, lake, tmp_path)
     assert rows_of(stored, "month", "day(timestamp)", "row_no") == [
         ("2024-01", 2, 0), ("2024-01", 9, 1), ("2024-02", 1, 0)
     ]
+
+
+def test_each_stretch_of_a_backfill_opens_only_its_part_of_the_plan(spark, lake, monkeypatch):
+    seen = []
+
+    def commit(units, data_types, *_):
+        assert re.search("PartitionFilters: .*stretch", plan_of(units))
+        seen.append((data_types, rows_of(units, "data_type", "period_start")))
+
+    monkeypatch.setattr(jobs, "_commit", commit)
+    due = [("trades", date(2023, 12, 31)), ("klines", date(2024, 1, 1)), ("trades", date(2024, 1, 9))]
+    funding = [("fundingrate", None)]
+    units = builders.frame(funding + due[::-1], "data_type string, period_start date")
+    jobs.load_units(units, ["trades", "klines", "fundingrate"], SimpleNamespace(commit_every="month"), lake, Run())
+    assert seen == [(["trades"], due[:1]), (["klines", "trades"], due[1:]), (["fundingrate"], funding)]
+
+
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The rows, and a count that rises by one whenever one of them is computed."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return rows.coalesce(1).mapInArrow(count, rows.schema), computed
+
+
+def test_rows_of_known_sizes_are_computed_once(lake):
+    bars = builders.frame([builders.bar("2024-01-01", 1.0, f"S{number}") for number in range(40)], schemas.KLINES)
+    rows, computed = metered(bars)
+    lake.klines().replace(rows, sizes=bars.selectExpr("*", "1 AS n_rows"))
+    assert (computed.value, len(data_files(lake.root))) == (40, 8)
+    assert rows_of(lake.klines().read()) == rows_of(bars)
