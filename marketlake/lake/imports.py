@@ -14,7 +14,7 @@ from marketlake.lake.layout import Lake, Run
 from marketlake.lake.ledger import as_entries, stored_units
 from marketlake.operators.lookup import Lookup
 from marketlake.schemas import SYMBOL_DAY
-from marketlake.session import run_together
+from marketlake.session import materialize, run_together
 
 
 def import_trades(trades: Mapping[str, DataFrame], lake: Lake, run: Run) -> None:
@@ -37,9 +37,10 @@ def _import_market(raw: DataFrame, market: str, stored: Lookup, lake: Lake, run:
         .withColumn("date", F.to_date("event_time"))
         .join(stored.side, SYMBOL_DAY, "left_anti")
     )
+    days = materialize(new.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("n_rows")))
     run_together(
         lake.spark,
-        lambda: lake.trades(market).replace(new),
+        lambda: lake.trades(market).replace(new, sizes=days.withColumnRenamed("symbol", "file_symbol")),
         lambda: lake.quarantine(f"{market}_trades", raw.where(fails(placeable)), run, "no symbol or time"),
     )
-    return new.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("n_rows"))
+    return days

@@ -200,3 +200,13 @@ def test_rows_of_known_sizes_are_computed_once(lake):
     lake.klines().replace(rows, sizes=bars.selectExpr("*", "1 AS n_rows"))
     assert (computed.value, len(data_files(lake.root))) == (40, 8)
     assert rows_of(lake.klines().read()) == rows_of(bars)
+
+
+def test_an_import_counts_its_trades_once_for_folders_and_ledger(lake):
+    raw = [(number, 1704067200000, 1.0, 1.0, "buy", symbol) for number, symbol in enumerate(["A", "A", "B", ""])]
+    trades, computed = metered(builders.frame(raw, schemas.TRADES["spot"]))
+    import_trades({"spot": trades}, lake, Run())
+    assert computed.value == 3 * len(raw)
+    assert rows_of(lake.ledger(), "symbol", "n_rows") == [("A", 2), ("B", 1)]
+    assert rows_of(lake.trades("spot").read("market"), "id", "market") == [(0, "spot"), (1, "spot"), (2, "spot")]
+    assert rows_of(lake.quarantined("spot_trades"), "id") == [(3,)]
