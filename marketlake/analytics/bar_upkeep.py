@@ -58,8 +58,9 @@ class MaintainedBars:
         fresh = materialize(offered.join(nearby, _PART, "left_anti"))
         if fresh.isEmpty():
             return
-        related = nearby.join(fresh.select(INSTRUMENT).distinct(), INSTRUMENT, "left_semi").unionByName(fresh)
-        touched = self._bars_of(related).join(self._bars_of(fresh), _BAR, "left_semi")
+        related = nearby.join(fresh.select(INSTRUMENT).distinct(), INSTRUMENT, "left_semi")
+        parts = related.unionByName(fresh.withColumn("fresh", F.lit(True)), allowMissingColumns=True)
+        touched = self._bars_of(parts, touched=F.bool_or("fresh")).where("touched").drop("touched")
         self.bars.merge(materialize(touched), by_key(*_BAR))
         self._parts.replace(fresh.withColumn("delivery", F.lit(uuid.uuid4().hex)))
 
@@ -70,12 +71,13 @@ class MaintainedBars:
 
     @staticmethod
     def _day_parts(trades: DataFrame, source: Column) -> DataFrame:
-        day = floor_time("event_time", DAY).alias("timestamp")
-        return parts_from_trades(trades, *INSTRUMENT, source.alias("source"), day)
+        keyed = trades.withColumns({"source": source, "timestamp": floor_time("event_time", DAY)})
+        # With a hash as the first key, the sort tells most parts apart without comparing their texts.
+        return parts_from_trades(keyed, F.xxhash64(*_PART).alias("lead"), *_PART).drop("lead")
 
-    def _bars_of(self, parts: DataFrame) -> DataFrame:
+    def _bars_of(self, parts: DataFrame, **more: Column) -> DataFrame:
         late = sum_where(F.col("source") != _FIRST_BUILD, F.col("n_trades"))
-        return roll_up(parts, INSTRUMENT, self._freqs, n_late=late)
+        return roll_up(parts, INSTRUMENT, self._freqs, n_late=late, **more)
 
     @staticmethod
     def _months_in_reach(parts: DataFrame) -> list[str]:

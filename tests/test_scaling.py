@@ -13,9 +13,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake import RecordedFeed, Run, schemas
-from marketlake.analytics import panel
+from marketlake.analytics import bar_upkeep, panel
 from marketlake.cli import named_queries
 from marketlake.ingest import jobs
 from marketlake.lake.imports import import_trades
@@ -24,6 +25,7 @@ from marketlake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from marketlake.quality import klines
 from marketlake.session import shared_folder
 from marketlake.sources.snapshot import read_table
+from marketlake.sources.trades import usable_trades
 from tests import builders
 from tests.compare import assert_same, data_files, expected, rows_of
 
@@ -210,3 +212,17 @@ def test_an_import_counts_its_trades_once_for_folders_and_ledger(lake):
     assert rows_of(lake.ledger(), "symbol", "n_rows") == [("A", 2), ("B", 1)]
     assert rows_of(lake.trades("spot").read("market"), "id", "market") == [(0, "spot"), (1, "spot"), (2, "spot")]
     assert rows_of(lake.quarantined("spot_trades"), "id") == [(3,)]
+
+
+def test_late_trades_are_rolled_up_once_and_only_their_bars_are_rewritten(lake, monkeypatch):
+    def trades(price: float, *days: str) -> DataFrame:
+        raw = builders.frame([builders.contract_trade(day, "S", price) for day in days], schemas.TRADES["contract"])
+        return usable_trades(raw, "contract")
+
+    bars = bar_upkeep.MaintainedBars(lake, ["1d"])
+    bars.build(trades(1.0, "2024-02-29", "2024-03-01"))
+    before = data_files(lake.root)
+    monkeypatch.setattr(bar_upkeep, "roll_up", rolling := Mock(wraps=bar_upkeep.roll_up))
+    bars.add(trades(4.0, "2024-03-01", "2024-03-02"), F.lit("late"))
+    assert rows_of(bars.read(), "high", "low", "change") == [(1, 1, "unchanged"), (4, 1, "updated"), (4, 4, "inserted")]
+    assert (rolling.call_count, len(before.items() - data_files(lake.root).items())) == (1, 1)
